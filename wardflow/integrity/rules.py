@@ -96,6 +96,13 @@ def judge(
     return looked_up.select(*rows.columns, verdict.alias("verdict")).drop(MALFORMED)
 
 
+def valid_rows(
+    rows: DataFrame, table: Table, parents: TableSource | None = None, clock: Clock = None
+) -> DataFrame:
+    """The rows that ``judge`` accepts."""
+    return judge(rows, table, parents, clock).where(is_accepted()).drop("verdict")
+
+
 def _rules(table: Table, given: Collection[str], clock: Clock) -> Iterator[tuple[str, Column]]:
     """Each verdict with the condition for it, in order of precedence."""
     if MALFORMED in given:

@@ -16,7 +16,7 @@ from wardflow.operators.joins import union_all
 from wardflow.schema import LOADED_TABLES, RECORD_TABLES, Table
 from wardflow.session import side_by_side
 from wardflow.sources.extract import TableSource
-from wardflow.sources.warehouse import Warehouse
+from wardflow.sources.warehouse import Snapshot, Warehouse
 
 _BUILD_CLOCK = "build_clock"
 _COUNTS = ("rows_read", "rows_rejected", "rows_repeated", "rows_loaded")
@@ -92,6 +92,26 @@ def build_report(warehouse: Warehouse, source: TableSource) -> DataFrame:
     return union_all(tallies).groupBy("table_name").agg(*totals)
 
 
+def data_dictionary(tables: Snapshot) -> DataFrame:
+    """Each column of the hospital's tables, with its stored type and how often it is null."""
+
+    def describe(table: Table) -> DataFrame:
+        rows = tables.read(table.name)
+        columns = [
+            F.struct(
+                F.lit(table.name).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.lit(stored_type).alias("stored_type"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.col(name).isNull()).alias("null_count"),
+            )
+            for name, stored_type in rows.dtypes
+        ]
+        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return union_all(map(describe, (*RECORD_TABLES, *LOADED_TABLES)))
+
+
 def _one_per_key(judged: DataFrame, table: Table) -> DataFrame:
     """Collapse judged rows, counting ``copies``, in a single aggregation.
 

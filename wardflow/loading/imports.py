@@ -10,9 +10,9 @@ from wardflow.integrity.rules import DUPLICATE_KEY, is_accepted, judge, reject_w
 from wardflow.loading.ledger import Ledger, with_generated_keys
 from wardflow.operators.claims import outbid_claimants
 from wardflow.operators.joins import anti_join, semi_join, spread_join, union_all
-from wardflow.schema import ADMISSION, PHYSICIAN, Table
-from wardflow.sources.deliveries import parse_named, parse_positional
-from wardflow.sources.extract import TableSource
+from wardflow.schema import ADMISSION, IMPORT_LINE, PATIENT_EXAMINATION, PHYSICIAN, Table
+from wardflow.sources.deliveries import land_files, parse_named, parse_positional
+from wardflow.sources.extract import TableSource, lines_for
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Transaction, Warehouse
 
@@ -24,6 +24,21 @@ def import_ledger(table: Table) -> Ledger:
     return Ledger(f"{table.name}_import", "line_id")
 
 
+def import_files(warehouse: Warehouse, table: Table, path: str, clock: Clock = None) -> DataFrame:
+    """Land new text files and load them in the way that suits the table. Returns all verdicts."""
+    land_files(warehouse, path, table.name)
+    lines = lines_for(warehouse.read(IMPORT_LINE.name), table.name)
+    if table is PHYSICIAN:
+        add_physicians(warehouse, lines)
+    elif table is ADMISSION:
+        admit(warehouse, lines, clock=clock)
+    elif table is PATIENT_EXAMINATION:
+        import_statements(warehouse, table, lines, clock=clock)
+    else:
+        import_lines(warehouse, table, lines, clock=clock)
+    return import_ledger(table).outcomes(warehouse)
+
+
 def import_lines(
     warehouse: Warehouse,
     table: Table,

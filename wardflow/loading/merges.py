@@ -9,12 +9,12 @@ from wardflow.functions.logic import any_of, first_label
 from wardflow.functions.time import Clock
 from wardflow.integrity.rules import ACCEPTED, MALFORMED, NULL_KEY, judge
 from wardflow.loading.ledger import Ledger
-from wardflow.operators.joins import union_all
+from wardflow.operators.joins import semi_join, union_all
 from wardflow.operators.picking import filled, greatest_per_key
-from wardflow.schema import PATIENT, PATIENT_EXAMINATION
+from wardflow.schema import PATIENT, PATIENT_EXAMINATION, Table
 from wardflow.sources.deliveries import parse_positional
 from wardflow.sources.scratch import materialize
-from wardflow.sources.warehouse import Warehouse
+from wardflow.sources.warehouse import Transaction, Warehouse
 
 PATIENT_MERGE = Ledger("patient_merge", "line_id")
 EXAMINATION_MERGE = Ledger("patient_examination_merge", "line_id")
@@ -28,10 +28,8 @@ def upsert_patients(warehouse: Warehouse, lines: DataFrame, clock: Clock = None)
     with warehouse.transaction() as tx:
         tx.declare(PATIENT)
         parsed = parse_positional(PATIENT_MERGE.unseen(tx, lines), PATIENT)
-        accepted = PATIENT_MERGE.record(tx, judge(parsed, PATIENT, clock=clock))
-        latest = greatest_per_key(
-            accepted.select("line_id", *PATIENT.columns), PATIENT.key, by=["line_id"]
-        )
+        rivals = _record(tx, PATIENT_MERGE, judge(parsed, PATIENT, clock=clock), PATIENT)
+        latest = greatest_per_key(rivals, PATIENT.key, by=["line_id"])
 
         values = F.struct(*PATIENT.value_columns)
         stored = tx.read(PATIENT.name).select("patient_id", values.alias("_stored"))
@@ -58,14 +56,24 @@ def upsert_examinations(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         offered = union_all([parsed, stored.where(_lacks_key())])
         verdict = first_label([(MALFORMED, F.col(MALFORMED)), (NULL_KEY, _lacks_key())], ACCEPTED)
         judged = offered.withColumn("verdict", verdict).drop(MALFORMED)
-        accepted = EXAMINATION_MERGE.record(tx, judged).select(*table.columns, "line_id")
+        rivals = _record(tx, EXAMINATION_MERGE, judged, table)
 
-        candidates = union_all([filled(stored, *table.key), accepted])
+        candidates = union_all([filled(stored, *table.key), rivals])
         precedence = ["exam_date", "line_id", "exam_result", "exam_severity"]
         winners = materialize(greatest_per_key(candidates, table.key, by=precedence))
         tx.replace(table.name, winners)
     return filled(winners, "line_id").select(*table.key, "line_id")
 
 
+def _record(tx: Transaction, ledger: Ledger, judged: DataFrame, table: Table) -> DataFrame:
+    """Note the verdicts, and return the accepted lines with all earlier ones for the same keys.
+
+    Earlier lines compete again so that a line which comes late cannot undo a newer one.
+    """
+    accepted = ledger.record(tx, judged)
+    so_far = tx.read(ledger.journal).select("line_id", *table.columns)
+    return semi_join(so_far, accepted, table.key)
+
+
 def _lacks_key() -> Column:
     return any_of(F.col(name).isNull() for name in PATIENT_EXAMINATION.key)

@@ -61,7 +61,7 @@ def _risk_strata(source: TableSource) -> DataFrame:
             facts.is_death().alias("label"),
         )
     )
-    scored = training.with_probability(examples, training.fit_classifier(examples), "risk")
+    scored = training.predict(examples, training.fit(examples, "binomial"), "risk")
     log_odds = F.log(F.try_divide(F.col("risk"), 1 - F.col("risk")))
     stratum = F.zeroifnull(F.floor(log_odds * _STRATA_PER_LOG_ODDS))
     return scored.select("admission_id", F.col("label").alias("died"), stratum.alias("stratum"))

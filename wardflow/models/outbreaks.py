@@ -16,6 +16,8 @@ from wardflow.sources.scratch import materialize
 _PLACE = ["state_name", "city"]
 # A state's own wave is believed to the degree that it rests on more admissions than this.
 _REGIONAL_PRIOR = 10.0
+# A week less likely than this is not allowed to raise its own baseline.
+_TYPICAL_ABOVE_P = 0.005
 # Squared residuals are capped at this many variances, so outbreaks do not pass for noise.
 _LARGEST_NOISE = 9
 
@@ -29,7 +31,7 @@ def outbreak_clusters(
     the most significant is reported. ``adjusted_p_value`` allows for the number of runs tried
     (Bonferroni), so a value below 0.05 is unlikely to be a false alarm anywhere in the scan.
     """
-    weeks = materialize(_with_baseline(daily_admissions(admission, patient_address, _PLACE)))
+    weeks = _with_baseline(daily_admissions(admission, patient_address, _PLACE))
     observed, expected = F.col("observed"), F.col("expected")
     noise = F.least((observed - expected) ** 2, _LARGEST_NOISE * F.greatest(expected, F.lit(1)))
     spread = F.greatest(F.try_divide(F.sum(noise), F.sum(expected)), F.lit(1.0))
@@ -52,32 +54,41 @@ def outbreak_clusters(
 def _with_baseline(daily: DataFrame) -> DataFrame:
     """``observed`` and ``expected`` admissions of every city in every week.
 
+    The baseline is fitted twice, the second time with the unusual weeks set to what was expected.
+    """
+    observed, expected = F.col("observed"), F.col("expected")
+    counts = daily.groupBy(*_PLACE, week_start("day").alias("week")).agg(
+        F.sum("admissions").alias("observed")
+    )
+    rough = _fit(materialize(counts).withColumn("typical", observed))
+    unusual = log_poisson_tail(observed, expected) < math.log(_TYPICAL_ABOVE_P)
+    return _fit(rough.withColumn("typical", F.when(unusual, expected).otherwise(observed)))
+
+
+def _fit(counts: DataFrame) -> DataFrame:
+    """Learn ``expected`` from the ``typical`` counts.
+
     The expectation is the city's share of all admissions, times that week's total everywhere (the
     season and its waves), times how the rest of the city's state fared that week.
     """
-    counts = materialize(
-        daily.groupBy(*_PLACE, week_start("day").alias("week")).agg(
-            F.sum("admissions").alias("observed")
-        )
-    )
-    observed = F.sum("observed")
-    share = observed / (counts.agg(observed).first()[0] or 1)
-    seasons = counts.groupBy("week").agg(observed.alias("everywhere"))
+    total = F.sum("typical")
+    share = total / (counts.agg(total).first()[0] or 1)
+    seasons = counts.groupBy("week").agg(total.alias("everywhere"))
     calendar = seasons.agg(F.collect_list(F.struct("week", "everywhere"))).scalar()
     cities = counts.groupBy(*_PLACE).agg(share.alias("city_share"))
     states = counts.groupBy("state_name").agg(share.alias("state_share"))
-    state_weeks = counts.groupBy("state_name", "week").agg(observed.alias("in_state"))
+    state_weeks = counts.groupBy("state_name", "week").agg(total.alias("in_state"))
 
     grid = spread_join(cities, states, "state_name").withColumn("calendar", calendar)
     grid = grid.select(*_PLACE, "city_share", "state_share", F.inline("calendar"))
     grid = spread_join(grid, state_weeks, ["state_name", "week"], "left")
     grid = grid.join(counts, [*_PLACE, "week"], "left").fillna(0)
 
-    rest_observed = F.col("in_state") - F.col("observed")
+    rest_typical = F.col("in_state") - F.col("typical")
     rest_expected = (F.col("state_share") - F.col("city_share")) * F.col("everywhere")
-    regional = (rest_observed + _REGIONAL_PRIOR) / (rest_expected + _REGIONAL_PRIOR)
+    regional = (rest_typical + _REGIONAL_PRIOR) / (rest_expected + _REGIONAL_PRIOR)
     expected = F.col("city_share") * F.col("everywhere") * regional
-    return grid.select(*_PLACE, "week", "observed", expected.alias("expected"))
+    return materialize(grid.select(*_PLACE, "week", "observed", expected.alias("expected")))
 
 
 def _runs(weeks: DataFrame, max_weeks: int) -> DataFrame:

@@ -25,8 +25,8 @@ def predict_mortality(
     """The ``risk`` of dying in hospital, beside what happened, for each held-out stay."""
     stays = admission.where(facts.has_outcome()).withColumn("label", facts.is_death())
     known, held_out = _split(stay_features(stays, patient, medical_history), "admission_id")
-    model = training.saved_and_loaded(training.fit_classifier(known), model_path)
-    scored = training.with_probability(held_out, model, "risk")
+    model = training.saved_and_loaded(training.fit(known, "binomial"), model_path)
+    scored = training.predict(held_out, model, "risk")
     return scored.select("admission_id", F.col("label").alias("died"), "risk")
 
 
@@ -37,8 +37,8 @@ def predict_stay_length(
     days = midnights_crossed("admission_date", "discharge_date")
     stays = facts.finished_stays(admission).withColumn("label", days)
     known, held_out = _split(stay_features(stays, patient, medical_history), "admission_id")
-    model = training.saved_and_loaded(training.fit_regressor(known), model_path)
-    scored = training.with_estimate(held_out, model, "predicted_days")
+    model = training.saved_and_loaded(training.fit(known, "poisson"), model_path)
+    scored = training.predict(held_out, model, "predicted_days")
     return scored.select("admission_id", F.col("label").alias("actual_days"), "predicted_days")
 
 
@@ -53,9 +53,9 @@ def predict_treatment_effect(
     )
     featured = course_features(courses, patient, medical_history)
     known, held_out = _split(featured, "treatment_result_id")
-    fitted = training.fit_classifier(known, code_slots=1 << 16)
+    fitted = training.fit(known, "binomial", prior_rows=25)
     model = training.saved_and_loaded(fitted, model_path)
-    scored = training.with_probability(held_out, model, "probability")
+    scored = training.predict(held_out, model, "probability")
     return scored.select("treatment_result_id", F.col("label").alias("effective"), "probability")
 
 

@@ -1,38 +1,41 @@
-"""Fitting, saving and applying ridge models over the features ``numbers`` and ``codes``."""
+"""Fitting, saving and applying generalised linear models over ``numbers`` and ``codes``."""
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# How strongly an effect is pulled toward zero, so that a rare code cannot gain a large one.
-_LOGISTIC_PRIOR = 8.0
-_LINEAR_PRIOR = 200.0
+# Only this many of the most frequent codes get an effect of their own.
+_MAX_CODES = 800
 
 
-def fit_classifier(examples: DataFrame, code_slots: int = 1 << 12) -> PipelineModel | None:
-    """Logistic regression of the boolean ``label``; None if there is nothing to learn from."""
-    size = examples.count()
-    if not size:
-        return None
-    learner = LogisticRegression(
-        family="binomial", regParam=_LOGISTIC_PRIOR / size, standardization=False, tol=1e-5
-    )
-    return _fit(learner, examples, code_slots)
-
+def fit(examples: DataFrame, family: str, prior_rows: int = 100) -> PipelineModel | None:
+    """Learn the mean of ``label``; None if there is nothing to learn from.
 
-def fit_regressor(examples: DataFrame, code_slots: int = 1 << 9) -> PipelineModel | None:
-    """Least squares on the number ``label``, in one pass; None without examples."""
+    ``family`` is ``binomial`` for a boolean and ``poisson`` for a count. Each effect is pulled
+    toward zero as if ``prior_rows`` more rows had shown none, so a rare code cannot gain a large
+    one. Reweighted least squares needs a handful of passes where gradient methods need a hundred.
+    """
     size = examples.count()
     if not size:
         return None
-    learner = LinearRegression(solver="normal", regParam=_LINEAR_PRIOR / size, standardization=False)
-    return _fit(learner, examples, code_slots)
+    frequent = examples.select(F.explode("codes").alias("code")).groupBy("code").count()
+    vocabulary = [row.code for row in frequent.orderBy(F.desc("count"), "code").take(_MAX_CODES)]
+    encoders = [
+        CountVectorizerModel.from_vocabulary(vocabulary, "codes", "code_vector", binary=True),
+        VectorAssembler(inputCols=["number_vector", "code_vector"], outputCol="features"),
+    ]
+    encoded = PipelineModel(encoders).transform(_vectorised(examples))
+    encoded = encoded.select("features", F.col("label").cast("double")).persist()
+    try:
+        learner = GeneralizedLinearRegression(family=family, regParam=prior_rows / size, tol=1e-3)
+        return PipelineModel([*encoders, learner.fit(encoded)])
+    finally:
+        encoded.unpersist()
 
 
 def saved_and_loaded(model: PipelineModel | None, path: str) -> PipelineModel | None:
@@ -43,30 +46,11 @@ def saved_and_loaded(model: PipelineModel | None, path: str) -> PipelineModel |
     return PipelineModel.load(path)
 
 
-def with_probability(rows: DataFrame, model: PipelineModel | None, name: str) -> DataFrame:
-    """Add the chance that the label is true; an even one without a model."""
-    if model is None:
-        return rows.withColumn(name, F.lit(0.5))
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(_vectorised(rows)).select(*rows.columns, chance.alias(name))
-
-
-def with_estimate(rows: DataFrame, model: PipelineModel | None, name: str) -> DataFrame:
-    """Add the estimate of a label that cannot be negative; 0 without a model."""
-    if model is None:
+def predict(rows: DataFrame, model: PipelineModel | None, name: str) -> DataFrame:
+    """Add the expected label, which for a boolean is its probability; 0 without a model."""
+    if model is None or rows.isEmpty():
         return rows.withColumn(name, F.lit(0.0))
-    estimate = F.greatest("prediction", F.lit(0.0))
-    return model.transform(_vectorised(rows)).select(*rows.columns, estimate.alias(name))
-
-
-def _fit(learner: Estimator, examples: DataFrame, code_slots: int) -> PipelineModel:
-    stages = [
-        HashingTF(inputCol="codes", outputCol="code_vector", numFeatures=code_slots, binary=True),
-        VectorAssembler(inputCols=["number_vector", "code_vector"], outputCol="features"),
-        learner,
-    ]
-    labelled = _vectorised(examples).withColumn("label", F.col("label").cast("double"))
-    return Pipeline(stages=stages).fit(labelled)
+    return model.transform(_vectorised(rows)).select(*rows.columns, F.col("prediction").alias(name))
 
 
 def _vectorised(rows: DataFrame) -> DataFrame:

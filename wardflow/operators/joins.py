@@ -26,20 +26,26 @@ def spread_join(
     conf = left.sparkSession.conf
     if conf.get(_ALWAYS_SPLIT_SKEW, None) is None:
         conf.set(_ALWAYS_SPLIT_SKEW, "true")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     return left.join(right.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
 
 def semi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The left rows whose key occurs on the right. Either side may have a hot key."""
-    return spread_join(left, right.select(on).distinct(), on, "left_semi").select(left.columns)
+    keys = right.select(_names(on)).distinct()
+    return spread_join(left, keys, on, "left_semi").select(left.columns)
 
 
 def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The left rows whose key is null or absent on the right. Either side may have a hot key."""
-    return spread_join(left, right.select(on).distinct(), on, "left_anti").select(left.columns)
+    keys = right.select(_names(on)).distinct()
+    return spread_join(left, keys, on, "left_anti").select(left.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a missing column is null."""
     return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), frames)
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -24,7 +24,7 @@ def typo_patterns(words: DataFrame, block: Sequence[str]) -> DataFrame:
     places = candidates.withColumn("_place", F.explode(F.sequence(F.lit(0), 2 * F.length("word"))))
     head = F.left("word", F.shiftright(place, 1))
     tail = F.substr("word", F.shiftright(place + 1, 1) + 1)
-    digest = F.unhex(F.md5(F.concat_ws(":", place, head, tail)))
+    digest = F.unhex(F.md5(F.concat_ws(":", F.length(head), head, tail)))
     return places.withColumn("pattern", digest).drop("_place")
 
 

@@ -11,17 +11,33 @@ from wardflow.plans import (
     audits,
     beds,
     changes,
+    listings,
     loads,
     models,
     patients,
     spread,
+    statements,
     stays,
     streams,
     treatments,
     views,
 )
 
-MODULES = (loads, audits, views, changes, streams, patients, stays, beds, treatments, spread, models)
+MODULES = (
+    loads,
+    statements,
+    audits,
+    views,
+    changes,
+    streams,
+    patients,
+    stays,
+    beds,
+    treatments,
+    spread,
+    models,
+    listings,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member

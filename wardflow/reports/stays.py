@@ -18,7 +18,7 @@ from wardflow.functions.time import (
     month_start,
 )
 from wardflow.operators.joins import union_all
-from wardflow.operators.ordering import OrderedGroups, first_after
+from wardflow.operators.ordering import OrderedGroups, first_after, running_total
 from wardflow.operators.periods import as_of_join, merge_periods
 from wardflow.operators.picking import filled, greatest_per_key, top_per_group
 
@@ -151,6 +151,16 @@ def readmissions(admission: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
+def earlier_stays(admission: DataFrame) -> DataFrame:
+    """Each admission with the number of the patient's ``earlier_stays``; null if it has no date."""
+    dated = filled(admission, "patient_id", "admission_date")
+    ordered = OrderedGroups.of(dated, ["patient_id"], ["admission_date", "admission_id"])
+    counted = ordered.scan(so_far=running_total(F.lit(1))).rows.select(
+        "admission_id", (F.col("so_far") - 1).alias("earlier_stays")
+    )
+    return admission.select("admission_id").join(counted, "admission_id", "left")
+
+
 def last_exam_before_admission(admission: DataFrame, patient_examination: DataFrame) -> DataFrame:
     """Each admission with the patient's most recent test result at that moment, if any."""
     results = greatest_per_key(

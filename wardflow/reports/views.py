@@ -130,6 +130,13 @@ def register_views(
     )
     for name, report in zip(REPORT_VIEWS, reports, strict=True):
         report.createOrReplaceTempView(name)
+    register_functions(spark, patient, admission, clock)
+
+
+def register_functions(
+    spark: SparkSession, patient: DataFrame, admission: DataFrame, clock: Clock = None
+) -> None:
+    """Offer the derived columns as views, and as ``age_of_patient`` and ``length_of_admission``."""
     with_age(patient, clock).createOrReplaceTempView("patient_with_age")
     with_length_of_stay(admission, clock).createOrReplaceTempView("admission_with_length")
     for definition in _SQL_FUNCTIONS:

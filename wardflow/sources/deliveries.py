@@ -49,6 +49,14 @@ def land_files(warehouse: Warehouse, path: str, target_table: str) -> DataFrame:
         return tx.append(IMPORT_LINE.name, spread_join(numbered, batches, "file"))
 
 
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A table's rows from CSV files with a header. A wrong header or value fails the job."""
+    # Only an unquoted empty field is null: no text is, as no field holds the null character.
+    dialect = {"escape": '"', "multiLine": True, "nullValue": "\0"}
+    reader = spark.read.schema(table.schema).options(**dialect)
+    return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+
+
 def write_numbered_files(lines: DataFrame, path: str) -> None:
     """Save lines as text files of ``line_id,batch_id,text``; a null line has no third part."""
     text = F.col("line_text")
@@ -95,6 +103,8 @@ def parse_named(lines: DataFrame, table: Table) -> DataFrame:
 def _typed(
     lines: DataFrame, table: Table, texts: Mapping[str, Column], well_shaped: Column
 ) -> DataFrame:
+    if any(table.field(name).encrypted for name in texts):
+        raise ValueError(f"lines are kept as they came, so they cannot carry {table.name}")
     given = lines.withColumns({name: F.nullif(text, F.lit("")) for name, text in texts.items()})
     types = {name: table.field(name).type for name in texts}
     values = {name: parse_as(F.col(name), kind) for name, kind in types.items() if kind != TEXT}
