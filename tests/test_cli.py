@@ -26,7 +26,8 @@ def test_build_then_import_then_query(spark, awkward_dir, tmp_path, capsys):
     assert "malformed" in capsys.readouterr().out
     main(["sql", root, "SELECT last_name FROM physician WHERE specialty = 'Skin'"])
     assert "Voss" in capsys.readouterr().out
-    main(["sql", root, "SELECT DISTINCT current_condition FROM conditions_and_prognosis", *with_key])
+    statuses = "SELECT DISTINCT current_condition FROM conditions_and_prognosis"
+    main(["sql", root, statuses, *with_key])
     assert "Cured" in capsys.readouterr().out
 
 

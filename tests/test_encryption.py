@@ -11,11 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import KEY, OTHER_KEY, assert_same_rows, frame, plan_of, rows_of, sql_rows
 from wardflow.functions.crypto import Cipher, new_key
 from wardflow.loading import history
-from wardflow.plans import loads
-from wardflow.plans import views as view_jobs
-from wardflow.reports import views
+from wardflow.plans import loads, views
 from wardflow.schema import MEDICAL_HISTORY
-from wardflow.sources.extract import Extract
 from wardflow.sources.scratch import shared_folder
 
 KEPT_ENTRIES = """
@@ -46,7 +43,7 @@ def test_history_reads_back_and_no_two_ciphertexts_are_equal(spark, request, ext
         (loads.load_history_encrypted, {"key": KEY}),
         (loads.build_hospital_database, {"key": KEY}),
         (loads.rotate_history_key, {"old_key": OTHER_KEY, "new_key": KEY}),
-        (view_jobs.conditions_and_prognosis, {"key": KEY}),
+        (views.conditions_and_prognosis, {"key": KEY}),
     ],
 )
 def test_no_file_or_plan_shows_a_status_or_the_key(spark, awkward_dir, warehouse, job, keys):
@@ -58,8 +55,9 @@ def test_no_file_or_plan_shows_a_status_or_the_key(spark, awkward_dir, warehouse
     folders = [Path(warehouse.root), *(set(shared.iterdir()) - scratch_before)]
     texts = [plan_of(result, "extended"), plan_of(result, "codegen")]
     for file in (path for folder in folders for path in folder.rglob("*") if path.is_file()):
-        is_table = file.suffix == ".parquet"
-        texts.append(str(pq.ParquetFile(file).read().to_pylist() if is_table else file.read_bytes()))
+        texts.append(str(file.read_bytes()))
+        if file.suffix == ".parquet":
+            texts.append(str(pq.ParquetFile(file).read().to_pylist()))
     everything = " ".join(texts).lower()
     assert "'cured" not in everything
     for key in keys.values():
@@ -67,11 +65,8 @@ def test_no_file_or_plan_shows_a_status_or_the_key(spark, awkward_dir, warehouse
 
 
 def test_without_a_key_the_report_shows_ciphertext(spark, awkward_dir, warehouse):
-    read = Extract(spark, awkward_dir).read
-    history.store_history(warehouse, read("medical_history"), Cipher(spark, KEY))
-    report = views.conditions_and_prognosis(
-        read("patient"), warehouse.read("medical_history"), read("care_catalog"), read("admission")
-    )
+    views.conditions_and_prognosis(spark, awkward_dir, warehouse.root, KEY)
+    report = views.conditions_and_prognosis(spark, awkward_dir, warehouse.root)
     statuses = [row.current_condition for row in report.collect() if row.current_condition]
     assert statuses and not any(b"Cured" in status for status in statuses)
 

@@ -45,6 +45,16 @@ def test_sketches_combine_across_overlapping_deliveries(spark, awkward_dir, ware
     assert_same_rows(combined, treatments.approx_patients_treated(spark, awkward_dir))
 
 
+def test_estimates_do_not_depend_on_row_order_or_repeats(spark):
+    def estimate(patients):
+        sketch = patients.agg(F.hll_sketch_agg("id", 14).alias("patients"))
+        group = dict.fromkeys(["treatment_id", "month_start"], F.lit(1))
+        return estimates.patients_treated(sketch.withColumns(group)).collect()
+
+    rising, falling = spark.range(0, 20_000, 1, 1), spark.range(19_999, -1, -1, 1)
+    assert estimate(rising) == estimate(falling) == estimate(rising.union(falling))
+
+
 def test_quantiles_are_real_durations_of_nearly_the_right_rank(spark, folder):
     groups = sql_rows(
         folder,
@@ -57,11 +67,11 @@ def test_quantiles_are_real_durations_of_nearly_the_right_rank(spark, folder):
     )
     estimated = rows_of(treatments.approx_course_quantiles(spark, folder))
     for (treatment, hours), row in zip(groups, estimated, strict=True):
-        size = len(hours)
+        size, slack = len(hours), len(hours) / 100 + 1
         assert row[:2] == (treatment, size)
         assert row[2] <= row[3] <= row[4]
         for share, value in zip((0.5, 0.9, 0.99), row[2:], strict=True):
-            near = [h for rank, h in enumerate(hours, 1) if abs(rank - share * size) <= size / 100 + 1]
+            near = [h for rank, h in enumerate(hours, 1) if abs(rank - share * size) <= slack]
             assert pytest.approx(value) in near
 
 

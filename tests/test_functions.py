@@ -50,7 +50,8 @@ def test_length_of_stay_counts_midnights(spark):
         (None, at("2020-07-01")): 0,
     }
     columns = "admission_date timestamp_ntz, discharge_date timestamp_ntz"
-    assert evaluate(spark, columns, cases, time.length_of_stay(at("2020-08-19"))) == [*cases.values()]
+    days = time.length_of_stay(at("2020-08-19"))
+    assert evaluate(spark, columns, cases, days) == [*cases.values()]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kathmandu"])

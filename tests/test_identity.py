@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 from tests.support import KEY, frame, rows_of, sql_rows, write_extract
 from wardflow.changes.identity import resolve_identities
@@ -11,7 +11,7 @@ from wardflow.schema import PATIENT, PATIENT_ADDRESS, RECORD_TABLES
 
 BORN, OTHER_DAY = date(1970, 1, 1), date(1995, 5, 5)
 # All people in this file are made up for the tests. These only make the other names rare.
-STRANGERS = [(1000 + n, f"given{n}", f"family{n}", date.fromordinal(700000 + n)) for n in range(900)]
+STRANGERS = [(n, f"given{n}", f"family{n}", BORN - timedelta(n)) for n in range(1000, 1900)]
 
 
 def resolve(spark, patients, homes=()) -> dict[int, int]:
@@ -33,7 +33,7 @@ def test_near_names_chain_to_the_lowest_id(spark):
 
 
 def test_a_common_name_needs_a_shared_address(spark):
-    namesakes = [(100 + n, "Jo", "Roe", date.fromordinal(720000 + n), "M") for n in range(300)]
+    namesakes = [(100 + n, "Jo", "Roe", BORN + timedelta(n + 1), "M") for n in range(300)]
     patients = [(n, "Jo", "Roe", BORN, "M") for n in (1, 2, 3)]
     assert resolve(spark, patients + namesakes, homes=[(1, 50), (2, 51), (3, 51)]) == {3: 2}
 

@@ -39,14 +39,14 @@ def test_a_stopped_build_resumes_and_breaks_no_rule(spark, awkward_dir, warehous
     cipher = Cipher(spark, KEY)
     with pytest.raises(ConnectionError):
         database.build_database(warehouse, Unreachable(spark, awkward_dir), cipher, EXTRACT_CLOCK)
-    finished = warehouse.read("patient").inputFiles()
+    finished = warehouse.snapshot().locations("patient")
     with pytest.raises(ValueError, match="clock"):
         loads.build_hospital_database(spark, awkward_dir, warehouse.root, at("2030-01-01"), KEY)
 
     report = loads.build_hospital_database(spark, awkward_dir, warehouse.root, key=KEY)
     assert_same_rows(report, sql_rows(awkward_dir, spec_of(loads.build_hospital_database)))
     built = warehouse.snapshot()
-    assert built.read("patient").inputFiles() == finished
+    assert built.locations("patient") == finished
     for table in (*schema.RECORD_TABLES, *schema.LOADED_TABLES):
         assert built.read(table.name).schema == table.stored_schema
     readable = [f.name for t in schema.RECORD_TABLES for f in t.fields if not f.encrypted]

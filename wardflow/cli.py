@@ -61,9 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (sql, import_files, *JOBS.values()):
         purpose = inspect.getdoc(command)
-        _add_arguments(
-            commands.add_parser(command.__name__, help=purpose, description=purpose), command
-        )
+        headline = purpose.splitlines()[0]
+        own = commands.add_parser(command.__name__, help=headline, description=purpose)
+        _add_arguments(own, command)
     return parser
 
 
@@ -82,7 +82,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., DataF
             hint = f"an ISO date and time, or 'now' (default: {default or 'now'})"
             parser.add_argument(flag, type=_clock, default=default, help=hint)
         else:
-            parser.add_argument(flag, type=str if default is None else type(default), default=default)
+            kind = str if default is None else type(default)
+            parser.add_argument(flag, type=kind, default=default)
 
 
 def _key_file(path: str) -> bytes:

@@ -19,11 +19,11 @@ from wardflow.schema import RECORD_TABLES, Table
 from wardflow.sources.extract import TableSource, lines_for
 
 
-def missing_values(source: TableSource) -> DataFrame:
+def missing_values(source: TableSource, tables: Sequence[Table] = RECORD_TABLES) -> DataFrame:
     """One row per record and key or foreign key column that is null."""
     return union_all(
         _findings(source, table, {name: [F.col(name).isNull()] for name in table.required_columns})
-        for table in RECORD_TABLES
+        for table in tables
     )
 
 

@@ -91,7 +91,8 @@ def update_from(
         raise ValueError(f"the key of {table.name} cannot be updated")
     with warehouse.transaction() as tx:
         values = greatest_per_key(_convert(source, table), on, by=[MALFORMED, *assigned])
-        matched = spread_join(_unseal(tx.read(table.name), table, cipher).drop(*assigned), values, on)
+        stored = _unseal(tx.read(table.name), table, cipher)
+        matched = spread_join(stored.drop(*assigned), values, on)
         valid = _require_valid(judge(matched, table, parents or tx, clock), table, cipher)
         updated = tx.patch(table.name, valid, table.key)
         if table is PATIENT_BED and tx.has(ADMISSION.name):

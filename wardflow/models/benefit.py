@@ -83,7 +83,7 @@ def _severity_on_arrival(stays: DataFrame, patient_examination: DataFrame) -> Da
 
 
 def _compare(cells: DataFrame) -> DataFrame:
-    """Reduce the counts per treatment and stratum. A stratum with no untreated stay says nothing."""
+    """Reduce the counts per treatment and stratum. Strata without untreated stays say nothing."""
     treated, treated_deaths = F.col("treated"), F.col("treated_deaths")
     untreated = F.nullifzero(F.col("stays") - treated)
     deaths_avoided = treated * (F.col("deaths") - treated_deaths) / untreated - treated_deaths

@@ -25,7 +25,8 @@ _MOST_VISITS = 10
 def stay_features(stays: DataFrame, patient: DataFrame, medical_history: DataFrame) -> DataFrame:
     """The admissions of registered patients, with their features."""
     emergency = _signed(facts.is_emergency(), is_word("admission_type", "Regular"))
-    visits = F.when(F.col("frequency_record") >= 0, F.least("frequency_record", F.lit(_MOST_VISITS)))
+    told = F.col("frequency_record")
+    visits = F.when(told >= 0, F.least(told, F.lit(_MOST_VISITS)))
     return _with_features(
         _with_patient(stays, patient, medical_history, "admission_date"),
         numbers=[emergency, emergency * F.col("_decades"), F.zeroifnull(visits)],
@@ -33,7 +34,9 @@ def stay_features(stays: DataFrame, patient: DataFrame, medical_history: DataFra
     )
 
 
-def course_features(courses: DataFrame, patient: DataFrame, medical_history: DataFrame) -> DataFrame:
+def course_features(
+    courses: DataFrame, patient: DataFrame, medical_history: DataFrame
+) -> DataFrame:
     """The courses of registered patients, with their features."""
     return _with_features(
         _with_patient(courses, patient, medical_history, "start_date"),

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.facts import patient_conditions
-from wardflow.operators.joins import semi_join, spread_join
+from wardflow.operators.joins import semi_join
 from wardflow.sources.extract import catalog_entries
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Warehouse
@@ -16,57 +16,62 @@ from wardflow.sources.warehouse import Warehouse
 # Per segment and condition, the ``share`` of its patients who have it; zeros are left out.
 SEGMENT_MEANS = "patient_segment_mean"
 
+# A segment's mean, by condition id. The catalog bounds its size.
+Centre = dict[int, float]
+
 
 def segment_patients(
     warehouse: Warehouse,
     medical_history: DataFrame,
     care_catalog: DataFrame,
     segments: int = 6,
-    seed: int = 0,
+    max_iterations: int = 20,
 ) -> DataFrame:
     """Cluster patients by k-means on their 0/1 vectors of conditions, and store the means.
 
-    Returns each patient's segment and squared distance to its mean. The means are taken from the
-    final assignment, so the distances are exact even where k-means stopped short of converging.
+    Returns each patient's segment and squared distance to its mean. Random starts waste segments on
+    outliers when vectors are this sparse. Here one segment starts at each of the most common
+    conditions and one at none, which gives tighter segments, and the same ones every time.
     """
     listed = catalog_entries(care_catalog, "condition", "medical_condition_id")
-    conditions = F.sort_array(F.collect_list(F.col("medical_condition_id").cast("string")))
     patients = materialize(
         semi_join(patient_conditions(medical_history), listed, "medical_condition_id")
         .groupBy("patient_id")
-        .agg(conditions.alias("conditions"))
-    )
-    assigned = _assign(patients, segments, seed)
-    held = assigned.select("patient_id", "segment", F.explode("conditions").alias("id")).select(
-        "patient_id", "segment", F.col("id").cast("long").alias("medical_condition_id")
+        .agg(F.sort_array(F.collect_list("medical_condition_id")).alias("held"))
     )
+    frequency = patients.select(F.explode("held").alias("id")).groupBy("id").count()
+    most_common = frequency.orderBy(F.desc("count"), "id").take(segments - 1)
+    centres: dict[int, Centre] = dict(enumerate([{}, *({row.id: 1.0} for row in most_common)]))
 
-    cell = ["segment", "medical_condition_id"]
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("segment_patients"))
-    shares = held.groupBy(*cell).count().join(sizes, "segment")
-    share = (F.col("count") / F.col("segment_patients")).alias("share")
-    with warehouse.transaction() as tx:
-        means = tx.replace(SEGMENT_MEANS, shares.select(*cell, "segment_patients", share))
+    for _ in range(max_iterations):
+        offers = [F.struct(_distance(mean), F.lit(n).alias("n")) for n, mean in centres.items()]
+        assigned = patients.withColumn("segment", F.array_min(F.array(*offers))["n"])
+        before, centres = centres, {segment: {} for segment in centres}
+        for segment, condition, share in _means(assigned).collect():
+            centres[segment][condition] = share
+        if centres == before:
+            break
 
-    # For a 0/1 vector x, |x - m|^2 is |m|^2 plus (1 - 2m) for each condition in x.
-    norms = means.groupBy("segment").agg(F.sum(F.col("share") ** 2).alias("norm"))
-    own = (
-        spread_join(held, means, cell)
-        .groupBy("patient_id", "segment")
-        .agg(F.count("*").alias("conditions"), F.sum(1 - 2 * F.col("share")).alias("own"))
-    )
-    return spread_join(own, norms, "segment").select(
+    with warehouse.transaction() as tx:
+        tx.replace(SEGMENT_MEANS, _means(assigned))
+    own = [F.when(F.col("segment") == n, _distance(mean)) for n, mean in centres.items()]
+    return assigned.select(
         "patient_id",
-        F.col("conditions").cast("int"),
+        F.size("held").alias("conditions"),
         "segment",
-        F.greatest(F.col("norm") + F.col("own"), F.lit(0.0)).alias("squared_distance"),
+        F.greatest(F.coalesce(*own), F.lit(0.0)).alias("squared_distance"),
     )
 
 
-def _assign(patients: DataFrame, segments: int, seed: int) -> DataFrame:
-    if patients.isEmpty():
-        return patients.withColumn("segment", F.lit(0))
-    encoder = CountVectorizer(inputCol="conditions", outputCol="features", binary=True)
-    vectors = encoder.fit(patients).transform(patients)
-    model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(vectors)
-    return materialize(model.transform(vectors).drop("features"))
+def _distance(centre: Centre) -> Column:
+    """For a 0/1 vector x, |x - m|^2 is |m|^2 plus 1 - 2m for each condition in x."""
+    shares = F.from_json(F.lit(json.dumps(centre)), "map<string,double>").cast("map<bigint,double>")
+    norm = sum(sorted(share**2 for share in centre.values()), start=0.0)
+    return F.aggregate("held", F.lit(norm), lambda sum_, c: sum_ + 1 - 2 * F.zeroifnull(shares[c]))
+
+
+def _means(assigned: DataFrame) -> DataFrame:
+    held = assigned.select("segment", F.explode("held").alias("medical_condition_id"))
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("patients"))
+    counts = held.groupBy(held.columns).count().join(sizes, "segment")
+    return counts.select(*held.columns, (F.col("count") / F.col("patients")).alias("share"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Only this many of the most frequent codes get an effect of their own.
-_MAX_CODES = 800
+_MAX_CODES = 500
 
 
 def fit(examples: DataFrame, family: str, prior_rows: int = 100) -> PipelineModel | None:

@@ -96,11 +96,11 @@ class OrderedGroups:
             return replace(self, rows=self._accumulate(self.rows, self.keys, scans, nothing))
 
         slices = (*self.keys, "_slice")
-        sliced = self.rows.withColumn("_slice", self._slice_number())
         # At most two rows per cut, and ``_find_cuts`` bounds the number of cuts.
-        carried = F.broadcast(self._carried_into_slices(sliced, scans))
+        carried = F.broadcast(self._carried_into_slices(scans))
         carries = {name: F.col("_carried")[name] for name in scans}
-        rows = self._accumulate(sliced.join(carried, list(slices), "left"), slices, scans, carries)
+        sliced = self._with_slice(self.rows).join(carried, list(slices), "left")
+        rows = self._accumulate(sliced, slices, scans, carries)
         return replace(self, rows=rows.select(*self.rows.columns, *scans))
 
     def _accumulate(
@@ -116,27 +116,26 @@ class OrderedGroups:
             columns[name] = scan.combine(inside, carries[name])
         return rows.withColumns(columns)
 
-    def _cut_positions(self) -> Column:
+    def _positions(self, cuts: Sequence[str]) -> Column:
         position_type = self.rows.select(*self.keys, *self.order).schema
-        as_json = F.lit(f"[{','.join(self.cuts)}]")
-        return F.sort_array(F.from_json(as_json, ArrayType(position_type)))
-
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before the row, by binary search."""
-        cuts, position = self._cut_positions(), F.struct(*self.keys, *self.order)
-        steps = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(cuts, passed + step - 1) <= position
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-    def _carried_into_slices(self, sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        cut_groups = sliced.sparkSession.range(1).select(F.inline(self._cut_positions()))
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(position_type))
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts up to the row, found bit by bit in a binary search."""
+        position, found = F.struct(*self.keys, *self.order), F.col("_slice")
+        rows = rows.withColumn("_slice", F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = self._positions(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            passed = F.when(F.get(pivots, found) <= position, 1).otherwise(0)
+            rows = rows.withColumn("_slice", 2 * found + passed)
+        return rows
+
+    def _carried_into_slices(self, scans: dict[str, Scan]) -> DataFrame:
+        cuts = self.rows.sparkSession.range(1).select(F.inline(self._positions(self.cuts)))
+        cut_groups = self.rows.join(F.broadcast(cuts), list(self.keys), "left_semi")
         position = F.struct(*self.order)
         summaries = (
-            sliced.join(F.broadcast(cut_groups.select(*self.keys)), list(self.keys), "left_semi")
+            self._with_slice(cut_groups)
             .groupBy(*self.keys, "_slice")
             .agg(*[scan.summarise(position).alias(name) for name, scan in scans.items()])
         )
@@ -173,4 +172,5 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tu
     )
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     cuts = drawn.withColumn("_place", place).where(F.col("_place") % draws_per_slice == 0)
-    return tuple(row[0] for row in cuts.select(F.to_json(F.struct(*keys, *order))).collect())
+    in_order = cuts.orderBy(*keys, *order).select(F.to_json(F.struct(*keys, *order)))
+    return tuple(row[0] for row in in_order.collect())

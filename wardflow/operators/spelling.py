@@ -1,4 +1,8 @@
-"""Finding words that are one typing error apart, without comparing all pairs."""
+"""Finding words that are one typing error apart, without comparing all pairs.
+
+Rows have a ``word``, an id, and block columns without nulls. Words are distinct within a block, and
+only words of one block can match.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,27 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.joins import spread_join
 
+# Two independent 64-bit hashes stand for a block and pattern; they do not both collide by chance.
+_PATTERN = ["_pattern_0", "_pattern_1"]
+
+
+def one_edit_pairs(words: DataFrame, block: Sequence[str], word_id: str) -> DataFrame:
+    """The ids ``a`` < ``b`` of every two words that are one edit apart."""
+    patterns = _typo_patterns(words, block, word_id)
+    pairs = spread_join(patterns.withColumnRenamed("b", "a"), patterns, _PATTERN)
+    return pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+
+
+def one_edit_links(words: DataFrame, block: Sequence[str], word_id: str) -> DataFrame:
+    """Edges ``a``, ``b`` that connect the same words as ``one_edit_pairs``, but are far fewer."""
+    patterns = _typo_patterns(words, block, word_id)
+    ranges = patterns.groupBy(_PATTERN).agg(F.min("b").alias("a"), F.max("b").alias("_highest"))
+    shared = ranges.where(F.col("a") < F.col("_highest"))
+    return spread_join(patterns, shared, _PATTERN).select("a", "b")
+
 
-def typo_patterns(words: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Each row once per ``pattern`` of its ``word``; words must be distinct within their block.
+def _typo_patterns(words: DataFrame, block: Sequence[str], word_id: str) -> DataFrame:
+    """Each word's id, as ``b``, with each of its patterns.
 
     A pattern is the word with a wildcard in place of one character or between two. Two words share
     a pattern exactly if one insertion, deletion or replacement turns one into the other. Words
@@ -24,26 +46,5 @@ def typo_patterns(words: DataFrame, block: Sequence[str]) -> DataFrame:
     places = candidates.withColumn("_place", F.explode(F.sequence(F.lit(0), 2 * F.length("word"))))
     head = F.left("word", F.shiftright(place, 1))
     tail = F.substr("word", F.shiftright(place + 1, 1) + 1)
-    digest = F.unhex(F.md5(F.concat_ws(":", F.length(head), head, tail)))
-    return places.withColumn("pattern", digest).drop("_place")
-
-
-def one_edit_pairs(words: DataFrame, block: Sequence[str], word_id: str) -> DataFrame:
-    """The ids ``a`` < ``b`` of every two words in one block that are one edit apart."""
-    patterns = typo_patterns(words, block)
-    on = [*block, "pattern"]
-    pairs = spread_join(
-        patterns.select(*on, F.col(word_id).alias("a")),
-        patterns.select(*on, F.col(word_id).alias("b")),
-        on,
-    )
-    return pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct()
-
-
-def one_edit_links(words: DataFrame, block: Sequence[str], word_id: str) -> DataFrame:
-    """Edges ``a``, ``b`` that connect the same words as ``one_edit_pairs``, but are far fewer."""
-    patterns = typo_patterns(words, block)
-    on = [*block, "pattern"]
-    ranges = patterns.groupBy(*on).agg(F.min(word_id).alias("a"), F.max(word_id).alias("_highest"))
-    shared = ranges.where(F.col("a") < F.col("_highest"))
-    return spread_join(patterns, shared, on).select("a", F.col(word_id).alias("b"))
+    hashes = [F.xxhash64(F.lit(name), *block, head, tail).alias(name) for name in _PATTERN]
+    return places.select(F.col(word_id).alias("b"), *hashes)

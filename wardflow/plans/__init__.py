@@ -1,5 +1,5 @@
 """Ready-made jobs. Each takes a session and the folder of a raw extract and returns a DataFrame.
 
-A job that writes uses the warehouse at ``warehouse_dir``, or a new one in the shared scratch folder.
+A job that writes uses the warehouse at ``warehouse_dir``, or else a new one in scratch space.
 Where a job's result can be stated in SQL, ``sql/<job>.sql`` does so, and the tests compare the two.
 """

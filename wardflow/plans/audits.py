@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.functions.time import Clock
 from wardflow.integrity import audits
 from wardflow.plans.setup import EXTRACT_CLOCK
+from wardflow.schema import RECORD_TABLES
 from wardflow.sources.extract import Extract
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find null keys and null foreign keys."""
-    return audits.missing_values(Extract(spark, data_dir))
+    """Find null keys and null foreign keys in the tables that record care."""
+    children = [table for table in RECORD_TABLES if table.foreign_keys]
+    return audits.missing_values(Extract(spark, data_dir), children)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:

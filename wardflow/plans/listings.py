@@ -15,6 +15,7 @@ from wardflow.plans.setup import EXTRACT_CLOCK, open_cipher
 from wardflow.reports import views
 from wardflow.schema import STATUS_BYTES
 from wardflow.sources.extract import Extract
+from wardflow.sources.scratch import materialize
 
 
 def all_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +116,8 @@ def surname_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each delivered patient line's birth date as it was written and as it is read."""
     written = F.get(F.split("line_text", ","), 3)
-    lines = Extract(spark, data_dir).lines("patient")
-    return lines.select("line_id", written.alias("written"), parse_date(written).alias("birth_date"))
+    lines = Extract(spark, data_dir).lines("patient").select("line_id", written.alias("written"))
+    return lines.withColumn("birth_date", parse_date(F.col("written")))
 
 
 def idle_physicians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,11 +206,14 @@ def status_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def try_encryption_key(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
-    """Encrypt every status without storing it, to show that all differ and all read back."""
+    """Encrypt every status on trial, to show that all ciphertexts differ and all read back."""
     cipher, status = open_cipher(spark, key, warehouse_dir=None), F.col("current_condition")
     history = filled(Extract(spark, data_dir).read("medical_history"), "current_condition")
-    return history.withColumn("sealed", cipher.encrypt(status)).agg(
+    reads_back = (cipher.decrypt(F.col("sealed")) == status).alias("reads_back")
+    # A retried task would draw new nonces, so ciphertexts are fixed before they are shuffled.
+    trial = history.withColumn("sealed", cipher.encrypt(status)).select("sealed", reads_back)
+    return materialize(trial).agg(
         F.count("*").alias("statuses"),
         F.count_distinct("sealed").alias("distinct_ciphertexts"),
-        F.count_if(cipher.decrypt(F.col("sealed")) == status).alias("read_back"),
+        F.count_if("reads_back").alias("read_back"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.facts import distinct_courses
+from wardflow.functions.crypto import Cipher
 from wardflow.functions.time import Clock
 from wardflow.loading.history import seal, store_history
 from wardflow.plans.setup import EXTRACT_CLOCK, open_cipher, open_warehouse
@@ -32,11 +33,16 @@ def unoccupied_beds(spark: SparkSession, data_dir: str) -> DataFrame:
 def conditions_and_prognosis(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, key: bytes | None = None
 ) -> DataFrame:
-    """Report earlier conditions beside the outcome of each stay, from the encrypted history."""
+    """Report earlier conditions beside the outcome of each stay, from the encrypted history.
+
+    History that a warehouse already holds may be read without a key, and then stays ciphertext.
+    """
     extract = Extract(spark, data_dir)
-    read, cipher = extract.read, open_cipher(spark, key, warehouse_dir)
-    warehouse = open_warehouse(extract, warehouse_dir)
-    if not warehouse.snapshot().has("medical_history"):
+    read, warehouse = extract.read, open_warehouse(extract, warehouse_dir)
+    if warehouse.snapshot().has("medical_history"):
+        cipher = None if key is None else Cipher(spark, key)
+    else:
+        cipher = open_cipher(spark, key, warehouse_dir)
         # Repeated rows can only be recognised before each gets a ciphertext of its own.
         store_history(warehouse, read("medical_history").distinct(), cipher)
     stored = warehouse.read("medical_history")

@@ -50,7 +50,9 @@ def transmission_chains(
     )
     at_home = materialize(spread_join(_residences(patient_address), cases, "patient_id"))
     onsets = at_home.groupBy("address_id", "onset").agg(F.min("patient_id").alias("source"))
-    preceded = as_of_join(at_home, onsets, "address_id", "onset", "onset", "patient_id", strict=True)
+    preceded = as_of_join(
+        at_home, onsets, "address_id", "onset", "onset", left_id="patient_id", strict=True
+    )
     delay = F.col("onset") - F.col("match.onset")
     nearest = F.min(F.struct(delay, F.col("match.source").alias("source")))
     sources = materialize(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.facts import distinct_courses
@@ -43,11 +43,16 @@ def patients_treated(sketches: DataFrame) -> DataFrame:
     return sketches.select(
         "treatment_id",
         "month_start",
-        F.hll_sketch_estimate("patients").alias("month_patients"),
-        F.hll_sketch_estimate(F.hll_union_agg("patients").over(so_far)).alias("patients_to_date"),
+        _estimate(F.col("patients")).alias("month_patients"),
+        _estimate(F.hll_union_agg("patients").over(so_far)).alias("patients_to_date"),
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates by the order of its input; a merged one does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def course_quantiles(treatment_result: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of finished courses' hours, per treatment."""
     start, end = F.col("start_date"), F.col("end_date")

@@ -112,8 +112,9 @@ def summary(source: TableSource, clock: Clock = None) -> DataFrame:
         F.sum(length_of_stay(clock)).alias("stay_days"),
         F.bool_or(facts.is_death()).alias("died"),
     )
+    beds_used = read("patient_bed").select("patient_id", "bed_id").distinct()
     levels = (
-        spread_join(read("patient_bed"), read("bed"), "bed_id")
+        spread_join(beds_used, read("bed"), "bed_id")
         .groupBy("patient_id")
         .agg(F.max("care_level").alias("top_care_level"))
     )

@@ -17,7 +17,6 @@ from wardflow.functions.time import (
     midnights_crossed,
     month_start,
 )
-from wardflow.operators.joins import union_all
 from wardflow.operators.ordering import OrderedGroups, first_after, running_total
 from wardflow.operators.periods import as_of_join, merge_periods
 from wardflow.operators.picking import filled, greatest_per_key, top_per_group

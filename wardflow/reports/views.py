@@ -18,6 +18,14 @@ REPORT_VIEWS = (
     "physician_treatment_effect",
 )
 
+# The catalog's four lists as views of their own: name, entry kind and key column.
+_LIST_VIEWS = (
+    ("examination", "examination", "examination_id"),
+    ("medical_condition", "condition", "medical_condition_id"),
+    ("clinical_symptom", "symptom", "symptom_id"),
+    ("treatment", "treatment", "treatment_id"),
+)
+
 # Spark plans a call of either function as a join, not as one lookup per row.
 _SQL_FUNCTIONS = (
     """
@@ -114,7 +122,7 @@ def register_views(
     cipher: Cipher | None = None,
     stored_history: DataFrame | None = None,
 ) -> None:
-    """Offer SQL users the reports, the derived columns and the two lookup functions.
+    """Offer SQL users the reports, the catalog's lists, the derived columns and their functions.
 
     The views store no rows. Over a warehouse they show the commit that was current when they were
     registered. ``stored_history`` stands in for a source whose own history is not encrypted.
@@ -130,6 +138,8 @@ def register_views(
     )
     for name, report in zip(REPORT_VIEWS, reports, strict=True):
         report.createOrReplaceTempView(name)
+    for name, kind, key in _LIST_VIEWS:
+        catalog_entries(catalog, kind, key).createOrReplaceTempView(name)
     register_functions(spark, patient, admission, clock)
 
 

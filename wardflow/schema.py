@@ -21,7 +21,6 @@ AGE_LIMIT = 150
 MIN_ADMISSION_AGE = 12
 ZIP_LENGTH = 5
 STATUS_BYTES = 250
-CATALOG_KINDS = ("examination", "condition", "symptom", "treatment")
 
 
 @dataclass(frozen=True)

@@ -67,6 +67,10 @@ class Snapshot:
         """The highest key that the table has ever held, or 0."""
         return self._entries[name].last_key or 0
 
+    def locations(self, name: str) -> list[str]:
+        """The folders that hold a table. Folders that no table lists may be expired."""
+        return [f"{self._root}/{folder}" for folder in self._entries[name].folders]
+
     def read(self, name: str) -> DataFrame:
         entry, schema = self._entries[name], self.schema(name)
         if not entry.patches:

@@ -72,7 +72,8 @@ def track_free_beds(
         touched = tx.append(_FREE_BED_LOG, arrived.distinct())
 
         states = semi_join(union_all([stored, tx.read(_FREE_BED_LOG)]), touched, "bed_id")
-        latest = greatest_per_key(filled(states, "patient_bed_id"), ["patient_bed_id"], COMMIT_ORDER)
+        versions = filled(states, "patient_bed_id")
+        latest = greatest_per_key(versions, ["patient_bed_id"], by=COMMIT_ORDER)
         inserted = states.where(F.col("patient_bed_id").isNull())
         status = _bed_status(semi_join(bed, touched, "bed_id"), latest.unionByName(inserted))
         tx.patch(FREE_BEDS, status, ["bed_id"], remove=F.col("occupied"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardflow.functions.text import is_word
 from wardflow.functions.time import hours
-from wardflow.operators.joins import semi_join, union_all
+from wardflow.operators.joins import semi_join, spread_join, union_all
 from wardflow.operators.periods import count_within, merge_periods
 from wardflow.operators.picking import filled
 from wardflow.sources.warehouse import Transaction, Warehouse
@@ -64,35 +62,29 @@ def raise_severe_alerts(
 ) -> StreamingQuery:
     """Keep ``ALERTS`` current: admissions that severe test results follow within the hours.
 
-    Both feeds go into one log, so either side may arrive first. A batch re-examines only the days
-    of a patient that its rows can affect.
+    Both feeds go into one log, so either side may arrive first. A batch re-examines only the
+    patients that it names, and only around the times that it names for each.
     """
     stays = admissions.select("patient_id", F.col("admission_date").alias("at"), "admission_id")
     severe = examinations.where(is_word("exam_severity", "Severe")).select(
         "patient_id", F.col("exam_date").alias("at"), "examination_id"
     )
     events = filled(union_all([stays, severe]), "patient_id", "at")
-    reach = math.ceil(within_hours / 24)
+    at, reach = F.col("at"), hours(within_hours)
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        fresh = tx.append(_ALERT_LOG, batch.withColumn("day", F.to_date("at")).distinct())
-        log = tx.read(_ALERT_LOG)
-        affected = _on_days_near(filled(log, "admission_id"), fresh, -reach, 0)
-        results = _on_days_near(log.where(F.col("admission_id").isNull()), fresh, -reach, reach)
-        watches = affected.withColumns(
-            {"start": F.col("at"), "end": F.col("at") + hours(within_hours)}
+        fresh = tx.append(_ALERT_LOG, batch.distinct())
+        spans = fresh.groupBy("patient_id").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+        nearby = spread_join(tx.read(_ALERT_LOG), spans, "patient_id").where(
+            at.between(F.col("first") - reach, F.col("last") + reach)
         )
-        alerts = count_within(watches, results.distinct(), "patient_id", "admission_id")
+        affected = filled(nearby, "admission_id").where(at <= F.col("last"))
+        watches = affected.withColumns({"start": at, "end": at + reach})
+        results = nearby.where(F.col("admission_id").isNull()).distinct()
+        alerts = count_within(watches, results, "patient_id", "admission_id")
         names = {"first_at": "first_severe_at", "moments": "severe_tests"}
         tx.patch(ALERTS, alerts.withColumnsRenamed(names), ["admission_id"])
 
     with warehouse.transaction() as tx:
         tx.create(ALERTS, StructType.fromDDL(_ALERT_COLUMNS))
     return maintain(warehouse, ALERTS, events, apply_batch, every)
-
-
-def _on_days_near(events: DataFrame, fresh: DataFrame, earliest: int, latest: int) -> DataFrame:
-    """The events that lie ``earliest`` to ``latest`` days after a fresh event of their patient."""
-    days = F.array(*[F.date_add("day", offset) for offset in range(earliest, latest + 1)])
-    nearby = fresh.select("patient_id", F.explode(days).alias("day"))
-    return semi_join(events, nearby, ["patient_id", "day"])
