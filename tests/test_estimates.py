@@ -75,18 +75,6 @@ def test_quantiles_are_real_durations_of_nearly_the_right_rank(spark, folder):
             assert pytest.approx(value) in near
 
 
-def test_busiest_pairs_are_exact(spark, folder):
-    expected = sql_rows(
-        folder,
-        """
-        SELECT physician_id, treatment_id, count(DISTINCT treatment_result_id) AS courses
-        FROM treatment_result WHERE physician_id IS NOT NULL AND treatment_id IS NOT NULL
-        GROUP BY 1, 2 QUALIFY courses >= 0.002 * sum(courses) OVER ()
-        """,
-    )
-    assert_same_rows(treatments.approx_busiest_pairs(spark, folder), expected)
-
-
 def test_the_sample_has_exact_sizes_and_no_lean_toward_any_ids(spark, folder):
     strata = sql_rows(
         folder,

@@ -4,7 +4,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 from tests.support import KEY, frame, rows_of, sql_rows, write_extract
-from wardflow.changes.identity import resolve_identities
+from wardflow.changes.identity import crosswalk, merge_patients, resolve_identities
 from wardflow.plans.changes import duplicate_registrations, merge_duplicate_patients
 from wardflow.plans.specs import spec_of
 from wardflow.schema import PATIENT, PATIENT_ADDRESS, RECORD_TABLES
@@ -64,6 +64,15 @@ def test_records_move_and_keys_stay_unique(spark, tmp_path, warehouse):
     assert rows_of(displaced.select(*shown, "former_patient_id")) == [(7, 1, "Abnormal", 2)]
 
 
+def test_an_alias_follows_its_survivor_into_a_later_merge(spark, warehouse):
+    with warehouse.transaction() as tx:
+        tx.append("patient", frame(spark, PATIENT, [(1,), (2,), (3,)]))
+    for pair in [(3, 2), (2, 1)]:
+        survivors = frame(spark, "patient_id bigint, surviving_patient_id bigint", [pair])
+        merge_patients(warehouse, survivors)
+    assert [row[:2] for row in rows_of(crosswalk(warehouse.snapshot()))] == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_merging_a_realistic_extract_loses_no_record(spark, sample_dir, warehouse):
     result = merge_duplicate_patients(spark, sample_dir, warehouse.root, KEY).collect()
     survivor = {row.patient_id: row.surviving_patient_id for row in result}

@@ -228,6 +228,13 @@ def test_a_filling_folder_is_imported_file_by_file(spark, warehouse, tmp_path):
     ]
 
 
+def test_files_and_feed_may_use_the_same_line_ids(spark, warehouse, tmp_path):
+    (tmp_path / "roster.txt").write_text("From,File,\n")
+    imports.add_physicians(warehouse, lines(spark, "From,Feed,"))
+    imports.import_files(warehouse, schema.PHYSICIAN, str(tmp_path / "roster.txt"))
+    assert [row[2] for row in rows_of(warehouse.read("physician"))] == ["Feed", "File"]
+
+
 @pytest.mark.parametrize("content", ["care_level,bed_id\n1,2\n", "bed_id,care_level\n1,high\n"])
 def test_a_csv_file_with_a_wrong_header_or_value_fails(spark, tmp_path, content):
     (tmp_path / "beds.csv").write_text(content)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.logic import first_label
 from wardflow.integrity.rules import ACCEPTED
-from wardflow.loading.ledger import Ledger, with_generated_keys
+from wardflow.loading.ledger import Ledger
 from wardflow.operators.joins import semi_join, spread_join, union_all
 from wardflow.operators.picking import greatest_per_key
 from wardflow.schema import PATIENT_BED
@@ -58,7 +58,6 @@ def insert_guarded(
     free is not checked.
     """
     with warehouse.transaction() as tx:
-        tx.declare(PATIENT_BED)
         _apply_inserts(tx, changes, parents or tx)
 
 
@@ -90,8 +89,7 @@ def _apply_inserts(tx: Transaction, changes: DataFrame, parents: TableSource) ->
     inserts = BED_INSERTS.unseen(tx, inserts_in(changes).distinct())
     judged = spread_join(inserts, _statement_errors(inserts, parents), "statement_id", "left")
     judged = judged.withColumn("verdict", verdict_of_error())
-    keyed = with_generated_keys(tx, PATIENT_BED, judged, COMMIT_ORDER)
-    tx.append(PATIENT_BED.name, BED_INSERTS.record(tx, keyed))
+    BED_INSERTS.load_under_new_keys(tx, PATIENT_BED, judged, order=COMMIT_ORDER)
 
 
 def _statement_errors(inserts: DataFrame, parents: TableSource) -> DataFrame:

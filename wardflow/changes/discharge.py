@@ -71,7 +71,9 @@ def apply_statements(tx: Transaction, changes: DataFrame) -> None:
 
     named = semi_join(log, fresh, "patient_bed_id")
     tx.patch(PATIENT_BED.name, updated_assignments(assignments, named), PATIENT_BED.key)
-    revised = tx.patch(EFFECTS, _effects(semi_join(log, fresh, "patient_id")), ["patient_id"])
+    their_log = semi_join(log, fresh, "patient_id")
+    never_updated = anti_join(semi_join(assignments, fresh, "patient_id"), log, "patient_bed_id")
+    revised = tx.patch(EFFECTS, _effects(their_log, never_updated), ["patient_id"])
 
     # One patient can turn a statement on or off for all the others in it.
     effects = tx.read(EFFECTS)
@@ -112,24 +114,25 @@ def _date_to_copy() -> Column:
 
 
 def _log_updates(tx: Transaction, assignments: DataFrame, changes: DataFrame) -> DataFrame:
-    """Log the new updates, and the starting state of their patients' assignments."""
+    """Log the new updates, and the starting state of the assignments that they name."""
     owners = assignments.select("patient_bed_id", "patient_id")
     updates = spread_join(updates_in(changes).distinct(), owners, "patient_bed_id")
-    starting = semi_join(assignments.drop("bed_id"), updates, "patient_id")
+    starting = semi_join(assignments.drop("bed_id"), updates, "patient_bed_id")
     if tx.has(UPDATE_LOG):
         updates = anti_join(updates, tx.read(UPDATE_LOG), "change_id")
         starting = anti_join(starting, tx.read(UPDATE_LOG), "patient_bed_id")
     return tx.append(UPDATE_LOG, union_all([updates, starting]))
 
 
-def _effects(log: DataFrame) -> DataFrame:
+def _effects(log: DataFrame, never_updated: DataFrame) -> DataFrame:
     """Follow each patient's number of ended assignments from statement to statement."""
     states = greatest_per_key(log, ["patient_bed_id", "statement_id"], by=["change_id"])
     ended = F.col("end_date").isNotNull().cast("int")
     steps = OrderedGroups.of(states, ["patient_bed_id"], ["statement_id"]).scan(
         _ended_before=last_before(ended)
     )
-    moves = steps.rows.groupBy("patient_id", "statement_id").agg(
+    all_steps = union_all([steps.rows, filled(never_updated, "end_date")])
+    moves = all_steps.groupBy("patient_id", "statement_id").agg(
         F.sum(ended - F.zeroifnull("_ended_before")).alias("newly_ended"),
         _date_to_copy().alias("end_date"),
     )

@@ -102,6 +102,12 @@ def merge_patients(warehouse: Warehouse, survivors: DataFrame) -> None:
         records = side_by_side(tx.spark, lambda table: _move_records(tx, table, involved), children)
         moved = union_all([involved.limit(0), *records]).groupBy("patient_id").count()
 
+        if tx.has(ALIASES):
+            onward = survivors.toDF("surviving_patient_id", "_now")
+            earlier = spread_join(tx.read(ALIASES), onward, "surviving_patient_id")
+            repointed = earlier.withColumn("surviving_patient_id", F.col("_now"))
+            tx.patch(ALIASES, repointed, PATIENT.key)
+
         merged = tx.read(PATIENT.name).join(survivors, "patient_id")
         aliases = merged.join(moved, "patient_id", "left").select(
             *merged.columns, F.zeroifnull("count").alias("records_moved")
@@ -122,7 +128,7 @@ def crosswalk(tables: Snapshot) -> DataFrame:
 
 def _move_records(tx: Transaction, table: Table, involved: DataFrame) -> DataFrame:
     """Repoint one table. Returns the former ``patient_id`` of each record concerned."""
-    records = spread_join(tx.read(table.name), involved, "patient_id")
+    records = materialize(spread_join(tx.read(table.name), involved, "patient_id"))
     kept = records.withColumns(
         {"former_patient_id": F.col("patient_id"), "patient_id": F.col("surviving_patient_id")}
     ).drop("surviving_patient_id")

@@ -15,11 +15,17 @@ from wardflow.functions.time import Clock
 from wardflow.loading import imports
 from wardflow.plans.catalog import JOBS
 from wardflow.reports.views import register_views
-from wardflow.schema import RECORD_TABLES, TABLES
+from wardflow.schema import LOADED_TABLES, RECORD_TABLES, TABLES
 from wardflow.session import build_session
 from wardflow.sources.scratch import scratch_scope
 from wardflow.sources.warehouse import Warehouse
 
+_IMPORTABLE = [
+    table.name
+    for table in (*RECORD_TABLES, *LOADED_TABLES)
+    if not any(field.encrypted for field in table.fields)
+]
+
 
 def sql(
     spark: SparkSession,
@@ -74,7 +80,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., DataF
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if default is parameter.empty:
-            parser.add_argument(name)
+            parser.add_argument(name, choices=_IMPORTABLE if name == "table" else None)
         elif name.endswith("key"):
             hint = "file with the key as 32 hexadecimal digits"
             parser.add_argument(f"{flag}-file", dest=name, type=_key_file, help=hint)

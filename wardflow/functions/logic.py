@@ -1,7 +1,8 @@
-"""Combining conditions."""
+"""Combining conditions, and stating constants."""
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -10,6 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map literal. Unlike ``lit``, it costs one call into Spark whatever its size."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition holds; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.time import Clock
 from wardflow.integrity.rules import DUPLICATE_KEY, is_accepted, judge, reject_where
-from wardflow.loading.ledger import Ledger, with_generated_keys
+from wardflow.loading.ledger import Ledger
 from wardflow.operators.claims import outbid_claimants
 from wardflow.operators.joins import anti_join, semi_join, spread_join, union_all
 from wardflow.schema import ADMISSION, IMPORT_LINE, PATIENT_EXAMINATION, PHYSICIAN, Table
 from wardflow.sources.deliveries import land_files, parse_named, parse_positional
 from wardflow.sources.extract import TableSource, lines_for
 from wardflow.sources.scratch import materialize
-from wardflow.sources.warehouse import Transaction, Warehouse
+from wardflow.sources.warehouse import Warehouse
 
 STATEMENT_REFUSED = "statement_refused"
 
+# Lines come already numbered in the ``import_line`` feed, or are numbered here from plain files.
+FEED = "feed"
+FILES = "files"
 
-def import_ledger(table: Table) -> Ledger:
-    """The record of the lines that were offered to a table."""
-    return Ledger(f"{table.name}_import", "line_id")
+
+def import_ledger(table: Table, channel: str = FEED) -> Ledger:
+    """The record of the lines offered to a table. Line ids are unique only within a channel."""
+    return Ledger(f"{table.name}_{channel}", "line_id")
 
 
 def import_files(warehouse: Warehouse, table: Table, path: str, clock: Clock = None) -> DataFrame:
@@ -29,14 +33,14 @@ def import_files(warehouse: Warehouse, table: Table, path: str, clock: Clock = N
     land_files(warehouse, path, table.name)
     lines = lines_for(warehouse.read(IMPORT_LINE.name), table.name)
     if table is PHYSICIAN:
-        add_physicians(warehouse, lines)
+        add_physicians(warehouse, lines, channel=FILES)
     elif table is ADMISSION:
-        admit(warehouse, lines, clock=clock)
+        admit(warehouse, lines, clock=clock, channel=FILES)
     elif table is PATIENT_EXAMINATION:
-        import_statements(warehouse, table, lines, clock=clock)
+        import_statements(warehouse, table, lines, clock=clock, channel=FILES)
     else:
-        import_lines(warehouse, table, lines, clock=clock)
-    return import_ledger(table).outcomes(warehouse)
+        import_lines(warehouse, table, lines, clock=clock, channel=FILES)
+    return import_ledger(table, FILES).outcomes(warehouse)
 
 
 def import_lines(
@@ -45,12 +49,13 @@ def import_lines(
     lines: DataFrame,
     parents: TableSource | None = None,
     clock: Clock = None,
+    channel: str = FEED,
 ) -> None:
     """Append positional lines under the keys they supply, judging each line by itself.
 
     Of the valid lines with one key, the first is taken, unless the table holds that key already.
     """
-    ledger, key = import_ledger(table), list(table.key)
+    ledger, key = import_ledger(table, channel), list(table.key)
     with warehouse.transaction() as tx:
         tx.declare(table)
         parsed = parse_positional(ledger.unseen(tx, lines), table)
@@ -62,28 +67,29 @@ def import_lines(
         tx.append(table.name, ledger.record(tx, judged))
 
 
-def add_physicians(warehouse: Warehouse, lines: DataFrame) -> None:
+def add_physicians(warehouse: Warehouse, lines: DataFrame, channel: str = FEED) -> None:
     """Append a roster under generated keys. Text is cut to fit, and namesakes are not merged."""
+    ledger, columns = import_ledger(PHYSICIAN, channel), PHYSICIAN.value_columns
     with warehouse.transaction() as tx:
-        columns = PHYSICIAN.value_columns
-        parsed = parse_positional(import_ledger(PHYSICIAN).unseen(tx, lines), PHYSICIAN, columns)
+        parsed = parse_positional(ledger.unseen(tx, lines), PHYSICIAN, columns)
         fitted = {name: F.substring(name, 1, PHYSICIAN.field(name).max_chars) for name in columns}
-        _append_in_line_order(tx, PHYSICIAN, judge(parsed.withColumns(fitted), PHYSICIAN))
+        judged = judge(parsed.withColumns(fitted), PHYSICIAN)
+        ledger.load_under_new_keys(tx, PHYSICIAN, judged, order=["line_id"])
 
 
 def admit(
-    warehouse: Warehouse, lines: DataFrame, parents: TableSource | None = None, clock: Clock = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    parents: TableSource | None = None,
+    clock: Clock = None,
+    channel: str = FEED,
 ) -> None:
     """Append admissions from ``name=value`` lines, under generated keys."""
+    ledger = import_ledger(ADMISSION, channel)
     with warehouse.transaction() as tx:
-        parsed = parse_named(import_ledger(ADMISSION).unseen(tx, lines), ADMISSION)
-        _append_in_line_order(tx, ADMISSION, judge(parsed, ADMISSION, parents or tx, clock))
-
-
-def _append_in_line_order(tx: Transaction, table: Table, judged: DataFrame) -> None:
-    tx.declare(table)
-    keyed = with_generated_keys(tx, table, judged, ["line_id"])
-    tx.append(table.name, import_ledger(table).record(tx, keyed))
+        parsed = parse_named(ledger.unseen(tx, lines), ADMISSION)
+        judged = judge(parsed, ADMISSION, parents or tx, clock)
+        ledger.load_under_new_keys(tx, ADMISSION, judged, order=["line_id"])
 
 
 def import_statements(
@@ -92,13 +98,14 @@ def import_statements(
     lines: DataFrame,
     parents: TableSource | None = None,
     clock: Clock = None,
+    channel: str = FEED,
 ) -> None:
     """Append positional lines batch by batch, each ``batch_id`` whole or not at all.
 
     The outcome is that of applying the batches one after another, where a refused batch reserves
     no keys. Every line of a refused batch is quarantined with the batch's ``error_message``.
     """
-    ledger = import_ledger(table)
+    ledger = import_ledger(table, channel)
     with warehouse.transaction() as tx:
         tx.declare(table)
         parsed = parse_positional(ledger.unseen(tx, lines), table)

@@ -46,16 +46,17 @@ class Ledger:
         target = F.when(is_accepted(), self.journal).otherwise(self.quarantine)
         return tx.route(judged, target, [self.journal, self.quarantine])[self.journal]
 
+    def load_under_new_keys(
+        self, tx: Transaction, table: Table, judged: DataFrame, order: Sequence[str]
+    ) -> None:
+        """Record the rows, and append the accepted ones under the table's next keys, in order."""
+        tx.declare(table)
+        (key,) = table.key
+        numbered = number_rows(judged, [~is_accepted(), *order], key, after=tx.last_key(table.name))
+        keyed = numbered.withColumn(key, F.when(is_accepted(), F.col(key)))
+        tx.append(table.name, self.record(tx, keyed))
+
     def reset(self, tx: Transaction) -> None:
         """Start afresh, for a loader that replaces its table instead of adding to it."""
         tx.drop(self.journal)
         tx.drop(self.quarantine)
-
-
-def with_generated_keys(
-    tx: Transaction, table: Table, judged: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    """Give accepted rows the table's next keys, in order and without gaps; the others get null."""
-    (key,) = table.key
-    numbered = number_rows(judged, [~is_accepted(), *order], key, after=tx.last_key(table.name))
-    return numbered.withColumn(key, F.when(is_accepted(), F.col(key)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.logic import any_of, first_label
@@ -48,21 +48,26 @@ def upsert_examinations(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     On equal dates a line beats a stored row. Values are not validated, so a doubtful new result
     still supersedes an old one. Returns the key and ``line_id`` of the results that lines supplied.
     """
-    table = PATIENT_EXAMINATION
+    table, key = PATIENT_EXAMINATION, list(PATIENT_EXAMINATION.key)
+    lacks_key = any_of(F.col(name).isNull() for name in key)
     with warehouse.transaction() as tx:
         tx.declare(table)
         stored = tx.read(table.name)
+        keyless = stored.where(lacks_key)
+        if not keyless.isEmpty():
+            stored = tx.replace(table.name, filled(stored, *key))
+
         parsed = parse_positional(EXAMINATION_MERGE.unseen(tx, lines), table)
-        offered = union_all([parsed, stored.where(_lacks_key())])
-        verdict = first_label([(MALFORMED, F.col(MALFORMED)), (NULL_KEY, _lacks_key())], ACCEPTED)
-        judged = offered.withColumn("verdict", verdict).drop(MALFORMED)
+        verdict = first_label([(MALFORMED, F.col(MALFORMED)), (NULL_KEY, lacks_key)], ACCEPTED)
+        judged = union_all([parsed, keyless]).withColumn("verdict", verdict).drop(MALFORMED)
         rivals = _record(tx, EXAMINATION_MERGE, judged, table)
 
-        candidates = union_all([filled(stored, *table.key), rivals])
+        retested = stored.groupBy(key).count().where(F.col("count") > 1)
+        candidates = union_all([semi_join(stored, union_all([rivals, retested]), key), rivals])
         precedence = ["exam_date", "line_id", "exam_result", "exam_severity"]
-        winners = materialize(greatest_per_key(candidates, table.key, by=precedence))
-        tx.replace(table.name, winners)
-    return filled(winners, "line_id").select(*table.key, "line_id")
+        winners = materialize(greatest_per_key(candidates, key, by=precedence))
+        tx.patch(table.name, winners, key)
+    return filled(winners, "line_id").select(*key, "line_id")
 
 
 def _record(tx: Transaction, ledger: Ledger, judged: DataFrame, table: Table) -> DataFrame:
@@ -73,7 +78,3 @@ def _record(tx: Transaction, ledger: Ledger, judged: DataFrame, table: Table) ->
     accepted = ledger.record(tx, judged)
     so_far = tx.read(ledger.journal).select("line_id", *table.columns)
     return semi_join(so_far, accepted, table.key)
-
-
-def _lacks_key() -> Column:
-    return any_of(F.col(name).isNull() for name in PATIENT_EXAMINATION.key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.time import Clock
 from wardflow.integrity.rules import is_accepted, judge, reject_where
-from wardflow.loading.ledger import Ledger, with_generated_keys
+from wardflow.loading.ledger import Ledger
 from wardflow.operators.joins import spread_join
 from wardflow.schema import ADDRESS, ADDRESS_LINK, TREATMENT_RESULT, Table
 from wardflow.sources.extract import TableSource
@@ -89,5 +89,4 @@ def reload_table(
         unkeyed = rows.withColumnRenamed(table.key[0], ledger.id_column)
         judged = judge(unkeyed, table, parents or tx, clock)
         ledger.reset(tx)
-        keyed = with_generated_keys(tx, table, judged, [ledger.id_column])
-        tx.append(table.name, ledger.record(tx, keyed))
+        ledger.load_under_new_keys(tx, table, judged, order=[ledger.id_column])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import json
+from collections import Counter, defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.facts import patient_conditions
+from wardflow.functions.logic import constant
 from wardflow.operators.joins import semi_join
 from wardflow.sources.extract import catalog_entries
 from wardflow.sources.scratch import materialize
@@ -46,14 +47,12 @@ def segment_patients(
     for _ in range(max_iterations):
         offers = [F.struct(_distance(mean), F.lit(n).alias("n")) for n, mean in centres.items()]
         assigned = patients.withColumn("segment", F.array_min(F.array(*offers))["n"])
-        before, centres = centres, {segment: {} for segment in centres}
-        for segment, condition, share in _means(assigned).collect():
-            centres[segment][condition] = share
+        before, centres = centres, {segment: {} for segment in centres} | _means(assigned)
         if centres == before:
             break
 
     with warehouse.transaction() as tx:
-        tx.replace(SEGMENT_MEANS, _means(assigned))
+        tx.replace(SEGMENT_MEANS, _as_table(warehouse.spark, centres))
     own = [F.when(F.col("segment") == n, _distance(mean)) for n, mean in centres.items()]
     return assigned.select(
         "patient_id",
@@ -65,13 +64,30 @@ def segment_patients(
 
 def _distance(centre: Centre) -> Column:
     """For a 0/1 vector x, |x - m|^2 is |m|^2 plus 1 - 2m for each condition in x."""
-    shares = F.from_json(F.lit(json.dumps(centre)), "map<string,double>").cast("map<bigint,double>")
+    shares = constant(centre, "map<string,double>").cast("map<bigint,double>")
     norm = sum(sorted(share**2 for share in centre.values()), start=0.0)
     return F.aggregate("held", F.lit(norm), lambda sum_, c: sum_ + 1 - 2 * F.zeroifnull(shares[c]))
 
 
-def _means(assigned: DataFrame) -> DataFrame:
-    held = assigned.select("segment", F.explode("held").alias("medical_condition_id"))
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("patients"))
-    counts = held.groupBy(held.columns).count().join(sizes, "segment")
-    return counts.select(*held.columns, (F.col("count") / F.col("patients")).alias("share"))
+def _means(assigned: DataFrame) -> dict[int, Centre]:
+    """The mean of each segment that has patients, from one row per segment and condition."""
+    held = assigned.select("segment", F.posexplode("held").alias("place", "id"))
+    tallies = held.groupBy("segment", "id").agg(F.count("*"), F.count_if(F.col("place") == 0))
+    sizes, holders = Counter(), defaultdict(dict)
+    for segment, condition, patients, as_their_first in tallies.collect():
+        sizes[segment] += as_their_first
+        holders[segment][condition] = patients
+    return {
+        segment: {condition: patients / sizes[segment] for condition, patients in counts.items()}
+        for segment, counts in holders.items()
+    }
+
+
+def _as_table(spark: SparkSession, centres: dict[int, Centre]) -> DataFrame:
+    cells = [
+        {"segment": segment, "medical_condition_id": condition, "share": share}
+        for segment, centre in centres.items()
+        for condition, share in centre.items()
+    ]
+    kind = "array<struct<segment: int, medical_condition_id: bigint, share: double>>"
+    return spark.range(1, numPartitions=1).select(F.inline(constant(cells, kind)))

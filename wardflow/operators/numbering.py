@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.logic import constant
 from wardflow.sources.scratch import materialize
 
 # ``monotonically_increasing_id`` keeps a row's position in this many bits, below its partition.
@@ -29,6 +29,5 @@ def number_rows(
 
     sizes = dict(placed.groupBy(part).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first_numbers = json.dumps(list(accumulate(in_order, initial=after + 1)))
-    first_number = F.get(F.from_json(F.lit(first_numbers), "array<bigint>"), part)
-    return placed.withColumn(name, first_number + position).drop("_slot")
+    first_numbers = constant(list(accumulate(in_order, initial=after + 1)), "array<bigint>")
+    return placed.withColumn(name, first_numbers[part] + position).drop("_slot")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow import facts, schema
+from wardflow.functions.logic import constant
 from wardflow.functions.time import Clock, clock_time
 from wardflow.integrity.rules import ACCEPTED, valid_rows
 from wardflow.loading import database, writes
@@ -51,7 +52,7 @@ def load_admissions_strictly(
         verdicts = {ACCEPTED: added.count()}
     except writes.WriteRefused as refusal:
         verdicts = refusal.faults
-    tally = F.map_from_arrays(F.lit([*verdicts]), F.lit([*verdicts.values()]).cast("array<bigint>"))
+    tally = constant(verdicts, "map<string,bigint>")
     stored = warehouse.read(table.name).agg(F.count("*").alias("rows_stored"))
     return stored.select(F.explode(tally).alias("verdict", "rows_offered"), "rows_stored")
 

@@ -26,16 +26,17 @@ _LIST_VIEWS = (
     ("treatment", "treatment", "treatment_id"),
 )
 
-# Spark plans a call of either function as a join, not as one lookup per row.
+# Spark plans a call of either function as a join, not as one lookup per row. The null-safe equality
+# gives both sides of that join their own shuffle, which Spark needs in order to split a hot key.
 _SQL_FUNCTIONS = (
     """
     CREATE OR REPLACE TEMPORARY FUNCTION age_of_patient(wanted_id BIGINT) RETURNS INT
-    RETURN SELECT max(age) FROM patient_with_age WHERE patient_id = wanted_id
+    RETURN SELECT max(age) FROM patient_with_age WHERE patient_id <=> wanted_id
     """,
     """
     CREATE OR REPLACE TEMPORARY FUNCTION length_of_admission(wanted_id BIGINT) RETURNS INT
     RETURN coalesce(
-        (SELECT max(length_of_stay) FROM admission_with_length WHERE admission_id = wanted_id), 0
+        (SELECT max(length_of_stay) FROM admission_with_length WHERE admission_id <=> wanted_id), 0
     )
     """,
 )

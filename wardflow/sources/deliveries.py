@@ -110,4 +110,6 @@ def _typed(
     values = {name: parse_as(F.col(name), kind) for name, kind in types.items() if kind != TEXT}
     unreadable = any_of(F.col(name).isNotNull() & value.isNull() for name, value in values.items())
     malformed = F.col("line_text").isNull() | ~well_shaped | unreadable
-    return given.withColumns({**values, "malformed": malformed})
+    parsed = given.withColumns({**values, "malformed": malformed})
+    # A filter cannot be pushed through a generator, where it would repeat the parsing many times.
+    return parsed.select(*lines.columns, F.inline(F.array(F.struct(*texts, "malformed"))))

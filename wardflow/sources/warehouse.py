@@ -132,7 +132,7 @@ class Transaction(Snapshot):
 
     def route(self, rows: DataFrame, target: Column, names: Sequence[str]) -> dict[str, DataFrame]:
         """Append each row to the table that ``target`` names, in a single pass over the rows."""
-        folder = self._new_folder(names[0])
+        folder = self._new_folder("routed")
         location = f"{self._root}/{folder}"
         rows.withColumn("table", target).write.partitionBy("table").parquet(location)
         filled = Folder(self.spark, location).names()
