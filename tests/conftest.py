@@ -50,7 +50,15 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def thin_slices(spark):
-    """Cut even small groups into slices, as large ones are on a cluster."""
-    with settings(spark, {SLICE_ROWS: "3"}):
+def as_on_a_cluster(spark):
+    """Plan tiny tables like huge ones: no broadcasts, several partitions, hot keys split."""
+    scaled_down = {
+        SLICE_ROWS: "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, scaled_down):
         yield

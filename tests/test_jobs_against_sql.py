@@ -28,7 +28,7 @@ def test_on_a_realistic_extract(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_every_group_sliced(spark, awkward_dir, thin_slices, name):
+def test_on_awkward_rows_with_the_plans_of_a_cluster(spark, awkward_dir, as_on_a_cluster, name):
     _, expected = check(spark, name, awkward_dir)
     assert expected
 

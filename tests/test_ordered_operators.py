@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, plan_of, settings
 from wardflow.operators import ordering, periods
+from wardflow.operators.joins import spread_join
 from wardflow.operators.numbering import number_rows
 from wardflow.operators.ordering import OrderedGroups
+from wardflow.sources.scratch import materialize
 
 
 @pytest.fixture(params=["1000000", "4"], ids=["whole", "sliced"])
@@ -62,7 +65,7 @@ def test_small_groups_get_one_plain_window(spark):
 
 
 def test_a_huge_group_is_spread_over_tasks_at_the_default_setting(spark):
-    rows = spark.range(1_200_000).withColumn("key", F.least("id", F.lit(1)))
+    rows = spark.range(1_200_000).withColumn("key", F.least("id", F.lit(1))).repartition("key")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         scanned = OrderedGroups.of(rows, ["key"], ["id"]).scan(n=ordering.running_total(F.lit(1)))
         wrong = F.count_if(F.col("n") != F.greatest("id", F.lit(1)))
@@ -130,6 +133,19 @@ def test_count_within(spark, slicing):
     assert_same_rows(counted, [(*row, len(ats), min(ats)) for row, ats in inside.items() if ats])
 
 
+def test_a_union_of_equally_partitioned_inputs_keeps_its_groups_whole(spark, as_on_a_cluster):
+    rows = [(n, n % 3, n * 7 % 101) for n in range(200)]
+    events = materialize(frame(spark, "id int, key int, at int", rows))
+    latest = events.groupBy("key").agg(F.max("at").alias("latest"))
+    joined = spread_join(events, latest, "key").where("at <= latest")
+    watches = joined.where("id < 100").withColumns({"start": F.col("at"), "end": F.col("at") + 5})
+    counted = periods.count_within(watches, joined.where("id >= 100").distinct(), "key", "id")
+    expected = Counter(
+        n for n, key, at in rows[:100] for _, k, t in rows[100:] if k == key and at <= t <= at + 5
+    )
+    assert_same_rows(counted.select("id", "moments"), expected.items())
+
+
 def test_overlapping_pairs(spark, slicing):
     rows = random_periods()
     pairs = periods.overlapping_pairs(frame(spark, PERIOD_COLUMNS, rows), "key", "party")

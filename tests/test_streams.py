@@ -63,7 +63,7 @@ class LiveExtract:
 
 @pytest.mark.parametrize("job", FEEDS_OF)
 def test_pieces_stops_and_replays_change_nothing(
-    spark, awkward_dir, warehouse, tmp_path, monkeypatch, job
+    spark, awkward_dir, warehouse, tmp_path, monkeypatch, as_on_a_cluster, job
 ):
     live = LiveExtract(awkward_dir, tmp_path / "live", FEEDS_OF[job])
     publish = Folder.publish_text

@@ -74,6 +74,17 @@ def merge_changes(
         _apply_inserts(tx, changes, parents or tx)
 
 
+def with_merge_actions(tables: Snapshot) -> DataFrame:
+    """All assignments, each marked as ``updated`` or ``inserted`` by the feed, or as ``kept``."""
+    touched = union_all(
+        tables.read(ledger.journal).select("patient_bed_id", F.lit(action).alias("action"))
+        for ledger, action in [(BED_INSERTS, "inserted"), (BED_UPDATES, "updated")]
+    )
+    actions = touched.groupBy("patient_bed_id").agg(F.max("action").alias("merge_action"))
+    marked = tables.read(PATIENT_BED.name).join(actions, "patient_bed_id", "left")
+    return marked.fillna({"merge_action": "kept"})
+
+
 def _apply_updates(tx: Transaction, changes: DataFrame) -> None:
     stored = tx.read(PATIENT_BED.name)
     updates = BED_UPDATES.unseen(tx, updates_in(changes).distinct())

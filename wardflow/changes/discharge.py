@@ -41,7 +41,7 @@ def propagate_end_dates(tx: Transaction, updated: DataFrame) -> DataFrame:
     admissions = tx.read(ADMISSION.name)
     dates = updated.groupBy("patient_id").agg(_date_to_copy().alias("discharge_date"))
     ended = filled(tx.read(PATIENT_BED.name), "end_date")
-    if semi_join(ended, updated, "patient_id").isEmpty():
+    if semi_join(dates, ended, "patient_id").isEmpty():
         return admissions.limit(0)
     rewritten = spread_join(admissions.drop("discharge_date"), dates, "patient_id")
     return tx.patch(ADMISSION.name, rewritten, ADMISSION.key)

@@ -92,7 +92,7 @@ def merge_patients(warehouse: Warehouse, survivors: DataFrame) -> None:
     """
     survivor = F.col("surviving_patient_id")
     themselves = survivors.select(survivor.alias("patient_id"), survivor).distinct()
-    involved = materialize(survivors.unionByName(themselves))
+    involved = materialize(union_all([survivors, themselves]))
     with warehouse.transaction() as tx:
         children = [
             table
@@ -122,7 +122,7 @@ def crosswalk(tables: Snapshot) -> DataFrame:
         F.col("patient_id").alias("surviving_patient_id"),
         F.lit(0).cast("long").alias("records_moved"),
     )
-    everyone = remaining.unionByName(tables.read(ALIASES).select(remaining.columns))
+    everyone = union_all([remaining, tables.read(ALIASES).select(remaining.columns)])
     return everyone.withColumn("merged", F.col("patient_id") != F.col("surviving_patient_id"))
 
 
@@ -164,7 +164,7 @@ def _completed(people: DataFrame, homes: DataFrame) -> DataFrame:
     undated = residents.where(F.col("birth_date").isNull()).drop("birth_date")
     offers = spread_join(undated, _unanimous(residents, household, "birth_date"), household)
     borrowed = _unanimous(offers, people.drop("birth_date").columns, "birth_date")
-    dated = materialize(filled(people, "birth_date").unionByName(borrowed))
+    dated = materialize(union_all([filled(people, "birth_date"), borrowed]))
 
     spelling = ["birth_date", *_NAMES]
     sexes = _unanimous(dated, spelling, "sex").withColumnRenamed("sex", "_agreed")

@@ -126,4 +126,4 @@ def _statement_errors(judged: DataFrame, stored: DataFrame, key: list[str]) -> D
     )
     faulty = materialize(faults.groupBy("batch_id").agg(F.min("verdict").alias("error_message")))
     outbid = outbid_claimants(anti_join(claims, faulty, "batch_id"), "batch_id", key)
-    return faulty.unionByName(outbid.withColumn("error_message", F.lit(DUPLICATE_KEY)))
+    return union_all([faulty, outbid.withColumn("error_message", F.lit(DUPLICATE_KEY))])

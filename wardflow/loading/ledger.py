@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.integrity.rules import is_accepted
-from wardflow.operators.joins import anti_join
+from wardflow.operators.joins import anti_join, union_all
 from wardflow.operators.numbering import number_rows
 from wardflow.schema import Table
 from wardflow.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -36,7 +36,7 @@ class Ledger:
 
     def outcomes(self, tables: Snapshot | Warehouse) -> DataFrame:
         """Every row handled so far, with its verdict."""
-        return tables.read(self.journal).unionByName(tables.read(self.quarantine))
+        return union_all([tables.read(self.journal), tables.read(self.quarantine)])
 
     def unseen(self, tx: Transaction, rows: DataFrame) -> DataFrame:
         return anti_join(rows, self.outcomes(tx), self.id_column) if tx.has(self.journal) else rows

@@ -18,7 +18,7 @@ from wardflow.functions.logic import any_of
 from wardflow.functions.time import Clock
 from wardflow.integrity.rules import DUPLICATE_KEY, MALFORMED, is_accepted, judge
 from wardflow.loading.history import seal
-from wardflow.operators.joins import semi_join, spread_join
+from wardflow.operators.joins import semi_join, spread_join, union_all
 from wardflow.operators.numbering import number_rows
 from wardflow.operators.picking import greatest_per_key
 from wardflow.schema import ADMISSION, DATE, PATIENT_BED, TABLES, TEXT, TIME, Table
@@ -153,7 +153,7 @@ def _require_valid(judged: DataFrame, table: Table, cipher: Cipher | None) -> Da
 
 def _require_new_keys(rows: DataFrame, stored: DataFrame, table: Table) -> None:
     key = list(table.key)
-    held = rows.select(key).unionByName(semi_join(stored.select(key), rows, key))
+    held = union_all([rows.select(key), semi_join(stored.select(key), rows, key)])
     clashes = held.groupBy(key).count().where(F.col("count") > 1).count()
     if clashes:
         raise WriteRefused(table, {DUPLICATE_KEY: clashes})

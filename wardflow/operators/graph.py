@@ -120,7 +120,7 @@ def _longer_jumps(bridges: DataFrame, jumps: DataFrame | None) -> DataFrame:
             return longer
 
     links = _group_links(bridges)
-    edges = links.toDF("origin", "via").unionByName(links.toDF("via", "origin")).distinct()
+    edges = union_all([links.toDF("origin", "via"), links.toDF("via", "origin")]).distinct()
     passable = edges.groupBy("via").count().where(F.col("count") > 1)
     exits = (
         semi_join(edges, passable, "via")
@@ -200,7 +200,7 @@ def _score_flows(nodes: DataFrame, edges: DataFrame, size: int) -> DataFrame:
         "node",
         F.lit(1 / size).alias("share"),
     )
-    to_nodes = along_edges.unionByName(evenly).withColumn("is_pool", F.lit(False))
+    to_nodes = union_all([along_edges, evenly]).withColumn("is_pool", F.lit(False))
     ends_here = F.when(F.col("outgoing").isNull(), F.col("share")).otherwise(0.0)
     to_pool = (
         spread_join(to_nodes, outgoing.withColumnRenamed("source", "node"), "node", "left")
@@ -209,4 +209,4 @@ def _score_flows(nodes: DataFrame, edges: DataFrame, size: int) -> DataFrame:
         .where(F.col("from_pool") | (F.col("share") > 0))
         .withColumns({"node": F.lit(0), "is_pool": F.lit(True)})
     )
-    return to_nodes.unionByName(to_pool)
+    return union_all([to_nodes, to_pool])

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+from wardflow.session import adjust_planner
 
 
 def spread_join(
@@ -18,14 +18,11 @@ def spread_join(
 
     Spark splits a skewed join only if both sides come straight from their own shuffle. A right
     side that was just aggregated on the join key has none, and the hot key silently lands in one
-    task. Restating the key as an expression gives that side its shuffle back. Unless the session
-    says otherwise, splitting is also allowed where the next step must then shuffle again.
+    task. Restating the key as an expression gives that side its shuffle back.
 
     Whether to broadcast instead is left to Spark, which decides by measured size.
     """
-    conf = left.sparkSession.conf
-    if conf.get(_ALWAYS_SPLIT_SKEW, None) is None:
-        conf.set(_ALWAYS_SPLIT_SKEW, "true")
+    adjust_planner(left.sparkSession)
     keys = _names(on)
     return left.join(right.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
@@ -44,7 +41,9 @@ def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a missing column is null."""
-    return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), frames)
+    rows = reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), frames)
+    adjust_planner(rows.sparkSession)
+    return rows
 
 
 def _names(on: str | Sequence[str]) -> list[str]:

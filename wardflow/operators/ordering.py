@@ -90,7 +90,7 @@ class OrderedGroups:
         return replace(self, rows=self.rows.where(condition))
 
     def scan(self, **scans: Scan) -> OrderedGroups:
-        """Add one column per scan. Further scans may build on them and need no new shuffle."""
+        """Add one column per scan. Further scans may build on them."""
         if not self.cuts:
             nothing = dict.fromkeys(scans, F.lit(None))
             return replace(self, rows=self._accumulate(self.rows, self.keys, scans, nothing))
@@ -99,8 +99,9 @@ class OrderedGroups:
         # At most two rows per cut, and ``_find_cuts`` bounds the number of cuts.
         carried = F.broadcast(self._carried_into_slices(scans))
         carries = {name: F.col("_carried")[name] for name in scans}
-        sliced = self._with_slice(self.rows).join(carried, list(slices), "left")
-        rows = self._accumulate(sliced, slices, scans, carries)
+        # Rows already partitioned by key would satisfy the window, with all slices in one task.
+        sliced = self._with_slice(self.rows).repartition(*slices)
+        rows = self._accumulate(sliced.join(carried, list(slices), "left"), slices, scans, carries)
         return replace(self, rows=rows.select(*self.rows.columns, *scans))
 
     def _accumulate(

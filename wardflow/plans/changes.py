@@ -65,21 +65,7 @@ def merge_bed_changes(
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir, PATIENT_BED)
     assignments.merge_changes(warehouse, extract.read("bed_change"), extract)
-    merged = warehouse.snapshot()
-    inserted, updated = (
-        merged.read(ledger.journal).select("patient_bed_id", F.lit(action).alias("merge_action"))
-        for ledger, action in [
-            (assignments.BED_INSERTS, "inserted"),
-            (assignments.BED_UPDATES, "updated"),
-        ]
-    )
-    actions = (
-        inserted.unionByName(updated)
-        .groupBy("patient_bed_id")
-        .agg(F.max("merge_action").alias("merge_action"))
-    )
-    table = merged.read("patient_bed").join(actions, "patient_bed_id", "left")
-    return table.fillna({"merge_action": "kept"})
+    return assignments.with_merge_actions(warehouse.snapshot())
 
 
 def assignment_version_history(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.facts import distinct_courses
 from wardflow.functions.time import elapsed_hours, month_start
+from wardflow.operators.joins import union_all
 from wardflow.operators.picking import filled
 from wardflow.sources.warehouse import Warehouse
 
@@ -32,7 +33,7 @@ def update_patient_sketches(warehouse: Warehouse, treatment_result: DataFrame) -
     )
     with warehouse.transaction() as tx:
         if tx.has(PATIENT_SKETCHES):
-            both = sketches.unionByName(tx.read(PATIENT_SKETCHES))
+            both = union_all([sketches, tx.read(PATIENT_SKETCHES)])
             sketches = both.groupBy(*group).agg(F.hll_union_agg("patients").alias("patients"))
         return tx.replace(PATIENT_SKETCHES, sketches)
 

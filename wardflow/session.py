@@ -13,10 +13,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Iterative jobs and streams reuse more compiled classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression takes longer than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,6 +33,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def adjust_planner(spark: SparkSession) -> None:
+    """Apply the two planner settings that the operators rely on, to a session made anywhere."""
+    # Spark 4.1 skips the shuffle after a union of equally partitioned inputs, but under adaptive
+    # execution the union can lose that partitioning. Groups are then torn apart without an error.
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+    # Split a hot join key even where the next step must then shuffle again.
+    if spark.conf.get(_ALWAYS_SPLIT_SKEW, None) is None:
+        spark.conf.set(_ALWAYS_SPLIT_SKEW, "true")
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

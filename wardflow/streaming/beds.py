@@ -75,7 +75,7 @@ def track_free_beds(
         versions = filled(states, "patient_bed_id")
         latest = greatest_per_key(versions, ["patient_bed_id"], by=COMMIT_ORDER)
         inserted = states.where(F.col("patient_bed_id").isNull())
-        status = _bed_status(semi_join(bed, touched, "bed_id"), latest.unionByName(inserted))
+        status = _bed_status(semi_join(bed, touched, "bed_id"), union_all([latest, inserted]))
         tx.patch(FREE_BEDS, status, ["bed_id"], remove=F.col("occupied"))
 
     with warehouse.transaction() as tx:

@@ -41,7 +41,7 @@ def group_sessions(
         stored = semi_join(tx.read(SESSIONS), fresh, "patient_id")
         columns = ["patient_id", "start", "end", "courses"]
         singles = fresh.select("patient_id", "start_date", "start_date", F.lit(1))
-        periods = stored.union(singles).toDF(*columns)
+        periods = union_all([stored.toDF(*columns), singles.toDF(*columns)])
         merged = merge_periods(
             periods, ["patient_id"], hours(gap_hours), totals={"courses": F.col("courses")}
         )

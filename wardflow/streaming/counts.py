@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.facts import daily_admissions
-from wardflow.operators.joins import semi_join
+from wardflow.operators.joins import semi_join, union_all
 from wardflow.sources.warehouse import Transaction, Warehouse
 from wardflow.streaming.sink import first_arrivals, maintain
 
@@ -74,6 +74,6 @@ def count_weekly_admissions(
 
 
 def _add_counts(tx: Transaction, table: str, counts: DataFrame, key: Sequence[str]) -> None:
-    both = counts.unionByName(semi_join(tx.read(table), counts, key))
+    both = union_all([counts, semi_join(tx.read(table), counts, key)])
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in key]
     tx.patch(table, both.groupBy(*key).agg(*sums), key)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.operators.joins import spread_join
+from wardflow.session import adjust_planner
 from wardflow.sources.scratch import scratch_scope
 from wardflow.sources.warehouse import Transaction, Warehouse
 
@@ -34,6 +35,8 @@ def maintain(
                 apply_batch(tx, batch)
                 tx.notes[last_batch] = batch_id
 
+    # Batches run in a copy of the session, which takes its settings from the moment of the start.
+    adjust_planner(stream.sparkSession)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit)
