@@ -50,8 +50,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
+def as_on_a_cluster(spark, monkeypatch):
     """Plan tiny tables like huge ones: no broadcasts, several partitions, hot keys split."""
+    monkeypatch.setattr("wardflow.operators.tiling._TILE_ROWS", 4)
+    monkeypatch.setattr("wardflow.operators.tiling._MIN_FAN_OUT", 2)
     scaled_down = {
         SLICE_ROWS: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import plan_of, settings
 from wardflow.operators.joins import spread_join
 from wardflow.operators.picking import top_per_group
+from wardflow.operators.tiling import Tiling
 
 # Size limits scaled down, so that small tables are planned as a cluster plans huge ones.
 AS_IF_HUGE = {
@@ -45,6 +46,20 @@ def test_the_split_survives_grouping_by_the_join_key_afterwards(lopsided):
     assert "skew=true" in plan_of(regrouped)
 
 
+def test_a_huge_product_of_small_inputs_is_spread_and_complete(spark):
+    def side(name: str, hot_rows: int):
+        key = F.when(F.col("id") < hot_rows, 0).when(F.col("id") < hot_rows + 2, 1)
+        return spark.range(0, hot_rows + 5, 1, 1).select(key.alias("key"), F.col("id").alias(name))
+
+    left, right = side("a", 6000), side("b", 5000)
+    joined = Tiling.of(left, right, "key").join(left, right, ["a"], ["b"])
+    checksum = F.sum((F.col("a") + 1) * (F.col("b") + 1))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), checksum).collect()
+    assert sum(task[1] for task in tasks) == 6000 * 5000 + 4
+    assert sum(task[2] for task in tasks) == sum(range(6001)) * sum(range(5001)) + 12003 * 10003
+    assert max(task[1] for task in tasks) < 6000 * 5000 / 3
+
+
 def test_top_rows_are_cut_before_the_shuffle(lopsided):
     plan = plan_of(top_per_group(lopsided, ["key"], ["value"], 20, "place"))
     assert "row_number(), 20, Partial" in plan.split("Exchange")[1]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,9 +65,13 @@ def segment_patients(
 
 def _distance(centre: Centre) -> Column:
     """For a 0/1 vector x, |x - m|^2 is |m|^2 plus 1 - 2m for each condition in x."""
-    shares = constant(centre, "map<string,double>").cast("map<bigint,double>")
-    norm = sum(sorted(share**2 for share in centre.values()), start=0.0)
-    return F.aggregate("held", F.lit(norm), lambda sum_, c: sum_ + 1 - 2 * F.zeroifnull(shares[c]))
+    shares = constant(centre, "map<string,double>")
+    norm = math.fsum(share**2 for share in centre.values())
+
+    def add(total: Column, condition: Column) -> Column:
+        return total + 1 - 2 * F.zeroifnull(shares[condition.cast("string")])
+
+    return F.aggregate("held", F.lit(norm), add)
 
 
 def _means(assigned: DataFrame) -> dict[int, Centre]:

@@ -9,6 +9,7 @@ from wardflow.facts import distinct_courses, open_assignments
 from wardflow.functions.crypto import Cipher
 from wardflow.functions.time import Clock, age, length_of_stay
 from wardflow.operators.joins import anti_join, spread_join
+from wardflow.operators.tiling import Tiling
 from wardflow.sources.extract import TableSource, catalog_entries
 
 REPORT_VIEWS = (
@@ -63,7 +64,8 @@ def patient_distribution(
 ) -> DataFrame:
     """Where admitted patients live: one row per patient, address and admission."""
     residents = spread_join(patient_address.distinct(), with_age(patient, clock), "patient_id")
-    return spread_join(admission, residents, "patient_id").select(
+    tiling = Tiling.of(admission, patient_address, "patient_id")
+    return tiling.join(admission, residents, ["admission_id"], ["address_id"]).select(
         "patient_id", "sex", "age", "city", "state_name", "zip_code", "admission_date"
     )
 
@@ -90,7 +92,9 @@ def conditions_and_prognosis(
         status = cipher.decrypt(F.col("current_condition"))
         entries = entries.withColumn("current_condition", status)
     named = spread_join(entries, patient, "patient_id")
-    return spread_join(admission, named, "patient_id").select(
+    entry = ["medical_condition_id", "start_date"]
+    tiling = Tiling.of(admission, stored_history, "patient_id")
+    return tiling.join(admission, named, ["admission_id"], entry).select(
         "first_name",
         "last_name",
         "current_condition",
