@@ -123,6 +123,13 @@ def test_a_running_query_picks_up_new_files(spark, awkward_dir, warehouse, tmp_p
     assert_same_rows(warehouse.read(counts.HOURLY_CHANGES), expected)
 
 
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, awkward_dir, warehouse):
+    with warehouse.transaction() as tx:
+        tx.notes[f"{counts.HOURLY_CHANGES}_last_batch"] = 7
+    with pytest.raises(RuntimeError, match="is gone"):
+        streams.stream_hourly_bed_changes(spark, awkward_dir, warehouse.root)
+
+
 def test_batches_are_planned_adaptively_so_that_hot_keys_are_split(spark, awkward_dir, warehouse):
     seen = []
 

@@ -31,10 +31,8 @@ def adjusted_benefit(source: TableSource) -> DataFrame:
     averaged over the treated. The records are observational, so unrecorded causes remain in it.
     """
     stays = materialize(_risk_strata(source))
-    courses = facts.distinct_courses(
-        filled(source.read("treatment_result"), "treatment_id"),
-        *("patient_id", "treatment_id", "start_date"),
-    )
+    given = filled(source.read("treatment_result"), "treatment_id")
+    courses = facts.distinct_courses(given, "patient_id", "treatment_id", "start_date")
     in_stay = facts.within_stays(
         courses, source.read("admission"), "start_date", "treatment_result_id"
     )

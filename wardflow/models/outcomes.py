@@ -48,7 +48,10 @@ def predict_treatment_effect(
     """The ``probability`` of being effective, beside the result, for each held-out course."""
     courses = facts.distinct_courses(
         treatment_result.where(facts.is_rated()),
-        *("patient_id", "physician_id", "treatment_id", "start_date"),
+        "patient_id",
+        "physician_id",
+        "treatment_id",
+        "start_date",
         facts.is_effective().alias("label"),
     )
     featured = course_features(courses, patient, medical_history)

@@ -12,33 +12,51 @@ from wardflow.sources.extract import Extract
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find null keys and null foreign keys in the tables that record care."""
+    """Find null keys and null foreign keys in the tables that record care.
+
+    Such rows belong to nobody and drop out of every join.
+    """
     children = [table for table in RECORD_TABLES if table.foreign_keys]
     return audits.missing_values(Extract(spark, data_dir), children)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find single-column keys that stored and incoming rows hold more than once."""
+    """Find single-column keys that stored and incoming rows hold more than once.
+
+    Run it before an import to see which ids would clash.
+    """
     return audits.repeated_keys(Extract(spark, data_dir))
 
 
 def check_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find two-column keys that are held more than once, and whether their rows conflict."""
+    """Find two-column keys that are held more than once, and whether their rows conflict.
+
+    Plain repeats can be dropped safely, whereas conflicts need a decision.
+    """
     return audits.repeated_key_pairs(Extract(spark, data_dir))
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rows that name a patient, bed, physician or catalog entry that does not exist."""
+    """Find rows that name a patient, bed, physician or catalog entry that does not exist.
+
+    Reports lose these rows without a trace.
+    """
     return audits.orphans(Extract(spark, data_dir))
 
 
 def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find text that is longer than its column allows."""
+    """Find text that is longer than its column allows.
+
+    It is usually a note typed into the wrong field, and a load would reject its row.
+    """
     return audits.overlong_values(Extract(spark, data_dir))
 
 
 def check_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find values that are not on their column's word list, in all seven coded columns."""
+    """Find values that are not on their column's word list, in all seven coded columns.
+
+    Reports would count these values as unknown.
+    """
     return audits.disallowed_values(Extract(spark, data_dir))
 
 
@@ -78,18 +96,27 @@ def check_treatment_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_age_limit(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """Find patients whose birth date makes them 150 or older."""
+    """Find patients whose birth date makes them 150 or older.
+
+    Such a date is a typing error or a placeholder.
+    """
     return audits.implausible_ages(Extract(spark, data_dir).read("patient"), clock)
 
 
 def check_zip_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find addresses whose zip code does not print as five characters."""
+    """Find addresses whose zip code does not print as five characters.
+
+    These addresses cannot be placed on a map.
+    """
     return audits.bad_zip_codes(Extract(spark, data_dir).read("patient_address"))
 
 
 def check_min_admission_age(
     spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
 ) -> DataFrame:
-    """Find admissions of patients under 12."""
+    """Find admissions of patients under 12.
+
+    The hospital has no equipment for children.
+    """
     read = Extract(spark, data_dir).read
     return audits.underage_admissions(read("admission"), read("patient"), clock)

@@ -11,7 +11,10 @@ from wardflow.sources.extract import Extract
 
 
 def current_bed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the bed of each current inpatient, flagging stays with none or several."""
+    """Find the bed of each current inpatient, flagging stays with none or several.
+
+    Staff must not be sent to a bed that was merely guessed.
+    """
     read = Extract(spark, data_dir).read
     return beds.current_beds(read("admission"), read("patient_bed"), read("bed"))
 
@@ -19,13 +22,19 @@ def current_bed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bed_occupancy_by_level(
     spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
 ) -> DataFrame:
-    """Track the share of beds occupied at noon, per care level and day."""
+    """Track the share of beds occupied at noon, per care level and day.
+
+    Intensive care can be full while the hospital as a whole is not.
+    """
     read = Extract(spark, data_dir).read
     return beds.occupancy_by_level(read("patient_bed"), read("bed"), clock)
 
 
 def bed_turnover(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """Measure each bed's time in use and its longest idle gap."""
+    """Measure each bed's time in use and its longest idle gap.
+
+    Long gaps point to beds that are out of order or overlooked.
+    """
     read = Extract(spark, data_dir).read
     return beds.turnover(read("patient_bed"), read("bed"), clock)
 
@@ -33,23 +42,35 @@ def bed_turnover(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOC
 def double_booked_assignments(
     spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
 ) -> DataFrame:
-    """Find pairs of assignments that put two patients in one bed at once."""
+    """Find pairs of assignments that put two patients in one bed at once.
+
+    Usually a release was forgotten, which also keeps the bed off the free list.
+    """
     return beds.double_bookings(Extract(spark, data_dir).read("patient_bed"), clock)
 
 
 def allocate_free_beds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a free bed for every inpatient who has none, emergencies first."""
+    """Propose a free bed for every inpatient who has none, emergencies first.
+
+    It only proposes; ``assign_proposed_beds`` writes the assignments.
+    """
     read = Extract(spark, data_dir).read
     return beds.propose_allocation(read("admission"), read("patient_bed"), read("bed"))
 
 
 def care_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how patients move between care levels."""
+    """Count how patients move between care levels.
+
+    The shares tell how much intensive care today's lighter cases will need.
+    """
     read = Extract(spark, data_dir).read
     return beds.level_transitions(read("patient_bed"), read("bed"))
 
 
 def discharge_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find patients whose latest stay and latest bed assignment disagree about discharge."""
+    """Find patients whose latest stay and latest bed assignment disagree about discharge.
+
+    Each one is a bed wrongly shown as taken, or a patient wrongly counted as present.
+    """
     read = Extract(spark, data_dir).read
     return beds.discharge_mismatches(read("admission"), read("patient_bed"))

@@ -19,7 +19,10 @@ def propagate_discharge(
     warehouse_dir: str | None = None,
     clock: Clock = FEED_END_CLOCK,
 ) -> DataFrame:
-    """Apply all bed updates as one statement, carry them to admissions, and list those."""
+    """Apply all bed updates as one statement, carry them to admissions, and list those.
+
+    Wards record when a bed is released, and this spares them entering the discharge again.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir, PATIENT_BED, ADMISSION)
     rewritten = discharge.apply_as_one_statement(warehouse, extract.read("bed_change"))
@@ -28,7 +31,10 @@ def propagate_discharge(
         warehouse.read("admission")
         .join(marks, "admission_id", "left")
         .select(
-            *("admission_id", "patient_id", "discharge_date", "discharge_type"),
+            "admission_id",
+            "patient_id",
+            "discharge_date",
+            "discharge_type",
             F.col("rewritten").isNotNull().alias("rewritten"),
             length_of_stay(clock).alias("length_of_stay"),
         )
@@ -38,7 +44,10 @@ def propagate_discharge(
 def replay_discharge_statements(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Catch up on the bed updates statement by statement, and report what each one did."""
+    """Catch up on the bed updates statement by statement, and report what each one did.
+
+    Use it after an outage, or to explain how a discharge date came about.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir, PATIENT_BED, ADMISSION)
     changes = extract.read("bed_change")
@@ -50,7 +59,10 @@ def replay_discharge_statements(
 def guarded_bed_insert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Append the feed's new assignments, and give each its new key or its statement's error."""
+    """Append the feed's new assignments, and give each its new key or its statement's error.
+
+    No patient should be on record in a bed that does not exist.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir, PATIENT_BED)
     assignments.insert_guarded(warehouse, extract.read("bed_change"), extract)
@@ -61,7 +73,10 @@ def guarded_bed_insert(
 def merge_bed_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge the whole bed feed into the assignments, and list all with what happened to each."""
+    """Merge the whole bed feed into the assignments, and list all with what happened to each.
+
+    It brings a copy of the table up to date, in whatever order the changes arrived.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir, PATIENT_BED)
     assignments.merge_changes(warehouse, extract.read("bed_change"), extract)
@@ -71,7 +86,10 @@ def merge_bed_changes(
 def assignment_version_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store every version of each bed assignment, with the period in which it was valid."""
+    """Store every version of each bed assignment, with the period in which it was valid.
+
+    An enquiry can then see what the record said at any past moment.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     stored, changes = extract.read("patient_bed"), extract.read("bed_change")
@@ -79,14 +97,20 @@ def assignment_version_history(
 
 
 def duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of registrations with one birth date and all but identical names."""
+    """Find pairs of registrations with one birth date and all but identical names.
+
+    A person registered twice has their history split. This lists candidates and changes nothing.
+    """
     return identity.duplicate_pairs(Extract(spark, data_dir).read("patient"))
 
 
 def merge_duplicate_patients(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, key: bytes | None = None
 ) -> DataFrame:
-    """Move each person's records to one id, and list every registration with the id it now has."""
+    """Move each person's records to one id, and list every registration with the id it now has.
+
+    Readmissions and earlier conditions are only seen when all of them share one id.
+    """
     extract = Extract(spark, data_dir)
     cipher = open_cipher(spark, key, warehouse_dir)
     warehouse = open_warehouse(extract, warehouse_dir)

@@ -25,7 +25,10 @@ def build_hospital_database(
     clock: Clock = EXTRACT_CLOCK,
     key: bytes | None = None,
 ) -> DataFrame:
-    """Build a validated, encrypted warehouse with its report views, and account for every row."""
+    """Build a validated, encrypted warehouse with its report views, and account for every row.
+
+    This is the first job to run: the other loaders and the streams keep its result current.
+    """
     extract = Extract(spark, data_dir)
     cipher = open_cipher(spark, key, warehouse_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
@@ -40,7 +43,10 @@ def import_patients(
     warehouse_dir: str | None = None,
     clock: Clock = EXTRACT_CLOCK,
 ) -> DataFrame:
-    """Import delivered patient files under their own ids, and give the verdict on each line."""
+    """Import delivered patient files under their own ids, and give the verdict on each line.
+
+    Other systems already use these ids, so they are kept, and a bad line never holds up a file.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir, schema.PATIENT)
     return _import_files(extract, warehouse, schema.PATIENT, clock)
@@ -49,7 +55,10 @@ def import_patients(
 def import_patient_symptoms(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Import delivered symptom files into their own table, and give the verdict on each line."""
+    """Import delivered symptom files into their own table, and give the verdict on each line.
+
+    Symptoms reach the hospital only as text, so this is where their rules are first enforced.
+    """
     extract = Extract(spark, data_dir)
     return _import_files(extract, open_warehouse(extract, warehouse_dir), schema.PATIENT_SYMPTOM)
 
@@ -68,7 +77,10 @@ def _import_files(
 def add_physicians(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Append the delivered roster, and list all physicians with the line that each came from."""
+    """Append the delivered roster, and list all physicians with the line that each came from.
+
+    Two physicians may share a name, so the roster is trusted and not searched for repeats.
+    """
     extract, table = Extract(spark, data_dir), schema.PHYSICIAN
     warehouse = open_warehouse(extract, warehouse_dir, table)
     imports.add_physicians(warehouse, extract.lines(table.name))
@@ -82,7 +94,10 @@ def insert_admissions_named(
     warehouse_dir: str | None = None,
     clock: Clock = EXTRACT_CLOCK,
 ) -> DataFrame:
-    """Admit patients from delivered ``name=value`` lines, and list the new admissions."""
+    """Admit patients from delivered ``name=value`` lines, and list the new admissions.
+
+    Desks send only the fields they know, in any order; the admission rules apply to the rest.
+    """
     extract, table = Extract(spark, data_dir), schema.ADMISSION
     warehouse = open_warehouse(extract, warehouse_dir, table)
     imports.admit(warehouse, extract.lines(table.name), extract, clock)
@@ -93,7 +108,10 @@ def insert_admissions_named(
 def insert_examinations_multirow(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Append delivered batches of test results, each all or nothing, and list the new results."""
+    """Append delivered batches of test results, each all or nothing, and list the new results.
+
+    A batch is one laboratory report, and half a report would mislead.
+    """
     extract, table = Extract(spark, data_dir), schema.PATIENT_EXAMINATION
     warehouse = open_warehouse(extract, warehouse_dir, table)
     imports.import_statements(warehouse, table, extract.lines(table.name), extract)
@@ -104,7 +122,10 @@ def insert_examinations_multirow(
 def load_addresses(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Split raw address links into two tables, and list each address with its patient count."""
+    """Split raw address links into two tables, and list each address with its patient count.
+
+    A household then has one address, however its members spelled it.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     records.load_addresses(warehouse, extract.read("patient_address"), extract)
@@ -116,7 +137,10 @@ def load_addresses(
 def load_treatment_results(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load each valid course of treatment once, and give the verdict on every course."""
+    """Load each valid course of treatment once, and give the verdict on every course.
+
+    Courses are often sent twice, which would inflate every count made from them.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     records.load_courses(warehouse, extract.read("treatment_result"), extract)
@@ -127,7 +151,10 @@ def load_treatment_results(
 def load_history_encrypted(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, key: bytes | None = None
 ) -> DataFrame:
-    """Store valid medical history encrypted, and read it back as ciphertext and as text."""
+    """Store valid medical history encrypted, and read it back as ciphertext and as text.
+
+    The status of a condition is sensitive, so access to the files must not reveal it.
+    """
     extract = Extract(spark, data_dir)
     cipher = open_cipher(spark, key, warehouse_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
@@ -144,7 +171,10 @@ def rotate_history_key(
     old_key: bytes | None = None,
     new_key: bytes | None = None,
 ) -> DataFrame:
-    """Re-encrypt the stored history under a new key, and show that only that key reads it."""
+    """Re-encrypt the stored history under a new key, and show that only that key reads it.
+
+    Run it when a key expires or may have leaked.
+    """
     extract = Extract(spark, data_dir)
     old, new = (open_cipher(spark, key, warehouse_dir) for key in (old_key, new_key))
     warehouse = open_warehouse(extract, warehouse_dir)
@@ -165,14 +195,20 @@ def reload_admissions(
     warehouse_dir: str | None = None,
     clock: Clock = EXTRACT_CLOCK,
 ) -> DataFrame:
-    """Empty the admission table and reload its valid rows; their keys continue the old ones."""
+    """Empty the admission table and reload its valid rows; their keys continue the old ones.
+
+    An old key noted elsewhere can then never be mistaken for a different stay.
+    """
     return _reload(Extract(spark, data_dir), warehouse_dir, schema.ADMISSION, clock=clock)
 
 
 def recreate_bed_assignments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Drop the assignment table and refill it with its valid rows; their keys start again at 1."""
+    """Drop the assignment table and refill it with its valid rows; their keys start again at 1.
+
+    No other table refers to these keys, so they can start afresh.
+    """
     return _reload(Extract(spark, data_dir), warehouse_dir, schema.PATIENT_BED, restart_keys=True)
 
 
@@ -196,7 +232,10 @@ def upsert_patients(
     warehouse_dir: str | None = None,
     clock: Clock = EXTRACT_CLOCK,
 ) -> DataFrame:
-    """Correct and add patients from delivered lines, and list all with what happened to each."""
+    """Correct and add patients from delivered lines, and list all with what happened to each.
+
+    Use it instead of ``import_patients`` for files that carry corrections.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir, schema.PATIENT)
     changed = merges.upsert_patients(warehouse, extract.lines("patient"), clock)
@@ -207,7 +246,10 @@ def upsert_patients(
 def upsert_latest_examinations(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep the latest stored or delivered result per patient and test, and list what is kept."""
+    """Keep the latest stored or delivered result per patient and test, and list what is kept.
+
+    The table's key allows one result per test, and the latest is the one that care relies on.
+    """
     extract, table = Extract(spark, data_dir), schema.PATIENT_EXAMINATION
     warehouse = open_warehouse(extract, warehouse_dir, table)
     delivered = merges.upsert_examinations(warehouse, extract.lines(table.name))

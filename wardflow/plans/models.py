@@ -16,7 +16,10 @@ from wardflow.sources.scratch import scratch_path
 def predict_mortality(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn the risk of dying in hospital, and score the held-out stays."""
+    """Learn the risk of dying in hospital, and score the held-out stays.
+
+    Only what is known at admission is used, so the risk can guide triage.
+    """
     read = Extract(spark, data_dir).read
     tables = read("admission"), read("patient"), read("medical_history")
     return outcomes.predict_mortality(*tables, model_dir or scratch_path(spark, "model"))
@@ -25,7 +28,10 @@ def predict_mortality(
 def predict_stay_length(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn how long a stay will last, and score the held-out stays."""
+    """Learn how long a stay will last, and score the held-out stays.
+
+    Only what is known at admission is used, so beds can be planned from the first day.
+    """
     read = Extract(spark, data_dir).read
     tables = read("admission"), read("patient"), read("medical_history")
     return outcomes.predict_stay_length(*tables, model_dir or scratch_path(spark, "model"))
@@ -34,7 +40,10 @@ def predict_stay_length(
 def predict_treatment_effect(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn the chance that a course will be effective, and score the held-out courses."""
+    """Learn the chance that a course will be effective, and score the held-out courses.
+
+    Only what is known at its start is used, so treatments can be compared beforehand.
+    """
     read = Extract(spark, data_dir).read
     tables = read("treatment_result"), read("patient"), read("medical_history")
     return outcomes.predict_treatment_effect(*tables, model_dir or scratch_path(spark, "model"))
@@ -47,7 +56,10 @@ def forecast_admissions(
     clock: Clock = EXTRACT_CLOCK,
     weeks: int = 8,
 ) -> DataFrame:
-    """Learn next-day admissions per state, and try that on the last weeks before the clock."""
+    """Learn next-day admissions per state, and try that on the last weeks before the clock.
+
+    A day's warning is enough to call in staff.
+    """
     read = Extract(spark, data_dir).read
     today = read_clock(spark, clock).date()
     return forecast.forecast_admissions(
@@ -62,18 +74,27 @@ def forecast_admissions(
 def patient_segments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Cluster patients into six groups with similar earlier conditions."""
+    """Cluster patients into six groups with similar earlier conditions.
+
+    Each group can then be given its own plan of care.
+    """
     extract = Extract(spark, data_dir)
     tables = extract.read("medical_history"), extract.read("care_catalog")
     return segments.segment_patients(open_warehouse(extract, warehouse_dir), *tables)
 
 
 def adjusted_treatment_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each treatment's effect on survival among stays of similar risk."""
+    """Estimate each treatment's effect on survival among stays of similar risk.
+
+    The sickest patients get the most treatment, so raw death rates make it look harmful.
+    """
     return benefit.adjusted_benefit(Extract(spark, data_dir))
 
 
 def detect_outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cities and weeks with more admissions than season and region explain."""
+    """Find cities and weeks with more admissions than season and region explain.
+
+    During a general wave every city rises, and a fixed threshold would flag them all.
+    """
     read = Extract(spark, data_dir).read
     return outbreaks.outbreak_clusters(read("admission"), read("patient_address"))

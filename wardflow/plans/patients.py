@@ -11,7 +11,10 @@ from wardflow.sources.extract import Extract
 
 
 def patients_missing_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the patients whom the geographic report drops, and what each of them lacks."""
+    """List the patients whom the geographic report drops, and what each of them lacks.
+
+    That report needs a registration, an address and an admission, and hides whoever lacks one.
+    """
     read = Extract(spark, data_dir).read
     return patients.missing_from_distribution(
         read("patient"), read("patient_address"), read("admission")
@@ -21,47 +24,71 @@ def patients_missing_from_reports(spark: SparkSession, data_dir: str) -> DataFra
 def admission_demographics_cube(
     spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
 ) -> DataFrame:
-    """Count admissions, patients and deaths by sex, age band and type, with all subtotals."""
+    """Count admissions, patients and deaths by sex, age band and type, with all subtotals.
+
+    A dashboard can read any slice from it without going back to the records.
+    """
     read = Extract(spark, data_dir).read
     return patients.demographics_cube(read("admission"), read("patient"), clock)
 
 
 def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each patient's stays, bed moves, tests and treatments into one numbered timeline."""
+    """Merge each patient's stays, bed moves, tests and treatments into one numbered timeline.
+
+    The tables share nothing but the patient, so only time tells what led to what.
+    """
     return patients.timeline(Extract(spark, data_dir))
 
 
 def patient_summary(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """Sum up each patient's records in one row."""
+    """Sum up each patient's records in one row.
+
+    Joining the tables directly would multiply their rows and inflate every count.
+    """
     return patients.summary(Extract(spark, data_dir), clock)
 
 
 def activity_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find patients with care recorded after their death."""
+    """Find patients with care recorded after their death.
+
+    Either the death or the identity on the later records is wrong.
+    """
     return patients.activity_after_death(Extract(spark, data_dir))
 
 
 def serious_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List abnormal test results of moderate or severe grade."""
+    """List abnormal test results of moderate or severe grade.
+
+    These are the results that call for a follow-up.
+    """
     read = Extract(spark, data_dir).read
     return clinical.serious_findings(read("patient_examination"), read("care_catalog"))
 
 
 def weekly_abnormal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track abnormal results per type of test and week."""
+    """Track abnormal results per type of test and week.
+
+    A shift points to sicker patients, or to a fault in a laboratory.
+    """
     read = Extract(spark, data_dir).read
     return clinical.weekly_abnormal_rate(read("patient_examination"), read("care_catalog"))
 
 
 def symptom_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how common each symptom is and how long it lasts, from the delivered lines."""
+    """Measure how common each symptom is and how long it lasts, from the delivered lines.
+
+    It needs no import, so it can describe a delivery as soon as it arrives.
+    """
     extract = Extract(spark, data_dir)
     lines = extract.lines("patient_symptom")
     return clinical.symptom_durations(lines, extract.read("care_catalog"))
 
 
 def mortality_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the death rates of patients with and without each earlier condition."""
+    """Compare the death rates of patients with and without each earlier condition.
+
+    It shows which conditions mark a patient as being at risk.
+    """
     read = Extract(spark, data_dir).read
     return clinical.mortality_by_condition(
         read("admission"), read("medical_history"), read("care_catalog")
@@ -69,6 +96,9 @@ def mortality_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def condition_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of earlier conditions that often occur together, with their deaths."""
+    """Find the sets of earlier conditions that often occur together, with their deaths.
+
+    Some conditions are far more dangerous together than alone.
+    """
     read = Extract(spark, data_dir).read
     return clinical.condition_combinations(read("medical_history"), read("admission"))

@@ -9,29 +9,44 @@ from wardflow.sources.extract import Extract
 
 
 def weekly_cases_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track admissions and new patients per zip code and week."""
+    """Track admissions and new patients per zip code and week.
+
+    Counting first admissions apart keeps frequent returners from looking like an outbreak.
+    """
     read = Extract(spark, data_dir).read
     return geography.weekly_cases_by_zip(read("admission"), read("patient_address"))
 
 
 def city_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a city's weekly admissions have at least doubled."""
+    """Flag the days on which a city's weekly admissions have at least doubled.
+
+    It is a simple early warning; ``detect_outbreak_clusters`` is the statistical one.
+    """
     read = Extract(spark, data_dir).read
     return geography.city_hotspots(read("admission"), read("patient_address"))
 
 
 def household_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the patients who are linked through shared addresses."""
+    """Group the patients who are linked through shared addresses.
+
+    An infection in a cluster can reach everyone in it without leaving home.
+    """
     return contacts.household_clusters(Extract(spark, data_dir).read("patient_address"))
 
 
 def exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace contacts outward from current inpatients through shared addresses."""
+    """Trace contacts outward from current inpatients through shared addresses.
+
+    Those with the fewest hops should be tested first.
+    """
     read = Extract(spark, data_dir).read
     return contacts.exposure_hops(read("patient_address"), read("admission"))
 
 
 def transmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each case to its likely household source, and follow the chain to the first case."""
+    """Link each case to its likely household source, and follow the chain to the first case.
+
+    Long chains show where isolation at home is failing.
+    """
     read = Extract(spark, data_dir).read
     return contacts.transmission_chains(read("admission"), read("patient_address"))

@@ -11,42 +11,66 @@ from wardflow.sources.extract import Extract
 
 
 def daily_census(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """Count admissions, discharges, deaths and inpatients for every day."""
+    """Count admissions, discharges, deaths and inpatients for every day.
+
+    Staffing follows the number of inpatients.
+    """
     return stays.daily_census(Extract(spark, data_dir).read("admission"), clock)
 
 
 def stay_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report mean, median and 90th percentile of finished stays per month and type."""
+    """Report mean, median and 90th percentile of finished stays per month and type.
+
+    A few long stays hold many beds, which the mean alone hides.
+    """
     return stays.length_percentiles(Extract(spark, data_dir).read("admission"))
 
 
 def survival_curve(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """Estimate survival by day of stay for regular and emergency admissions."""
+    """Estimate survival by day of stay for regular and emergency admissions.
+
+    Unlike a plain death rate, it makes fair use of the stays that are still open.
+    """
     return stays.survival_curve(Extract(spark, data_dir).read("admission"), clock)
 
 
 def care_episodes(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """Join each patient's overlapping and back-to-back stays into episodes."""
+    """Join each patient's overlapping and back-to-back stays into episodes.
+
+    A transfer is recorded as a new admission, though it is the same illness.
+    """
     return stays.care_episodes(Extract(spark, data_dir).read("admission"), clock)
 
 
 def readmissions_30_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the recoveries after which the patient came back within 30 days."""
+    """Flag the recoveries after which the patient came back within 30 days.
+
+    An early return suggests that the discharge came too soon.
+    """
     return stays.readmissions(Extract(spark, data_dir).read("admission"), within_days=30)
 
 
 def last_exam_before_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each admission the patient's latest test result at that moment."""
+    """Attach to each admission the patient's latest test result at that moment.
+
+    It shows what the admitting physician could have known.
+    """
     read = Extract(spark, data_dir).read
     return stays.last_exam_before_admission(read("admission"), read("patient_examination"))
 
 
 def courses_per_stay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the courses of treatment that began during each stay."""
+    """Total the courses of treatment that began during each stay.
+
+    No key links a course to a stay, so time has to.
+    """
     read = Extract(spark, data_dir).read
     return stays.courses_per_stay(read("admission"), read("treatment_result"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw a repeatable sample of stays per month and outcome, for checking their charts."""
+    """Draw a repeatable sample of stays per month and outcome, for checking their charts.
+
+    Sampling within each outcome makes sure that the rare ones are looked at too.
+    """
     return stays.audit_sample(Extract(spark, data_dir).read("admission"), seed)

@@ -17,7 +17,10 @@ from wardflow.streaming import beds, care, counts
 def stream_discharge(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep discharge dates in step with the bed feed, and list the statement behind each."""
+    """Keep discharge dates in step with the bed feed, and list the statement behind each.
+
+    The outcome is that of commit order, even when statements arrive days late.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir, PATIENT_BED, ADMISSION)
     beds.follow_discharges(warehouse, extract.stream("bed_change")).awaitTermination()
@@ -32,7 +35,10 @@ def stream_discharge(
 def stream_bed_guard(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Sort the feed's new assignments into accepted and rejected by whether their bed exists."""
+    """Sort the feed's new assignments into accepted and rejected by whether their bed exists.
+
+    A bad row is set aside, because stopping would hold up every other ward.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     beds.guard_assignments(warehouse, extract.stream("bed_change"), extract).awaitTermination()
@@ -43,7 +49,10 @@ def stream_bed_guard(
 def stream_unoccupied_beds(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep the list of free beds current from the bed feed."""
+    """Keep the list of free beds current from the bed feed.
+
+    The admission desk then reads a small table instead of all assignments.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     beds.track_free_beds(warehouse, extract.stream("bed_change"), extract).awaitTermination()
@@ -53,7 +62,10 @@ def stream_unoccupied_beds(
 def stream_hourly_bed_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Count the bed feed's changes, releases and late arrivals per hour."""
+    """Count the bed feed's changes, releases and late arrivals per hour.
+
+    A fall in changes or a rise in late ones shows that a ward's system is stuck.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     counts.monitor_bed_feed(warehouse, extract.stream("bed_change")).awaitTermination()
@@ -63,7 +75,10 @@ def stream_hourly_bed_changes(
 def stream_sliding_admissions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep seven-day admission counts per state current as admissions arrive."""
+    """Keep seven-day admission counts per state current as admissions arrive.
+
+    A whole week evens out the weekend dip, so a rise means a real one.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     arriving, addresses = extract.stream("admission"), extract.read("patient_address")
@@ -74,7 +89,10 @@ def stream_sliding_admissions(
 def stream_treatment_sessions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Group each patient's arriving treatment starts into bursts of care."""
+    """Group each patient's arriving treatment starts into bursts of care.
+
+    Bursts show active care even where no admission was recorded.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     care.group_sessions(warehouse, extract.stream("treatment_result")).awaitTermination()
@@ -84,7 +102,10 @@ def stream_treatment_sessions(
 def stream_severe_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert for each admission that a severe test result follows within two days."""
+    """Raise an alert for each admission that a severe test result follows within two days.
+
+    These patients may need a higher level of care than they were admitted to.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     stays, results = extract.stream("admission"), extract.stream("patient_examination")

@@ -11,12 +11,18 @@ from wardflow.sources.extract import Extract
 
 
 def treatment_hours(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """Total the hours spent on each treatment."""
+    """Total the hours spent on each treatment.
+
+    Hours, more than courses, measure the demand on staff and equipment.
+    """
     return treatments.hours_per_treatment(Extract(spark, data_dir).read("treatment_result"), clock)
 
 
 def physician_worklist(spark: SparkSession, data_dir: str, physician_id: int = 1) -> DataFrame:
-    """List one physician's running courses; by default those of the shared on-call account."""
+    """List one physician's running courses; by default those of the shared on-call account.
+
+    It is what a physician takes over at the start of a shift.
+    """
     read = Extract(spark, data_dir).read
     return treatments.worklist(
         read("treatment_result"), read("patient"), read("care_catalog"), physician_id
@@ -24,7 +30,10 @@ def physician_worklist(spark: SparkSession, data_dir: str, physician_id: int = 1
 
 
 def top_treatments_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five treatments with the most effective courses in each specialty."""
+    """Rank the five treatments with the most effective courses in each specialty.
+
+    These are the treatments that a department must not run out of.
+    """
     read = Extract(spark, data_dir).read
     return treatments.top_by_specialty(
         read("treatment_result"), read("physician"), read("care_catalog")
@@ -32,25 +41,37 @@ def top_treatments_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def physician_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each physician's effective courses with the number to be expected."""
+    """Compare each physician's effective courses with the number to be expected.
+
+    A plain success rate would punish those who give the harder treatments.
+    """
     read = Extract(spark, data_dir).read
     return treatments.physician_scorecard(read("treatment_result"), read("physician"))
 
 
 def treatment_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which treatment follows an ineffective one, and how often it works."""
+    """Show which treatment follows an ineffective one, and how often it works.
+
+    It shows which second choices are worth making.
+    """
     return treatments.switches(Extract(spark, data_dir).read("treatment_result"))
 
 
 def concurrent_treatments(
     spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
 ) -> DataFrame:
-    """Count the patients who had each pair of treatments at the same time."""
+    """Count the patients who had each pair of treatments at the same time.
+
+    Frequent pairs are the first to check for interactions.
+    """
     return treatments.concurrent_pairs(Extract(spark, data_dir).read("treatment_result"), clock)
 
 
 def physician_handover_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank physicians by how central they are in the network of patient handovers."""
+    """Rank physicians by how central they are in the network of patient handovers.
+
+    Care is disrupted most when a central physician is absent.
+    """
     read = Extract(spark, data_dir).read
     return treatments.handover_rank(read("treatment_result"), read("physician"))
 
@@ -58,7 +79,10 @@ def physician_handover_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_patients_treated(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Estimate distinct patients per treatment, monthly and to date, from stored sketches."""
+    """Estimate distinct patients per treatment, monthly and to date, from stored sketches.
+
+    Distinct counts cannot be added up, but sketches can, so old months need no second scan.
+    """
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     sketches = estimates.update_patient_sketches(warehouse, extract.read("treatment_result"))
@@ -66,10 +90,16 @@ def approx_patients_treated(
 
 
 def approx_course_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail duration of finished courses per treatment."""
+    """Estimate the median and tail duration of finished courses per treatment.
+
+    The tail tells when a running course has gone on unusually long.
+    """
     return estimates.course_quantiles(Extract(spark, data_dir).read("treatment_result"))
 
 
 def approx_busiest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the physician and treatment pairs behind a noticeable share of all courses."""
+    """Find the physician and treatment pairs behind a noticeable share of all courses.
+
+    They reveal shared accounts and treatments that hang on one person.
+    """
     return estimates.busiest_pairs(Extract(spark, data_dir).read("treatment_result"))

@@ -18,14 +18,20 @@ from wardflow.sources.extract import Extract
 def patient_distribution(
     spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
 ) -> DataFrame:
-    """Report where admitted patients live, with their sex and age."""
+    """Report where admitted patients live, with their sex and age.
+
+    It is the base for following the epidemic's geographic spread.
+    """
     read = Extract(spark, data_dir).read
     tables = read("patient"), read("patient_address"), read("admission")
     return views.as_view(views.patient_distribution(*tables, clock), "patient_distribution")
 
 
 def unoccupied_beds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the beds that are free, with their care level."""
+    """List the beds that are free, with their care level.
+
+    The admission desk chooses from this list.
+    """
     read = Extract(spark, data_dir).read
     return views.as_view(views.unoccupied_beds(read("bed"), read("patient_bed")), "unoccupied_beds")
 
@@ -35,7 +41,8 @@ def conditions_and_prognosis(
 ) -> DataFrame:
     """Report earlier conditions beside the outcome of each stay, from the encrypted history.
 
-    History that a warehouse already holds may be read without a key, and then stays ciphertext.
+    It is the base for asking how earlier illness bears on recovery. History that a warehouse
+    already holds may be read without a key, and then stays ciphertext.
     """
     extract = Extract(spark, data_dir)
     read, warehouse = extract.read, open_warehouse(extract, warehouse_dir)
@@ -53,14 +60,20 @@ def conditions_and_prognosis(
 
 
 def physician_treatment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each course of treatment with its physician, name and result."""
+    """Report each course of treatment with its physician, name and result.
+
+    It is the base for asking whose treatments work.
+    """
     read = Extract(spark, data_dir).read
     tables = read("treatment_result"), read("physician"), read("care_catalog")
     return views.as_view(views.physician_treatment_effect(*tables), "physician_treatment_effect")
 
 
 def sql_over_views(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """Register the views and SQL functions, with statuses hidden, and count each view by SQL."""
+    """Register the views and SQL functions, with statuses hidden, and count each view by SQL.
+
+    Analysts can then work in SQL alone, with the same definitions as the Python jobs.
+    """
     extract = Extract(spark, data_dir)
     entries = extract.read("medical_history").distinct()
     hidden = seal(entries, MEDICAL_HISTORY, open_cipher(spark, key=None, warehouse_dir=None))
@@ -69,20 +82,29 @@ def sql_over_views(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CL
 
 
 def length_of_stay(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """List admissions with their length of stay, counting open ones up to the clock."""
+    """List admissions with their length of stay, counting open ones up to the clock.
+
+    An open stay grows every night, so the length is derived on each read.
+    """
     stays = views.with_length_of_stay(Extract(spark, data_dir).read("admission"), clock)
     still_open = F.col("discharge_date").isNull().alias("still_open")
     return stays.select("admission_id", "patient_id", still_open, "length_of_stay")
 
 
 def patient_age(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """List patients with their age at the clock."""
+    """List patients with their age at the clock.
+
+    A stored age would go stale, so it is derived on each read.
+    """
     patients = views.with_age(Extract(spark, data_dir).read("patient"), clock)
     return patients.select("patient_id", "birth_date", "age")
 
 
 def age_lookup(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """Look up the patient's age for every course of treatment."""
+    """Look up the patient's age for every course of treatment.
+
+    Dosing depends on age, which the course's own record does not hold.
+    """
     read = Extract(spark, data_dir).read
     courses = distinct_courses(read("treatment_result"), "patient_id")
     return views.with_patient_age(courses, read("patient"), clock)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.operators.joins import spread_join
 from wardflow.session import adjust_planner
+from wardflow.sources.files import Folder
 from wardflow.sources.scratch import scratch_scope
 from wardflow.sources.warehouse import Transaction, Warehouse
 
@@ -27,7 +28,10 @@ def maintain(
     skipped. The query runs at the interval ``every``, such as ``"1 minute"``; without one it works
     through what has arrived and ends.
     """
-    last_batch = f"{name}_last_batch"
+    last_batch, checkpoint = f"{name}_last_batch", f"_streams/{name}"
+    has_run = last_batch in warehouse.snapshot().notes
+    if has_run and not Folder(warehouse.spark, warehouse.root).exists(checkpoint):
+        raise RuntimeError(f"{checkpoint} is gone, so new batches would be mistaken for replays")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(), warehouse.transaction() as tx:
@@ -40,7 +44,7 @@ def maintain(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", f"{warehouse.root}/{checkpoint}")
         .trigger(**trigger)
         .start()
     )
