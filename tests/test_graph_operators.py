@@ -7,7 +7,6 @@ from collections import Counter
 from itertools import combinations, product
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, sql_rows
@@ -41,9 +40,9 @@ def chain(length: int) -> list[tuple[int, int]]:
 
 def test_components_of_a_long_chain_take_few_iterations(spark, iterations):
     rows = [*chain(2000), (5000, 7000), (5001, 7000), (5001, 7001), (5002, 7002)]
-    labelled = graph.linked_groups(frame(spark, MEMBERSHIP, rows))
-    sizes = labelled.groupBy("component").agg(F.count_distinct("member"))
-    assert_same_rows(sizes, [(0, 2000), (7000, 2), (7002, 1)])
+    expected = [(member, 0, 2000, 2001) for member in range(2000)]
+    expected += [(5000, 5000, 2, 2), (5001, 5000, 2, 2), (5002, 5002, 1, 1)]
+    assert_same_rows(graph.linked_members(frame(spark, MEMBERSHIP, rows)), expected)
     assert len(iterations) < 16
 
 

@@ -138,6 +138,14 @@ def test_every_address_row_is_linked_or_quarantined(spark, awkward_dir, warehous
     assert_same_rows(records.ADDRESS_LOAD.outcomes(warehouse).select(given.columns), given)
 
 
+def test_every_bed_change_is_merged_or_quarantined(spark, awkward_dir, warehouse):
+    changes.merge_bed_changes(spark, awkward_dir, warehouse.root)
+    ledgers = assignments.BED_INSERTS, assignments.BED_UPDATES
+    handled = [row.change_id for ledger in ledgers for row in ledger.outcomes(warehouse).collect()]
+    sent = sql_rows(awkward_dir, "SELECT DISTINCT change_id FROM bed_change")
+    assert_same_rows(zip(handled), sent)
+
+
 def read_examination_line(text: str | None, tests: set, patients: set) -> tuple | None:
     day = r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d"
     words = "((?:ab)?normal *)?,((?:mild|moderate|severe) *)?"

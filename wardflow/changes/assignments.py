@@ -87,9 +87,15 @@ def with_merge_actions(tables: Snapshot) -> DataFrame:
 
 def _apply_updates(tx: Transaction, changes: DataFrame) -> None:
     stored = tx.read(PATIENT_BED.name)
-    updates = BED_UPDATES.unseen(tx, updates_in(changes).distinct())
+    others = changes.where(F.col("change_kind") != "insert")
+    offered = others.select(*COMMIT_ORDER, "change_kind", "patient_bed_id", *PERIOD).distinct()
+    updates = BED_UPDATES.unseen(tx, offered)
     known = stored.select("patient_bed_id", F.lit(True).alias("_known"))
-    verdict = first_label([("unknown_assignment", F.col("_known").isNull())], ACCEPTED)
+    faults = [
+        ("unknown_kind", F.col("change_kind") != "update"),
+        ("unknown_assignment", F.col("_known").isNull()),
+    ]
+    verdict = first_label(faults, ACCEPTED)
     judged = spread_join(updates, known, "patient_bed_id", "left").withColumn("verdict", verdict)
     accepted = BED_UPDATES.record(tx, judged.drop("_known"))
     all_so_far = semi_join(tx.read(BED_UPDATES.journal), accepted, "patient_bed_id")

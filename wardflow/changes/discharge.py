@@ -30,6 +30,7 @@ ORIGINS = "discharge_origin"
 _ORIGIN_SCHEMA = (
     StructType()
     .add("admission_id", ID)
+    .add("patient_id", ID)
     .add("original_date", TIME)
     .add("discharge_date", TIME)
     .add("last_statement_id", ID)
@@ -72,12 +73,14 @@ def apply_statements(tx: Transaction, changes: DataFrame) -> None:
     named = semi_join(log, fresh, "patient_bed_id")
     tx.patch(PATIENT_BED.name, updated_assignments(assignments, named), PATIENT_BED.key)
     their_log = semi_join(log, fresh, "patient_id")
-    never_updated = anti_join(semi_join(assignments, fresh, "patient_id"), log, "patient_bed_id")
+    theirs = semi_join(assignments, fresh, "patient_id")
+    never_updated = anti_join(theirs, their_log, "patient_bed_id")
     revised = tx.patch(EFFECTS, _effects(their_log, never_updated), ["patient_id"])
 
     # One patient can turn a statement on or off for all the others in it.
     effects = tx.read(EFFECTS)
-    concerned = semi_join(effects, revised, "statement_id")
+    sharing = semi_join(effects, revised, "statement_id")
+    concerned = materialize(sharing.select("patient_id").distinct())
     _rewrite_admissions(tx, concerned, _last_fired(effects, concerned))
 
 
@@ -116,11 +119,13 @@ def _date_to_copy() -> Column:
 def _log_updates(tx: Transaction, assignments: DataFrame, changes: DataFrame) -> DataFrame:
     """Log the new updates, and the starting state of the assignments that they name."""
     owners = assignments.select("patient_bed_id", "patient_id")
-    updates = spread_join(updates_in(changes).distinct(), owners, "patient_bed_id")
-    starting = semi_join(assignments.drop("bed_id"), updates, "patient_bed_id")
+    offered = updates_in(changes)
+    updates = spread_join(offered.distinct(), owners, "patient_bed_id")
+    starting = semi_join(assignments.drop("bed_id"), offered, "patient_bed_id")
     if tx.has(UPDATE_LOG):
-        updates = anti_join(updates, tx.read(UPDATE_LOG), "change_id")
-        starting = anti_join(starting, tx.read(UPDATE_LOG), "patient_bed_id")
+        logged = semi_join(tx.read(UPDATE_LOG), offered, "patient_bed_id")
+        updates = anti_join(updates, logged, "change_id")
+        starting = anti_join(starting, logged, "patient_bed_id")
     return tx.append(UPDATE_LOG, union_all([updates, starting]))
 
 
@@ -157,11 +162,13 @@ def _last_fired(effects: DataFrame, patients: DataFrame) -> DataFrame:
 def _rewrite_admissions(tx: Transaction, patients: DataFrame, last_fired: DataFrame) -> None:
     """Set the patients' discharge dates, restoring them where no statement fires any longer."""
     admissions = tx.read(ADMISSION.name)
-    kept = tx.read(ORIGINS).select("admission_id", F.struct("original_date").alias("_kept"))
+    earlier = semi_join(tx.read(ORIGINS), patients, "patient_id")
+    kept = earlier.select("admission_id", F.struct("original_date").alias("_kept"))
     theirs = semi_join(admissions, patients, "patient_id").join(kept, "admission_id", "left")
     original = F.nvl2("_kept", "_kept.original_date", "discharge_date")
     origins = spread_join(theirs, last_fired, "patient_id", "left").select(
         "admission_id",
+        "patient_id",
         original.alias("original_date"),
         F.nvl2("last_statement_id", "end_date", original).alias("discharge_date"),
         "last_statement_id",

@@ -59,8 +59,9 @@ def insert(
         typed = _convert(rows.withColumns(omitted), table, order)
         valid = _require_valid(judge(typed, table, parents or tx, clock), table, cipher)
         if generate:
-            last_key = tx.last_key(table.name)
-            valid = number_rows(valid, [*order, *columns], table.key[0], after=last_key)
+            # The last term tells equal rows apart, so that many of them can span several tasks.
+            in_turn = [*order, *columns, F.monotonically_increasing_id()]
+            valid = number_rows(valid, in_turn, table.key[0], after=tx.last_key(table.name))
         else:
             _require_new_keys(valid, tx.read(table.name), table)
         return tx.append(table.name, valid)

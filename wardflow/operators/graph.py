@@ -45,18 +45,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.select(high.alias("node"), low.alias("component"))
 
 
-def linked_groups(memberships: DataFrame) -> DataFrame:
-    """Add ``component`` to each membership: the lowest group that chains of members lead to."""
-    components = connected_components(_group_links(memberships)).withColumnRenamed("node", "group")
-    labelled = spread_join(memberships, components, "group", "left")
-    return labelled.withColumn("component", F.coalesce("component", "group"))
+def linked_members(memberships: DataFrame) -> DataFrame:
+    """Each ``member`` with its ``cluster``, and the cluster's ``members`` and ``groups``.
+
+    A cluster is named after its lowest member. Only groups that share a member enter the iteration,
+    which is usually a small part of them.
+    """
+    components = connected_components(_group_links(memberships))
+    homes = _home_groups(memberships).withColumnRenamed("home", "node")
+    placed = materialize(
+        spread_join(homes, components, "node", "left").select(
+            "member", F.coalesce("component", "node").alias("component")
+        )
+    )
+    totals = union_all([placed, components]).groupBy("component").agg(
+        F.min("member").alias("cluster"),
+        F.count("member").alias("members"),
+        (F.count("node") + 1).alias("groups"),
+    )
+    return spread_join(placed, totals, "component").drop("component")
+
+
+def _home_groups(memberships: DataFrame) -> DataFrame:
+    """Each member's lowest group, as ``home``, and whether they have others."""
+    return memberships.groupBy("member").agg(
+        F.min("group").alias("home"), (F.min("group") < F.max("group")).alias("has_others")
+    )
 
 
 def _group_links(memberships: DataFrame) -> DataFrame:
-    """Edges from each member's lowest group to their other groups."""
-    home = memberships.groupBy("member").agg(F.min("group").alias("a"))
-    links = spread_join(memberships, home, "member").select("a", F.col("group").alias("b"))
-    return links.where(F.col("a") != F.col("b"))
+    """Edges ``a``, ``b`` from each member's lowest group to their other groups."""
+    links = spread_join(memberships, _home_groups(memberships).where("has_others"), "member")
+    return links.where(F.col("home") != F.col("group")).select("home", "group").toDF("a", "b")
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -65,7 +85,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     Both inputs must be distinct. The search runs over groups, and only members of several groups
     carry it onward; everyone else is labelled from their group at the end.
     """
-    travellers = memberships.groupBy("member").count().where(F.col("count") > 1)
+    travellers = _home_groups(memberships).where("has_others")
     bridges = materialize(semi_join(memberships, travellers, "member"))
     origins = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
 

@@ -1,3 +1,4 @@
 SELECT treatment_result_id, patient_id,
-    (date_diff('hour', birth_date::TIMESTAMP, TIMESTAMP '2021-07-01 12:00') // 8766)::SMALLINT AS age
+    (date_diff('hour', birth_date::TIMESTAMP, TIMESTAMP '2021-07-01 12:00') // 8766)::SMALLINT
+        AS age
 FROM (SELECT DISTINCT * FROM treatment_result) LEFT JOIN patient USING (patient_id)

@@ -32,7 +32,8 @@ SELECT * FROM (
     SELECT 'medical_history', 'medical_condition_id',
         concat(medical_condition_id, '|', patient_id), medical_condition_id
     FROM medical_history
-    WHERE medical_condition_id NOT IN (SELECT entry_id FROM care_catalog WHERE entry_kind = 'condition')
+    WHERE medical_condition_id NOT
+        IN (SELECT entry_id FROM care_catalog WHERE entry_kind = 'condition')
     UNION ALL
     SELECT 'medical_history', 'patient_id',
         concat(medical_condition_id, '|', patient_id), patient_id

@@ -4,7 +4,8 @@ WITH stays AS (
     WHERE admission_date IS NOT NULL
         AND (discharge_date IS NULL OR discharge_date >= admission_date)
 ), calendar AS (
-    SELECT unnest(generate_series(min(began), DATE '2021-07-01', INTERVAL 1 DAY))::DATE AS census_day
+    SELECT unnest(generate_series(min(began), DATE '2021-07-01', INTERVAL 1 DAY))::DATE
+        AS census_day
     FROM stays
 )
 SELECT census_day,

@@ -13,7 +13,8 @@ WITH typed AS (
         AND (f[3] = '' OR (year(start_date) > 0 AND length(f[3]) = 10
             AND f[3] IN (strftime(start_date, '%Y-%m-%d'), strftime(start_date, '%Y/%m/%d'))))
         AND (f[4] = '' OR (year(end_date) > 0 AND length(f[4]) = 10
-            AND f[4] IN (strftime(end_date, '%Y-%m-%d'), strftime(end_date, '%Y/%m/%d')))), false) AS well_formed
+            AND f[4] IN (strftime(end_date, '%Y-%m-%d'), strftime(end_date, '%Y/%m/%d')))), false)
+                AS well_formed
     FROM typed
 ), checked AS (
     SELECT *, CASE

@@ -11,7 +11,8 @@ WITH typed AS (
     SELECT *, coalesce(len(f) = 5
         AND regexp_full_match(f[1], '[0-9]{0,18}')
         AND (f[4] = '' OR (year(birth_date) > 0 AND length(f[4]) = 10
-            AND f[4] IN (strftime(birth_date, '%Y-%m-%d'), strftime(birth_date, '%Y/%m/%d')))), false) AS well_formed
+            AND f[4]
+                IN (strftime(birth_date, '%Y-%m-%d'), strftime(birth_date, '%Y/%m/%d')))), false) AS well_formed
     FROM typed
 ), checked AS (
     SELECT *, CASE

@@ -32,6 +32,7 @@ SELECT (SELECT coalesce(max(admission_id), 0) FROM admission)
     try_cast(replace(discharged, '/', '-') AS TIMESTAMP) AS discharge_date,
     admission_type, discharge_type, frequency_record
 FROM lines JOIN patient USING (patient_id)
-WHERE coalesce(date_diff('hour', birth_date::TIMESTAMP, TIMESTAMP '2021-07-01 12:00') // 8766 >= 12, true)
+WHERE coalesce(date_diff('hour', birth_date::TIMESTAMP, TIMESTAMP '2021-07-01 12:00') // 8766
+    >= 12, true)
     AND coalesce(lower(rtrim(admission_type, ' ')) IN ('regular', 'emergency'), true)
     AND coalesce(lower(rtrim(discharge_type, ' ')) IN ('recover', 'dead', 'null'), true)

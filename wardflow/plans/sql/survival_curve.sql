@@ -2,7 +2,8 @@ WITH stays AS (
     SELECT lower(rtrim(admission_type, ' ')) AS admission_type,
         date_diff('day', admission_date, coalesce(discharge_date, TIMESTAMP '2021-07-01 12:00'))
             AS nights,
-        coalesce(discharge_date IS NOT NULL AND lower(rtrim(discharge_type, ' ')) = 'dead', false) AS died
+        coalesce(discharge_date IS NOT NULL AND lower(rtrim(discharge_type, ' ')) = 'dead', false)
+            AS died
     FROM admission
 ), steps AS (
     SELECT admission_type, nights::INT AS stay_day,

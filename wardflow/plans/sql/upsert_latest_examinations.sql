@@ -12,7 +12,8 @@ WITH typed AS (
         AND regexp_full_match(f[1], '[0-9]{0,18}')
         AND regexp_full_match(f[2], '[0-9]{0,18}')
         AND (f[3] = '' OR (year(exam_date) > 0 AND length(f[3]) = 10
-            AND f[3] IN (strftime(exam_date, '%Y-%m-%d'), strftime(exam_date, '%Y/%m/%d')))), false) AS well_formed
+            AND f[3] IN (strftime(exam_date, '%Y-%m-%d'), strftime(exam_date, '%Y/%m/%d')))), false)
+                AS well_formed
     FROM typed
 ), candidates AS (
     SELECT *, NULL::BIGINT AS line_id FROM patient_examination

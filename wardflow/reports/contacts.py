@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.facts import open_stays
 from wardflow.functions.time import hours
-from wardflow.operators.graph import follow_to_root, linked_groups, nearest_sources
+from wardflow.operators.graph import follow_to_root, linked_members, nearest_sources
 from wardflow.operators.joins import spread_join
 from wardflow.operators.periods import as_of_join
 from wardflow.operators.picking import filled
@@ -16,15 +16,8 @@ from wardflow.sources.scratch import materialize
 
 def household_clusters(patient_address: DataFrame) -> DataFrame:
     """Each patient's cluster: everyone linked to them by a chain of shared addresses."""
-    labelled = linked_groups(materialize(_residences(patient_address).toDF("member", "group")))
-    patients = labelled.groupBy("member").agg(F.min("component").alias("component"))
-    people = patients.groupBy("component").agg(
-        F.min("member").alias("cluster_id"), F.count("*").alias("cluster_patients")
-    )
-    places = labelled.groupBy("component").agg(F.count_distinct("group").alias("cluster_addresses"))
-    return spread_join(patients, people.join(places, "component"), "component").select(
-        F.col("member").alias("patient_id"), "cluster_id", "cluster_patients", "cluster_addresses"
-    )
+    clusters = linked_members(materialize(_residences(patient_address).toDF("member", "group")))
+    return clusters.toDF("patient_id", "cluster_id", "cluster_patients", "cluster_addresses")
 
 
 def exposure_hops(patient_address: DataFrame, admission: DataFrame) -> DataFrame:

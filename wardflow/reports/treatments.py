@@ -80,7 +80,7 @@ def top_by_specialty(
 
 def physician_scorecard(treatment_result: DataFrame, physician: DataFrame) -> DataFrame:
     """Each physician's effective courses, against what their mix of treatments would predict."""
-    totals = _rated_totals(treatment_result)
+    totals = materialize(_rated_totals(treatment_result))
     rates = totals.groupBy("treatment_id").agg((F.sum("effective") / F.sum("rated")).alias("rate"))
     scores = (
         spread_join(totals, rates, "treatment_id")

@@ -42,7 +42,8 @@ def guard_assignments(
     """Sort new assignments by whether their bed exists, each row by itself, into ``BED_GUARD``."""
 
     def judge(batch: DataFrame) -> DataFrame:
-        beds = parents.read("bed").select("bed_id", F.lit(True).alias("_known"))
+        named = semi_join(parents.read("bed"), batch, "bed_id")
+        beds = named.select("bed_id", F.lit(True).alias("_known"))
         return (
             spread_join(inserts_in(batch).distinct(), beds, "bed_id", "left")
             .withColumn("error_message", F.when(F.col("_known").isNull(), UNKNOWN_BED))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.facts import daily_admissions
 from wardflow.operators.joins import semi_join, union_all
+from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Transaction, Warehouse
 from wardflow.streaming.sink import first_arrivals, maintain
 
@@ -59,8 +60,9 @@ def count_weekly_admissions(
 
     def count(batch: DataFrame) -> DataFrame:
         week = F.window(F.col("day").cast("timestamp_ntz"), "7 days", "1 day")
+        addresses = semi_join(patient_address, batch, "patient_id")
         return (
-            daily_admissions(batch, patient_address, ["state_name"])
+            daily_admissions(batch, addresses, ["state_name"])
             .groupBy("state_name", week["start"].alias("window_start"))
             .agg(F.sum("admissions").alias("admissions"), F.sum("emergencies").alias("emergencies"))
         )
@@ -74,6 +76,7 @@ def count_weekly_admissions(
 
 
 def _add_counts(tx: Transaction, table: str, counts: DataFrame, key: Sequence[str]) -> None:
+    counts = materialize(counts)
     both = union_all([counts, semi_join(tx.read(table), counts, key)])
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in key]
     tx.patch(table, both.groupBy(*key).agg(*sums), key)
