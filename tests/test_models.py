@@ -86,11 +86,12 @@ def test_every_held_out_row_is_scored_by_a_saved_model(spark, awkward_dir, tmp_p
     ],
 )
 def test_held_out_outcomes_do_not_leak(spark, data_root, tmp_path, predict, table, column, altered):
-    read = Extract(spark, str(data_root / "sf0.001")).read
+    extract = Extract(spark, str(data_root / "sf0.001"))
+    read = extract.read
     changed = read(table).withColumn(column, F.expr(f"if(patient_id % 5 = 0, {altered}, {column})"))
 
     def scores(rows, name: str) -> dict[int, float]:
-        scored = predict(rows, read("patient"), read("medical_history"), str(tmp_path / name))
+        scored = predict(rows, extract, str(tmp_path / name))
         return {row[0]: row[2] for row in scored.collect()}
 
     before, after = scores(read(table), "before"), scores(changed, "after")
@@ -172,6 +173,55 @@ def test_adjusting_uncovers_a_benefit_that_case_mix_hides(spark, tmp_path):
     assert idle.benefit_low < 0 < idle.benefit_high and idle.p_value > 0.05
 
 
+def test_a_late_treatment_gets_no_credit_for_the_days_before_it(spark, tmp_path):
+    # Made-up stays: deaths come early. Treatment 1 saves lives, while 2 and 3 only come later.
+    dice, tables, admitted = random.Random(3), defaultdict(list), datetime(2021, 1, 1)
+    for n in range(1, 12001):
+        days_of = {1: 0.1, 2: 8.5, 3: dice.uniform(0, 15)}
+        planned = [treatment for treatment in days_of if dice.random() < 0.5]
+        died = dice.random() < 0.35 - 0.1 * (1 in planned)
+        length = 1 + dice.expovariate(1 / (3 if died else 12))
+        outcome = admitted + timedelta(length), "Regular", "Dead" if died else "Recover"
+        tables["patient"].append((n, None, None, date(1950, 1, 1)))
+        tables["admission"].append((n, n, admitted, *outcome))
+        tables["treatment_result"] += [
+            (3 * n + t, 1, t, n, admitted + timedelta(days_of[t]))
+            for t in planned
+            if days_of[t] < length
+        ]
+    result = models.adjusted_treatment_benefit(spark, write_extract(tmp_path, **tables))
+    helpful, *useless = result.orderBy("treatment_id").collect()
+    assert helpful.benefit_low < 0.1 < helpful.benefit_high and len(useless) == 2
+    for late in useless:
+        assert late.crude_benefit > 0.1 and late.benefit_low < 0 < late.benefit_high
+
+
+def test_no_physician_treatment_or_condition_is_dropped_or_folded(spark, tmp_path):
+    # Made-up courses. What works: the least busy of 600 physicians, a rare treatment, condition 5.
+    dice, courses = random.Random(4), []
+    for physician in range(600):
+        for _ in range(70 - (physician == 599) * 10):
+            works = physician == 599 or dice.random() < 0.3
+            courses.append((physician, 1, 1, works))
+    courses += [(n, 2, 1, True) for n in range(50)]
+    courses += [(n, 1, patient, patient == 2) for n in range(300) for patient in (2, 3)]
+    held_out = [(None, 1, 5), (599, 1, 5), (None, 2, 5), (None, 1, 10), (None, 1, 15)]
+    rows = [(*course, False) for course in held_out] + courses
+    folder = write_extract(
+        tmp_path,
+        patient=[(n,) for n in range(1, 16)],
+        care_catalog=[(1, "treatment"), (2, "treatment"), (5, "condition"), (1029, "condition")],
+        medical_history=[(5, 2), (1029, 3), (5, 10), (1029, 15)],
+        treatment_result=[
+            (n, *row[:3], None, None, "Effective" if row[3] else "Ineffective")
+            for n, row in enumerate(rows)
+        ],
+    )
+    scored = rows_of(models.predict_treatment_effect(spark, folder))
+    usual, by_physician, by_treatment, helped, hindered = (row[2] for row in scored)
+    assert min(by_physician, by_treatment) > usual + 0.2 and helped > hindered + 0.5
+
+
 def test_a_local_outbreak_stands_out_but_a_general_wave_does_not(spark, tmp_path):
     # Made-up admissions: all cities triple in week 10, and city 3 alone in weeks 20 and 21.
     dice, monday, stays = np.random.default_rng(7), datetime(2021, 1, 4), []

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow import facts
 from wardflow.functions.statistics import two_sided_p
 from wardflow.functions.text import is_word
+from wardflow.functions.time import elapsed_hours
 from wardflow.models import training
 from wardflow.models.features import code, stay_features
-from wardflow.operators.joins import spread_join
+from wardflow.operators.joins import spread_join, union_all
 from wardflow.operators.picking import filled
 from wardflow.schema import EXAM_SEVERITIES
 from wardflow.sources.extract import TableSource
@@ -26,9 +27,11 @@ def adjusted_benefit(source: TableSource) -> DataFrame:
     """Per treatment, the survival gained by its stays, in absolute terms, with a 95% interval.
 
     Sicker patients get different treatments, so raw death rates mislead. One model scores each
-    finished stay's risk from age, sex, conditions, admission type and severity on arrival. Treated
-    stays are then compared with the untreated in their narrow band of risk, and the differences are
-    averaged over the treated. The records are observational, so unrecorded causes remain in it.
+    finished stay's risk from age, sex, conditions, admission type and severity on arrival. A stay
+    that first gets a treatment on some day is then compared with those in its narrow band of risk
+    that have not had it by then, counting on both sides only stays that outlast that day. So the
+    time that it took to get treated is no merit of the treatment. The differences are averaged over
+    the treated. The records are observational, so unrecorded causes remain in the estimate.
     """
     stays = materialize(_risk_strata(source))
     given = filled(source.read("treatment_result"), "treatment_id")
@@ -36,24 +39,73 @@ def adjusted_benefit(source: TableSource) -> DataFrame:
     in_stay = facts.within_stays(
         courses, source.read("admission"), "start_date", "treatment_result_id"
     )
-    exposures = in_stay.select("admission_id", "treatment_id").distinct()
+    firsts = in_stay.groupBy("admission_id", "treatment_id").agg(F.min("start_date").alias("first"))
     treated = (
-        spread_join(exposures, stays, "admission_id")
-        .groupBy("treatment_id", "stratum")
-        .agg(F.count("*").alias("treated"), F.count_if("died").alias("treated_deaths"))
+        spread_join(firsts, stays, "admission_id")
+        .withColumn("day", _day_of_stay(F.col("first")))
+        .where(F.col("day") < F.col("last_day"))
+    )
+    overall = F.struct(F.count("*").alias("stays"), F.sum("died").alias("deaths"))
+    return _compare(_risk_sets(treated, stays).withColumn("overall", stays.agg(overall).scalar()))
+
+
+def _day_of_stay(moment: Column) -> Column:
+    return F.floor(elapsed_hours(F.col("admission_date"), moment) / 24)
+
+
+def _risk_sets(treated: DataFrame, stays: DataFrame) -> DataFrame:
+    """Per treatment, stratum and day: the ``stays`` that could first get it, and those that did.
+
+    They are all who outlast the day, less those among them who were treated earlier. Both are
+    running sums over counts per day, so stays are never paired up.
+    """
+    died, day, last_day = F.col("died"), F.col("day"), F.col("last_day")
+    moves = F.stack(
+        F.lit(3),
+        *(day, F.lit(1), F.lit(0)),
+        *(day + 1, F.lit(0), F.lit(1)),
+        *(last_day, F.lit(0), F.lit(-1)),
+    ).alias("day", "starts", "joins")
+    so_far = Window.partitionBy("treatment_id", "stratum").orderBy("day")
+    cells = materialize(
+        treated.select("treatment_id", "stratum", "died", moves)
+        .groupBy("treatment_id", "stratum", "day")
+        .agg(
+            F.sum("starts").alias("treated"),
+            F.sum(F.col("starts") * died).alias("treated_deaths"),
+            F.sum(F.sum("joins")).over(so_far).alias("earlier"),
+            F.sum(F.sum(F.col("joins") * died)).over(so_far).alias("earlier_deaths"),
+        )
+        .where(F.col("treated") > 0)
+    )
+    backwards = Window.partitionBy("stratum").orderBy(day.desc())
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    ends = stays.select("stratum", last_day.alias("day"), died)
+    outlasting = (
+        union_all([ends, cells.select("stratum", "day")])
+        .groupBy("stratum", "day")
+        .agg(
+            F.sum(F.count(died)).over(later).alias("stays"),
+            F.sum(F.sum(died)).over(later).alias("deaths"),
+        )
+    )
+    return cells.join(outlasting, ["stratum", "day"]).withColumns(
+        {
+            "stays": F.col("stays") - F.col("earlier"),
+            "deaths": F.col("deaths") - F.col("earlier_deaths"),
+        }
     )
-    tally = [F.count("*").alias("stays"), F.count_if("died").alias("deaths")]
-    cells = treated.join(stays.groupBy("stratum").agg(*tally), "stratum")
-    return _compare(cells.withColumn("overall", stays.agg(F.struct(*tally)).scalar()))
 
 
 def _risk_strata(source: TableSource) -> DataFrame:
-    stays = filled(source.read("admission"), "admission_date").where(facts.has_outcome())
+    stays = facts.finished_stays(source.read("admission")).where(facts.has_outcome())
     grades = _severity_on_arrival(stays, source.read("patient_examination"))
-    featured = stay_features(stays, source.read("patient"), source.read("medical_history"))
+    featured = stay_features(stays, source)
     examples = materialize(
         featured.join(grades, "admission_id", "left").select(
             "admission_id",
+            "admission_date",
+            _day_of_stay(F.col("discharge_date")).alias("last_day"),
             F.array_append("numbers", F.zeroifnull("grade").cast("double")).alias("numbers"),
             F.array_append("codes", code("grade", F.col("grade"))).alias("codes"),
             facts.is_death().alias("label"),
@@ -62,7 +114,8 @@ def _risk_strata(source: TableSource) -> DataFrame:
     scored = training.predict(examples, training.fit(examples, "binomial"), "risk")
     log_odds = F.log(F.try_divide(F.col("risk"), 1 - F.col("risk")))
     stratum = F.zeroifnull(F.floor(log_odds * _STRATA_PER_LOG_ODDS))
-    return scored.select("admission_id", F.col("label").alias("died"), stratum.alias("stratum"))
+    described = scored.withColumns({"died": F.col("label").cast("long"), "stratum": stratum})
+    return described.select("admission_id", "admission_date", "last_day", "died", "stratum")
 
 
 def _severity_on_arrival(stays: DataFrame, patient_examination: DataFrame) -> DataFrame:

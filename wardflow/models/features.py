@@ -13,36 +13,29 @@ from wardflow import facts
 from wardflow.functions.text import is_word
 from wardflow.functions.time import HOURS_PER_YEAR, midnights_crossed
 from wardflow.operators.joins import spread_join
+from wardflow.schema import AGE_LIMIT
+from wardflow.sources.extract import TableSource, catalog_entries
 
-# Condition ids are not checked, so they are folded into slots to bound each patient's list.
-_CONDITION_SLOTS = 1024
 _TYPICAL_AGE = 55
-_OLDEST_AGE = 105
-_MOST_CONDITIONS = 12
-_MOST_VISITS = 10
 
 
-def stay_features(stays: DataFrame, patient: DataFrame, medical_history: DataFrame) -> DataFrame:
-    """The admissions of registered patients, with their features."""
+def stay_features(stays: DataFrame, source: TableSource) -> DataFrame:
+    """The admissions of the source's registered patients, with their features."""
     emergency = _signed(facts.is_emergency(), is_word("admission_type", "Regular"))
     told = F.col("frequency_record")
-    visits = F.when(told >= 0, F.least(told, F.lit(_MOST_VISITS)))
+    doublings = F.when(told >= 0, F.log2(told + 1.0))
     return _with_features(
-        _with_patient(stays, patient, medical_history, "admission_date"),
-        numbers=[emergency, emergency * F.col("_decades"), F.zeroifnull(visits)],
-        codes=[code("visits", visits)],
+        _with_patient(stays, source, "admission_date"),
+        numbers=[emergency, emergency * F.col("_decades"), F.zeroifnull(doublings)],
+        codes=[code("visits", F.ceil(doublings))],
     )
 
 
-def course_features(
-    courses: DataFrame, patient: DataFrame, medical_history: DataFrame
-) -> DataFrame:
-    """The courses of registered patients, with their features."""
-    return _with_features(
-        _with_patient(courses, patient, medical_history, "start_date"),
-        numbers=[],
-        codes=[code("treatment", F.col("treatment_id")), code("physician", F.col("physician_id"))],
-    )
+def course_features(courses: DataFrame, source: TableSource) -> DataFrame:
+    """The courses of registered patients, with their features and the physician as ``group``."""
+    named = _with_catalog_code(courses, source, "treatment", "treatment_id")
+    featured = _with_features(_with_patient(named, source, "start_date"), [], [F.col("_code")])
+    return featured.withColumn("group", F.col("physician_id")).drop("_code")
 
 
 def code(name: str, value: Column) -> Column:
@@ -50,31 +43,39 @@ def code(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value)
 
 
-def _with_patient(
-    rows: DataFrame, patient: DataFrame, medical_history: DataFrame, begins: str
-) -> DataFrame:
-    slot = F.pmod("medical_condition_id", F.lit(_CONDITION_SLOTS))
-    histories = medical_history.groupBy("patient_id").agg(F.collect_set(slot).alias("_slots"))
-    people = patient.select("patient_id", "birth_date", "sex").join(histories, "patient_id", "left")
-    years = midnights_crossed("birth_date", begins) / (HOURS_PER_YEAR / 24)
-    plausible = F.greatest(F.lit(0), F.least(F.nvl(years, F.lit(_TYPICAL_AGE)), F.lit(_OLDEST_AGE)))
-    return spread_join(rows, people, "patient_id").withColumns(
-        {"_decades": (plausible - _TYPICAL_AGE) / 10, "_slots": F.coalesce("_slots", F.array())}
+def _with_catalog_code(rows: DataFrame, source: TableSource, kind: str, key: str) -> DataFrame:
+    """Add ``_code``: one for each entry of the catalog, and one more for all other ids."""
+    entries = catalog_entries(source.read("care_catalog"), kind, key)
+    listed = spread_join(rows, entries.select(key, F.col(key).alias("_code")), key, "left")
+    return listed.withColumn("_code", code(kind, F.col("_code")))
+
+
+def _with_patient(rows: DataFrame, source: TableSource, begins: str) -> DataFrame:
+    held = facts.patient_conditions(source.read("medical_history"))
+    histories = (
+        _with_catalog_code(held, source, "condition", "medical_condition_id")
+        .groupBy("patient_id")
+        .agg(F.collect_set("_code").alias("_conditions"), F.count("*").alias("_condition_count"))
     )
+    patients = source.read("patient").select("patient_id", "birth_date", "sex")
+    years = midnights_crossed("birth_date", begins) / (HOURS_PER_YEAR / 24)
+    decades = F.when(years.between(0, AGE_LIMIT), (years - _TYPICAL_AGE) / 10)
+    known = spread_join(rows, patients.join(histories, "patient_id", "left"), "patient_id")
+    return known.withColumn("_decades", F.zeroifnull(decades))
 
 
 def _with_features(rows: DataFrame, numbers: list[Column], codes: list[Column]) -> DataFrame:
     personal = [
         F.col("_decades"),
         _signed(is_word("sex", "M"), is_word("sex", "F")),
-        F.least(F.size("_slots"), F.lit(_MOST_CONDITIONS)),
+        F.log2(F.zeroifnull("_condition_count") + 1),
     ]
-    conditions = F.transform("_slots", lambda slot: code("condition", slot))
     features = {
         "numbers": F.array(*personal, *numbers).cast("array<double>"),
-        "codes": F.concat(conditions, F.array(*codes)),
+        "codes": F.concat(F.coalesce("_conditions", F.array()), F.array(*codes)),
     }
-    return rows.withColumns(features).drop("_decades", "_slots", "birth_date", "sex")
+    used = "_decades", "_conditions", "_condition_count", "birth_date", "sex"
+    return rows.withColumns(features).drop(*used)
 
 
 def _signed(positive: Column, negative: Column) -> Column:

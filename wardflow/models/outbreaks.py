@@ -18,22 +18,27 @@ _PLACE = ["state_name", "city"]
 _REGIONAL_PRIOR = 10.0
 # A week less likely than this is not allowed to raise its own baseline.
 _TYPICAL_ABOVE_P = 0.005
-# Squared residuals are capped at this many variances, so outbreaks do not pass for noise.
-_LARGEST_NOISE = 9
 
 
 def outbreak_clusters(
-    admission: DataFrame, patient_address: DataFrame, max_weeks: int = 4, max_p: float = 0.001
+    admission: DataFrame,
+    patient_address: DataFrame,
+    max_weeks: int = 4,
+    max_p: float = 0.001,
+    largest_noise: float = 9.0,
 ) -> DataFrame:
     """Runs of up to ``max_weeks`` weeks in which a city had unexpectedly many admissions.
 
     Counts are taken as Poisson with a measured overdispersion. Of a city's overlapping runs, only
     the most significant is reported. ``adjusted_p_value`` allows for the number of runs tried
     (Bonferroni), so a value below 0.05 is unlikely to be a false alarm anywhere in the scan.
+
+    A run is reported from a chance of ``max_p`` down. In measuring the overdispersion a squared
+    residual counts as ``largest_noise`` variances at most, so outbreaks do not pass for noise.
     """
     weeks = _with_baseline(daily_admissions(admission, patient_address, _PLACE))
     observed, expected = F.col("observed"), F.col("expected")
-    noise = F.least((observed - expected) ** 2, _LARGEST_NOISE * F.greatest(expected, F.lit(1)))
+    noise = F.least((observed - expected) ** 2, largest_noise * F.greatest(expected, F.lit(1)))
     spread = F.greatest(F.try_divide(F.sum(noise), F.sum(expected)), F.lit(1.0))
     dispersion, cells = weeks.agg(spread, F.count("*")).first()
 
@@ -48,6 +53,7 @@ def outbreak_clusters(
         (observed / expected).alias("relative_risk"),
         F.exp("log_p").alias("p_value"),
         F.least(F.exp("log_p") * cells * max_weeks, F.lit(1.0)).alias("adjusted_p_value"),
+        (F.col("weeks") == max_weeks).alias("at_length_limit"),
     )
 
 

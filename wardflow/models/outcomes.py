@@ -2,6 +2,7 @@
 
 Each job trains on most patients, saves the model, and scores the held-out patients with the model
 loaded back. Whole patients are held out, so nobody's other records can leak into training.
+``source`` supplies the patients, their history and the catalog.
 """
 
 from __future__ import annotations
@@ -13,37 +14,36 @@ from wardflow import facts
 from wardflow.functions.time import midnights_crossed
 from wardflow.models import training
 from wardflow.models.features import course_features, stay_features
+from wardflow.sources.extract import TableSource
 from wardflow.sources.scratch import materialize
 
 # Patients whose id is divisible by this are held out.
 HOLD_OUT_EVERY = 5
 
 
-def predict_mortality(
-    admission: DataFrame, patient: DataFrame, medical_history: DataFrame, model_path: str
-) -> DataFrame:
+def predict_mortality(admission: DataFrame, source: TableSource, model_path: str) -> DataFrame:
     """The ``risk`` of dying in hospital, beside what happened, for each held-out stay."""
     stays = admission.where(facts.has_outcome()).withColumn("label", facts.is_death())
-    known, held_out = _split(stay_features(stays, patient, medical_history), "admission_id")
-    model = training.saved_and_loaded(training.fit(known, "binomial"), model_path)
+    known, held_out = _split(stay_features(stays, source), "admission_id")
+    fitted = training.fit(known, "binomial")
+    model = training.saved_and_loaded(known.sparkSession, fitted, model_path)
     scored = training.predict(held_out, model, "risk")
     return scored.select("admission_id", F.col("label").alias("died"), "risk")
 
 
-def predict_stay_length(
-    admission: DataFrame, patient: DataFrame, medical_history: DataFrame, model_path: str
-) -> DataFrame:
+def predict_stay_length(admission: DataFrame, source: TableSource, model_path: str) -> DataFrame:
     """The predicted and the actual days of each held-out finished stay."""
     days = midnights_crossed("admission_date", "discharge_date")
     stays = facts.finished_stays(admission).withColumn("label", days)
-    known, held_out = _split(stay_features(stays, patient, medical_history), "admission_id")
-    model = training.saved_and_loaded(training.fit(known, "poisson"), model_path)
+    known, held_out = _split(stay_features(stays, source), "admission_id")
+    fitted = training.fit(known, "poisson")
+    model = training.saved_and_loaded(known.sparkSession, fitted, model_path)
     scored = training.predict(held_out, model, "predicted_days")
     return scored.select("admission_id", F.col("label").alias("actual_days"), "predicted_days")
 
 
 def predict_treatment_effect(
-    treatment_result: DataFrame, patient: DataFrame, medical_history: DataFrame, model_path: str
+    treatment_result: DataFrame, source: TableSource, model_path: str
 ) -> DataFrame:
     """The ``probability`` of being effective, beside the result, for each held-out course."""
     courses = facts.distinct_courses(
@@ -54,15 +54,16 @@ def predict_treatment_effect(
         "start_date",
         facts.is_effective().alias("label"),
     )
-    featured = course_features(courses, patient, medical_history)
+    featured = course_features(courses, source)
     known, held_out = _split(featured, "treatment_result_id")
     fitted = training.fit(known, "binomial", prior_rows=25)
-    model = training.saved_and_loaded(fitted, model_path)
+    model = training.saved_and_loaded(known.sparkSession, fitted, model_path)
     scored = training.predict(held_out, model, "probability")
     return scored.select("treatment_result_id", F.col("label").alias("effective"), "probability")
 
 
 def _split(rows: DataFrame, row_id: str) -> tuple[DataFrame, DataFrame]:
     held_out = (F.col("patient_id") % HOLD_OUT_EVERY == 0).alias("held_out")
-    examples = materialize(rows.select(row_id, "numbers", "codes", "label", held_out))
+    inputs = [name for name in ("numbers", "codes", "group", "label") if name in rows.columns]
+    examples = materialize(rows.select(row_id, *inputs, held_out))
     return examples.where(~F.col("held_out")), examples.where("held_out")

@@ -23,11 +23,7 @@ Centre = dict[int, float]
 
 
 def segment_patients(
-    warehouse: Warehouse,
-    medical_history: DataFrame,
-    care_catalog: DataFrame,
-    segments: int = 6,
-    max_iterations: int = 20,
+    warehouse: Warehouse, medical_history: DataFrame, care_catalog: DataFrame, segments: int = 6
 ) -> DataFrame:
     """Cluster patients by k-means on their 0/1 vectors of conditions, and store the means.
 
@@ -45,12 +41,13 @@ def segment_patients(
     most_common = frequency.orderBy(F.desc("count"), "id").take(segments - 1)
     centres: dict[int, Centre] = dict(enumerate([{}, *({row.id: 1.0} for row in most_common)]))
 
-    for _ in range(max_iterations):
+    # Each pass lowers the error, so means recur only once nothing can be gained any more.
+    tried = []
+    while centres not in tried:
+        tried.append(centres)
         offers = [F.struct(_distance(mean), F.lit(n).alias("n")) for n, mean in centres.items()]
         assigned = patients.withColumn("segment", F.array_min(F.array(*offers))["n"])
-        before, centres = centres, {segment: {} for segment in centres} | _means(assigned)
-        if centres == before:
-            break
+        centres = {segment: {} for segment in centres} | _means(assigned)
 
     with warehouse.transaction() as tx:
         tx.replace(SEGMENT_MEANS, _as_table(warehouse.spark, centres))

@@ -1,19 +1,52 @@
-"""Fitting, saving and applying generalised linear models over ``numbers`` and ``codes``."""
+"""Fitting, saving and applying generalised linear models over ``numbers`` and ``codes``.
+
+Every code gets a coefficient, so codes must come from a list of fixed size, such as the catalog. A
+category that grows with the data, such as the physician, goes in the optional column ``group``.
+Its effects are learnt as a table in Spark, and joined back when scoring.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Only this many of the most frequent codes get an effect of their own.
-_MAX_CODES = 500
+from wardflow.operators.joins import spread_join
+from wardflow.operators.picking import filled
+from wardflow.sources.files import Folder
+
+_GROUP_EFFECTS = "group_effects"
+
+
+@dataclass(frozen=True)
+class Model:
+    """The fitted pipeline, and each ``group``'s ``effect`` on its linear predictor."""
+
+    pipeline: PipelineModel
+    group_effects: DataFrame | None = None
 
+    @property
+    def is_binomial(self) -> bool:
+        return self.pipeline.stages[-1].getFamily() == "binomial"
 
-def fit(examples: DataFrame, family: str, prior_rows: int = 100) -> PipelineModel | None:
+    def save(self, path: str) -> None:
+        self.pipeline.save(path)
+        if self.group_effects is not None:
+            self.group_effects.write.parquet(f"{path}/{_GROUP_EFFECTS}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Model:
+        has_groups = Folder(spark, path).exists(_GROUP_EFFECTS)
+        effects = spark.read.parquet(f"{path}/{_GROUP_EFFECTS}") if has_groups else None
+        return cls(PipelineModel.load(path), effects)
+
+
+def fit(examples: DataFrame, family: str, prior_rows: int = 100) -> Model | None:
     """Learn the mean of ``label``; None if there is nothing to learn from.
 
     ``family`` is ``binomial`` for a boolean and ``poisson`` for a count. Each effect is pulled
@@ -23,34 +56,53 @@ def fit(examples: DataFrame, family: str, prior_rows: int = 100) -> PipelineMode
     size = examples.count()
     if not size:
         return None
-    frequent = examples.select(F.explode("codes").alias("code")).groupBy("code").count()
-    vocabulary = [row.code for row in frequent.orderBy(F.desc("count"), "code").take(_MAX_CODES)]
+    codes = examples.select(F.explode("codes")).distinct()
+    vocabulary = sorted(code for (code,) in codes.collect())
     encoders = [
         CountVectorizerModel.from_vocabulary(vocabulary, "codes", "code_vector", binary=True),
         VectorAssembler(inputCols=["number_vector", "code_vector"], outputCol="features"),
     ]
+    learner = GeneralizedLinearRegression(
+        family=family, regParam=prior_rows / size, tol=1e-3, linkPredictionCol="_link"
+    )
     encoded = PipelineModel(encoders).transform(_vectorised(examples))
     encoded = encoded.select("features", F.col("label").cast("double")).persist()
     try:
-        learner = GeneralizedLinearRegression(family=family, regParam=prior_rows / size, tol=1e-3)
-        return PipelineModel([*encoders, learner.fit(encoded)])
+        model = Model(PipelineModel([*encoders, learner.fit(encoded)]))
     finally:
         encoded.unpersist()
+    if "group" not in examples.columns:
+        return model
+    return Model(model.pipeline, _group_effects(examples, model, prior_rows))
 
 
-def saved_and_loaded(model: PipelineModel | None, path: str) -> PipelineModel | None:
+def saved_and_loaded(spark: SparkSession, model: Model | None, path: str) -> Model | None:
     """Save a model in a new folder and load it back, so that scores come from what was kept."""
     if model is None:
         return None
     model.save(path)
-    return PipelineModel.load(path)
+    return Model.load(spark, path)
 
 
-def predict(rows: DataFrame, model: PipelineModel | None, name: str) -> DataFrame:
+def predict(rows: DataFrame, model: Model | None, name: str) -> DataFrame:
     """Add the expected label, which for a boolean is its probability; 0 without a model."""
     if model is None or rows.isEmpty():
         return rows.withColumn(name, F.lit(0.0))
-    return model.transform(_vectorised(rows)).select(*rows.columns, F.col("prediction").alias(name))
+    scored, link = model.pipeline.transform(_vectorised(rows)), F.col("_link")
+    if model.group_effects is not None:
+        scored = spread_join(scored, model.group_effects, "group", "left")
+        link += F.zeroifnull("effect")
+    expected = 1 / (1 + F.exp(-link)) if model.is_binomial else F.exp(link)
+    return scored.select(*rows.columns, expected.alias(name))
+
+
+def _group_effects(examples: DataFrame, model: Model, prior_rows: int) -> DataFrame:
+    """One smoothed Newton step per group, on what the rest of the model leaves unexplained."""
+    expected = F.col("expected")
+    variance = expected * (1 - expected) if model.is_binomial else expected
+    effect = F.sum(F.col("label").cast("double") - expected) / (F.sum(variance) + prior_rows)
+    scored = predict(filled(examples, "group"), model, "expected")
+    return scored.groupBy("group").agg(effect.alias("effect"))
 
 
 def _vectorised(rows: DataFrame) -> DataFrame:
