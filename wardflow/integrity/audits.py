@@ -58,22 +58,24 @@ def disallowed_values(source: TableSource, columns: Collection[str] | None = Non
     return union_all(findings)
 
 
-def orphans(source: TableSource) -> DataFrame:
+def orphans(source: TableSource, tables: Sequence[Table] = RECORD_TABLES) -> DataFrame:
     """One row per record and non-null foreign key that names no parent."""
-    findings = []
-    for table in RECORD_TABLES:
-        for field in table.foreign_keys:
-            known = rules.parent_rows(source, field).select(field.name)
-            naming = filled(source.read(table.name), field.name)
-            findings.append(
-                spread_join(naming, known, field.name, "left_anti").select(
-                    F.lit(table.name).alias("table_name"),
-                    F.lit(field.name).alias("column_name"),
-                    _row_key(table),
-                    F.col(field.name).alias("missing_id"),
-                )
-            )
-    return union_all(findings)
+    return union_all(_orphans_of(source, table) for table in tables if table.foreign_keys)
+
+
+def _orphans_of(source: TableSource, table: Table) -> DataFrame:
+    """All references of a table are looked up in one scan of it."""
+    rows, references = source.read(table.name), []
+    for field in table.foreign_keys:
+        found = f"_found_{field.name}"
+        known = rules.parent_rows(source, field).select(field.name, F.lit(True).alias(found))
+        rows = spread_join(rows, known, field.name, "left")
+        references += [F.lit(field.name), F.when(F.isnull(found), F.col(field.name))]
+    stacked = F.stack(F.lit(len(table.foreign_keys)), *references).alias("column_name", "missing_id")
+    name = F.lit(table.name).alias("table_name")
+    return filled(rows.select(name, _row_key(table), stacked), "missing_id").select(
+        "table_name", "column_name", "row_key", "missing_id"
+    )
 
 
 def repeated_keys(source: TableSource) -> DataFrame:

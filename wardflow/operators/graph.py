@@ -90,22 +90,26 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     origins = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
 
     seeds = _nearest(spread_join(memberships, origins, "member"), "group")
-    reached = materialize(seeds.withColumn("improved", F.lit(True)))
-    jumps = None
+    frontier = materialize(seeds)
+    improvements, jumps = [frontier], None
     for step in count(1):
-        frontier = reached.where("improved")
         if frontier.isEmpty():
             break
+        known = union_all(improvements)
         carriers = _nearest(_one_hop_further(spread_join(bridges, frontier, "group")), "member")
         offers = [spread_join(bridges, carriers, "member")]
         if step > _STEPS_BEFORE_JUMPING:
             jumps = _longer_jumps(bridges, jumps)
-            landed = spread_join(jumps, reached.withColumnRenamed("group", "origin"), "origin")
+            reached = _nearest(known, "group").withColumnRenamed("group", "origin")
+            landed = spread_join(jumps, reached, "origin")
             offers.append(landed.withColumn("hops", F.col("hops") + F.col("length")))
+        # Only the groups that came nearer are written. On a tie the known row, marked null, wins.
         offered = union_all(offers).withColumn("improved", F.lit(True))
-        known = reached.withColumn("improved", F.lit(False))
-        reached = materialize(_nearest(union_all([known, offered]), "group", "improved"))
+        best = _nearest(union_all([known, offered]), "group", "improved")
+        frontier = materialize(best.where("improved").drop("improved"))
+        improvements.append(frontier)
 
+    reached = _nearest(union_all(improvements), "group")
     residents = _one_hop_further(spread_join(memberships, reached, "group"))
     return _nearest(union_all([origins, residents]), "member")
 

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from wardflow.sources.scratch import materialize
+
 # Session setting: groups with fewer rows than about this many are never cut.
 SLICE_ROWS = "spark.wardflow.sliceRows"
 _DEFAULT_SLICE_ROWS = 50_000
@@ -96,11 +98,13 @@ class OrderedGroups:
             return replace(self, rows=self._accumulate(self.rows, self.keys, scans, nothing))
 
         slices = (*self.keys, "_slice")
+        # Both the summaries and the window read these rows, which may be costly to compute.
+        stored = materialize(self._with_slice(self.rows))
         # At most two rows per cut, and ``_find_cuts`` bounds the number of cuts.
-        carried = F.broadcast(self._carried_into_slices(scans))
+        carried = F.broadcast(self._carried_into_slices(stored, scans))
         carries = {name: F.col("_carried")[name] for name in scans}
         # Rows already partitioned by key would satisfy the window, with all slices in one task.
-        sliced = self._with_slice(self.rows).repartition(*slices)
+        sliced = stored.repartition(*slices)
         rows = self._accumulate(sliced.join(carried, list(slices), "left"), slices, scans, carries)
         return replace(self, rows=rows.select(*self.rows.columns, *scans))
 
@@ -131,12 +135,11 @@ class OrderedGroups:
             rows = rows.withColumn("_slice", 2 * found + passed)
         return rows
 
-    def _carried_into_slices(self, scans: dict[str, Scan]) -> DataFrame:
+    def _carried_into_slices(self, sliced: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         cuts = self.rows.sparkSession.range(1).select(F.inline(self._positions(self.cuts)))
-        cut_groups = self.rows.join(F.broadcast(cuts), list(self.keys), "left_semi")
         position = F.struct(*self.order)
         summaries = (
-            self._with_slice(cut_groups)
+            sliced.join(F.broadcast(cuts), list(self.keys), "left_semi")
             .groupBy(*self.keys, "_slice")
             .agg(*[scan.summarise(position).alias(name) for name, scan in scans.items()])
         )
