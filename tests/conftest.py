@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_extract
-from tests.support import settings
+from tests.support import EXTRACT_CLOCK, FEED_END_CLOCK, settings
+from wardflow.functions.time import DEFAULT_CLOCKS
 from wardflow.operators.ordering import SLICE_ROWS
 from wardflow.session import build_session
 from wardflow.sources.warehouse import Warehouse
@@ -27,8 +28,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def clocks_of_the_extract(monkeypatch):
+    monkeypatch.setattr(DEFAULT_CLOCKS, "now", EXTRACT_CLOCK)
+    monkeypatch.setattr(DEFAULT_CLOCKS, "after_feed", FEED_END_CLOCK)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,7 +62,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def as_on_a_cluster(spark, monkeypatch):
     """Plan tiny tables like huge ones: no broadcasts, several partitions, hot keys split."""
     monkeypatch.setattr("wardflow.operators.tiling._TILE_ROWS", 4)
-    monkeypatch.setattr("wardflow.operators.tiling._MIN_FAN_OUT", 2)
     scaled_down = {
         SLICE_ROWS: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

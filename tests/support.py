@@ -26,6 +26,10 @@ OTHER_KEY = b"another fake key"
 
 at = datetime.fromisoformat
 
+# When the sample extracts were taken, and the day after their bed feed ends.
+EXTRACT_CLOCK = at("2021-07-01 12:00")
+FEED_END_CLOCK = at("2021-07-16")
+
 
 def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
     """Rows may be shorter than the schema; the remaining columns are null."""

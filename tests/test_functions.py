@@ -35,7 +35,8 @@ def test_age_counts_years_of_8766_hours(spark, born, clock, years):
     assert evaluate(spark, "born date", [born], time.age(F.col("born"), at(clock))) == [years]
 
 
-def test_the_clock_defaults_to_now(spark):
+def test_the_clock_defaults_to_now(spark, monkeypatch):
+    monkeypatch.setattr(time, "DEFAULT_CLOCKS", time.DefaultClocks())
     born = date(date.today().year - 41, 7, 1)
     assert evaluate(spark, "born date", [born], time.age(F.col("born")))[0] in (40, 41)
     assert abs((time.read_clock(spark) - datetime.now()).total_seconds()) < 60

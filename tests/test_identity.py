@@ -4,7 +4,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 from tests.support import KEY, frame, rows_of, sql_rows, write_extract
-from wardflow.changes.identity import crosswalk, merge_patients, resolve_identities
+from wardflow.changes.identity import COMMON_NAME, crosswalk, merge_patients, resolve_identities
 from wardflow.plans.changes import duplicate_registrations, merge_duplicate_patients
 from wardflow.plans.specs import spec_of
 from wardflow.schema import PATIENT, PATIENT_ADDRESS, RECORD_TABLES
@@ -16,7 +16,8 @@ STRANGERS = [(n, f"given{n}", f"family{n}", BORN - timedelta(n)) for n in range(
 
 def resolve(spark, patients, homes=()) -> dict[int, int]:
     people = frame(spark, PATIENT, patients + STRANGERS)
-    return dict(resolve_identities(people, frame(spark, PATIENT_ADDRESS, homes)).collect())
+    matches = resolve_identities(people, frame(spark, PATIENT_ADDRESS, homes))
+    return dict(matches.survivors.collect())
 
 
 def test_near_names_chain_to_the_lowest_id(spark):
@@ -38,6 +39,16 @@ def test_a_common_name_needs_a_shared_address(spark):
     assert resolve(spark, patients + namesakes, homes=[(1, 50), (2, 51), (3, 51)]) == {3: 2}
 
 
+def test_matches_that_are_held_back_are_reported(spark, tmp_path):
+    namesakes = [(100 + n, "Jo", "Roe", BORN + timedelta(n + 1), "M") for n in range(300)]
+    patients = [(n, "Jo", "Roe", BORN, "M") for n in (1, 2)] + namesakes + STRANGERS
+    folder = write_extract(tmp_path, patient=patients)
+    strict = merge_duplicate_patients(spark, folder).where("merged OR held_back_reason IS NOT NULL")
+    assert rows_of(strict) == [(2, 2, 0, False, 1, COMMON_NAME)]
+    lenient = merge_duplicate_patients(spark, folder, max_namesakes=1.0)
+    assert rows_of(lenient.where("merged")) == [(2, 1, 0, True, None, None)]
+
+
 def test_a_missing_birth_date_is_borrowed_only_if_there_is_no_doubt(spark):
     patients = [
         *[(1, "Ida", "Voss", BORN, "F"), (2, "Ida", "Voss", None, "F")],
@@ -55,7 +66,8 @@ def test_records_move_and_keys_stay_unique(spark, tmp_path, warehouse):
     )
     for _ in range(2):
         result = merge_duplicate_patients(spark, folder, warehouse.root, KEY)
-        assert rows_of(result)[:3] == [(1, 1, 0, False), (2, 1, 3, True), (1000, 1000, 0, False)]
+        expected = [(1, 1, 0, False), (2, 1, 3, True), (1000, 1000, 0, False)]
+        assert rows_of(result)[:3] == [(*row, None, None) for row in expected]
     stays = warehouse.read("admission").select("admission_id", "patient_id")
     assert rows_of(stays) == [(1, 1), (2, 1), (3, 1000), (4, None)]
     shown = ["examination_id", "patient_id", "exam_result"]

@@ -30,7 +30,8 @@ def test_on_a_realistic_extract(spark, sample_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows_with_the_plans_of_a_cluster(spark, awkward_dir, as_on_a_cluster, name):
     _, expected = check(spark, name, awkward_dir)
-    assert expected
+    # With this many null dates, no patient's care is known to have ended.
+    assert expected or name == "archive_inactive_patients"
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -40,5 +41,7 @@ def test_on_empty_tables(spark, tmp_path, name):
         check(spark, name, folder)
     elif name == "create_typed_tables":
         assert {row.row_count for row in JOBS[name](spark, folder).collect()} == {0}
+    elif name == "build_and_load_deliveries":
+        assert [row[1:] for row in JOBS[name](spark, folder).collect()] == [(0, 0, 0, 0)] * 15
     else:
         assert JOBS[name](spark, folder).collect() == []

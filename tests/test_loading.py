@@ -10,14 +10,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests import brute_force
-from tests.support import KEY, assert_same_rows, at, frame, lines, rows_of, sql_rows
+from tests.support import EXTRACT_CLOCK, KEY, assert_same_rows, at, frame, lines, rows_of, sql_rows
 from wardflow import schema
 from wardflow.changes import assignments
 from wardflow.functions.crypto import Cipher
 from wardflow.integrity import audits
 from wardflow.loading import database, imports, merges, records
 from wardflow.plans import changes, loads
-from wardflow.plans.setup import EXTRACT_CLOCK
 from wardflow.plans.specs import spec_of
 from wardflow.sources import deliveries
 from wardflow.sources.extract import Extract

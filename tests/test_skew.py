@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, settings
+from tests.support import frame, plan_of, settings
 from wardflow.operators.joins import spread_join
 from wardflow.operators.picking import top_per_group
-from wardflow.operators.tiling import Tiling
+from wardflow.operators.tiling import tile_grids, tiled_join
 
 # Size limits scaled down, so that small tables are planned as a cluster plans huge ones.
 AS_IF_HUGE = {
@@ -52,7 +52,7 @@ def test_a_huge_product_of_small_inputs_is_spread_and_complete(spark):
         return spark.range(0, hot_rows + 5, 1, 1).select(key.alias("key"), F.col("id").alias(name))
 
     left, right = side("a", 6000), side("b", 5000)
-    joined = Tiling.of(left, right, "key").join(left, right, ["a"], ["b"])
+    joined = tiled_join(left, right, tile_grids(left, right, "key"), ["a"], ["b"])
     checksum = F.sum((F.col("a") + 1) * (F.col("b") + 1))
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), checksum).collect()
     assert sum(task[1] for task in tasks) == 6000 * 5000 + 4
@@ -60,6 +60,20 @@ def test_a_huge_product_of_small_inputs_is_spread_and_complete(spark):
     assert max(task[1] for task in tasks) < 6000 * 5000 / 3
 
 
+def test_every_heavy_key_is_split_whichever_side_is_heavy(spark, monkeypatch):
+    monkeypatch.setattr("wardflow.operators.tiling._TILE_ROWS", 10)
+    sizes = {key: (60, 60) for key in range(300)} | {300: (5000, 2), 301: (2, 5000), 302: (3, 3)}
+    left, right = (
+        frame(spark, f"key int, {name} int", [(k, n) for k in sizes for n in range(sizes[k][side])])
+        for side, name in enumerate("ab")
+    )
+    joined = tiled_join(left, right, tile_grids(left, right, "key"), ["a"], ["b"])
+    tasks = joined.groupBy("key", F.spark_partition_id()).count()
+    found = tasks.groupBy("key").agg(F.sum("count"), F.max("count")).collect()
+    assert {key: rows for key, rows, _ in found} == {key: a * b for key, (a, b) in sizes.items()}
+    assert [key for key, rows, in_one_task in found if in_one_task > rows / 2] == [302]
+
+
 def test_top_rows_are_cut_before_the_shuffle(lopsided):
     plan = plan_of(top_per_group(lopsided, ["key"], ["value"], 20, "place"))
     assert "row_number(), 20, Partial" in plan.split("Exchange")[1]

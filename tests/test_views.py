@@ -48,3 +48,15 @@ def test_the_worklist_takes_a_physician_and_filters_in_the_scan(spark, small_war
     assert [row.treatment_result_id for row in worklist.collect()] == [2]
     assert "EqualTo(physician_id,2), IsNull(end_date)" in plan_of(worklist, "formatted")
     assert treatments.physician_worklist(spark, small_ward, physician_id=9).isEmpty()
+
+
+def test_defining_the_views_runs_no_job(spark, sample_dir):
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    views.sql_over_views(spark, sample_dir)
+    assert set(tracker.getJobIdsForGroup()) <= before
+
+
+def test_a_filter_on_one_patient_reaches_every_scan(spark, small_ward, as_on_a_cluster):
+    plan = plan_of(views.patient_distribution(spark, small_ward).where("patient_id = 2"), "formatted")
+    assert plan.count("EqualTo(patient_id,2)") == plan.count("ReadSchema") > 2

@@ -66,8 +66,11 @@ def test_the_key_counter_survives_emptying_but_not_dropping(spark, warehouse):
 
 
 def test_any_mix_of_appends_and_patches_reads_like_a_list(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_PATCHES", 3)
-    dice, model = random.Random(8), []
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 3)
+    dice, model = random.Random(8), [(k % 50, 9) for k in range(200)]
+    with warehouse.transaction() as tx:
+        tx.append("a", frame(spark, PAIR, model))
+    (largest,) = warehouse.snapshot().locations("a")
     for step in range(14):
         rows = [(dice.randint(0, 4), dice.randint(0, 4)) for _ in range(3)]
         with warehouse.transaction() as tx:
@@ -80,6 +83,8 @@ def test_any_mix_of_appends_and_patches_reads_like_a_list(spark, warehouse, monk
                 model = [old for old in model if old[column] not in {row[column] for row in rows}]
                 model += [row for row in rows if row[1] != 0]
         assert_same_rows(warehouse.read("a"), model)
+        folders = warehouse.snapshot().locations("a")
+        assert len(folders) <= 3 and (largest in folders) == (step < 11)
 
 
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):

@@ -12,7 +12,7 @@ from wardflow.operators.joins import semi_join, spread_join, union_all
 from wardflow.operators.picking import greatest_per_key
 from wardflow.schema import PATIENT_BED
 from wardflow.sources.extract import TableSource
-from wardflow.sources.warehouse import Transaction, Warehouse
+from wardflow.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # The error texts that the senders of bed assignments get back.
 UNKNOWN_BED = "The BedId Is Not Exist!"
@@ -58,7 +58,7 @@ def insert_guarded(
     free is not checked.
     """
     with warehouse.transaction() as tx:
-        _apply_inserts(tx, changes, parents or tx)
+        apply_inserts(tx, changes, tx.or_else(parents))
 
 
 def merge_changes(
@@ -71,7 +71,7 @@ def merge_changes(
     with warehouse.transaction() as tx:
         tx.declare(PATIENT_BED)
         _apply_updates(tx, changes)
-        _apply_inserts(tx, changes, parents or tx)
+        apply_inserts(tx, changes, tx.or_else(parents))
 
 
 def with_merge_actions(tables: Snapshot) -> DataFrame:
@@ -102,7 +102,8 @@ def _apply_updates(tx: Transaction, changes: DataFrame) -> None:
     tx.patch(PATIENT_BED.name, updated_assignments(stored, all_so_far), PATIENT_BED.key)
 
 
-def _apply_inserts(tx: Transaction, changes: DataFrame, parents: TableSource) -> None:
+def apply_inserts(tx: Transaction, changes: DataFrame, parents: TableSource) -> None:
+    """The work of ``insert_guarded``, as one step of a larger transaction."""
     inserts = BED_INSERTS.unseen(tx, inserts_in(changes).distinct())
     judged = spread_join(inserts, _statement_errors(inserts, parents), "statement_id", "left")
     judged = judged.withColumn("verdict", verdict_of_error())

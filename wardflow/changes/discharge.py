@@ -12,76 +12,109 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.changes.assignments import updated_assignments, updates_in
+from wardflow.changes.assignments import (
+    BED_INSERTS,
+    COMMIT_ORDER,
+    PERIOD,
+    apply_inserts,
+    updated_assignments,
+    updates_in,
+)
 from wardflow.operators.joins import anti_join, semi_join, spread_join, union_all
 from wardflow.operators.ordering import OrderedGroups, last_before, running_total
-from wardflow.operators.picking import filled, greatest_per_key
-from wardflow.schema import ADMISSION, ID, PATIENT_BED, TIME
+from wardflow.operators.picking import filled, greatest_per_key, near_ids
+from wardflow.schema import ADMISSION, PATIENT_BED
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Snapshot, Transaction, Warehouse
 
-# Every update so far. Rows without a statement show an assignment before its first update.
+# Per statement and assignment: the update that counts, and whether it had ended before.
 UPDATE_LOG = "discharge_update_log"
 # Per patient and statement: the end date to copy, and whether the patient makes it fire.
 EFFECTS = "discharge_effect"
 # Per admission: the statement behind its discharge date, and the date that it had before any.
 ORIGINS = "discharge_origin"
 
-_ORIGIN_SCHEMA = (
-    StructType()
-    .add("admission_id", ID)
-    .add("patient_id", ID)
-    .add("original_date", TIME)
-    .add("discharge_date", TIME)
-    .add("last_statement_id", ID)
-)
+_STATE_COLUMNS = {
+    UPDATE_LOG: """statement_id bigint, patient_bed_id bigint, patient_id bigint, change_id bigint,
+        start_date timestamp_ntz, end_date timestamp_ntz, ended_before int""",
+    EFFECTS: "statement_id bigint, patient_id bigint, end_date timestamp_ntz, fires boolean",
+    ORIGINS: """patient_id bigint, admission_id bigint, original_date timestamp_ntz,
+        last_statement_id bigint""",
+}
+_STEP = ["statement_id", "patient_bed_id"]
+
+
+def propagate_end_dates(tx: Transaction, updated: DataFrame) -> None:
+    """Apply the rule for one statement's updated assignments, writing only what changes."""
+    dates = _dates_if_fired(tx, updated)
+    stays = tx.read(ADMISSION.name).drop("discharge_date")
+    rewritten = spread_join(stays, dates.toDF("patient_id", "discharge_date"), "patient_id")
+    tx.patch(ADMISSION.name, rewritten, ADMISSION.key)
 
 
-def propagate_end_dates(tx: Transaction, updated: DataFrame) -> DataFrame:
-    """Apply the rule for one statement's updated assignments. Returns the rewritten admissions."""
-    admissions = tx.read(ADMISSION.name)
-    dates = updated.groupBy("patient_id").agg(_date_to_copy().alias("discharge_date"))
-    ended = filled(tx.read(PATIENT_BED.name), "end_date")
-    if semi_join(dates, ended, "patient_id").isEmpty():
-        return admissions.limit(0)
-    rewritten = spread_join(admissions.drop("discharge_date"), dates, "patient_id")
-    return tx.patch(ADMISSION.name, rewritten, ADMISSION.key)
+def apply_as_one_statement(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Apply all the feed's updates as one statement, so large that both tables are written anew.
+
+    Returns the ``patient_id`` of those whose admissions were rewritten.
+    """
+    latest = greatest_per_key(updates_in(changes), PATIENT_BED.key, by=COMMIT_ORDER)
+    with warehouse.transaction() as tx:
+        _overwrite(tx, PATIENT_BED.name, latest.select("patient_bed_id", *PERIOD))
+        updated = semi_join(tx.read(PATIENT_BED.name), updates_in(changes), "patient_bed_id")
+        dates = _dates_if_fired(tx, updated)
+        _overwrite(tx, ADMISSION.name, dates.toDF("patient_id", "discharge_date"))
+    return dates.select("patient_id")
 
 
-def apply_as_one_statement(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Apply all the feed's updates as a single statement. Returns the rewritten admissions."""
+def apply_feed(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Apply guarded inserts and updates, statement by statement, in one commit.
+
+    Within a statement the inserts come first. Updates cannot name an assignment that the feed
+    inserted, since its key is given here.
+    """
     with warehouse.transaction() as tx:
-        updated = updated_assignments(tx.read(PATIENT_BED.name), updates_in(changes))
-        return propagate_end_dates(tx, tx.patch(PATIENT_BED.name, updated, PATIENT_BED.key))
+        apply_inserts(tx, changes, parents=tx)
+        apply_statements(tx, changes, inserted=tx.read(BED_INSERTS.journal))
 
 
-def create_origins(tx: Transaction) -> None:
-    tx.create(ORIGINS, _ORIGIN_SCHEMA)
+def create_state(tx: Transaction) -> None:
+    for name, columns in _STATE_COLUMNS.items():
+        tx.create(name, StructType.fromDDL(columns))
 
 
-def apply_statements(tx: Transaction, changes: DataFrame) -> None:
+def apply_statements(
+    tx: Transaction, changes: DataFrame, inserted: DataFrame | None = None
+) -> None:
     """Bring both tables to where applying every statement so far, in order, would leave them.
 
     The changes may be any part of the feed: late, repeated or half a statement. Statements are not
-    run one by one. Their outcome is worked out for all at once, for the patients concerned.
+    run one by one. Their outcome is worked out for all at once, for the patients concerned and
+    from the changes' lowest statement on, so earlier history is not read. ``inserted`` has the
+    stored assignments that exist only from their ``statement_id`` on.
     """
-    create_origins(tx)
-    assignments = tx.read(PATIENT_BED.name)
-    fresh = filled(_log_updates(tx, assignments, changes), "statement_id")
-    log = tx.read(UPDATE_LOG)
-
-    named = semi_join(log, fresh, "patient_bed_id")
-    tx.patch(PATIENT_BED.name, updated_assignments(assignments, named), PATIENT_BED.key)
-    their_log = semi_join(log, fresh, "patient_id")
-    theirs = semi_join(assignments, fresh, "patient_id")
-    never_updated = anti_join(theirs, their_log, "patient_bed_id")
-    revised = tx.patch(EFFECTS, _effects(their_log, never_updated), ["patient_id"])
+    create_state(tx)
+    lowest = changes.agg(F.min("statement_id")).first()[0]
+    if lowest is None:
+        return
+
+    def recent(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("statement_id") >= lowest)
+
+    updates, arrivals = updates_in(changes), []
+    if inserted is not None:
+        updates = anti_join(updates, inserted, "patient_bed_id")
+        arrivals = [filled(recent(inserted), "end_date").drop("patient_bed_id")]
+    replayed = _replay_updates(tx, updates, recent(tx.read(UPDATE_LOG)))
+
+    patients = union_all([replayed, *arrivals])
+    steps = semi_join(union_all([recent(tx.read(UPDATE_LOG)), *arrivals]), patients, "patient_id")
+    theirs = near_ids(tx.read(PATIENT_BED.name), patients, "patient_id")
+    revised = tx.patch(EFFECTS, _effects(steps, theirs), ["statement_id", "patient_id"])
 
     # One patient can turn a statement on or off for all the others in it.
-    effects = tx.read(EFFECTS)
-    sharing = semi_join(effects, revised, "statement_id")
-    concerned = materialize(sharing.select("patient_id").distinct())
-    _rewrite_admissions(tx, concerned, _last_fired(effects, concerned))
+    effects = recent(tx.read(EFFECTS))
+    concerned = semi_join(effects, revised, "statement_id")
+    _rewrite_admissions(tx, materialize(_last_fired(effects, concerned)), lowest)
 
 
 def statement_report(tables: Snapshot, changes: DataFrame) -> DataFrame:
@@ -116,63 +149,97 @@ def _date_to_copy() -> Column:
     return F.max_by("end_date", "patient_bed_id")
 
 
-def _log_updates(tx: Transaction, assignments: DataFrame, changes: DataFrame) -> DataFrame:
-    """Log the new updates, and the starting state of the assignments that they name."""
-    owners = assignments.select("patient_bed_id", "patient_id")
-    offered = updates_in(changes)
-    updates = spread_join(offered.distinct(), owners, "patient_bed_id")
-    starting = semi_join(assignments.drop("bed_id"), offered, "patient_bed_id")
-    if tx.has(UPDATE_LOG):
-        logged = semi_join(tx.read(UPDATE_LOG), offered, "patient_bed_id")
-        updates = anti_join(updates, logged, "change_id")
-        starting = anti_join(starting, logged, "patient_bed_id")
-    return tx.append(UPDATE_LOG, union_all([updates, starting]))
-
-
-def _effects(log: DataFrame, never_updated: DataFrame) -> DataFrame:
-    """Follow each patient's number of ended assignments from statement to statement."""
-    states = greatest_per_key(log, ["patient_bed_id", "statement_id"], by=["change_id"])
-    ended = F.col("end_date").isNotNull().cast("int")
-    steps = OrderedGroups.of(states, ["patient_bed_id"], ["statement_id"]).scan(
-        _ended_before=last_before(ended)
-    )
-    all_steps = union_all([steps.rows, filled(never_updated, "end_date")])
-    moves = all_steps.groupBy("patient_id", "statement_id").agg(
-        F.sum(ended - F.zeroifnull("_ended_before")).alias("newly_ended"),
-        _date_to_copy().alias("end_date"),
+def _ended() -> Column:
+    return F.col("end_date").isNotNull().cast("int")
+
+
+def _dates_if_fired(tx: Transaction, updated: DataFrame) -> DataFrame:
+    """Each changed patient's date to copy, or no rows if the statement does not fire."""
+    dates = filled(updated, "patient_id").groupBy("patient_id").agg(_date_to_copy())
+    ended = filled(tx.read(PATIENT_BED.name), "end_date")
+    return dates.limit(0) if semi_join(ended, updated, "patient_id").isEmpty() else dates
+
+
+def _overwrite(tx: Transaction, name: str, values: DataFrame) -> None:
+    """Rewrite a table, with the other columns of ``values`` set where their first one matches."""
+    key, *assigned = values.columns
+    news = values.select(key, F.struct(*assigned).alias("_new"))
+    chosen = {column: F.nvl2("_new", f"_new.{column}", column) for column in assigned}
+    tx.replace(name, spread_join(tx.read(name), news, key, "left").withColumns(chosen))
+
+
+def _replay_updates(tx: Transaction, updates: DataFrame, logged: DataFrame) -> DataFrame:
+    """Fit the new updates in among the logged ones, and return the steps that were written."""
+    winners = logged.select(*_STEP, F.col("change_id").alias("_logged"))
+    superseded = F.coalesce(F.col("change_id") <= F.col("_logged"), F.lit(False))
+    assignments = near_ids(tx.read(PATIENT_BED.name), updates, "patient_bed_id")
+    as_stored = assignments.withColumn("ended_before", _ended()).drop(*PERIOD)
+    unseen = spread_join(updates, winners, _STEP, "left").where(~superseded).drop("_logged")
+    fresh = materialize(spread_join(unseen, as_stored, "patient_bed_id"))
+
+    # The first logged step knows the state before all of them. Without one, the table does.
+    earlier = semi_join(logged, fresh, "patient_bed_id")
+    both = union_all([fresh.withColumn("_fresh", F.lit(True)).drop("bed_id"), earlier])
+    at_first = F.min_by("ended_before", F.struct("_fresh", "statement_id")).alias("_at_first")
+    states = greatest_per_key(both, _STEP, by=["change_id"])
+    states = spread_join(states, both.groupBy("patient_bed_id").agg(at_first), "patient_bed_id")
+    ordered = OrderedGroups.of(materialize(states), ["patient_bed_id"], ["statement_id"])
+    chained = ordered.scan(_previous=last_before(_ended())).rows
+    chained = chained.withColumn("ended_before", F.coalesce("_previous", "_at_first"))
+    steps = tx.patch(UPDATE_LOG, chained, _STEP)
+    named = fresh.select("patient_bed_id", "bed_id", "patient_id").distinct()
+    tx.patch(PATIENT_BED.name, updated_assignments(named, steps), PATIENT_BED.key)
+    return steps
+
+
+def _effects(steps: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Follow each patient's number of ended assignments, back from where the steps left it."""
+    moves = materialize(
+        steps.groupBy("patient_id", "statement_id").agg(
+            F.sum(_ended() - F.zeroifnull("ended_before")).alias("newly_ended"),
+            _date_to_copy().alias("end_date"),
+            F.count("patient_bed_id").alias("updates"),
+        )
     )
-    counted = OrderedGroups.of(materialize(moves), ["patient_id"], ["statement_id"]).scan(
+    ended_now = semi_join(filled(assignments, "end_date"), moves, "patient_id")
+    undone = moves.select("patient_id", (-F.col("newly_ended")).alias("ended"))
+    at_first = union_all([ended_now.select("patient_id", F.lit(1).alias("ended")), undone])
+    opening = at_first.groupBy("patient_id").agg(F.sum("ended").alias("newly_ended"))
+    ledger = union_all([moves, opening])
+    counted = OrderedGroups.of(ledger, ["patient_id"], ["statement_id"]).scan(
         ended=running_total(F.col("newly_ended"))
     )
-    return filled(counted.rows, "statement_id").select(
-        "patient_id", "statement_id", "end_date", (F.col("ended") > 0).alias("fires")
-    )
+    return counted.rows.where(F.col("updates") > 0).withColumn("fires", F.col("ended") > 0)
 
 
 def _last_fired(effects: DataFrame, patients: DataFrame) -> DataFrame:
-    fired = semi_join(
-        semi_join(effects, patients, "patient_id"), effects.where("fires"), "statement_id"
-    )
-    return fired.groupBy("patient_id").agg(
-        F.max("statement_id").alias("last_statement_id"),
-        F.max_by("end_date", "statement_id").alias("end_date"),
+    """Per patient with any effect, the ``last_statement_id`` that fired, and its ``end_date``."""
+    fired = effects.where("fires").select("statement_id", F.col("statement_id").alias("_fired"))
+    theirs = semi_join(effects, patients, "patient_id")
+    marked = spread_join(theirs, fired.distinct(), "statement_id", "left")
+    return marked.groupBy("patient_id").agg(
+        F.max("_fired").alias("last_statement_id"), F.max_by("end_date", "_fired").alias("end_date")
     )
 
 
-def _rewrite_admissions(tx: Transaction, patients: DataFrame, last_fired: DataFrame) -> None:
-    """Set the patients' discharge dates, restoring them where no statement fires any longer."""
-    admissions = tx.read(ADMISSION.name)
-    earlier = semi_join(tx.read(ORIGINS), patients, "patient_id")
-    kept = earlier.select("admission_id", F.struct("original_date").alias("_kept"))
-    theirs = semi_join(admissions, patients, "patient_id").join(kept, "admission_id", "left")
+def _rewrite_admissions(tx: Transaction, last_fired: DataFrame, lowest: int) -> None:
+    """Set discharge dates by what fired from the lowest statement on, or else restore them."""
+    origins = near_ids(tx.read(ORIGINS), last_fired, "patient_id")
+    outcomes = filled(last_fired, "last_statement_id")
+    unfired = last_fired.where(F.col("last_statement_id").isNull())
+    undone = semi_join(unfired, origins.where(F.col("last_statement_id") >= lowest), "patient_id")
+    if not undone.isEmpty():
+        # Only where a late statement has stopped a later one from firing is older history needed.
+        outcomes = union_all([outcomes, _last_fired(tx.read(EFFECTS), undone)])
+
+    stays = near_ids(tx.read(ADMISSION.name), last_fired, "patient_id")
+    kept = origins.select("admission_id", F.struct("original_date").alias("_kept"))
     original = F.nvl2("_kept", "_kept.original_date", "discharge_date")
-    origins = spread_join(theirs, last_fired, "patient_id", "left").select(
-        "admission_id",
-        "patient_id",
-        original.alias("original_date"),
-        F.nvl2("last_statement_id", "end_date", original).alias("discharge_date"),
-        "last_statement_id",
-    )
-    dates = tx.patch(ORIGINS, origins, ADMISSION.key).select("admission_id", "discharge_date")
-    rewritten = admissions.drop("discharge_date").join(dates, "admission_id")
+    dates = {
+        "original_date": original,
+        "discharge_date": F.nvl2("last_statement_id", "end_date", original),
+    }
+    theirs = spread_join(stays, outcomes, "patient_id").join(kept, "admission_id", "left")
+    rewritten = materialize(theirs.withColumns(dates))
+    tx.patch(ORIGINS, rewritten, ["patient_id"])
     tx.patch(ADMISSION.name, rewritten, ADMISSION.key)

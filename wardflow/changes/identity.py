@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from wardflow.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # The registrations that were merged away, each with the id that it now goes by.
 ALIASES = "patient_alias"
+COMMON_NAME = "common name and no shared address"
 
 _NAMES = ("first_name", "last_name")
 _ANYWHERE = "anywhere"
@@ -51,26 +53,49 @@ def duplicate_pairs(patient: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Matches:
+    """The registrations that repeat an earlier one, and those that only may.
+
+    ``survivors`` has ``patient_id`` and ``surviving_patient_id``. ``held_back`` has ``patient_id``,
+    ``possible_patient_id`` and ``held_back_reason``, for a person to review.
+    """
+
+    survivors: DataFrame
+    held_back: DataFrame
+
+
 def resolve_identities(
     patient: DataFrame, patient_address: DataFrame, max_namesakes: float = 0.01
-) -> DataFrame:
-    """``patient_id`` and ``surviving_patient_id`` of each registration that repeats an earlier one.
-
-    Two registrations are one person if birth date and sex agree and the names differ by at most
-    one edit. Where chance alone would give a name more than ``max_namesakes`` other bearers with
-    that birth date, they must also share an address. A missing birth date is taken from namesakes
-    at the same address, and a missing sex from those with the same birth date, if these agree.
-    Matches are chained, and the lowest id survives.
+) -> Matches:
+    """Decide which registrations are one person.
+
+    Two registrations match if birth date and sex agree and the names differ by at most one edit.
+    Where chance alone would give a name more than ``max_namesakes`` other bearers with that birth
+    date, which happens to more names as the table grows, the match is held back unless they also
+    share an address. A missing birth date is taken from namesakes at the same address, and a
+    missing sex from those with the same birth date, if these agree. Matches are chained, and the
+    lowest id survives.
     """
     homes = filled(patient_address, "address_id").select("patient_id", "address_id").distinct()
-    people = materialize(_completed(filled(_cleaned(patient), *_NAMES), homes))
+    completed = materialize(_completed(filled(_cleaned(patient), *_NAMES), homes))
+    people = materialize(_with_namesakes(completed)).withColumn("scope", F.lit(_ANYWHERE))
+    is_common = F.col("namesakes") > max_namesakes
     at_home = spread_join(people, homes, "patient_id")
-    scoped = union_all(
-        [
-            _distinctive(people, max_namesakes).withColumn("scope", F.lit(_ANYWHERE)),
-            at_home.withColumn("scope", F.col("address_id").cast("string")).drop("address_id"),
-        ]
+    at_home = at_home.withColumn("scope", F.col("address_id").cast("string"))
+    survivors = _chained_matches(union_all([people.where(~is_common), at_home]))
+    possible = survivors if people.where(is_common).isEmpty() else _chained_matches(people)
+    doubtful = possible.join(survivors, ["node", "component"], "left_anti")
+    return Matches(
+        survivors.toDF("patient_id", "surviving_patient_id"),
+        doubtful.toDF("patient_id", "possible_patient_id").withColumn(
+            "held_back_reason", F.lit(COMMON_NAME)
+        ),
     )
+
+
+def _chained_matches(scoped: DataFrame) -> DataFrame:
+    """The components of the registrations that match within one ``scope``."""
     block = ["birth_date", "sex", "scope"]
     spellings = scoped.groupBy(*block, *_NAMES).agg(F.min("patient_id").alias("spelling_id"))
     spellings = materialize(spellings)
@@ -79,8 +104,7 @@ def resolve_identities(
         one_edit_links(words, words_block, "spelling_id")
         for words, words_block in _each_name_as_word(spellings, block)
     ]
-    components = connected_components(union_all([equal.toDF("a", "b"), *near]))
-    return components.toDF("patient_id", "surviving_patient_id")
+    return connected_components(union_all([equal.toDF("a", "b"), *near]))
 
 
 def merge_patients(warehouse: Warehouse, survivors: DataFrame) -> None:
@@ -178,8 +202,8 @@ def _unanimous(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     return extremes.where(F.col(column) == F.col("_highest")).drop("_highest")
 
 
-def _distinctive(people: DataFrame, max_namesakes: float) -> DataFrame:
-    """The people unlikely to share both names and birth date with a stranger."""
+def _with_namesakes(people: DataFrame) -> DataFrame:
+    """Add ``namesakes``: how many strangers would share both names and birth date by chance."""
     counted = people
     for column in ("birth_date", *_NAMES):
         others = people.groupBy(column).agg((F.count("*") - 1).alias(f"_with_{column}"))
@@ -187,4 +211,4 @@ def _distinctive(people: DataFrame, max_namesakes: float) -> DataFrame:
     everyone = max(people.count(), 1)
     name_chance = (F.col("_with_first_name") / everyone) * (F.col("_with_last_name") / everyone)
     namesakes = F.col("_with_birth_date") * name_chance
-    return counted.where(namesakes <= max_namesakes).select(people.columns)
+    return counted.select(*people.columns, namesakes.alias("namesakes"))

@@ -9,22 +9,22 @@ from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.functions.crypto import Cipher
 from wardflow.functions.time import Clock
-from wardflow.loading import imports
+from wardflow.loading import imports, writes
 from wardflow.plans.catalog import JOBS
-from wardflow.reports.views import register_views
+from wardflow.reports.views import open_to_sql
 from wardflow.schema import LOADED_TABLES, RECORD_TABLES, TABLES
 from wardflow.session import build_session
+from wardflow.sources.deliveries import read_csv
 from wardflow.sources.scratch import scratch_scope
 from wardflow.sources.warehouse import Warehouse
 
-_IMPORTABLE = [
-    table.name
-    for table in (*RECORD_TABLES, *LOADED_TABLES)
-    if not any(field.encrypted for field in table.fields)
-]
+_TABLES = [table.name for table in (*RECORD_TABLES, *LOADED_TABLES)]
+# Lines are kept as they came, so they cannot carry sensitive text.
+_AS_LINES = [name for name in _TABLES if not any(field.encrypted for field in TABLES[name].fields)]
 
 
 def sql(
@@ -35,11 +35,7 @@ def sql(
     key: bytes | None = None,
 ) -> DataFrame:
     """Run SQL over a warehouse's tables, report views and functions."""
-    tables = Warehouse(spark, warehouse_dir).snapshot()
-    for name in tables.tables():
-        tables.read(name).createOrReplaceTempView(name)
-    if all(tables.has(table.name) for table in RECORD_TABLES):
-        register_views(spark, tables, clock, key and Cipher(spark, key))
+    open_to_sql(Warehouse(spark, warehouse_dir), clock, key and Cipher(spark, key))
     return spark.sql(statement)
 
 
@@ -51,6 +47,21 @@ def import_files(
     return outcomes.groupBy("verdict").count()
 
 
+def import_csv(
+    spark: SparkSession,
+    warehouse_dir: str,
+    table: str,
+    path: str,
+    clock: Clock = None,
+    key: bytes | None = None,
+) -> DataFrame:
+    """Import CSV files with a header into a table, all rows or none, and count the rows added."""
+    warehouse, rows = Warehouse(spark, warehouse_dir), read_csv(spark, path, TABLES[table])
+    cipher = key and Cipher(spark, key)
+    added = writes.insert(warehouse, TABLES[table], rows, clock=clock, cipher=cipher)
+    return added.agg(F.count("*").alias("rows_added"))
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     command, output = options.pop("command"), options.pop("output")
@@ -65,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardflow", description="Hospital analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (sql, import_files, *JOBS.values()):
+    for command in (sql, import_files, import_csv, *JOBS.values()):
         purpose = inspect.getdoc(command)
         headline = purpose.splitlines()[0]
         own = commands.add_parser(command.__name__, help=headline, description=purpose)
@@ -80,11 +91,12 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., DataF
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if default is parameter.empty:
-            parser.add_argument(name, choices=_IMPORTABLE if name == "table" else None)
+            tables = _AS_LINES if command is import_files else _TABLES
+            parser.add_argument(name, choices=tables if name == "table" else None)
         elif name.endswith("key"):
             hint = "file with the key as 32 hexadecimal digits"
             parser.add_argument(f"{flag}-file", dest=name, type=_key_file, help=hint)
-        elif name == "clock":
+        elif name in ("clock", "cutoff"):
             hint = f"an ISO date and time, or 'now' (default: {default or 'now'})"
             parser.add_argument(flag, type=_clock, default=default, help=hint)
         else:

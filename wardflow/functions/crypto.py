@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import secrets
 
 from pyspark.sql import Column, SparkSession
@@ -26,6 +27,10 @@ class Cipher:
         if len(key) != KEY_BYTES:
             raise ValueError(f"an AES-128 key has {KEY_BYTES} bytes, not {len(key)}")
         self._key = spark.sql("VALUES (unhex(?))", args=[key.hex()])
+        self._digest = hashlib.sha256(key).digest()
+
+    def has_key_of(self, other: Cipher) -> bool:
+        return secrets.compare_digest(self._digest, other._digest)
 
     def encrypt(self, plain: Column) -> Column:
         """The ciphertext of text or bytes; null stays null."""

@@ -6,6 +6,7 @@ not depend on the session's time zone or on daylight saving.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, SparkSession
@@ -17,8 +18,23 @@ HOURS_PER_YEAR = 8766
 Clock = datetime | None
 
 
+@dataclass
+class DefaultClocks:
+    """What stands in for now where no clock is given. Set them to repeat the runs of a past day.
+
+    ``after_feed`` is for the jobs that first apply the bed feed, which runs on past the extract.
+    """
+
+    now: Clock = None
+    after_feed: Clock = None
+
+
+DEFAULT_CLOCKS = DefaultClocks()
+
+
 def clock_time(clock: Clock = None) -> Column:
     """The moment that open periods and ages are measured against; the current time by default."""
+    clock = clock or DEFAULT_CLOCKS.now
     if clock is None:
         return F.localtimestamp()
     return F.lit(clock.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -26,7 +42,7 @@ def clock_time(clock: Clock = None) -> Column:
 
 def read_clock(spark: SparkSession, clock: Clock = None) -> datetime:
     """The clock as a fixed moment, for work that must not see it move."""
-    return clock or spark.range(1).select(clock_time()).first()[0]
+    return clock or DEFAULT_CLOCKS.now or spark.range(1).select(clock_time()).first()[0]
 
 
 def hours(count: int) -> Column:

@@ -1,5 +1,5 @@
 """Getting rows into the warehouse under the declared rules.
 
 Every loader commits once, so it can be stopped and run again. Foreign keys are checked against the
-warehouse itself, unless ``parents`` names another source for the parent tables.
+warehouse itself. ``parents`` may name another source, which serves only the tables that it lacks.
 """

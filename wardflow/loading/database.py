@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardflow.functions.crypto import Cipher
+from wardflow.functions.logic import constant
 from wardflow.functions.time import Clock, read_clock
 from wardflow.integrity.rules import DUPLICATE_KEY, is_accepted, judge
 from wardflow.loading.history import seal
@@ -27,10 +29,12 @@ def rejects_of(table: Table) -> str:
     return f"{table.name}_rejects"
 
 
-def create_tables(warehouse: Warehouse) -> None:
+def create_tables(
+    warehouse: Warehouse, tables: Sequence[Table] = (*RECORD_TABLES, *LOADED_TABLES)
+) -> None:
     """Create those of the hospital's tables that do not exist yet, empty."""
     with warehouse.transaction() as tx:
-        for table in (*RECORD_TABLES, *LOADED_TABLES):
+        for table in tables:
             tx.declare(table)
 
 
@@ -49,47 +53,47 @@ def copy_tables(
 
 
 def build_database(
-    warehouse: Warehouse, source: TableSource, cipher: Cipher, clock: Clock = None
+    warehouse: Warehouse,
+    source: TableSource,
+    cipher: Cipher | None,
+    clock: Clock = None,
+    tables: Sequence[Table] = RECORD_TABLES,
 ) -> None:
-    """Load all record tables under every declared rule, parents first, so rejections cascade.
+    """Load record tables under every declared rule, parents first, so rejections cascade.
 
-    Each table is committed together with its rejects. A build that is run again keeps the tables
-    it had finished, and judges the rest by the clock of its first run.
+    Each table is committed together with its rejects and its counts. A build that is run again
+    keeps the tables it had finished, and judges the rest by the clock of its first run.
     """
     clock = _pin_clock(warehouse, clock)
-    create_tables(warehouse)
+    create_tables(warehouse, tables)
 
     def load(table: Table) -> None:
         with warehouse.transaction() as tx:
             if not tx.has(rejects_of(table)):
                 rows = _one_per_key(judge(source.read(table.name), table, tx, clock), table)
                 target = F.when(is_accepted(), table.name).otherwise(rejects_of(table))
+                written = Observation()
+                counted = seal(rows, table, cipher).observe(written, *_counts())
                 tx.truncate(table.name)
-                tx.route(seal(rows, table, cipher), target, [table.name, rejects_of(table)])
-
-    side_by_side(warehouse.spark, load, [t for t in RECORD_TABLES if not t.foreign_keys])
-    side_by_side(warehouse.spark, load, [t for t in RECORD_TABLES if t.foreign_keys])
-
-
-def build_report(warehouse: Warehouse, source: TableSource) -> DataFrame:
-    """Per table, the rows in the source, and the rejected, repeated and loaded rows as written."""
-    built = warehouse.snapshot()
-    one = F.lit(1).alias("copies")
-    left_out = F.when(F.col("verdict") == DUPLICATE_KEY, "rows_repeated").otherwise("rows_rejected")
-    names = F.explode(F.lit([table.name for table in RECORD_TABLES])).alias("table_name")
-    tallies = [warehouse.spark.range(1, numPartitions=1).select(names)]
-    for table in RECORD_TABLES:
-        name = F.lit(table.name).alias("table_name")
-        tallies += [
-            source.read(table.name).select(name, F.lit("rows_read").alias("counter"), one),
-            built.read(table.name).select(name, F.lit("rows_loaded").alias("counter"), one),
-            built.read(rejects_of(table)).select(name, left_out.alias("counter"), "copies"),
-        ]
-    totals = [
-        F.sum(F.when(F.col("counter") == counter, F.col("copies")).otherwise(0)).alias(counter)
-        for counter in _COUNTS
-    ]
-    return union_all(tallies).groupBy("table_name").agg(*totals)
+                tx.route(counted, target, [table.name, rejects_of(table)])
+                tx.notes[_counts_note(table)] = json.dumps(written.get)
+
+    side_by_side(warehouse.spark, load, [table for table in tables if not table.foreign_keys])
+    side_by_side(warehouse.spark, load, [table for table in tables if table.foreign_keys])
+
+
+def build_counts(tables: Snapshot) -> dict[str, dict[str, int]]:
+    """Per built table, the rows read, rejected, repeated and loaded. Later loads change nothing."""
+    built = [table for table in RECORD_TABLES if _counts_note(table) in tables.notes]
+    return {table.name: json.loads(tables.notes[_counts_note(table)]) for table in built}
+
+
+def build_report(tables: Snapshot) -> DataFrame:
+    """The ``build_counts`` as one row per table."""
+    rows = [{"table_name": name, **counts} for name, counts in build_counts(tables).items()]
+    fields = ", ".join(["table_name: string", *(f"{counter}: bigint" for counter in _COUNTS)])
+    listed = F.inline(constant(rows, f"array<struct<{fields}>>"))
+    return tables.spark.range(1, numPartitions=1).select(listed)
 
 
 def data_dictionary(tables: Snapshot) -> DataFrame:
@@ -112,6 +116,19 @@ def data_dictionary(tables: Snapshot) -> DataFrame:
     return union_all(map(describe, (*RECORD_TABLES, *LOADED_TABLES)))
 
 
+def _counts_note(table: Table) -> str:
+    return f"{table.name}_build_counts"
+
+
+def _counts() -> list[Column]:
+    repeated = F.col("verdict") == DUPLICATE_KEY
+    counted = F.lit(True), ~is_accepted() & ~repeated, repeated, is_accepted()
+    return [
+        F.zeroifnull(F.sum(F.when(condition, F.col("copies")))).alias(counter)
+        for counter, condition in zip(_COUNTS, counted, strict=True)
+    ]
+
+
 def _one_per_key(judged: DataFrame, table: Table) -> DataFrame:
     """Collapse judged rows, counting ``copies``, in a single aggregation.
 

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.crypto import Cipher
 from wardflow.functions.text import utf8_bytes
 from wardflow.integrity.rules import TOO_LONG, is_accepted, judge
 from wardflow.operators.picking import greatest_per_key
-from wardflow.schema import MEDICAL_HISTORY, Table
+from wardflow.schema import MEDICAL_HISTORY, STATUS_BYTES, Table
 from wardflow.sources.extract import TableSource
 from wardflow.sources.warehouse import Warehouse
 
 HISTORY_QUARANTINE = "medical_history_load_quarantine"
 
 _STATUS = "current_condition"
+_COPIES_AT_ONCE = 4096
 
 
 def seal(rows: DataFrame, table: Table, cipher: Cipher | None) -> DataFrame:
@@ -30,10 +31,14 @@ def seal(rows: DataFrame, table: Table, cipher: Cipher | None) -> DataFrame:
 
 
 def store_history(warehouse: Warehouse, medical_history: DataFrame, cipher: Cipher) -> None:
-    """Replace the stored history with these rows, encrypted but otherwise as they are."""
+    """Replace the stored history with these rows, encrypted but otherwise as they are.
+
+    Copies of a whole row share one ciphertext, so they can be counted once without the key.
+    """
+    plain = utf8_bytes(F.col(_STATUS), STATUS_BYTES)
     with warehouse.transaction() as tx:
         tx.declare(MEDICAL_HISTORY)
-        tx.replace(MEDICAL_HISTORY.name, seal(medical_history, MEDICAL_HISTORY, cipher))
+        tx.replace(MEDICAL_HISTORY.name, _once_per_row(medical_history, cipher.encrypt(plain)))
 
 
 def load_history(
@@ -50,7 +55,7 @@ def load_history(
     table = MEDICAL_HISTORY
     with warehouse.transaction() as tx:
         tx.declare(table)
-        judged = judge(medical_history, table, parents or tx, waive=[TOO_LONG])
+        judged = judge(medical_history, table, tx.or_else(parents), waive=[TOO_LONG])
         valid = judged.where(is_accepted()).drop("verdict")
         latest = greatest_per_key(valid, table.key, by=["start_date", "end_date", _STATUS])
         tx.replace(table.name, seal(latest, table, cipher))
@@ -58,12 +63,31 @@ def load_history(
 
 
 def rotate_key(warehouse: Warehouse, old: Cipher, new: Cipher) -> None:
-    """Rewrite the stored history under a new key, in one commit. Running it twice is harmless.
+    """Rewrite under a new key, in one commit, every table that holds statuses.
 
-    If neither key opens a value, the job fails and the table stays as it was.
+    That includes rejected, displaced and archived history. Running it twice is harmless. If
+    neither key opens a value, the job fails and all tables stay as they were.
     """
+    if new.has_key_of(old):
+        raise ValueError("the new key must differ from the old one")
+    status = F.col(_STATUS)
+    renewed = new.encrypt(F.coalesce(old.try_decrypt(status), new.decrypt(status)))
     with warehouse.transaction() as tx:
-        status = F.col(_STATUS)
-        plain = F.coalesce(old.try_decrypt(status), new.decrypt(status))
-        stored = tx.read(MEDICAL_HISTORY.name)
-        tx.replace(MEDICAL_HISTORY.name, stored.withColumn(_STATUS, new.encrypt(plain)))
+        for name in tx.tables():
+            if _STATUS in tx.schema(name).names:
+                tx.replace(name, _once_per_row(tx.read(name), renewed))
+
+
+def _once_per_row(rows: DataFrame, ciphertext: Column) -> DataFrame:
+    """Set the status to a ciphertext that is made once for all copies of a row."""
+    status, copies = F.col(_STATUS), F.col("_copies")
+    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    bundles = F.array_repeat(status, F.ceil(copies / _COPIES_AT_ONCE).cast("int"))
+    remaining = copies - F.col("_bundle").cast("long") * _COPIES_AT_ONCE
+    in_bundle = F.least(remaining, F.lit(_COPIES_AT_ONCE))
+    return (
+        distinct.withColumn(_STATUS, ciphertext)
+        .select("*", F.posexplode(bundles).alias("_bundle", "_shared"))
+        .withColumn(_STATUS, F.explode(F.array_repeat("_shared", in_bundle.cast("int"))))
+        .select(rows.columns)
+    )

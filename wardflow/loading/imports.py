@@ -32,15 +32,22 @@ def import_files(warehouse: Warehouse, table: Table, path: str, clock: Clock = N
     """Land new text files and load them in the way that suits the table. Returns all verdicts."""
     land_files(warehouse, path, table.name)
     lines = lines_for(warehouse.read(IMPORT_LINE.name), table.name)
+    load_lines(warehouse, table, lines, clock, FILES)
+    return import_ledger(table, FILES).outcomes(warehouse)
+
+
+def load_lines(
+    warehouse: Warehouse, table: Table, lines: DataFrame, clock: Clock = None, channel: str = FEED
+) -> None:
+    """Load lines in the way that suits the table, judging them against what is stored."""
     if table is PHYSICIAN:
-        add_physicians(warehouse, lines, channel=FILES)
+        add_physicians(warehouse, lines, channel=channel)
     elif table is ADMISSION:
-        admit(warehouse, lines, clock=clock, channel=FILES)
+        admit(warehouse, lines, clock=clock, channel=channel)
     elif table is PATIENT_EXAMINATION:
-        import_statements(warehouse, table, lines, clock=clock, channel=FILES)
+        import_statements(warehouse, table, lines, clock=clock, channel=channel)
     else:
-        import_lines(warehouse, table, lines, clock=clock, channel=FILES)
-    return import_ledger(table, FILES).outcomes(warehouse)
+        import_lines(warehouse, table, lines, clock=clock, channel=channel)
 
 
 def import_lines(
@@ -59,7 +66,7 @@ def import_lines(
     with warehouse.transaction() as tx:
         tx.declare(table)
         parsed = parse_positional(ledger.unseen(tx, lines), table)
-        judged = materialize(judge(parsed, table, parents or tx, clock))
+        judged = materialize(judge(parsed, table, tx.or_else(parents), clock))
         first = judged.where(is_accepted()).groupBy(*key).agg(F.min("line_id").alias("line_id"))
         new = anti_join(first, tx.read(table.name), key)
         marked = judged.join(new.select("line_id", F.lit(True).alias("_new")), "line_id", "left")
@@ -88,7 +95,7 @@ def admit(
     ledger = import_ledger(ADMISSION, channel)
     with warehouse.transaction() as tx:
         parsed = parse_named(ledger.unseen(tx, lines), ADMISSION)
-        judged = judge(parsed, ADMISSION, parents or tx, clock)
+        judged = judge(parsed, ADMISSION, tx.or_else(parents), clock)
         ledger.load_under_new_keys(tx, ADMISSION, judged, order=["line_id"])
 
 
@@ -109,7 +116,7 @@ def import_statements(
     with warehouse.transaction() as tx:
         tx.declare(table)
         parsed = parse_positional(ledger.unseen(tx, lines), table)
-        judged = materialize(judge(parsed, table, parents or tx, clock))
+        judged = materialize(judge(parsed, table, tx.or_else(parents), clock))
         errors = _statement_errors(judged, tx.read(table.name), list(table.key))
         judged = spread_join(judged, errors, "batch_id", "left")
         judged = reject_where(judged, F.col("error_message").isNotNull(), STATEMENT_REFUSED)

@@ -29,7 +29,8 @@ def load_addresses(
     with warehouse.transaction() as tx:
         tx.declare(ADDRESS)
         tx.declare(ADDRESS_LINK)
-        patients = (parents or tx).read("patient").select("patient_id", F.lit(True).alias("_known"))
+        registered = tx.or_else(parents).read("patient")
+        patients = registered.select("patient_id", F.lit(True).alias("_known"))
         judged = spread_join(judge(patient_address, ADDRESS), patients, "patient_id", "left")
         judged = reject_where(judged, F.col("_known").isNull(), _UNKNOWN_PATIENT).drop("_known")
 
@@ -57,7 +58,7 @@ def load_courses(
     with warehouse.transaction() as tx:
         tx.declare(table)
         courses = treatment_result.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-        judged = judge(COURSE_LOAD.unseen(tx, courses), table, parents or tx)
+        judged = judge(COURSE_LOAD.unseen(tx, courses), table, tx.or_else(parents))
         accepted = COURSE_LOAD.record(tx, judged)
         tx.append(table.name, accepted.join(tx.read(table.name), list(table.key), "left_anti"))
 
@@ -87,6 +88,6 @@ def reload_table(
         tx.declare(table)
         tx.truncate(table.name)
         unkeyed = rows.withColumnRenamed(table.key[0], ledger.id_column)
-        judged = judge(unkeyed, table, parents or tx, clock)
+        judged = judge(unkeyed, table, tx.or_else(parents), clock)
         ledger.reset(tx)
         ledger.load_under_new_keys(tx, table, judged, order=[ledger.id_column])

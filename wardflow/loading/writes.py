@@ -51,20 +51,27 @@ def insert(
     If a generated key is omitted, keys are handed out by the columns of ``order``, which need not
     belong to the table, and then by the rows' values.
     """
-    generate = table.generated_key and table.key[0] not in rows.columns
-    columns = table.value_columns if generate else table.columns
-    omitted = {name: F.lit(None) for name in columns if name not in rows.columns}
     with warehouse.transaction() as tx:
-        tx.declare(table)
-        typed = _convert(rows.withColumns(omitted), table, order)
-        valid = _require_valid(judge(typed, table, parents or tx, clock), table, cipher)
-        if generate:
-            # The last term tells equal rows apart, so that many of them can span several tasks.
-            in_turn = [*order, *columns, F.monotonically_increasing_id()]
-            valid = number_rows(valid, in_turn, table.key[0], after=tx.last_key(table.name))
-        else:
-            _require_new_keys(valid, tx.read(table.name), table)
-        return tx.append(table.name, valid)
+        return _insert(tx, table, rows, order, parents, clock, cipher)
+
+
+def refill(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    order: Sequence[str] = (),
+    parents: TableSource | None = None,
+    clock: Clock = None,
+    cipher: Cipher | None = None,
+    restart_keys: bool = False,
+) -> DataFrame:
+    """``delete_all``, or with ``restart_keys`` ``recreate``, and then ``insert``, in one commit.
+
+    Readers never see the table empty, and refused rows leave the old ones in place.
+    """
+    with warehouse.transaction() as tx:
+        _empty(tx, table, restart_keys)
+        return _insert(tx, table, rows, order, parents, clock, cipher)
 
 
 def by_position(rows: DataFrame, table: Table) -> DataFrame:
@@ -94,7 +101,7 @@ def update_from(
         values = greatest_per_key(_convert(source, table), on, by=[MALFORMED, *assigned])
         stored = _unseal(tx.read(table.name), table, cipher)
         matched = spread_join(stored.drop(*assigned), values, on)
-        valid = _require_valid(judge(matched, table, parents or tx, clock), table, cipher)
+        valid = _require_valid(judge(matched, table, tx.or_else(parents), clock), table, cipher)
         updated = tx.patch(table.name, valid, table.key)
         if table is PATIENT_BED and tx.has(ADMISSION.name):
             propagate_end_dates(tx, updated)
@@ -104,16 +111,45 @@ def update_from(
 def delete_all(warehouse: Warehouse, table: Table) -> None:
     """Empty a table. Its schema and key counter stay, so deleted keys are not used again."""
     with warehouse.transaction() as tx:
-        _require_no_children(tx, table)
-        tx.truncate(table.name)
+        _empty(tx, table, restart_keys=False)
 
 
 def recreate(warehouse: Warehouse, table: Table) -> None:
     """Drop a table and create it empty, so that generated keys start again at 1."""
     with warehouse.transaction() as tx:
-        _require_no_children(tx, table)
+        _empty(tx, table, restart_keys=True)
+
+
+def _empty(tx: Transaction, table: Table, restart_keys: bool) -> None:
+    _require_no_children(tx, table)
+    if restart_keys:
         tx.drop(table.name)
-        tx.declare(table)
+    tx.declare(table)
+    tx.truncate(table.name)
+
+
+def _insert(
+    tx: Transaction,
+    table: Table,
+    rows: DataFrame,
+    order: Sequence[str],
+    parents: TableSource | None,
+    clock: Clock,
+    cipher: Cipher | None,
+) -> DataFrame:
+    generate = table.generated_key and table.key[0] not in rows.columns
+    columns = table.value_columns if generate else table.columns
+    omitted = {name: F.lit(None) for name in columns if name not in rows.columns}
+    tx.declare(table)
+    typed = _convert(rows.withColumns(omitted), table, order)
+    valid = _require_valid(judge(typed, table, tx.or_else(parents), clock), table, cipher)
+    if generate:
+        # The last term tells equal rows apart, so that many of them can span several tasks.
+        in_turn = [*order, *columns, F.monotonically_increasing_id()]
+        valid = number_rows(valid, in_turn, table.key[0], after=tx.last_key(table.name))
+    else:
+        _require_new_keys(valid, tx.read(table.name), table)
+    return tx.append(table.name, valid)
 
 
 def _convert(rows: DataFrame, table: Table, extra: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LISTED_IDS = 200
+
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, this reaches the scan."""
@@ -36,3 +38,17 @@ def top_per_group(
     """
     ranking = Window.partitionBy(*group).orderBy(*order)
     return rows.withColumn(place, F.row_number().over(ranking)).where(F.col(place) <= count)
+
+
+def near_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose integer key is among the wanted, by a filter that reaches the scan.
+
+    A few ids are listed, and many are covered by their range. Files sorted by the key are then
+    read only where they matter. Join the result to get exactly the wanted rows.
+    """
+    ids = filled(wanted.select(key), key)
+    listed = [row[0] for row in ids.distinct().take(_LISTED_IDS + 1)]
+    if len(listed) > _LISTED_IDS:
+        return rows.where(F.col(key).between(*ids.agg(F.min(key), F.max(key)).first()))
+    # Parquet tests each of these equalities against a page, but only the range of a list.
+    return rows.where(" OR ".join(["false", *(f"{key} = {value}L" for value in listed)]))

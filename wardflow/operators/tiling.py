@@ -1,4 +1,4 @@
-"""A salted join for keys that have many rows on both sides.
+"""A salted join for keys that have many rows on one side or on both.
 
 Adaptive execution judges skew by input size, so it misses a key whose modest input multiplies into
 a huge output. Here such a key's product is divided into a grid of tiles for separate tasks.
@@ -6,71 +6,59 @@ a huge output. Here such a key's product is divided into a grid of tiles for sep
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.logic import constant
-from wardflow.operators.joins import spread_join, union_all
+from wardflow.operators.joins import filterable_join, union_all
 from wardflow.operators.picking import filled
 
 # A tile pairs about this many rows of each side.
 _TILE_ROWS = 1000
-# Below this many rows on one side, the output follows the input closely enough for Spark.
-_MIN_FAN_OUT = 32
-# Keys beyond the heaviest this many are joined as one tile each.
-_MAX_TILED_KEYS = 256
-
-
-@dataclass(frozen=True)
-class Tiling:
-    """For each heavy value of ``key``, in how many ways its left and its right rows are divided."""
-
-    key: str
-    grids: dict[str, tuple[int, int]]
-    tasks: int
-
-    @classmethod
-    def of(cls, left: DataFrame, right: DataFrame, key: str) -> Tiling:
-        """Size the tiles from the key column of two tables. Any sizes give the same join result."""
-        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        keys = union_all([left.select(key, F.lit(True).alias("is_left")), right.select(key)])
-        sizes = filled(keys, key).groupBy(key).agg(
-            F.count("is_left").alias("left"), F.count_if(F.isnull("is_left")).alias("right")
-        )
-        product = F.col("left").cast("double") * F.col("right")
-        heaviest = (
-            sizes.where((F.least("left", "right") >= _MIN_FAN_OUT) & (product > _TILE_ROWS**2))
-            .orderBy(product.desc())
-            .withColumn(key, F.col(key).cast("string"))
-            .take(_MAX_TILED_KEYS)
+# More tiles along one side than this many per task would copy rows and spread nothing further.
+_TILES_PER_TASK = 4
+
+
+def tile_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """For every key that is heavy on either side, the ``_ways`` in which each side is divided.
+
+    Any grids give the same join result, so the tables may stand in for inputs derived from them.
+    """
+    most = _TILES_PER_TASK * _tasks(left)
+
+    def ways(rows: Column) -> Column:
+        return F.least(F.ceil(rows / _TILE_ROWS), F.lit(most)).cast("int")
+
+    keys = union_all([left.select(key, F.lit(True).alias("is_left")), right.select(key)])
+    grid = F.array(ways(F.count("is_left")), ways(F.count_if(F.isnull("is_left"))))
+    grids = filled(keys, key).groupBy(key).agg(grid.alias("_ways"))
+    return grids.where((F.array_min("_ways") > 0) & (F.array_max("_ways") > 1))
+
+
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    grids: DataFrame,
+    left_by: Sequence[str],
+    right_by: Sequence[str],
+) -> DataFrame:
+    """The inner join on the grids' key. Rows are divided by hashes of the ``by`` columns."""
+    key, salts = grids.columns[0], ["_left_salt", "_right_salt"]
+    ways = [F.coalesce(F.col("_ways")[side], F.lit(1)) for side in (0, 1)]
+
+    def tiled(rows: DataFrame, by: Sequence[str], own: int, other: int) -> DataFrame:
+        # A fixed number of tasks keeps Spark from merging tiles because their inputs are small.
+        return (
+            filterable_join(filled(rows, key), grids, key, "left")
+            .withColumn(salts[own], F.pmod(F.hash(*by), ways[own]))
+            .withColumn(salts[other], F.explode(F.sequence(F.lit(0), ways[other] - 1)))
+            .drop("_ways")
+            .repartition(_tasks(rows), key, *salts)
         )
 
-        def ways(rows: int) -> int:
-            return min(math.ceil(rows / _TILE_ROWS), tasks)
-
-        return cls(key, {row[key]: (ways(row.left), ways(row.right)) for row in heaviest}, tasks)
-
-    def join(
-        self, left: DataFrame, right: DataFrame, left_by: Sequence[str], right_by: Sequence[str]
-    ) -> DataFrame:
-        """The inner join on the key. Rows are divided by hashes of ``left_by`` and ``right_by``."""
-        if not self.grids:
-            return spread_join(left, right, self.key)
-        salts = ["_left_salt", "_right_salt"]
-        grid = constant(self.grids, "map<string,array<int>>")[F.col(self.key).cast("string")]
-        ways = [F.coalesce(grid[side], F.lit(1)) for side in (0, 1)]
-
-        def tiled(rows: DataFrame, by: Sequence[str], own: int, other: int) -> DataFrame:
-            return (
-                filled(rows, self.key)
-                .withColumn(salts[own], F.pmod(F.hash(*by), ways[own]))
-                .withColumn(salts[other], F.explode(F.sequence(F.lit(0), ways[other] - 1)))
-                .repartition(self.tasks, self.key, *salts)
-            )
-
-        tiles = tiled(left, left_by, 0, 1).join(tiled(right, right_by, 1, 0), [self.key, *salts])
-        return tiles.drop(*salts)
+    return tiled(left, left_by, 0, 1).join(tiled(right, right_by, 1, 0), [key, *salts]).drop(*salts)
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.time import Clock
 from wardflow.integrity import audits
-from wardflow.plans.setup import EXTRACT_CLOCK
 from wardflow.schema import RECORD_TABLES
 from wardflow.sources.extract import Extract
 
@@ -95,7 +94,7 @@ def check_treatment_result(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.disallowed_values(Extract(spark, data_dir), ["course_result"])
 
 
-def check_age_limit(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def check_age_limit(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Find patients whose birth date makes them 150 or older.
 
     Such a date is a typing error or a placeholder.
@@ -111,9 +110,7 @@ def check_zip_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.bad_zip_codes(Extract(spark, data_dir).read("patient_address"))
 
 
-def check_min_admission_age(
-    spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
-) -> DataFrame:
+def check_min_admission_age(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Find admissions of patients under 12.
 
     The hospital has no equipment for children.

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.time import Clock
-from wardflow.plans.setup import EXTRACT_CLOCK
 from wardflow.reports import beds
 from wardflow.sources.extract import Extract
 
@@ -19,9 +18,7 @@ def current_bed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return beds.current_beds(read("admission"), read("patient_bed"), read("bed"))
 
 
-def bed_occupancy_by_level(
-    spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
-) -> DataFrame:
+def bed_occupancy_by_level(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Track the share of beds occupied at noon, per care level and day.
 
     Intensive care can be full while the hospital as a whole is not.
@@ -30,7 +27,7 @@ def bed_occupancy_by_level(
     return beds.occupancy_by_level(read("patient_bed"), read("bed"), clock)
 
 
-def bed_turnover(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def bed_turnover(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Measure each bed's time in use and its longest idle gap.
 
     Long gaps point to beds that are out of order or overlooked.
@@ -39,9 +36,7 @@ def bed_turnover(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOC
     return beds.turnover(read("patient_bed"), read("bed"), clock)
 
 
-def double_booked_assignments(
-    spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
-) -> DataFrame:
+def double_booked_assignments(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Find pairs of assignments that put two patients in one bed at once.
 
     Usually a release was forgotten, which also keeps the bed off the free list.

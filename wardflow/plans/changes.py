@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.changes import assignments, discharge, identity, versions
-from wardflow.functions.time import Clock, length_of_stay
-from wardflow.loading.database import copy_tables
-from wardflow.plans.setup import FEED_END_CLOCK, open_cipher, open_warehouse
-from wardflow.schema import ADMISSION, PATIENT_BED, RECORD_TABLES
+from wardflow.changes import archive, assignments, discharge, identity, versions
+from wardflow.functions.time import DEFAULT_CLOCKS, Clock, length_of_stay
+from wardflow.loading import database
+from wardflow.operators.joins import spread_join
+from wardflow.plans.setup import open_cipher, open_warehouse
+from wardflow.reports import views
+from wardflow.schema import ADMISSION, BED, PATIENT, PATIENT_BED, RECORD_TABLES
 from wardflow.sources.extract import Extract
+from wardflow.sources.warehouse import Warehouse
 
 
 def propagate_discharge(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    clock: Clock = FEED_END_CLOCK,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = None
 ) -> DataFrame:
     """Apply all bed updates as one statement, carry them to admissions, and list those.
 
@@ -26,21 +28,35 @@ def propagate_discharge(
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir, PATIENT_BED, ADMISSION)
     rewritten = discharge.apply_as_one_statement(warehouse, extract.read("bed_change"))
-    marks = rewritten.select("admission_id", F.lit(True).alias("rewritten"))
-    return (
-        warehouse.read("admission")
-        .join(marks, "admission_id", "left")
-        .select(
-            "admission_id",
-            "patient_id",
-            "discharge_date",
-            "discharge_type",
-            F.col("rewritten").isNotNull().alias("rewritten"),
-            length_of_stay(clock).alias("length_of_stay"),
-        )
+    marks = rewritten.withColumn("rewritten", F.lit(True))
+    return spread_join(warehouse.read("admission"), marks, "patient_id", "left").select(
+        "admission_id",
+        "patient_id",
+        "discharge_date",
+        "discharge_type",
+        F.col("rewritten").isNotNull().alias("rewritten"),
+        length_of_stay(clock or DEFAULT_CLOCKS.after_feed).alias("length_of_stay"),
     )
 
 
+def live_inpatient_board(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = None
+) -> DataFrame:
+    """Apply the bed feed to validated tables, and list the inpatients with their beds, by SQL.
+
+    The wards see who is in, for how long, and how many beds of the same care level are free. The
+    error of each refused statement is in the table ``bed_insert_quarantine``.
+    """
+    extract, clock = Extract(spark, data_dir), clock or DEFAULT_CLOCKS.after_feed
+    warehouse = open_warehouse(extract, warehouse_dir)
+    built = database.build_counts(warehouse.snapshot())
+    if lacking := [t for t in (PATIENT, BED, ADMISSION, PATIENT_BED) if t.name not in built]:
+        database.build_database(warehouse, extract, cipher=None, clock=clock, tables=lacking)
+    views.open_to_sql(warehouse, clock)
+    discharge.apply_feed(warehouse, extract.read("bed_change"))
+    return views.inpatient_board(spark)
+
+
 def replay_discharge_statements(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -105,18 +121,44 @@ def duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_duplicate_patients(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, key: bytes | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    key: bytes | None = None,
+    max_namesakes: float = 0.01,
 ) -> DataFrame:
     """Move each person's records to one id, and list every registration with the id it now has.
 
-    Readmissions and earlier conditions are only seen when all of them share one id.
+    Readmissions and earlier conditions are only seen when all of them share one id. A match is
+    held back, and listed with the reason, if chance alone would give the name more than
+    ``max_namesakes`` other bearers with that birth date and no address confirms it.
     """
-    extract = Extract(spark, data_dir)
-    cipher = open_cipher(spark, key, warehouse_dir)
+    warehouse = _personal_tables(Extract(spark, data_dir), warehouse_dir, key)
+    read = warehouse.read
+    matches = identity.resolve_identities(read("patient"), read("patient_address"), max_namesakes)
+    identity.merge_patients(warehouse, matches.survivors)
+    return identity.crosswalk(warehouse.snapshot()).join(matches.held_back, "patient_id", "left")
+
+
+def archive_inactive_patients(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    key: bytes | None = None,
+    cutoff: Clock = datetime(2021, 1, 1),
+) -> DataFrame:
+    """Move patients whose care ended before the cutoff to the archive, and list all who are there.
+
+    The live tables stay small, and a patient's records move together, so no reference breaks.
+    """
+    warehouse = _personal_tables(Extract(spark, data_dir), warehouse_dir, key)
+    archive.archive_inactive(warehouse, cutoff)
+    return archive.archived_patients(warehouse.snapshot())
+
+
+def _personal_tables(extract: Extract, warehouse_dir: str | None, key: bytes | None) -> Warehouse:
+    cipher = open_cipher(extract.spark, key, warehouse_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     personal = [table for table in RECORD_TABLES if "patient_id" in table.columns]
-    copy_tables(warehouse, extract, personal, cipher)
-    read = warehouse.read
-    survivors = identity.resolve_identities(read("patient"), read("patient_address"))
-    identity.merge_patients(warehouse, survivors)
-    return identity.crosswalk(warehouse.snapshot())
+    database.copy_tables(warehouse, extract, personal, cipher)
+    return warehouse

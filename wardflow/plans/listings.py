@@ -11,7 +11,7 @@ from wardflow.functions.parsing import parse_date
 from wardflow.functions.time import Clock
 from wardflow.operators.joins import anti_join, semi_join, spread_join, union_all
 from wardflow.operators.picking import filled
-from wardflow.plans.setup import EXTRACT_CLOCK, open_cipher
+from wardflow.plans.setup import open_cipher
 from wardflow.reports import views
 from wardflow.schema import STATUS_BYTES
 from wardflow.sources.extract import Extract
@@ -29,7 +29,7 @@ def stays_with_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_stays(
-    spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK, min_days: int = 21
+    spark: SparkSession, data_dir: str, clock: Clock = None, min_days: int = 21
 ) -> DataFrame:
     """List the stays that have lasted three weeks or more."""
     stays = views.with_length_of_stay(Extract(spark, data_dir).read("admission"), clock)
@@ -37,9 +37,7 @@ def long_stays(
     return long.select("admission_id", "patient_id", "length_of_stay")
 
 
-def postdated_discharges(
-    spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
-) -> DataFrame:
+def postdated_discharges(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """List the discharges that are recorded for a moment still to come."""
     stays = Extract(spark, data_dir).read("admission").withColumn("as_of", time.clock_time(clock))
     ahead = stays.where(F.col("discharge_date") > F.col("as_of"))
@@ -53,9 +51,7 @@ def stays_by_visits_told(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.groupBy(visits).agg(F.count("*").alias("stays"))
 
 
-def stay_facts_by_sql(
-    spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
-) -> DataFrame:
+def stay_facts_by_sql(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Look up each stay's length and its patient's age through the two SQL functions."""
     read = Extract(spark, data_dir).read
     views.register_functions(spark, read("patient"), read("admission"), clock)
@@ -68,12 +64,12 @@ def stay_facts_by_sql(
     )
 
 
-def patient_roster(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def patient_roster(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Read the patient table with its derived age column."""
     return views.with_age(Extract(spark, data_dir).read("patient"), clock)
 
 
-def age_pyramid(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def age_pyramid(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Count patients by sex and completed decades of age."""
     patients = views.with_age(Extract(spark, data_dir).read("patient"), clock)
     decades = F.expr("age div 10").cast("int").alias("decades")
@@ -188,9 +184,7 @@ def hours_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.distinct_courses(Extract(spark, data_dir).read("treatment_result"), crossed)
 
 
-def condition_periods(
-    spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
-) -> DataFrame:
+def condition_periods(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Give the period of each history entry, with an unfinished one lasting to the clock's day."""
     until = F.coalesce("end_date", F.to_date(time.clock_time(clock))).alias("until_date")
     history = Extract(spark, data_dir).read("medical_history")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wardflow import schema
 from wardflow.functions.time import Clock
 from wardflow.integrity.rules import is_accepted
-from wardflow.loading import database, history, imports, merges, records
-from wardflow.plans.setup import EXTRACT_CLOCK, open_cipher, open_warehouse
-from wardflow.reports.views import register_views
+from wardflow.loading import complete, database, history, imports, merges, records
+from wardflow.plans.setup import open_cipher, open_warehouse
+from wardflow.reports.views import open_to_sql
 from wardflow.schema import Table
 from wardflow.sources import deliveries
 from wardflow.sources.extract import Extract
@@ -22,7 +22,7 @@ def build_hospital_database(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    clock: Clock = EXTRACT_CLOCK,
+    clock: Clock = None,
     key: bytes | None = None,
 ) -> DataFrame:
     """Build a validated, encrypted warehouse with its report views, and account for every row.
@@ -33,15 +33,35 @@ def build_hospital_database(
     cipher = open_cipher(spark, key, warehouse_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     database.build_database(warehouse, extract, cipher, clock)
-    register_views(spark, warehouse.snapshot(), clock, cipher)
-    return database.build_report(warehouse, extract)
+    database.create_tables(warehouse)
+    open_to_sql(warehouse, clock, cipher)
+    return database.build_report(warehouse.snapshot())
 
 
-def import_patients(
+def build_and_load_deliveries(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    clock: Clock = EXTRACT_CLOCK,
+    clock: Clock = None,
+    key: bytes | None = None,
+    inbox_dir: str | None = None,
+) -> DataFrame:
+    """Fill all fifteen tables, load every delivery into them, and account for each table's rows.
+
+    It is the one command for a nightly run. Deliveries are the extract's lines and the files in
+    ``inbox_dir/<table>``. They are judged against what is stored, and none is ever loaded twice.
+    """
+    extract = Extract(spark, data_dir)
+    cipher = open_cipher(spark, key, warehouse_dir)
+    warehouse = open_warehouse(extract, warehouse_dir)
+    complete.build_all_tables(warehouse, extract, cipher, clock)
+    complete.load_deliveries(warehouse, extract, inbox_dir, clock)
+    open_to_sql(warehouse, clock, cipher)
+    return complete.account(warehouse.snapshot())
+
+
+def import_patients(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = None
 ) -> DataFrame:
     """Import delivered patient files under their own ids, and give the verdict on each line.
 
@@ -89,10 +109,7 @@ def add_physicians(
 
 
 def insert_admissions_named(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    clock: Clock = EXTRACT_CLOCK,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = None
 ) -> DataFrame:
     """Admit patients from delivered ``name=value`` lines, and list the new admissions.
 
@@ -190,10 +207,7 @@ def rotate_history_key(
 
 
 def reload_admissions(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    clock: Clock = EXTRACT_CLOCK,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = None
 ) -> DataFrame:
     """Empty the admission table and reload its valid rows; their keys continue the old ones.
 
@@ -227,10 +241,7 @@ def _reload(
 
 
 def upsert_patients(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    clock: Clock = EXTRACT_CLOCK,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = None
 ) -> DataFrame:
     """Correct and add patients from delivered lines, and list all with what happened to each.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.time import Clock, read_clock
 from wardflow.models import benefit, forecast, outbreaks, outcomes, segments
-from wardflow.plans.setup import EXTRACT_CLOCK, open_warehouse
+from wardflow.plans.setup import open_warehouse
 from wardflow.sources.extract import Extract
 from wardflow.sources.scratch import scratch_path
 
@@ -20,9 +20,8 @@ def predict_mortality(
 
     Only what is known at admission is used, so the risk can guide triage.
     """
-    read = Extract(spark, data_dir).read
-    tables = read("admission"), read("patient"), read("medical_history")
-    return outcomes.predict_mortality(*tables, model_dir or scratch_path(spark, "model"))
+    extract, model_dir = Extract(spark, data_dir), model_dir or scratch_path(spark, "model")
+    return outcomes.predict_mortality(extract.read("admission"), extract, model_dir)
 
 
 def predict_stay_length(
@@ -32,9 +31,8 @@ def predict_stay_length(
 
     Only what is known at admission is used, so beds can be planned from the first day.
     """
-    read = Extract(spark, data_dir).read
-    tables = read("admission"), read("patient"), read("medical_history")
-    return outcomes.predict_stay_length(*tables, model_dir or scratch_path(spark, "model"))
+    extract, model_dir = Extract(spark, data_dir), model_dir or scratch_path(spark, "model")
+    return outcomes.predict_stay_length(extract.read("admission"), extract, model_dir)
 
 
 def predict_treatment_effect(
@@ -44,16 +42,15 @@ def predict_treatment_effect(
 
     Only what is known at its start is used, so treatments can be compared beforehand.
     """
-    read = Extract(spark, data_dir).read
-    tables = read("treatment_result"), read("patient"), read("medical_history")
-    return outcomes.predict_treatment_effect(*tables, model_dir or scratch_path(spark, "model"))
+    extract, model_dir = Extract(spark, data_dir), model_dir or scratch_path(spark, "model")
+    return outcomes.predict_treatment_effect(extract.read("treatment_result"), extract, model_dir)
 
 
 def forecast_admissions(
     spark: SparkSession,
     data_dir: str,
     model_dir: str | None = None,
-    clock: Clock = EXTRACT_CLOCK,
+    clock: Clock = None,
     weeks: int = 8,
 ) -> DataFrame:
     """Learn next-day admissions per state, and try that on the last weeks before the clock.
@@ -84,17 +81,26 @@ def patient_segments(
 
 
 def adjusted_treatment_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each treatment's effect on survival among stays of similar risk.
+    """Estimate each treatment's effect on survival among stays of similar risk and duration so far.
 
-    The sickest patients get the most treatment, so raw death rates make it look harmful.
+    The sickest patients get the most treatment, so raw death rates make it look harmful. One that
+    is given late looks helpful, because only those who have lived that long can get it.
     """
     return benefit.adjusted_benefit(Extract(spark, data_dir))
 
 
-def detect_outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_outbreak_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    max_weeks: int = 4,
+    max_p: float = 0.001,
+    largest_noise: float = 9.0,
+) -> DataFrame:
     """Find cities and weeks with more admissions than season and region explain.
 
-    During a general wave every city rises, and a fixed threshold would flag them all.
+    During a general wave every city rises, and a fixed threshold would flag them all. Runs of up
+    to ``max_weeks`` are tried, and one that may have lasted longer is marked ``at_length_limit``.
     """
     read = Extract(spark, data_dir).read
-    return outbreaks.outbreak_clusters(read("admission"), read("patient_address"))
+    tables = read("admission"), read("patient_address")
+    return outbreaks.outbreak_clusters(*tables, max_weeks, max_p, largest_noise)

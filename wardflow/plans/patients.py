@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.time import Clock
-from wardflow.plans.setup import EXTRACT_CLOCK
 from wardflow.reports import clinical, patients
 from wardflow.sources.extract import Extract
 
@@ -22,7 +21,7 @@ def patients_missing_from_reports(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def admission_demographics_cube(
-    spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
+    spark: SparkSession, data_dir: str, clock: Clock = None
 ) -> DataFrame:
     """Count admissions, patients and deaths by sex, age band and type, with all subtotals.
 
@@ -40,7 +39,7 @@ def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.timeline(Extract(spark, data_dir))
 
 
-def patient_summary(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def patient_summary(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Sum up each patient's records in one row.
 
     Joining the tables directly would multiply their rows and inflate every count.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import SparkSession
 
 from wardflow.functions.crypto import Cipher, new_key
@@ -13,10 +11,6 @@ from wardflow.sources.extract import Extract
 from wardflow.sources.scratch import scratch_path
 from wardflow.sources.warehouse import Warehouse
 
-# When the extract was taken, and the day after its bed feed ends. Pass ``clock=None`` for now.
-EXTRACT_CLOCK = datetime(2021, 7, 1, 12)
-FEED_END_CLOCK = datetime(2021, 7, 16)
-
 
 def open_warehouse(extract: Extract, warehouse_dir: str | None, *tables: Table) -> Warehouse:
     """The warehouse to work on. Any of ``tables`` that it lacks are taken from the extract."""

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardflow.reports import contacts, geography
+from wardflow.functions.time import Clock
+from wardflow.operators.picking import filled
+from wardflow.plans.setup import open_warehouse
+from wardflow.reports import anonymity, contacts, geography
 from wardflow.sources.extract import Extract
 
 
@@ -50,3 +54,25 @@ def transmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     read = Extract(spark, data_dir).read
     return contacts.transmission_chains(read("admission"), read("patient_address"))
+
+
+def publish_anonymous_cases(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    clock: Clock = None,
+    min_patients: int = 5,
+) -> DataFrame:
+    """Release the cases, each coarsened until it is hidden among several patients.
+
+    Others can then track the spread without learning who was ill. The release is the table
+    ``anonymous_case``, and ``anonymous_case_count`` says how many cases were withheld.
+    """
+    extract = Extract(spark, data_dir)
+    tables = map(extract.read, ("admission", "patient", "patient_address"))
+    cases = anonymity.anonymous_cases(*tables, min_patients, clock)
+    counts = F.count("level").alias("released"), F.count_if(F.isnull("level")).alias("withheld")
+    with open_warehouse(extract, warehouse_dir).transaction() as tx:
+        tx.replace("anonymous_case_count", cases.agg(*counts))
+        # Sorted, so that a row's position does not give away the order of admission.
+        return tx.replace("anonymous_case", filled(cases, "level").orderBy(cases.columns))

@@ -12,7 +12,7 @@ from wardflow.integrity.rules import ACCEPTED, valid_rows
 from wardflow.loading import database, writes
 from wardflow.operators.joins import anti_join, semi_join
 from wardflow.operators.picking import filled
-from wardflow.plans.setup import EXTRACT_CLOCK, open_cipher, open_warehouse
+from wardflow.plans.setup import open_cipher, open_warehouse
 from wardflow.reports import beds, stays
 from wardflow.sources.extract import Extract
 
@@ -37,10 +37,7 @@ def load_beds(spark: SparkSession, data_dir: str, warehouse_dir: str | None = No
 
 
 def load_admissions_strictly(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    clock: Clock = EXTRACT_CLOCK,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = None
 ) -> DataFrame:
     """Insert all admissions or none, and report the rows per verdict and what the table holds."""
     extract, table = Extract(spark, data_dir), schema.ADMISSION
@@ -80,16 +77,14 @@ def number_addresses(
 
 
 def assign_proposed_beds(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    clock: Clock = EXTRACT_CLOCK,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = None
 ) -> DataFrame:
     """Open an assignment, from the clock on, for each registered inpatient who can get a bed."""
     extract, table = Extract(spark, data_dir), schema.PATIENT_BED
     warehouse = open_warehouse(extract, warehouse_dir, table)
-    registered = semi_join(extract.read("admission"), extract.read("patient"), "patient_id")
-    proposals = beds.propose_allocation(registered, warehouse.read(table.name), extract.read("bed"))
+    read = warehouse.snapshot().or_else(extract).read
+    registered = semi_join(read("admission"), read("patient"), "patient_id")
+    proposals = beds.propose_allocation(registered, read(table.name), read("bed"))
     rows = filled(proposals, "bed_id").select(
         "queue_position", "bed_id", "patient_id", clock_time(clock).alias("start_date")
     )
@@ -97,17 +92,15 @@ def assign_proposed_beds(
 
 
 def correct_visit_counts(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    clock: Clock = EXTRACT_CLOCK,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = None
 ) -> DataFrame:
     """In valid admissions, replace the visits told at the desk by the stays on record."""
     extract, table = Extract(spark, data_dir), schema.ADMISSION
     warehouse = open_warehouse(extract, warehouse_dir, table)
-    stored = warehouse.read(table.name)
+    current = warehouse.snapshot().or_else(extract)
+    stored = current.read(table.name)
     counts = stays.earlier_stays(stored).toDF("admission_id", "frequency_record")
-    corrections = semi_join(counts, valid_rows(stored, table, extract, clock), "admission_id")
+    corrections = semi_join(counts, valid_rows(stored, table, current, clock), "admission_id")
     writes.update_from(warehouse, table, corrections, ["admission_id"], extract, clock)
     return warehouse.read(table.name)
 
@@ -118,10 +111,9 @@ def carry_over_open_assignments(
     """Empty the assignment table, and enter the extract's open ones again under the next keys."""
     extract, table = Extract(spark, data_dir), schema.PATIENT_BED
     warehouse = open_warehouse(extract, warehouse_dir, table)
-    still_open = valid_rows(facts.open_assignments(extract.read(table.name)), table, extract)
-    writes.delete_all(warehouse, table)
-    writes.insert(warehouse, table, still_open.drop(*table.key), parents=extract)
-    return warehouse.read(table.name)
+    parents = warehouse.snapshot().or_else(extract)
+    still_open = valid_rows(facts.open_assignments(extract.read(table.name)), table, parents)
+    return writes.refill(warehouse, table, still_open.drop(*table.key), parents=extract)
 
 
 def renumber_courses(
@@ -130,7 +122,6 @@ def renumber_courses(
     """Recreate the course table from the valid courses, with keys that follow their starts."""
     extract, table = Extract(spark, data_dir), schema.TREATMENT_RESULT
     warehouse = open_warehouse(extract, warehouse_dir)
-    courses = valid_rows(extract.read(table.name).distinct(), table, extract)
-    writes.recreate(warehouse, table)
-    writes.insert(warehouse, table, courses.drop(*table.key), ["start_date"], extract)
-    return warehouse.read(table.name)
+    parents = warehouse.snapshot().or_else(extract)
+    courses = valid_rows(extract.read(table.name).distinct(), table, parents).drop(*table.key)
+    return writes.refill(warehouse, table, courses, ["start_date"], extract, restart_keys=True)

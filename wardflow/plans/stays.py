@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.time import Clock
-from wardflow.plans.setup import EXTRACT_CLOCK
 from wardflow.reports import stays
 from wardflow.sources.extract import Extract
 
 
-def daily_census(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def daily_census(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Count admissions, discharges, deaths and inpatients for every day.
 
     Staffing follows the number of inpatients.
@@ -26,7 +25,7 @@ def stay_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.length_percentiles(Extract(spark, data_dir).read("admission"))
 
 
-def survival_curve(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def survival_curve(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Estimate survival by day of stay for regular and emergency admissions.
 
     Unlike a plain death rate, it makes fair use of the stays that are still open.
@@ -34,7 +33,7 @@ def survival_curve(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CL
     return stays.survival_curve(Extract(spark, data_dir).read("admission"), clock)
 
 
-def care_episodes(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def care_episodes(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Join each patient's overlapping and back-to-back stays into episodes.
 
     A transfer is recorded as a new admission, though it is the same illness.

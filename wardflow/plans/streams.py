@@ -28,8 +28,8 @@ def stream_discharge(
     stays = tables.read("admission").select(
         "admission_id", "patient_id", "discharge_date", "discharge_type"
     )
-    origins = tables.read(ORIGINS).select("admission_id", "last_statement_id")
-    return stays.join(origins, "admission_id", "left")
+    origins = tables.read(ORIGINS).drop("original_date")
+    return stays.join(origins, ["admission_id", "patient_id"], "left")
 
 
 def stream_bed_guard(
@@ -96,7 +96,7 @@ def stream_treatment_sessions(
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir)
     care.group_sessions(warehouse, extract.stream("treatment_result")).awaitTermination()
-    return warehouse.read(care.SESSIONS)
+    return warehouse.read(care.SESSIONS).drop("last_day")
 
 
 def stream_severe_alerts(

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.time import Clock
-from wardflow.plans.setup import EXTRACT_CLOCK, open_warehouse
+from wardflow.plans.setup import open_warehouse
 from wardflow.reports import estimates, treatments
 from wardflow.sources.extract import Extract
 
 
-def treatment_hours(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def treatment_hours(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Total the hours spent on each treatment.
 
     Hours, more than courses, measure the demand on staff and equipment.
@@ -57,9 +57,7 @@ def treatment_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     return treatments.switches(Extract(spark, data_dir).read("treatment_result"))
 
 
-def concurrent_treatments(
-    spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
-) -> DataFrame:
+def concurrent_treatments(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Count the patients who had each pair of treatments at the same time.
 
     Frequent pairs are the first to check for interactions.

@@ -9,15 +9,13 @@ from wardflow.facts import distinct_courses
 from wardflow.functions.crypto import Cipher
 from wardflow.functions.time import Clock
 from wardflow.loading.history import seal, store_history
-from wardflow.plans.setup import EXTRACT_CLOCK, open_cipher, open_warehouse
+from wardflow.plans.setup import open_cipher, open_warehouse
 from wardflow.reports import views
 from wardflow.schema import MEDICAL_HISTORY
 from wardflow.sources.extract import Extract
 
 
-def patient_distribution(
-    spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
-) -> DataFrame:
+def patient_distribution(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Report where admitted patients live, with their sex and age.
 
     It is the base for following the epidemic's geographic spread.
@@ -45,14 +43,14 @@ def conditions_and_prognosis(
     already holds may be read without a key, and then stays ciphertext.
     """
     extract = Extract(spark, data_dir)
-    read, warehouse = extract.read, open_warehouse(extract, warehouse_dir)
+    warehouse = open_warehouse(extract, warehouse_dir)
     if warehouse.snapshot().has("medical_history"):
         cipher = None if key is None else Cipher(spark, key)
     else:
         cipher = open_cipher(spark, key, warehouse_dir)
-        # Repeated rows can only be recognised before each gets a ciphertext of its own.
-        store_history(warehouse, read("medical_history").distinct(), cipher)
-    stored = warehouse.read("medical_history")
+        store_history(warehouse, extract.read("medical_history"), cipher)
+    read = warehouse.snapshot().or_else(extract).read
+    stored = read("medical_history").distinct()
     report = views.conditions_and_prognosis(
         read("patient"), stored, read("care_catalog"), read("admission"), cipher
     )
@@ -69,7 +67,7 @@ def physician_treatment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.as_view(views.physician_treatment_effect(*tables), "physician_treatment_effect")
 
 
-def sql_over_views(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def sql_over_views(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Register the views and SQL functions, with statuses hidden, and count each view by SQL.
 
     Analysts can then work in SQL alone, with the same definitions as the Python jobs.
@@ -77,11 +75,11 @@ def sql_over_views(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CL
     extract = Extract(spark, data_dir)
     entries = extract.read("medical_history").distinct()
     hidden = seal(entries, MEDICAL_HISTORY, open_cipher(spark, key=None, warehouse_dir=None))
-    views.register_views(spark, extract, clock, stored_history=hidden)
+    views.register_views(spark, extract, hidden, clock)
     return views.view_sizes(spark)
 
 
-def length_of_stay(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def length_of_stay(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """List admissions with their length of stay, counting open ones up to the clock.
 
     An open stay grows every night, so the length is derived on each read.
@@ -91,7 +89,7 @@ def length_of_stay(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CL
     return stays.select("admission_id", "patient_id", still_open, "length_of_stay")
 
 
-def patient_age(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def patient_age(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """List patients with their age at the clock.
 
     A stored age would go stale, so it is derived on each read.
@@ -100,7 +98,7 @@ def patient_age(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK
     return patients.select("patient_id", "birth_date", "age")
 
 
-def age_lookup(spark: SparkSession, data_dir: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def age_lookup(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Look up the patient's age for every course of treatment.
 
     Dosing depends on age, which the course's own record does not hold.

@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.facts import distinct_courses, open_assignments
 from wardflow.functions.crypto import Cipher
 from wardflow.functions.time import Clock, age, length_of_stay
-from wardflow.operators.joins import anti_join, spread_join
-from wardflow.operators.tiling import Tiling
+from wardflow.operators.joins import anti_join, filterable_join, spread_join
+from wardflow.operators.tiling import tile_grids, tiled_join
+from wardflow.schema import CATALOG_LISTS
 from wardflow.sources.extract import TableSource, catalog_entries
+from wardflow.sources.warehouse import Snapshot, Warehouse
 
-REPORT_VIEWS = (
-    "patient_distribution",
-    "unoccupied_beds",
-    "conditions_and_prognosis",
-    "physician_treatment_effect",
-)
+# The standing reports, with the tables that each is made from.
+REPORT_VIEWS = {
+    "patient_distribution": ("patient", "patient_address", "admission"),
+    "unoccupied_beds": ("bed", "patient_bed"),
+    "conditions_and_prognosis": ("patient", "medical_history", "care_catalog", "admission"),
+    "physician_treatment_effect": ("treatment_result", "physician", "care_catalog"),
+}
 
-# The catalog's four lists as views of their own: name, entry kind and key column.
-_LIST_VIEWS = (
-    ("examination", "examination", "examination_id"),
-    ("medical_condition", "condition", "medical_condition_id"),
-    ("clinical_symptom", "symptom", "symptom_id"),
-    ("treatment", "treatment", "treatment_id"),
-)
+_LINKS = "address_link"
 
 # Spark plans a call of either function as a join, not as one lookup per row. The null-safe equality
 # gives both sides of that join their own shuffle, which Spark needs in order to split a hot key.
@@ -42,6 +42,27 @@ _SQL_FUNCTIONS = (
     """,
 )
 
+_INPATIENT_BOARD = """
+WITH held AS (
+    SELECT patient_id, count(DISTINCT bed_id) AS open_beds, max(care_level) AS care_level
+    FROM patient_bed JOIN bed USING (bed_id)
+    WHERE end_date IS NULL
+    GROUP BY patient_id
+), free AS (
+    SELECT care_level, count(*) AS free_beds FROM unoccupied_beds
+    WHERE care_level IS NOT NULL
+    GROUP BY care_level
+), people AS (
+    SELECT patient_id, age, open_beds, care_level FROM patient LEFT JOIN held USING (patient_id)
+)
+SELECT admission_id, admission.patient_id, age, length_of_stay, coalesce(open_beds, 0) AS open_beds,
+    people.care_level, coalesce(free_beds, 0) AS free_beds
+FROM admission
+JOIN people ON admission.patient_id <=> people.patient_id
+LEFT JOIN free ON people.care_level <=> free.care_level
+WHERE discharge_date IS NULL
+"""
+
 
 def with_age(patient: DataFrame, clock: Clock = None) -> DataFrame:
     """Add ``age``. It moves with the clock, so it is derived on every read and never stored."""
@@ -63,9 +84,9 @@ def patient_distribution(
     patient: DataFrame, patient_address: DataFrame, admission: DataFrame, clock: Clock = None
 ) -> DataFrame:
     """Where admitted patients live: one row per patient, address and admission."""
-    residents = spread_join(patient_address.distinct(), with_age(patient, clock), "patient_id")
-    tiling = Tiling.of(admission, patient_address, "patient_id")
-    return tiling.join(admission, residents, ["admission_id"], ["address_id"]).select(
+    residents = filterable_join(patient_address.distinct(), with_age(patient, clock), "patient_id")
+    grids = tile_grids(admission, patient_address, "patient_id")
+    return tiled_join(admission, residents, grids, ["admission_id"], patient_address.columns).select(
         "patient_id", "sex", "age", "city", "state_name", "zip_code", "admission_date"
     )
 
@@ -92,9 +113,9 @@ def conditions_and_prognosis(
         status = cipher.decrypt(F.col("current_condition"))
         entries = entries.withColumn("current_condition", status)
     named = spread_join(entries, patient, "patient_id")
-    entry = ["medical_condition_id", "start_date"]
-    tiling = Tiling.of(admission, stored_history, "patient_id")
-    return tiling.join(admission, named, ["admission_id"], entry).select(
+    entry = ["medical_condition_id", "start_date", "end_date"]
+    grids = tile_grids(admission, stored_history, "patient_id")
+    return tiled_join(admission, named, grids, ["admission_id"], entry).select(
         "first_name",
         "last_name",
         "current_condition",
@@ -121,31 +142,73 @@ def as_view(report: DataFrame, name: str) -> DataFrame:
 
 
 def register_views(
-    spark: SparkSession,
-    source: TableSource,
-    clock: Clock = None,
-    cipher: Cipher | None = None,
-    stored_history: DataFrame | None = None,
+    spark: SparkSession, source: TableSource, history: DataFrame, clock: Clock = None
 ) -> None:
-    """Offer SQL users the reports, the catalog's lists, the derived columns and their functions.
+    """Offer SQL users the reports, lists and functions over raw tables. The views store no rows.
+
+    ``history`` stands in for the source's own, which is not encrypted.
+    """
+    names = {name for inputs in REPORT_VIEWS.values() for name in inputs}
+    tables = {name: source.read(name) for name in names} | {"medical_history": history}
+    _register_derived(spark, tables.get, names, names, clock, cipher=None)
 
-    The views store no rows. Over a warehouse they show the commit that was current when they were
-    registered. ``stored_history`` stands in for a source whose own history is not encrypted.
+
+def open_to_sql(warehouse: Warehouse, clock: Clock = None, cipher: Cipher | None = None) -> None:
+    """Offer SQL users a warehouse's tables, and the reports, lists and functions over them.
+
+    ``patient`` has the column ``age`` and ``admission`` has ``length_of_stay``. Whatever this
+    session commits later shows at once. Call it again to see the commits of other processes.
     """
-    read = source.read
-    patient, admission, catalog = read("patient"), read("admission"), read("care_catalog")
-    history = read("medical_history") if stored_history is None else stored_history
+    derive = {"patient": with_age, "admission": with_length_of_stay}
+
+    def renew(tables: Snapshot, changed: set[str]) -> None:
+        read = cache(tables.read)
+        for name in changed:
+            if tables.has(name):
+                rows = derive[name](read(name), clock) if name in derive else read(name)
+                rows.createOrReplaceTempView(name)
+            else:
+                tables.spark.catalog.dropTempView(name)
+
+        def report_input(name: str) -> DataFrame:
+            if name == "patient_address" and tables.has(_LINKS) and tables.locations(_LINKS):
+                return spread_join(read(_LINKS), read("address"), "address_id")
+            return read(name).distinct() if name == "medical_history" else read(name)
+
+        if changed & {"address", _LINKS}:
+            changed = changed | {"patient_address"}
+        _register_derived(tables.spark, report_input, tables.tables(), changed, clock, cipher)
+
+    warehouse.follow(renew)
+
+
+def _register_derived(
+    spark: SparkSession,
+    read: Callable[[str], DataFrame],
+    present: Collection[str],
+    changed: set[str],
+    clock: Clock,
+    cipher: Cipher | None,
+) -> None:
+    """Define anew whatever has all of its tables present, and one of them changed."""
+
+    def is_due(*inputs: str) -> bool:
+        return all(name in present for name in inputs) and not changed.isdisjoint(inputs)
+
     reports = (
-        patient_distribution(patient, read("patient_address"), admission, clock),
-        unoccupied_beds(read("bed"), read("patient_bed")),
-        conditions_and_prognosis(patient, history, catalog, admission, cipher),
-        physician_treatment_effect(read("treatment_result"), read("physician"), catalog),
+        partial(patient_distribution, clock=clock),
+        unoccupied_beds,
+        partial(conditions_and_prognosis, cipher=cipher),
+        physician_treatment_effect,
     )
-    for name, report in zip(REPORT_VIEWS, reports, strict=True):
-        report.createOrReplaceTempView(name)
-    for name, kind, key in _LIST_VIEWS:
-        catalog_entries(catalog, kind, key).createOrReplaceTempView(name)
-    register_functions(spark, patient, admission, clock)
+    for (name, inputs), report in zip(REPORT_VIEWS.items(), reports, strict=True):
+        if is_due(*inputs):
+            report(*map(read, inputs)).createOrReplaceTempView(name)
+    if is_due("care_catalog"):
+        for name, (kind, key) in CATALOG_LISTS.items():
+            catalog_entries(read("care_catalog"), kind, key).createOrReplaceTempView(name)
+    if is_due("patient", "admission"):
+        register_functions(spark, read("patient"), read("admission"), clock)
 
 
 def register_functions(
@@ -164,3 +227,8 @@ def view_sizes(spark: SparkSession) -> DataFrame:
         f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in REPORT_VIEWS
     ]
     return spark.sql(" UNION ALL ".join(counts))
+
+
+def inpatient_board(spark: SparkSession) -> DataFrame:
+    """The open stays of the warehouse that is open to SQL, with their beds and the free ones."""
+    return spark.sql(_INPATIENT_BOARD)

@@ -158,6 +158,14 @@ CARE_CATALOG = Table(
     ),
 )
 
+# The catalog's four lists under names of their own, each with its entry kind and key column.
+CATALOG_LISTS = {
+    "examination": ("examination", "examination_id"),
+    "medical_condition": ("condition", "medical_condition_id"),
+    "clinical_symptom": ("symptom", "symptom_id"),
+    "treatment": ("treatment", "treatment_id"),
+}
+
 PATIENT_ADDRESS = Table(
     "patient_address",
     key=("patient_id", "address_id"),

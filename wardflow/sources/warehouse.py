@@ -12,21 +12,26 @@ import dataclasses
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import takewhile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from wardflow.operators.joins import spread_join, union_all
+from wardflow.operators.joins import filterable_join
 from wardflow.schema import Table
+from wardflow.sources.extract import TableSource
 from wardflow.sources.files import Folder
 
-# A table is rewritten whole once it has this many patches, which keeps reads cheap.
-MAX_PATCHES = 32
+# Beyond this many folders a table's newest ones are merged, which keeps reads and commits cheap.
+MAX_FOLDERS = 12
+
+# Per session, the root of the warehouse that its SQL views show, and how to renew them.
+_followers: WeakKeyDictionary = WeakKeyDictionary()
 
 
 class ConcurrentChange(RuntimeError):
@@ -72,23 +77,43 @@ class Snapshot:
         return [f"{self._root}/{folder}" for folder in self._entries[name].folders]
 
     def read(self, name: str) -> DataFrame:
-        entry, schema = self._entries[name], self.schema(name)
+        entry = self._entries[name]
         if not entry.patches:
-            return self._scan(schema, entry.folders)
-        marked = StructType([*schema.fields, StructField("_removed", BooleanType())])
-        runs = groupby(entry.folders, key=lambda folder: folder in entry.patches and folder)
-        layers, patches = [], []
-        for depth, (is_patch, folders) in enumerate(runs):
-            layers.append(self._scan(marked, list(folders)).withColumn("_layer", F.lit(depth)))
-            if is_patch:
-                patches.append(layers[-1])
-        newest = union_all(patches).groupBy(*entry.patch_key).agg(F.max("_layer").alias("_newest"))
-        rows = union_all(layers).where(F.col("_removed").isNull())
-        return (
-            spread_join(rows, newest, entry.patch_key, "left")
-            .where(F.col("_layer") >= F.coalesce("_newest", F.lit(0)))
-            .select(*schema.names)
-        )
+            return self._scan(self.schema(name), entry.folders)
+        rows = self._resolve(name, entry.folders)
+        return rows.where(~F.col("_removed").eqNullSafe(True)).drop("_removed")
+
+    def or_else(self, fallback: TableSource | None) -> TableSource:
+        """These tables, with the fallback standing in only for those that are not stored at all."""
+        return self if fallback is None else _StoredFirst(self, fallback)
+
+    def _resolve(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows that no later patch among the folders overrides.
+
+        ``_removed`` is null in a row that replaces older ones with its key, true in one that only
+        clears them, and false in one that was merely added.
+        """
+        entry, marked = self._entries[name], self._marked(name)
+        base = list(takewhile(lambda folder: folder not in entry.patches, folders))
+        later, layer, removed = folders[len(base) :], F.col("_layer"), F.col("_removed")
+        is_patch = layer.isin([n for n, folder in enumerate(later, 1) if folder in entry.patches])
+        changes = self._scan_layers(marked, later).withColumn("_removed", is_patch & removed)
+        oldest = self._scan(marked, base).withColumns({"_removed": F.lit(False), "_layer": F.lit(0)})
+
+        overriding = changes.where(~removed.eqNullSafe(False))
+        newest = overriding.groupBy(*entry.patch_key).agg(F.max(layer).alias("_newest"))
+        rows = filterable_join(oldest.union(changes), newest, entry.patch_key, "left")
+        return rows.where(layer >= F.zeroifnull("_newest")).drop("_layer", "_newest")
+
+    def _scan_layers(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        """One scan of all the folders, with the place of each row's folder, from 1, as ``_layer``."""
+        names = [folder.split("/")[1] for folder in folders]
+        path = F.col("_metadata.file_path")
+        places = [F.when(path.contains(name), place) for place, name in enumerate(names, 1)]
+        return self._scan(schema, folders).withColumn("_layer", F.coalesce(*places))
+
+    def _marked(self, name: str) -> StructType:
+        return self.schema(name).add("_removed", BooleanType())
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -98,6 +123,15 @@ class Snapshot:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+@dataclass(frozen=True)
+class _StoredFirst:
+    stored: Snapshot
+    fallback: TableSource
+
+    def read(self, name: str) -> DataFrame:
+        return (self.stored if self.stored.has(name) else self.fallback).read(name)
+
+
 class Transaction(Snapshot):
     """Changes that become visible together. Its own reads already see them."""
 
@@ -154,22 +188,45 @@ class Transaction(Snapshot):
         null. Returns the kept rows as written.
         """
         self.create(name, rows.schema)
-        entry, schema = self._entries[name], self.schema(name)
+        entry, marked = self._entries[name], self._marked(name)
         removed = F.when(F.lit(False) if remove is None else remove, True)
+        # In sorted files, a reader who wants a range of keys skips the other pages.
+        rows = rows.sortWithinPartitions(*key)
         if not entry.folders:
             return self.append(name, rows.where(removed.isNull()))
-        if len(entry.patches) >= MAX_PATCHES or entry.patch_key not in ([], list(key)):
+        if entry.patch_key not in ([], list(key)):
             self.compact(name)
         folder = self._new_folder(name)
-        marked = StructType([*schema.fields, StructField("_removed", BooleanType())])
         rows.withColumn("_removed", removed).to(marked).write.parquet(f"{self._root}/{folder}")
         self._change(name, patches=[*self._entries[name].patches, folder], patch_key=list(key))
         self._attach(name, folder)
         return self._scan(marked, [folder]).where(F.col("_removed").isNull()).drop("_removed")
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one folder."""
-        self.replace(name, self.read(name))
+    def compact(self, name: str, order: Sequence[str] = ()) -> None:
+        """Rewrite a table as one folder, sorted by the columns that its readers filter on."""
+        rows = self.read(name)
+        self.replace(name, rows.orderBy(*order) if order else rows)
+
+    def _merge_newest(self, name: str) -> None:
+        """Merge the newest folders, up to one that has over twice their rows and so stays."""
+        entry, schema = self._entries[name], self.schema(name)
+        sizes = dict(self._scan_layers(schema, entry.folders).groupBy("_layer").count().collect())
+        rows_in = {folder: sizes.get(place, 0) for place, folder in enumerate(entry.folders, 1)}
+        older, newer = entry.folders[:-2], entry.folders[-2:]
+        while older and rows_in[older[-1]] <= 2 * sum(map(rows_in.get, newer)):
+            newer.insert(0, older.pop())
+
+        order, folder = entry.patch_key or schema.names[:1], self._new_folder(name)
+        if not older:
+            self.compact(name, order)
+            return
+        patches = [patch for patch in entry.patches if patch in older]
+        if patches == entry.patches:
+            rows = self._scan(schema, newer)
+        else:
+            rows, patches = self._resolve(name, newer), [*patches, folder]
+        rows.orderBy(*order).write.parquet(f"{self._root}/{folder}")
+        self._change(name, folders=[*older, folder], patches=patches)
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/{uuid.uuid4().hex}"
@@ -182,6 +239,8 @@ class Transaction(Snapshot):
             keys.append(written.agg(F.max(entry.counter_column)).first()[0])
         last_key = max((key for key in keys if key is not None), default=None)
         self._change(name, folders=[*entry.folders, folder], last_key=last_key)
+        if len(entry.folders) >= MAX_FOLDERS:
+            self._merge_newest(name)
         return written
 
     def _change(self, name: str, **changes) -> None:
@@ -226,6 +285,18 @@ class Warehouse:
                 self._commits.publish_text(_commit_name(self._version + 1), json.dumps(commit))
             except FileExistsError as error:
                 raise ConcurrentChange("another writer committed at the same moment") from error
+            root, renew = _followers.get(self.spark, (None, None))
+            if root == self.root:
+                renew(self.snapshot(), _changed(before["tables"], after["tables"]))
+
+    def follow(self, renew: Callable[[Snapshot, set[str]], None]) -> None:
+        """Call ``renew`` with all tables now, and with the changed ones after each later commit.
+
+        That covers every commit made in this session. A session follows one warehouse at a time.
+        """
+        tables = self.snapshot()
+        renew(tables, set(tables.tables()))
+        _followers[self.spark] = self.root, renew
 
     def _latest(self) -> dict:
         with self._lock:
@@ -240,9 +311,13 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _changed(before: dict, after: dict) -> set[str]:
+    return {name for name in {*before, *after} if before.get(name) != after.get(name)}
+
+
 def _rebase(before: dict, after: dict, latest: dict) -> dict:
     """Apply the difference between ``before`` and ``after`` on top of ``latest``."""
-    changed = {name for name in {*before, *after} if before.get(name) != after.get(name)}
+    changed = _changed(before, after)
     clashes = sorted(name for name in changed if latest.get(name) != before.get(name))
     if clashes:
         raise ConcurrentChange(f"changed by another writer: {', '.join(clashes)}")

@@ -16,15 +16,19 @@ from wardflow.changes.assignments import (
 )
 from wardflow.loading.ledger import Ledger
 from wardflow.operators.joins import semi_join, spread_join, union_all
-from wardflow.operators.picking import filled, greatest_per_key
+from wardflow.operators.picking import filled, greatest_per_key, near_ids
 from wardflow.sources.extract import TableSource
+from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Transaction, Warehouse
 from wardflow.streaming.sink import maintain, without_known
 
 BED_GUARD = Ledger("bed_guard", "change_id")
 FREE_BEDS = "free_bed"
 
-_FREE_BED_LOG = "free_bed_log"
+# The latest state of each stored assignment. The feed's inserts never change, so they are reduced
+# to two slots per bed: whether any is open, and the latest that has ended.
+_BED_USE = "free_bed_use"
+_SLOT = ["bed_id", "inserted", "slot"]
 
 
 def follow_discharges(
@@ -32,7 +36,7 @@ def follow_discharges(
 ) -> StreamingQuery:
     """Keep the warehouse's assignments and discharge dates in step with the feed's updates."""
     with warehouse.transaction() as tx:
-        discharge.create_origins(tx)
+        discharge.create_state(tx)
     return maintain(warehouse, "discharges", changes, discharge.apply_statements, every)
 
 
@@ -41,8 +45,8 @@ def guard_assignments(
 ) -> StreamingQuery:
     """Sort new assignments by whether their bed exists, each row by itself, into ``BED_GUARD``."""
 
-    def judge(batch: DataFrame) -> DataFrame:
-        named = semi_join(parents.read("bed"), batch, "bed_id")
+    def judge(tx: Transaction, batch: DataFrame) -> DataFrame:
+        named = semi_join(tx.or_else(parents).read("bed"), batch, "bed_id")
         beds = named.select("bed_id", F.lit(True).alias("_known"))
         return (
             spread_join(inserts_in(batch).distinct(), beds, "bed_id", "left")
@@ -52,36 +56,44 @@ def guard_assignments(
         )
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        BED_GUARD.record(tx, judge(without_known(batch, BED_GUARD.outcomes(tx), "change_id")))
+        BED_GUARD.record(tx, judge(tx, without_known(batch, BED_GUARD.outcomes(tx), "change_id")))
 
     with warehouse.transaction() as tx:
         for name in (BED_GUARD.journal, BED_GUARD.quarantine):
-            tx.create(name, judge(changes).schema)
+            tx.create(name, judge(tx, changes).schema)
     return maintain(warehouse, BED_GUARD.name, changes, apply_batch, every)
 
 
 def track_free_beds(
     warehouse: Warehouse, changes: DataFrame, start: TableSource, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``FREE_BEDS`` current. ``start`` has the beds and the assignments before the feed."""
-    bed = start.read("bed")
-    stored = start.read("patient_bed").select("patient_bed_id", "bed_id", "end_date")
+    """Keep ``FREE_BEDS`` current. ``start`` has the beds and the assignments before the feed.
+
+    The state does not grow with the feed, and a batch reads only that of the beds it names.
+    """
+    bed, assignments = start.read("bed"), filled(start.read("patient_bed"), "bed_id")
+    stored = assignments.select("patient_bed_id", "bed_id", "end_date")
+    as_stored = {"inserted": F.lit(False), "slot": F.col("patient_bed_id")}
+    as_inserted = {"inserted": F.lit(True), "slot": F.col("end_date").isNull().cast("long")}
+    unordered = dict.fromkeys(COMMIT_ORDER, F.lit(None).cast("long"))
+    columns = [*_SLOT, *COMMIT_ORDER, "end_date"]
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        updates = spread_join(updates_in(batch), stored.drop("end_date"), "patient_bed_id")
-        arrived = union_all([updates, inserts_in(batch)]).select(*stored.columns, *COMMIT_ORDER)
-        touched = tx.append(_FREE_BED_LOG, arrived.distinct())
+        named = near_ids(stored.drop("end_date"), batch, "patient_bed_id")
+        updates = spread_join(updates_in(batch), named, "patient_bed_id").withColumns(as_stored)
+        inserts = filled(inserts_in(batch), "bed_id").withColumns(as_inserted | unordered)
+        arrived = materialize(union_all([updates, inserts]).select(columns))
 
-        states = semi_join(union_all([stored, tx.read(_FREE_BED_LOG)]), touched, "bed_id")
-        versions = filled(states, "patient_bed_id")
-        latest = greatest_per_key(versions, ["patient_bed_id"], by=COMMIT_ORDER)
-        inserted = states.where(F.col("patient_bed_id").isNull())
-        status = _bed_status(semi_join(bed, touched, "bed_id"), union_all([latest, inserted]))
-        tx.patch(FREE_BEDS, status, ["bed_id"], remove=F.col("occupied"))
+        known = semi_join(near_ids(tx.read(_BED_USE), arrived, "bed_id"), arrived, "bed_id")
+        latest = materialize(greatest_per_key(union_all([known, arrived]), _SLOT, by=COMMIT_ORDER))
+        tx.patch(_BED_USE, semi_join(latest, arrived, _SLOT), _SLOT)
+        touched = semi_join(near_ids(bed, arrived, "bed_id"), arrived, "bed_id")
+        tx.patch(FREE_BEDS, _bed_status(touched, latest), ["bed_id"], remove=F.col("occupied"))
 
     with warehouse.transaction() as tx:
         if not tx.has(FREE_BEDS):
-            free = _bed_status(bed, stored).where(~F.col("occupied"))
+            use = stored.withColumns(as_stored | unordered).select(columns).orderBy(_SLOT)
+            free = _bed_status(bed, tx.append(_BED_USE, use)).where(~F.col("occupied"))
             tx.append(FREE_BEDS, free.drop("occupied"))
     return maintain(warehouse, FREE_BEDS, changes, apply_batch, every)
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardflow.functions.text import is_word
 from wardflow.functions.time import hours
-from wardflow.operators.joins import semi_join, spread_join, union_all
+from wardflow.operators.joins import spread_join, union_all
 from wardflow.operators.periods import count_within, merge_periods
 from wardflow.operators.picking import filled
+from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Transaction, Warehouse
 from wardflow.streaming.sink import first_arrivals, maintain
 
@@ -20,9 +21,10 @@ ALERTS = "severe_alert"
 
 _SESSION_LOG = "treatment_session_log"
 _ALERT_LOG = "severe_alert_log"
-_SESSION_COLUMNS = (
-    "patient_id bigint, session_start timestamp_ntz, last_start timestamp_ntz, courses bigint"
-)
+# Parquet skips files and pages by a date, but not by a time without a zone. Hence the days.
+_SESSION_KEY = ["last_day", "patient_id", "session_start"]
+_SESSION_COLUMNS = """last_day date, patient_id bigint, session_start timestamp_ntz,
+    last_start timestamp_ntz, courses bigint"""
 _ALERT_COLUMNS = (
     "admission_id bigint, patient_id bigint, first_severe_at timestamp_ntz, severe_tests bigint"
 )
@@ -33,19 +35,30 @@ def group_sessions(
 ) -> StreamingQuery:
     """Keep ``SESSIONS`` current: each patient's bursts of starts at most ``gap_hours`` apart.
 
-    New starts are merged with the patient's stored sessions, so a late one can join two of them.
+    New starts are merged with the patient's stored sessions around them, so a late one can join
+    two. Sessions that ended earlier are neither read nor written.
     """
+    gap = hours(gap_hours)
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         fresh = first_arrivals(tx, _SESSION_LOG, batch, "treatment_result_id")
-        stored = semi_join(tx.read(SESSIONS), fresh, "patient_id")
+        first_day, _ = _days_around(fresh, "start_date", gap)
+        recent = tx.read(SESSIONS).where(F.col("last_day") >= first_day)
+        nearby = spread_join(recent, _spans(fresh, "start_date"), "patient_id").where(
+            (F.col("last_start") >= F.col("first") - gap)
+            & (F.col("session_start") <= F.col("last") + gap)
+        )
+        stored = materialize(nearby.select(recent.drop("last_day").columns))
         columns = ["patient_id", "start", "end", "courses"]
         singles = fresh.select("patient_id", "start_date", "start_date", F.lit(1))
         periods = union_all([stored.toDF(*columns), singles.toDF(*columns)])
         merged = merge_periods(
             periods, ["patient_id"], hours(gap_hours), totals={"courses": F.col("courses")}
         )
-        tx.patch(SESSIONS, merged.select(columns).toDF(*stored.columns), ["patient_id"])
+        replaced = stored.withColumn("_replaced", F.lit(True))
+        sessions = union_all([merged.select(columns).toDF(*stored.columns), replaced])
+        dated = sessions.withColumn("last_day", F.to_date("last_start"))
+        tx.patch(SESSIONS, dated, _SESSION_KEY, remove=F.col("_replaced"))
 
     with warehouse.transaction() as tx:
         tx.create(SESSIONS, StructType.fromDDL(_SESSION_COLUMNS))
@@ -73,9 +86,10 @@ def raise_severe_alerts(
     at, reach = F.col("at"), hours(within_hours)
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        fresh = tx.append(_ALERT_LOG, batch.distinct())
-        spans = fresh.groupBy("patient_id").agg(F.min(at).alias("first"), F.max(at).alias("last"))
-        nearby = spread_join(tx.read(_ALERT_LOG), spans, "patient_id").where(
+        dated = batch.distinct().select(F.to_date(at).alias("day"), "*")
+        fresh = tx.append(_ALERT_LOG, dated.sortWithinPartitions("day"))
+        logged = tx.read(_ALERT_LOG).where(F.col("day").between(*_days_around(fresh, "at", reach)))
+        nearby = spread_join(logged, _spans(fresh, "at"), "patient_id").where(
             at.between(F.col("first") - reach, F.col("last") + reach)
         )
         affected = filled(nearby, "admission_id").where(at <= F.col("last"))
@@ -88,3 +102,15 @@ def raise_severe_alerts(
     with warehouse.transaction() as tx:
         tx.create(ALERTS, StructType.fromDDL(_ALERT_COLUMNS))
     return maintain(warehouse, ALERTS, events, apply_batch, every)
+
+
+def _spans(rows: DataFrame, time: str) -> DataFrame:
+    """Each patient's ``first`` and ``last`` time."""
+    return rows.groupBy("patient_id").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+
+
+def _days_around(rows: DataFrame, time: str, reach: Column) -> list[Column]:
+    """The first and the last day within reach of any of the times; nulls if there are none."""
+    # As numbers, because a stray date may lie outside the years that Python can hold.
+    ends = [F.unix_date(F.to_date(end)) for end in (F.min(time) - reach, F.max(time) + reach)]
+    return [F.date_from_unix_date(F.lit(day)) for day in rows.agg(*ends).first()]

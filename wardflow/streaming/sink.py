@@ -56,7 +56,7 @@ def without_known(batch: DataFrame, known: DataFrame, id_column: str) -> DataFra
     Only the batch's range of ids is looked up. When ids rise with time, that lets the scan skip
     nearly all of the history.
     """
-    if known.isEmpty():
+    if not known.inputFiles():
         return batch
     lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
     nearby = known.where(F.col(id_column).between(lowest, highest))
@@ -66,4 +66,5 @@ def without_known(batch: DataFrame, known: DataFrame, id_column: str) -> DataFra
 def first_arrivals(tx: Transaction, log: str, batch: DataFrame, id_column: str) -> DataFrame:
     """Log and return the rows that have not come before. Rows with one id must be copies."""
     tx.create(log, batch.schema)
-    return tx.append(log, without_known(batch, tx.read(log), id_column).distinct())
+    fresh = without_known(batch, tx.read(log), id_column).distinct()
+    return tx.append(log, fresh.sortWithinPartitions(id_column))
