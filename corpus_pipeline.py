@@ -17,7 +17,7 @@ from wardflow.sources.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Rows are judged by their text, whatever their id."""
+    """Drop what the quality classifier rejects. Rows are judged by their text alone."""
     return quality.keep_good(docs, queries.quality_classifier(docs, sf_dir))
 
 

@@ -44,7 +44,8 @@ def pages(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit("extra").alias("odd.name"), "*", *(F.lit(n).alias(n) for n in _CLASHING))
+    extras = [F.lit(name).alias(name) for name in _CLASHING]
+    return rows.select(F.lit("extra").alias("odd.name"), "*", *extras)
 
 
 def ids_of(rows: DataFrame) -> list[int | None]:

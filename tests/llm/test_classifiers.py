@@ -10,6 +10,7 @@ import pytest
 from tests.llm.corpora import documents, ids_of, prose, sql_rows
 from tests.support import frame, rows_of
 from wardflow.llm import linear, quality, queries, toxicity
+from wardflow.llm.corpus import read_table
 
 SCORES = "struct<doc_id:bigint,held_out:boolean,score:double,predicted:int>"
 
@@ -50,9 +51,9 @@ def test_held_out_labels_and_metadata_do_not_reach_the_scores(
     spark, data_root, tmp_path, job, folds, fold
 ):
     folder = str(data_root / "sf0.001")
-    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     flip = f"int(crc32(string(doc_id)) % {folds} = {fold})"
-    flipped = labels.selectExpr("doc_id", f"quality ^ {flip} AS quality", f"toxic ^ {flip} AS toxic")
+    flipped = labels.withColumns({n: F.expr(f"{n} ^ {flip}") for n in ("quality", "toxic")})
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     docs.select("doc_id", "text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(job(spark, str(tmp_path))) == rows_of(job(spark, folder))
@@ -66,7 +67,8 @@ def test_dual_coordinate_descent_reaches_the_minimum_of_the_hinge_loss():
     inputs = np.column_stack([present * scales, np.ones(200)])
 
     def loss(point):
-        return point @ point / 2 + 0.1 * np.maximum(1 - (2 * labels - 1) * (inputs @ point), 0).sum()
+        margins = (2 * labels - 1) * (inputs @ point)
+        return point @ point / 2 + 0.1 * np.maximum(1 - margins, 0).sum()
 
     found = np.append(weights / scales, bias)
     nearby = found + random.normal(size=(2000, 13)) * random.random((2000, 1)) * 0.05
@@ -118,8 +120,8 @@ def test_pairing_removes_false_alarms_on_neutral_mentions(spark):
     random, insults = Random(1), ["vile", "idiotic", "worthless"]
     examples = [(f"{prose(n, 12)}.", 0) for n in range(400)]
     for n in range(400, 520):
-        group = random.choice(["gay", "muslim"])
-        examples.append((f"{prose(n, 6)}. {group} {prose(-n - 999, 3)} {random.choice(insults)}.", 1))
+        group, insult = random.choice(["gay", "muslim"]), random.choice(insults)
+        examples.append((f"{prose(n, 6)}. {group} {prose(-n - 999, 3)} {insult}.", 1))
     docs, labels = labelled(spark, [*examples, (None, 0)])
     neutral = pa.array(["My gay friend bakes.", "A Muslim doctor helped."])
     assert min(toxicity.fit_toxicity(docs, labels, pairing=0).probabilities(neutral)) > 0.5

@@ -55,7 +55,8 @@ def test_copies_of_any_length_are_found_at_any_place_in_any_blocks(spark):
     for size, text in items:
         for before in (0, 1, 2, 5, 11):
             restyled = text.upper().replace(" ", ",\n")
-            rows.append((len(rows), f"{prose(1000, before)} “{restyled}” {prose(1001, before % 2)}"))
+            embedded = f"{prose(1000, before)} “{restyled}” {prose(1001, before % 2)}"
+            rows.append((len(rows), embedded))
             expected.append((len(expected), size, 1.0))
     docs, table = documents(spark, rows), benchmark(spark, items)
     leaks = decontamination.find_leaks(docs, table)
@@ -79,7 +80,8 @@ def test_edited_copies_are_found_and_mere_likeness_is_not(spark):
 def test_the_filter_copes_with_odd_rows(spark, as_on_a_cluster):
     item = prose(1, 30)
     table = benchmark(spark, [(1, item), (2, item), (3, None), (4, "?!"), (None, prose(2, 30))])
-    rows = [(1, None), (2, ""), (3, "clean"), (3, "clean"), (3, item), (None, item), (None, "clean")]
+    rows = [(1, None), (2, ""), (3, "clean"), (3, "clean"), (3, item)]
+    rows += [(None, item), (None, "clean")]
     docs = documents(spark, [*rows, (4, prose(2, 30)), (5, f"{prose(3, 400_000)} {item}")])
     kept = decontamination.drop_contaminated(docs, table)
     assert kept.dtypes == docs.dtypes and ids_of(kept) == [1, 2, 3, 3, None]

@@ -52,7 +52,8 @@ def test_chunks_add_up_to_the_polynomial_of_the_whole_text(spark, chunk_bytes):
 def test_colliding_fingerprints_are_told_apart_by_comparison(spark):
     random = Random(3)
     rows = [(doc_id, "abc" + "".join(random.choices("xy", k=3))) for doc_id in range(40)]
-    found = exact_dedup.exact_duplicates(documents(spark, rows), chunk_bytes=2, polynomials=((2, 3),))
+    docs = documents(spark, rows)
+    found = exact_dedup.exact_duplicates(docs, chunk_bytes=2, polynomials=((2, 3),))
     assert_same_rows(found, brute_force(rows))
 
 

@@ -17,11 +17,12 @@ from wardflow.llm.template import Template, nested_classes
 MENU = '<a href="/">Home</a> <a href="/news">News</a>'
 LAYOUTS = {
     "semantic": """<header><h1>The Site</h1></header><nav>{menu}</nav><main><article>
-        <header><h1>{title}</h1></header>{body}<aside>{teaser}</aside><footer>Tags</footer></article>
-        <section id="comments">{comments}</section></main><form><p>Sign up</p></form>""",
+        <header><h1>{title}</h1></header>{body}<aside>{teaser}</aside><footer>Tags</footer>
+        </article><section id="comments">{comments}</section></main><form><p>Sign up</p></form>""",
     "named": """<div class="cookie-notice">We use cookies</div><div class="page has-sidebar">
-        <div class="post"><h1>{title}</h1><div class="text">{body}<div class="ad">{advert}</div></div>
-        <div class="commentList">{comments}</div></div><div id="sidebar"><p>{teaser}</p></div></div>""",
+        <div class="post"><h1>{title}</h1><div class="text">{body}<div class="ad">{advert}</div>
+        </div><div class="commentList">{comments}</div></div>
+        <div id="sidebar"><p>{teaser}</p></div></div>""",
     "opaque": """<div class="qx">{menu}</div><div class="zk"><p>{legal}</p><p>Agree</p></div>
         <div class="wv"><div class="mm"><h1>{title}</h1>{body}<div class="jj">{advert}</div>
         <p>{last}</p><p class="tt">Tell your friends</p><p>Printed on every page.</p></div>
@@ -105,7 +106,7 @@ def test_odd_rows_and_hosts_with_nothing_to_compare(spark):
         ("<p>a &amp;lt; b &#x41;&eacute;\n\t c</p>", "a &lt; b Aé c"),
         ("<p>un<b>closed<P>next<br>line<br> <br>block", "unclosed\n\nnext line\n\nblock"),
         ('<script>x="</p><p>"</script><!-- <p>no --><p title="a>b">1 < 2</p>', "1 < 2"),
-        ("<article><p>a <button>Like</button>b<p hidden>c<ul><li>d<li>e</article>", "a b\n\nd\n\ne"),
+        ("<article><p>a <button>Like</button>b<p hidden>c<ul><li>d<li>e", "a b\n\nd\n\ne"),
         ("<article><h1>a</h1><p>b</p><article><p>a comment</p></article></article>", "a\n\nb"),
         ("<form><nav>menu</nav><div><p>one</p><p>two</p></div></form>", "one\n\ntwo"),
         ("<nav>menu</nav><article></article><footer>only furniture</footer>", ""),
@@ -122,7 +123,7 @@ def test_markup_of_a_single_page(page, expected):
     st.lists(
         st.sampled_from(
             ["x", "<", '"', "<a href>", "<svg>", "<div class=ad>"]
-            + [f"<{end}{tag}>" for tag in "p h1 div article td br form".split() for end in ("", "/")]
+            + [f"<{end}{n}>" for n in "p h1 div article td br form".split() for end in ("", "/")]
         )
     )
 )

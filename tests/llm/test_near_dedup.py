@@ -58,7 +58,7 @@ def test_the_job_matches_its_sql(spark, sample_dir):
     assert_same_rows(result, sql_rows(sample_dir, queries.NEAR_DUPLICATE_GROUPS_SQL))
 
 
-def test_groups_match_brute_force_when_teams_are_cut(spark, as_on_a_cluster, small_cells, tricky_rows):
+def test_groups_of_cut_teams_match_brute_force(spark, as_on_a_cluster, small_cells, tricky_rows):
     found = near_dedup.near_duplicate_groups(documents(spark, tricky_rows))
     assert_same_rows(found.drop("class_id"), brute_force_groups(tricky_rows))
 
@@ -67,7 +67,7 @@ def test_groups_match_brute_force_when_teams_are_cut(spark, as_on_a_cluster, sma
 def test_no_link_is_lost(spark, small_cells, tricky_rows, rule):
     sets = {doc_id: shingle_set(text, rule.shingle_words) for doc_id, text in tricky_rows}
     leaders = {members: doc_id for doc_id, members in reversed(sets.items()) if members}
-    expected = brute_force_links({doc_id: sets[doc_id] for doc_id in leaders.values()}, rule.percent)
+    expected = brute_force_links({n: members for members, n in leaders.items()}, rule.percent)
     expected += [
         (leaders[members], doc_id, len(members), len(members))
         for doc_id, members in sets.items()

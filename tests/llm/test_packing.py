@@ -58,7 +58,8 @@ def test_the_job_packs_the_tokenizers_own_ids_almost_without_waste(spark, sample
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows_come_back_from_the_assembled_sequences(spark, as_on_a_cluster, name):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "".join(AWKWARD))]
-    rows += [(5, prose(1, 30_000)), (6, "a " * 62 + "a"), *((n, "hot length") for n in range(7, 300))]
+    rows += [(5, prose(1, 30_000)), (6, "a " * 62 + "a")]
+    rows += [(n, "hot length") for n in range(7, 300)]
     packed = packing.pack_documents(documents(spark, rows), tokenizer_file(name), 64, 1)
     placed = packed.collect()
     sequences = {row.sequence_id: row.ids for row in packing.assemble_sequences(packed).collect()}

@@ -19,13 +19,14 @@ def folder(spark, tmp_path_factory):
     """Clean documents below 40, junk below 80, and from 100 on cases for the later stages."""
     path = tmp_path_factory.mktemp("corpus")
     rows = [(n, prose(n, 100) if n < 40 else junk(n)) for n in range(80)]
-    rows += [(100, prose(1, 100)), (101, edited(prose(2, 100), 1, 1)), (102, f"{prose(90, 70)} {ITEM}")]
+    rows += [(100, prose(1, 100)), (101, edited(prose(2, 100), 1, 1))]
     rows += [(103, None), (104, ""), (3, prose(3, 100)), (None, prose(91, 100))]
-    rows += [(105, prose(92, 50_000))]
+    rows += [(102, f"{prose(90, 70)} {ITEM}"), (105, prose(92, 50_000))]
     labels = [(n, int(n < 40)) for n in range(80)] + [(104, 0), (None, 1), (100, None)]
     documents(spark, rows).write.parquet(f"{path}/documents.parquet")
     frame(spark, "doc_id long, quality int", labels).write.parquet(f"{path}/labels.parquet")
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{path}/benchmark.parquet")
+    items = frame(spark, "item_id long, text string", [(1, ITEM)])
+    items.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 

@@ -32,7 +32,8 @@ def test_the_job_balances_all_documents_and_keeps_light_groups_whole(spark, samp
         "struct<doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,"
         "grown_shard:int>"
     )
-    plan, texts = result.collect(), sql_rows(sample_dir, "SELECT doc_id, encode(text) FROM documents")
+    plan = result.collect()
+    texts = sql_rows(sample_dir, "SELECT doc_id, encode(text) FROM documents")
     expected = [(doc_id, len(text) + 8, zlib.crc32(text), "bytes") for doc_id, text in texts]
     assert_same_rows([row[:4] for row in plan], expected)
     sizes, largest = shard_bytes(plan), max(row.size for row in plan)

@@ -52,15 +52,16 @@ def test_odd_pages_survive_the_round_trip(spark, as_on_a_cluster, tmp_path):
     archiving.archive_pages(pages(spark, rows), folder)
     originals = {5: 6} | dict.fromkeys(range(8, 200), 200)
     expected = [
-        (n, url, "revisit" if n in originals else "response", originals.get(n), (html or "").encode())
-        for n, url, html in rows
+        (n, url, "revisit" if n in originals else "response", originals.get(n), payload.encode())
+        for n, url, payload in ((n, url, html or "") for n, url, html in rows)
     ]
     assert_same_rows(archiving.restore_pages(spark, folder), expected)
 
     revisits = read_warc(spark, folder, where=F.col("record_type") == "revisit")
     assert "EqualTo(record_type,revisit)" in plan_of(revisits, "formatted")
     first, second = (revisits.where(F.col("target_uri") == url) for url in ("u8", "u9"))
-    assert_same_rows(first.union(second).select("target_uri", "payload"), [("u8", b""), ("u9", b"")])
+    both = first.union(second).select("target_uri", "payload")
+    assert_same_rows(both, [("u8", b""), ("u9", b"")])
     assert revisits.count() == 194
     plain = spark.read.format("warc").load(folder)
     assert (plain.where("target_uri = 'u8'").count(), plain.count()) == (1, len(rows))
@@ -95,15 +96,16 @@ def test_unwanted_payloads_are_never_inflated(tmp_path):
 )
 def test_header_conditions_on_archives_of_any_make(tmp_path, pack):
     chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1\r\nc\r\n0\r\n\r\n"
+    http = "Content-Type", "application/http"
     records = [
-        b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: one\r\n two\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
-        record("response", chunked, ("Content-Type", "application/http"), ("WARC-Target-URI", "a\nb")),
+        b"WARC/1.0\r\nwarc-type: warcinfo\r\nNote: a\r\n b\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
+        record("response", chunked, http, ("WARC-Target-URI", "a\nb")),
         *(record("resource", Random(size).randbytes(size)) for size in (*range(690, 730), 10**6)),
     ]
     file = tmp_path / "a.warc"
     file.write_bytes(pack(records))
     everything = read(file)
-    assert everything[0]["headers"] == [("note", "one two")]
+    assert everything[0]["headers"] == [("note", "a b")]
     assert (everything[1]["payload"], everything[1]["target_uri"]) == (b"abc", "a%0Ab")
     assert everything[-1]["payload"] == Random(10**6).randbytes(10**6)
 
@@ -129,4 +131,5 @@ def test_only_accepted_attempts_are_published_and_large_files_are_divided(tmp_pa
     assert len(files) == 2 and not list(tmp_path.glob("_*"))
     assert gzip.decompress(files[0].read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n")
     assert len(WarcReader(str(tmp_path), RECORDS, 5000, False).partitions()) > 10
-    assert sorted(row["payload"] for row in read(tmp_path, partition_bytes=5000)) == sorted(payloads)
+    in_parts = read(tmp_path, partition_bytes=5000)
+    assert sorted(row["payload"] for row in in_parts) == sorted(payloads)

@@ -68,8 +68,8 @@ class Layout:
                 headed.add(element.parent)
                 if element.tag == "article" or 2 * _within(self._plain, element) > self._plain[-1]:
                     wrappers.add(element)
-            is_whole_page = element.tag == "form" and element.end - element.first == len(page.blocks)
-            if element.kind == "main" or element in wrappers or is_whole_page:
+            is_page_form = element.tag == "form" and element.end - element.first == len(page.blocks)
+            if element.kind == "main" or element in wrappers or is_page_form:
                 wrappers.update((element, element.parent))
         return wrappers
 
@@ -85,7 +85,8 @@ class Layout:
 
         headlines = [block for block in free if block.element.tag == "h1"]
         headline = max(headlines, key=lambda block: self._of(block).in_content, default=None)
-        body = self._body([block for block in free if block is not headline], headline, slots, usual)
+        others = [block for block in free if block is not headline]
+        body = self._body(others, headline, slots, usual)
         first, end = self._extent(free, body, headline)
 
         def novelty(block: Block) -> float:

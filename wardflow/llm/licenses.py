@@ -53,7 +53,7 @@ _LONGEST_INSERTION = 8
 
 @dataclass(frozen=True)
 class Finding:
-    """A notice at the characters from ``start`` up to ``end``, and how it differs from its template.
+    """A notice from character ``start`` up to ``end``, and how it differs from its template.
 
     The ``verdict`` is "exact", "reworded", or "altered" if a difference may change the terms.
     """
@@ -134,7 +134,8 @@ class _Wording:
             return None
         passages: list[list] = []
         for run in SequenceMatcher(None, self.words, texts, False).get_matching_blocks()[:-1]:
-            if passages and run.b - passages[-1][-1].b - passages[-1][-1].size <= _LONGEST_INSERTION:
+            before = passages[-1][-1] if passages else None
+            if before and run.b - before.b - before.size <= _LONGEST_INSERTION:
                 passages[-1].append(run)
             else:
                 passages.append([run])

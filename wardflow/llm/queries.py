@@ -1,7 +1,7 @@
 """Ready-made jobs: each operator with its production settings, over the tables of one folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
+toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html) as ``<name>.parquet``.
 The SQL constants state three of the results independently, for DuckDB.
 """
 
@@ -121,7 +121,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def shard_plan(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
     """Give every document a shard and a slot.
 
-    The ``law`` is equal bytes. It promises nothing about one more shard, so ``grown_shard`` is null.
+    The ``law`` is equal bytes. It says nothing about one more shard, so ``grown_shard`` is null.
     """
     plan = sharding.assign_shards(read_table(spark, folder, "documents"), shards)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")

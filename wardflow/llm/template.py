@@ -140,7 +140,7 @@ def _frequent_tokens(outlines: DataFrame, min_pages: int, min_share: float) -> D
 
 
 def _usual_spans(outlines: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each class's ``first`` and ``last`` tag, and the ``pages`` on which it nests in that order."""
+    """Each class's ``first`` and ``last`` tag, and the ``pages`` that nest it in that order."""
 
     def check(batch: pa.RecordBatch) -> dict:
         def by_token(members: list[dict]) -> dict[int, tuple[int, bool]]:

@@ -196,7 +196,8 @@ def _descend(
         for feature in visiting:
             texts, lost, gained = texts_with[feature], losing[feature], gaining[feature]
             scores = logistic(sums[texts] + bias)
-            slope = (scores - labels[texts]).sum() + costs[feature] * (1 + _RIDGE * weights[feature])
+            slope = (scores - labels[texts]).sum()
+            slope += costs[feature] * (1 + _RIDGE * weights[feature])
             curvature = scores @ (1 - scores) + costs[feature] * _RIDGE
             if len(lost) or len(gained):
                 slope += stiffness[lost] @ shifts[lost] - stiffness[gained] @ shifts[gained]
