@@ -71,10 +71,13 @@ class _Dice(random.Random):
 
 def write_awkward_extract(folder: Path, seed: int) -> str:
     dice = _Dice(seed)
+    records = _people_and_places(dice) | _care(dice)
+    # Among so many null dates, chance alone leaves nobody whose care is known to have ended.
+    records["patient"].append((900,))
+    records["patient_examination"].append((1, 900, datetime(2020, 12, 31)))
     return write_extract(
         folder,
-        **_people_and_places(dice),
-        **_care(dice),
+        **records,
         bed_change=_bed_changes(dice),
         import_line=[(number, *line) for number, line in enumerate(_lines(dice), start=1)],
     )

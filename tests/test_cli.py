@@ -34,7 +34,8 @@ def test_build_then_import_then_query(spark, awkward_dir, tmp_path, capsys):
 def test_csv_files_are_imported_and_sql_shows_the_age(spark, tmp_path, capsys):
     # A patient made up for the test.
     file, root = tmp_path / "patients.csv", str(tmp_path / "warehouse")
-    file.write_text('patient_id,first_name,last_name,birth_date,sex\n7,Ida,"Voss, jr",1944-01-01,F\n')
+    header = "patient_id,first_name,last_name,birth_date,sex"
+    file.write_text(f'{header}\n7,Ida,"Voss, jr",1944-01-01,F\n')
     main(["import_csv", root, "patient", str(file)])
     main(["sql", root, "SELECT concat(last_name, ' is ', age) FROM patient"])
     assert "Voss, jr is 77" in capsys.readouterr().out

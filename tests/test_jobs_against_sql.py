@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_rows, plan_of, run_sql, write_extract
@@ -10,12 +13,17 @@ from wardflow.plans.specs import spec_of
 
 STATED = [name for name, job in JOBS.items() if spec_of(job)]
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+JOB_LIST = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+# The jobs whose column types the documentation promises.
+TYPED = dict(re.findall(r"^\| `(\w+)` \|.*\| (\w+ \w+(?:, \w+ \w+)*) \|$", JOB_LIST, re.MULTILINE))
 
 
 def check(spark, name: str, folder: str):
     result = JOBS[name](spark, folder)
     columns, expected = run_sql(folder, spec_of(JOBS[name]))
     assert result.columns == columns
+    if name in TYPED:
+        assert ", ".join(map(" ".join, result.dtypes)) == TYPED[name]
     assert_same_rows(result, expected)
     return result, expected
 
@@ -30,8 +38,7 @@ def test_on_a_realistic_extract(spark, sample_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows_with_the_plans_of_a_cluster(spark, awkward_dir, as_on_a_cluster, name):
     _, expected = check(spark, name, awkward_dir)
-    # With this many null dates, no patient's care is known to have ended.
-    assert expected or name == "archive_inactive_patients"
+    assert expected
 
 
 @pytest.mark.parametrize("name", JOBS)

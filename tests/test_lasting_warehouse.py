@@ -109,7 +109,8 @@ def test_rotation_reaches_every_table_with_a_status(spark, tmp_path, warehouse):
     status = F.col("current_condition")
     readings = [Cipher(spark, key).try_decrypt(status) for key in (KEY, OTHER_KEY)]
     for part in ("", "_rejects", "_displaced", "_archive"):
-        assert rows_of(warehouse.read(f"medical_history{part}").select(readings)) == [(None, "Cured")]
+        stored = warehouse.read(f"medical_history{part}")
+        assert rows_of(stored.select(readings)) == [(None, "Cured")]
 
 
 def test_repeated_history_counts_once_after_a_rotation(spark, awkward_dir, warehouse, monkeypatch):
@@ -119,7 +120,8 @@ def test_repeated_history_counts_once_after_a_rotation(spark, awkward_dir, wareh
     expected = sql_rows(awkward_dir, spec_of(views.conditions_and_prognosis))
     report = views.conditions_and_prognosis(spark, awkward_dir, warehouse.root, OTHER_KEY)
     assert_same_rows(report, expected)
-    assert views.conditions_and_prognosis(spark, awkward_dir, warehouse.root).count() == len(expected)
+    keyless = views.conditions_and_prognosis(spark, awkward_dir, warehouse.root)
+    assert keyless.count() == len(expected)
 
 
 def test_a_refill_that_is_refused_leaves_the_old_rows(spark, warehouse):
@@ -156,15 +158,17 @@ def board_by_single_statements(spark, feed: list[tuple]) -> list[tuple]:
         own = [levels[bed] for bed, holder in taken if holder == patient]
         level = max(filter(None, own), default=None)
         days = (FEED_END_CLOCK.date() - admitted.date()).days if admitted else 0
-        board += [(key, patient, ages[patient], days, len(own), level, free[level])] * (not discharged)
+        if not discharged:
+            board.append((key, patient, ages[patient], days, len(own), level, free[level]))
     return board
 
 
 @pytest.mark.parametrize("extract", ["sample_dir", "awkward_dir"])
-def test_the_board_follows_the_feed_statement_by_statement(spark, request, tmp_path, warehouse, extract):
+def test_the_board_follows_each_statement(spark, request, tmp_path, warehouse, extract):
     folder, quiet = request.getfixturevalue(extract), tmp_path / "quiet"
-    records = {name: sql_rows(folder, f"FROM {name}") for name in ("patient", "bed", "admission", "patient_bed")}
-    before = rows_of(changes.live_inpatient_board(spark, write_extract(quiet, **records), warehouse.root))
+    names = "patient", "bed", "admission", "patient_bed"
+    no_feed = write_extract(quiet, **{name: sql_rows(folder, f"FROM {name}") for name in names})
+    before = rows_of(changes.live_inpatient_board(spark, no_feed, warehouse.root))
     feed = sql_rows(folder, "SELECT DISTINCT * FROM bed_change ORDER BY statement_id, change_id")
     expected = board_by_single_statements(spark, feed)
     assert rows_of(expected) != before

@@ -35,8 +35,8 @@ def feeds(job, steps) -> dict[str, list[tuple]]:
     if job is streams.stream_severe_alerts:
         results = [(1, 1, at, None, "Severe") for _, at in times]
         return {"admission": [(n, 1, at) for n, at in times], "patient_examination": results}
-    ends = [(n, at, at if n % 3 else None) for n, at in times]
-    return {"bed_change": [(n, n, "update", at, at, 1 + n % 2, 1, 1, at, end) for n, at, end in ends]}
+    rows = [(n, n, "update", at, at, 1 + n % 2, 1, 1, at, at if n % 3 else None) for n, at in times]
+    return {"bed_change": rows}
 
 
 def run_for_long(spark, job, root: Path) -> None:

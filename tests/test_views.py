@@ -58,5 +58,6 @@ def test_defining_the_views_runs_no_job(spark, sample_dir):
 
 
 def test_a_filter_on_one_patient_reaches_every_scan(spark, small_ward, as_on_a_cluster):
-    plan = plan_of(views.patient_distribution(spark, small_ward).where("patient_id = 2"), "formatted")
+    report = views.patient_distribution(spark, small_ward)
+    plan = plan_of(report.where("patient_id = 2"), "formatted")
     assert plan.count("EqualTo(patient_id,2)") == plan.count("ReadSchema") > 2

@@ -71,10 +71,9 @@ def _orphans_of(source: TableSource, table: Table) -> DataFrame:
         known = rules.parent_rows(source, field).select(field.name, F.lit(True).alias(found))
         rows = spread_join(rows, known, field.name, "left")
         references += [F.lit(field.name), F.when(F.isnull(found), F.col(field.name))]
-    stacked = F.stack(F.lit(len(table.foreign_keys)), *references).alias("column_name", "missing_id")
-    name = F.lit(table.name).alias("table_name")
-    return filled(rows.select(name, _row_key(table), stacked), "missing_id").select(
-        "table_name", "column_name", "row_key", "missing_id"
+    each = F.stack(F.lit(len(table.foreign_keys)), *references).alias("column_name", "missing_id")
+    return filled(rows.select(_row_key(table), each), "missing_id").select(
+        F.lit(table.name).alias("table_name"), "column_name", "row_key", "missing_id"
     )
 
 

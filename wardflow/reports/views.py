@@ -86,7 +86,8 @@ def patient_distribution(
     """Where admitted patients live: one row per patient, address and admission."""
     residents = filterable_join(patient_address.distinct(), with_age(patient, clock), "patient_id")
     grids = tile_grids(admission, patient_address, "patient_id")
-    return tiled_join(admission, residents, grids, ["admission_id"], patient_address.columns).select(
+    stays = tiled_join(admission, residents, grids, ["admission_id"], patient_address.columns)
+    return stays.select(
         "patient_id", "sex", "age", "city", "state_name", "zip_code", "admission_date"
     )
 

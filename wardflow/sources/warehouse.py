@@ -98,7 +98,9 @@ class Snapshot:
         later, layer, removed = folders[len(base) :], F.col("_layer"), F.col("_removed")
         is_patch = layer.isin([n for n, folder in enumerate(later, 1) if folder in entry.patches])
         changes = self._scan_layers(marked, later).withColumn("_removed", is_patch & removed)
-        oldest = self._scan(marked, base).withColumns({"_removed": F.lit(False), "_layer": F.lit(0)})
+        oldest = self._scan(self.schema(name), base).select(
+            "*", F.lit(False).alias("_removed"), F.lit(0).alias("_layer")
+        )
 
         overriding = changes.where(~removed.eqNullSafe(False))
         newest = overriding.groupBy(*entry.patch_key).agg(F.max(layer).alias("_newest"))
@@ -106,7 +108,7 @@ class Snapshot:
         return rows.where(layer >= F.zeroifnull("_newest")).drop("_layer", "_newest")
 
     def _scan_layers(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        """One scan of all the folders, with the place of each row's folder, from 1, as ``_layer``."""
+        """One scan of the folders, with the place of each row's folder, from 1, as ``_layer``."""
         names = [folder.split("/")[1] for folder in folders]
         path = F.col("_metadata.file_path")
         places = [F.when(path.contains(name), place) for place, name in enumerate(names, 1)]
