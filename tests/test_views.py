@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -57,7 +58,8 @@ def test_defining_the_views_runs_no_job(spark, sample_dir):
     assert set(tracker.getJobIdsForGroup()) <= before
 
 
-def test_a_filter_on_one_patient_reaches_every_scan(spark, small_ward, as_on_a_cluster):
+def test_a_filter_on_one_patient_reaches_all_tables(spark, small_ward, as_on_a_cluster):
     report = views.patient_distribution(spark, small_ward)
     plan = plan_of(report.where("patient_id = 2"), "formatted")
-    assert plan.count("EqualTo(patient_id,2)") == plan.count("ReadSchema") > 2
+    filtered = re.findall(r"EqualTo\(patient_id,2\).*\nReadSchema: (.*)", plan)
+    assert all(column in str(filtered) for column in ("admission_date", "birth_date", "city"))

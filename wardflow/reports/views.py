@@ -84,10 +84,9 @@ def patient_distribution(
     patient: DataFrame, patient_address: DataFrame, admission: DataFrame, clock: Clock = None
 ) -> DataFrame:
     """Where admitted patients live: one row per patient, address and admission."""
-    residents = filterable_join(patient_address.distinct(), with_age(patient, clock), "patient_id")
-    grids = tile_grids(admission, patient_address, "patient_id")
-    stays = tiled_join(admission, residents, grids, ["admission_id"], patient_address.columns)
-    return stays.select(
+    stays = filterable_join(admission, with_age(patient, clock), "patient_id")
+    homes, grids = patient_address.distinct(), tile_grids(admission, patient_address, "patient_id")
+    return tiled_join(stays, homes, grids, ["admission_id"], homes.columns).select(
         "patient_id", "sex", "age", "city", "state_name", "zip_code", "admission_date"
     )
 
