@@ -24,7 +24,7 @@ from wardflow.operators.numbering import number_rows
 from wardflow.sources.scratch import materialize
 
 # The encoder goes through all words that it remembers once per slice, so slices are large.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def pack_documents(

@@ -21,11 +21,19 @@ from wardflow.sources.scratch import shared_folder
 # Arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts: WeakSet = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let executors import this package without installing it, through the shared folder."""
+    """Let executors import this package without installing it, through the shared folder.
+
+    Unless the session says otherwise, batches for Python are also kept to 8 MB. Each is buffered
+    several times outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
     context = spark.sparkContext
     package = Path(__file__).parents[1]
     if context in _supplied_contexts or not package.is_dir():

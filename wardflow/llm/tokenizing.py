@@ -14,7 +14,7 @@ from wardflow.llm.words import WHITE_SPACE, Ragged
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 24 << 20
 _BYTES_PER_CALL = 1 << 12
 _PROBE = ("It's", "1984,", "naïve", "-", "(reader)", "of", "the")
 
@@ -48,6 +48,8 @@ class Encoder:
             each = [np.array(self._encode(text.as_py()).ids, ID_TYPE) for text in texts]
             return Ragged.of_sizes(np.concatenate(each), [len(ids) for ids in each])
 
+        # Arrow would hold on to the large hash table of the call before.
+        pa.default_memory_pool().release_unused()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
