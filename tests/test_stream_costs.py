@@ -16,7 +16,7 @@ from wardflow.session import side_by_side
 from wardflow.sources.extract import Extract
 from wardflow.sources.warehouse import MAX_FOLDERS, Warehouse
 
-HISTORY, BATCHES = 3000, 34
+HISTORY = 3000
 # The tables in which each stream keeps what grows with its history.
 GROWING = {
     streams.stream_discharge: ["discharge_update_log", "discharge_effect"],
@@ -61,13 +61,15 @@ def run_for_long(spark, job, root: Path) -> None:
         file.with_name(f".{file.name}.crc").unlink()
         file.write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
 
-    steps, written = range(HISTORY + 5, HISTORY + 5 + BATCHES), rows_written()
+    # A discharge batch has many steps, so that stream runs only until its folders have been merged.
+    batches = MAX_FOLDERS + 2 if job is streams.stream_discharge else 34
+    steps, written = range(HISTORY + 5, HISTORY + 5 + batches), rows_written()
     for step in steps:
         deliver(feeds(job, [step]), step)
     result = job(spark, str(live), warehouse.root)
     tables = warehouse.snapshot()
-    assert max(tables.notes.values()) == BATCHES
-    assert rows_written() - written <= 12 * BATCHES
+    assert max(tables.notes.values()) == batches
+    assert rows_written() - written <= 12 * batches
     assert max(len(tables.locations(name)) for name in tables.tables()) <= MAX_FOLDERS
 
     for file, content in intact.items():

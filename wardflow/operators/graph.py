@@ -107,6 +107,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         offered = union_all(offers).withColumn("improved", F.lit(True))
         best = _nearest(union_all([known, offered]), "group", "improved")
         frontier = materialize(best.where("improved").drop("improved"))
+        if len(improvements) > _ITERATIONS_PER_WRITE:
+            improvements = [materialize(_nearest(known, "group"))]
         improvements.append(frontier)
 
     reached = _nearest(union_all(improvements), "group")
