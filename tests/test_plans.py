@@ -1,11 +1,14 @@
-"""Jobs must not read their sources again and again once tables are large."""
+"""Jobs must not read or shuffle their sources again and again once tables are large."""
 
 from __future__ import annotations
 
 import pytest
 
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of, settings
+from wardflow.integrity.rules import judge
 from wardflow.plans import audits, patients, stays
+from wardflow.schema import ADMISSION, TREATMENT_RESULT
+from wardflow.sources.extract import Extract
 
 
 def scans_of(rows, table: str) -> int:
@@ -23,3 +26,16 @@ def test_slicing_hot_groups_adds_no_scan_of_the_source(spark, awkward_dir, reque
 
 def test_all_references_of_a_table_are_checked_in_one_scan(spark, awkward_dir, as_on_a_cluster):
     assert scans_of(audits.check_foreign_key(spark, awkward_dir), "treatment_result") == 1
+
+
+@pytest.mark.parametrize("table", [ADMISSION, TREATMENT_RESULT], ids=lambda table: table.name)
+def test_judging_in_bulk_shuffles_no_rows_and_changes_no_verdict(spark, sample_dir, table):
+    extract = Extract(spark, sample_dir)
+    rows = extract.read(table.name)
+    # The patients are above this size, and the faulty ids below it.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        direct, in_bulk = judge(rows, table, extract), judge(rows, table, extract, in_bulk=True)
+        assert "Exchange hashpartitioning" in plan_of(direct)
+        assert "Exchange hashpartitioning" not in plan_of(in_bulk)
+        assert not in_bulk.where("verdict = 'unknown_patient'").isEmpty()
+        assert_same_rows(in_bulk, direct)

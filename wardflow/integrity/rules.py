@@ -15,9 +15,10 @@ from wardflow import schema
 from wardflow.functions.logic import any_of, first_label
 from wardflow.functions.text import is_word, printed_length
 from wardflow.functions.time import Clock, age
-from wardflow.operators.joins import spread_join
+from wardflow.operators.joins import fits_a_broadcast, spread_join
 from wardflow.schema import Field, Table
 from wardflow.sources.extract import TableSource, catalog_entries
+from wardflow.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 MALFORMED = "malformed"
@@ -25,6 +26,9 @@ NULL_KEY = "null_key"
 TOO_LONG = "too_long"
 DUPLICATE_KEY = "duplicate_key"
 
+# The standing of the parent that a foreign key names.
+_SOUND, _UNKNOWN, _TOO_YOUNG = range(3)
+
 
 def is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
@@ -78,19 +82,24 @@ def judge(
     parents: TableSource | None = None,
     clock: Clock = None,
     waive: Collection[str] = (),
+    in_bulk: bool = False,
 ) -> DataFrame:
     """Add ``verdict``: the name of the first rule that the row breaks, or ``accepted``.
 
     Parsed lines that carry the flag ``malformed`` get that verdict first. Rows may lack a key that
     is yet to be generated. ``waive`` names verdicts that are not to be given.
+
+    ``in_bulk`` is for large stored tables, and changes no verdict. A parent table that is too large
+    to broadcast then meets only the distinct ids, and just the faulty ids are joined to the rows.
+    As long as those are few, no row is shuffled.
     """
     looked_up = rows
     for field in table.foreign_keys:
-        facts = [F.lit(True).alias(f"_known_{field.name}")]
-        if table is schema.ADMISSION:
-            facts.append(age(F.col("birth_date"), clock).alias("_patient_age"))
-        known = parent_rows(parents, field).select(field.name, *facts)
-        looked_up = spread_join(looked_up, known, field.name, "left")
+        listed, unlisted = _standings(parents, table, field, clock), _UNKNOWN
+        if in_bulk and not fits_a_broadcast(listed):
+            ids = _with_standing(rows.select(field.name).distinct(), field, listed, unlisted)
+            listed, unlisted = materialize(ids.where(F.col(_standing(field)) != _SOUND)), _SOUND
+        looked_up = _with_standing(looked_up, field, listed, unlisted)
     rules = [rule for rule in _rules(table, rows.columns, clock) if rule[0] not in waive]
     verdict = first_label(rules, otherwise=ACCEPTED)
     return looked_up.select(*rows.columns, verdict.alias("verdict")).drop(MALFORMED)
@@ -103,6 +112,23 @@ def valid_rows(
     return judge(rows, table, parents, clock).where(is_accepted()).drop("verdict")
 
 
+def _standing(field: Field) -> str:
+    return f"_standing_of_{field.name}"
+
+
+def _standings(parents: TableSource, table: Table, field: Field, clock: Clock) -> DataFrame:
+    """The ids that a foreign key may name, each with its standing."""
+    standing = F.lit(_SOUND)
+    if table is schema.ADMISSION:
+        too_young = age(F.col("birth_date"), clock) < schema.MIN_ADMISSION_AGE
+        standing = F.when(too_young, _TOO_YOUNG).otherwise(_SOUND)
+    return parent_rows(parents, field).select(field.name, standing.alias(_standing(field)))
+
+
+def _with_standing(rows: DataFrame, field: Field, listed: DataFrame, unlisted: int) -> DataFrame:
+    return spread_join(rows, listed, field.name, "left").fillna({_standing(field): unlisted})
+
+
 def _rules(table: Table, given: Collection[str], clock: Clock) -> Iterator[tuple[str, Column]]:
     """Each verdict with the condition for it, in order of precedence."""
     if MALFORMED in given:
@@ -110,7 +136,7 @@ def _rules(table: Table, given: Collection[str], clock: Clock) -> Iterator[tuple
     yield NULL_KEY, any_of(F.col(name).isNull() for name in table.key if name in given)
     yield "null_reference", any_of(F.col(field.name).isNull() for field in table.foreign_keys)
     for field in table.foreign_keys:
-        yield f"unknown_{field.parent.noun}", F.col(f"_known_{field.name}").isNull()
+        yield f"unknown_{field.parent.noun}", F.col(_standing(field)) == _UNKNOWN
     # Overlong text in a coded column is reported as the wrong word that it also is.
     free_text = [field for field in sized_fields(table) if field.max_bytes or not field.allowed]
     yield TOO_LONG, any_of(map(is_too_long, free_text))
@@ -122,4 +148,5 @@ def _rules(table: Table, given: Collection[str], clock: Clock) -> Iterator[tuple
     if table is schema.PATIENT:
         yield "too_old", age(F.col("birth_date"), clock) >= schema.AGE_LIMIT
     if table is schema.ADMISSION:
-        yield "too_young", F.col("_patient_age") < schema.MIN_ADMISSION_AGE
+        (patient,) = table.foreign_keys
+        yield "too_young", F.col(_standing(patient)) == _TOO_YOUNG

@@ -70,7 +70,8 @@ def build_database(
     def load(table: Table) -> None:
         with warehouse.transaction() as tx:
             if not tx.has(rejects_of(table)):
-                rows = _one_per_key(judge(source.read(table.name), table, tx, clock), table)
+                judged = judge(source.read(table.name), table, tx, clock, in_bulk=True)
+                rows = _one_per_key(judged, table)
                 target = F.when(is_accepted(), table.name).otherwise(rejects_of(table))
                 written = Observation()
                 counted = seal(rows, table, cipher).observe(written, *_counts())

@@ -55,6 +55,12 @@ def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     return spread_join(left, keys, on, "left_anti").select(left.columns)
 
 
+def fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its estimate of their size, would broadcast these rows in a join."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a missing column is null."""
     rows = reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), frames)
