@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, settings
+from wardflow.changes.identity import duplicate_pairs
 from wardflow.operators.joins import spread_join
 from wardflow.operators.picking import top_per_group
 from wardflow.operators.tiling import tile_grids, tiled_join
+from wardflow.schema import PATIENT
 
 # Size limits scaled down, so that small tables are planned as a cluster plans huge ones.
 AS_IF_HUGE = {
@@ -74,6 +78,19 @@ def test_every_heavy_key_is_split_whichever_side_is_heavy(spark, monkeypatch):
     assert [key for key, rows, in_one_task in found if in_one_task > rows / 2] == [302]
 
 
+def test_the_pairs_of_a_placeholder_name_are_spread_and_complete(spark, monkeypatch):
+    monkeypatch.setattr("wardflow.operators.tiling._TILE_ROWS", 50)
+    # Registrations made up for the test: a placeholder name, and a typing error of it.
+    names = ["Unknown"] * 600 + ["Unknwn"] * 100
+    patients = [(n, name, "Person", date(1900, 1, 1)) for n, name in enumerate(names)]
+    pairs = duplicate_pairs(frame(spark, PATIENT, patients))
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("edits")).collect()
+    equal, near = (600 * 599 + 100 * 99) // 2, 600 * 100
+    assert sum(task[1] for task in tasks) == equal + near
+    assert sum(task[2] for task in tasks) == near
+    assert max(task[1] for task in tasks) < (equal + near) / 3
+
+
 def test_top_rows_are_cut_before_the_shuffle(lopsided):
     plan = plan_of(top_per_group(lopsided, ["key"], ["value"], 20, "place"))
     assert "row_number(), 20, Partial" in plan.split("Exchange")[1]

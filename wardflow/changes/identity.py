@@ -14,6 +14,7 @@ from wardflow.operators.graph import connected_components
 from wardflow.operators.joins import spread_join, union_all
 from wardflow.operators.picking import filled
 from wardflow.operators.spelling import one_edit_links, one_edit_pairs
+from wardflow.operators.tiling import tile_grids, tiled_join
 from wardflow.schema import PATIENT, SEXES, TABLES, Table
 from wardflow.session import side_by_side
 from wardflow.sources.scratch import materialize
@@ -31,21 +32,28 @@ def duplicate_pairs(patient: DataFrame) -> DataFrame:
     """Pairs with one birth date and one name in common, and the other name at most one edit apart.
 
     Spellings are matched first and expanded to patients last, so the work follows the result.
+    The pairs of a very common spelling, such as a placeholder name, are spread over many tasks.
     """
     spelling = ["birth_date", *_NAMES]
     people = filled(_cleaned(patient), *spelling)
-    spellings = people.groupBy(*spelling).agg(F.min("patient_id").alias("spelling_id"))
-    spellings = materialize(spellings)
+    spellings = materialize(
+        people.groupBy(*spelling).agg(
+            F.min("patient_id").alias("spelling_id"), (F.count("*") > 1).alias("shared")
+        )
+    )
     near = [
         one_edit_pairs(words, block, "spelling_id").withColumn("edits", F.lit(1))
         for words, block in _each_name_as_word(spellings, ["birth_date"])
     ]
-    same = F.col("spelling_id")
-    equal = spellings.select(same.alias("a"), same.alias("b"), F.lit(0).alias("edits"))
+    same, shared = F.col("spelling_id"), spellings.where("shared")
+    equal = shared.select(same.alias("a"), same.alias("b"), F.lit(0).alias("edits"))
 
-    bearers = spread_join(people, spellings, spelling).select("spelling_id", "patient_id")
-    pairs = spread_join(union_all([equal, *near]), bearers.toDF("a", "one"), "a")
-    pairs = spread_join(pairs, bearers.toDF("b", "other"), "b")
+    bearers = materialize(
+        spread_join(people, spellings, spelling).select("spelling_id", "patient_id")
+    )
+    ones = materialize(spread_join(union_all([equal, *near]), bearers.toDF("a", "one"), "a"))
+    others = bearers.toDF("b", "other")
+    pairs = tiled_join(ones, others, tile_grids(ones, others, "b"), ["one"], ["other"])
     return pairs.where((F.col("edits") == 1) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("patient_id"),
         F.greatest("one", "other").alias("other_patient_id"),
