@@ -61,34 +61,44 @@ def _with_baseline(daily: DataFrame) -> DataFrame:
     """``observed`` and ``expected`` admissions of every city in every week.
 
     The baseline is fitted twice, the second time with the unusual weeks set to what was expected.
+    A week without admissions is never unusual, so the first fit leaves those out.
     """
     observed, expected = F.col("observed"), F.col("expected")
     counts = daily.groupBy(*_PLACE, week_start("day").alias("week")).agg(
         F.sum("admissions").alias("observed")
     )
-    rough = _fit(materialize(counts).withColumn("typical", observed))
+    raw = materialize(counts).withColumn("typical", observed)
     unusual = log_poisson_tail(observed, expected) < math.log(_TYPICAL_ABOVE_P)
-    return _fit(rough.withColumn("typical", F.when(unusual, expected).otherwise(observed)))
+    calmed = _fit(raw, raw).withColumn("typical", F.when(unusual, expected).otherwise(observed))
+    return _fit(calmed, _with_empty_weeks(calmed))
 
 
-def _fit(counts: DataFrame) -> DataFrame:
-    """Learn ``expected`` from the ``typical`` counts.
+def _with_empty_weeks(counts: DataFrame) -> DataFrame:
+    """Every city in every week in which any city has a count, with zeros where it has none."""
+    calendar = counts.agg(F.collect_set("week")).scalar()
+    cities = counts.select(_PLACE).distinct().withColumn("calendar", calendar)
+    grid = cities.select(*_PLACE, F.explode("calendar").alias("week"))
+    return grid.join(counts, [*_PLACE, "week"], "left").fillna(0)
+
+
+def _fit(counts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Learn from the ``typical`` counts what is ``expected`` in each city and week of ``cells``.
 
     The expectation is the city's share of all admissions, times that week's total everywhere (the
     season and its waves), times how the rest of the city's state fared that week.
     """
     total = F.sum("typical")
     share = total / (counts.agg(total).first()[0] or 1)
-    seasons = counts.groupBy("week").agg(total.alias("everywhere"))
-    calendar = seasons.agg(F.collect_list(F.struct("week", "everywhere"))).scalar()
-    cities = counts.groupBy(*_PLACE).agg(share.alias("city_share"))
-    states = counts.groupBy("state_name").agg(share.alias("state_share"))
-    state_weeks = counts.groupBy("state_name", "week").agg(total.alias("in_state"))
-
-    grid = spread_join(cities, states, "state_name").withColumn("calendar", calendar)
-    grid = grid.select(*_PLACE, "city_share", "state_share", F.inline("calendar"))
-    grid = spread_join(grid, state_weeks, ["state_name", "week"], "left")
-    grid = grid.join(counts, [*_PLACE, "week"], "left").fillna(0)
+    margins = [
+        (["week"], total.alias("everywhere")),
+        (_PLACE, share.alias("city_share")),
+        (["state_name"], share.alias("state_share")),
+        (["state_name", "week"], total.alias("in_state")),
+    ]
+    grid = cells
+    for keys, margin in margins:
+        grid = spread_join(grid, counts.groupBy(keys).agg(margin), keys, "left")
+    grid = grid.fillna(0)
 
     rest_typical = F.col("in_state") - F.col("typical")
     rest_expected = (F.col("state_share") - F.col("city_share")) * F.col("everywhere")
