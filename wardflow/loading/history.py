@@ -55,7 +55,7 @@ def load_history(
     table = MEDICAL_HISTORY
     with warehouse.transaction() as tx:
         tx.declare(table)
-        judged = judge(medical_history, table, tx.or_else(parents), waive=[TOO_LONG])
+        judged = judge(medical_history, table, tx.or_else(parents), waive=[TOO_LONG], in_bulk=True)
         valid = judged.where(is_accepted()).drop("verdict")
         latest = greatest_per_key(valid, table.key, by=["start_date", "end_date", _STATUS])
         tx.replace(table.name, seal(latest, table, cipher))
