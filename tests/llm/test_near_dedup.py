@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import documents, edited, ids_of, prose, sql_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 from wardflow.llm import census, near_dedup, queries
 from wardflow.llm.parity import Similarity, band_sketches, bit_sketches
 from wardflow.llm.words import Ragged, mix
@@ -50,6 +50,7 @@ def tricky_rows():
 def small_cells(monkeypatch):
     monkeypatch.setattr(near_dedup, "_CELL_DOCUMENTS", 16)
     monkeypatch.setattr(census, "_KEYS_PER_BUCKET", 500)
+    monkeypatch.setattr(census, "_MAX_DIRECT_BUCKETS", 16)
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):
@@ -105,6 +106,26 @@ def test_a_hot_key_leaves_its_bucket_but_stays_shared():
     assert [key for key, count in Counter(salted).items() if count == 1] == [keys[1003]]
 
 
+@pytest.mark.parametrize(("direct_buckets", "legs"), [(1000, 1), (4, 2)])
+def test_the_census_counts_alike_on_either_route(spark, monkeypatch, direct_buckets, legs):
+    monkeypatch.setattr(census, "_KEYS_PER_BUCKET", 200)
+    monkeypatch.setattr(census, "_KEYS_PER_SHIPMENT", 400)
+    monkeypatch.setattr(census, "_MAX_DIRECT_BUCKETS", direct_buckets)
+    held = np.random.default_rng(2).integers(1, 40_000, size=(500, 40), dtype=np.uint64)
+    held[::3, 0] = 0
+
+    def keys_of(batch):
+        ids = batch["doc_id"].to_numpy()
+        yield mix(held[ids].ravel()), np.repeat(ids, held.shape[1])
+
+    docs = documents(spark, [(n, "") for n in range(len(held))]).select("doc_id", "text")
+    counts = census.shared_key_counts(docs.repartition(12), keys_of, held.size)
+    assert plan_of(counts).count("FlatMapGroupsInArrow") == legs
+    uses = Counter(held.ravel())
+    expected = [(n, sum(uses[key] > 1 for key in keys)) for n, keys in enumerate(held)]
+    assert_same_rows(counts, expected)
+
+
 def test_the_filter_keeps_columns_and_copes_with_null_and_repeated_ids(spark):
     text = prose(1, 100)
     rows = [(1, text), (1, text), (2, edited(text, 1, 1)), (3, None), (4, ""), (None, text)]

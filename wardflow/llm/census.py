@@ -3,11 +3,16 @@
 There is about one key for every word of the corpus, and nearly all are unique. So they travel
 packed, as 32 bits each under a bucket number that holds further bits. Keys that agree only in
 those bits count as shared: a count may be a little too high, but is never too low.
+
+Buckets multiply with the corpus, until a task would have a single key for each. Keys then go in
+two legs, first to a district of buckets and from there to their own, and parcels stay well filled.
+No shared key is lost on either route.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +27,9 @@ KeyMaker = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 _KEYS_PER_BUCKET = 1 << 19
 _KEYS_PER_SHIPMENT = 1 << 20
+# With more buckets than this, a shipment's parcels would be mostly wrapping.
+_MAX_DIRECT_BUCKETS = 1 << 14
+_PARCELS = "bucket long, residues binary, owners binary"
 
 
 def shared_key_counts(texts: DataFrame, keys_of: KeyMaker, total_keys: int) -> DataFrame:
@@ -31,31 +39,54 @@ def shared_key_counts(texts: DataFrame, keys_of: KeyMaker, total_keys: int) -> D
     """
     ship_library(texts.sparkSession)
     buckets = total_keys // _KEYS_PER_BUCKET + 1
+    if buckets <= _MAX_DIRECT_BUCKETS:
+        parcels = _shipped(texts, keys_of, buckets, np.uint32)
+    else:
+        districts = isqrt(buckets)
+        depots = total_keys // (districts * _KEYS_PER_SHIPMENT) + 1
+        parcels = _relayed(_shipped(texts, keys_of, districts, np.uint64), depots, buckets)
+    owners = parcels.groupBy("bucket").applyInArrow(_owners_of_shared_keys, "doc_id long")
+    return owners.groupBy("doc_id").agg(F.count("*").alias("shared"))
+
+
+def _shipped(texts: DataFrame, keys_of: KeyMaker, buckets: int, width: type) -> DataFrame:
+    """Parcels of the texts' keys, each cut down to an integer of that ``width``."""
 
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for batch in sliced(batches, "text"):
             waiting.extend(keys_of(batch))
             if sum(len(keys) for keys, _ in waiting) >= _KEYS_PER_SHIPMENT:
-                yield _parcels(waiting, buckets)
+                yield _parcels(waiting, buckets, width)
                 waiting = []
         if waiting:
-            yield _parcels(waiting, buckets)
+            yield _parcels(waiting, buckets, width)
 
     # A task that runs again must make the same shipments, so the order of its rows is fixed.
-    in_order = texts.sortWithinPartitions("doc_id")
-    parcels = in_order.mapInArrow(ship, "bucket long, residues binary, owners binary")
-    owners = parcels.groupBy("bucket").applyInArrow(_owners_of_shared_keys, "doc_id long")
-    return owners.groupBy("doc_id").agg(F.count("*").alias("shared"))
+    return texts.sortWithinPartitions("doc_id").mapInArrow(ship, _PARCELS)
+
+
+def _relayed(by_district: DataFrame, depots: int, buckets: int) -> DataFrame:
+    """Repack whole keys for their buckets. Each depot of a district gets about one shipment."""
 
+    def repack(parcels: pa.Table) -> pa.Table:
+        keys, owners = _unpacked(parcels, np.uint64)
+        order = np.argsort(owners)
+        return pa.table(_parcels([(keys[order], owners[order])], buckets, np.uint32))
 
-def _parcels(shipment: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.RecordBatch:
+    addressed = by_district.withColumn("depot", F.pmod(F.xxhash64("residues"), F.lit(depots)))
+    return addressed.groupBy("bucket", "depot").applyInArrow(repack, _PARCELS)
+
+
+def _parcels(
+    shipment: list[tuple[np.ndarray, np.ndarray]], buckets: int, width: type
+) -> pa.RecordBatch:
     keys, owners = map(np.concatenate, zip(*shipment, strict=True))
     _salt_frequent_keys(keys, salt=mix(owners[:1].view(np.uint64)))
     homes = ((keys >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(homes, kind="stable")
     used, sizes = np.unique(homes[order], return_counts=True)
-    residues = Ragged.of_sizes(keys[order].astype(np.uint32), sizes)
+    residues = Ragged.of_sizes(keys[order].astype(width), sizes)
     ids, compressor = Ragged.of_sizes(owners[order], sizes), zstandard.ZstdCompressor(level=1)
     steps = [compressor.compress(np.diff(ids[parcel], prepend=0)) for parcel in range(len(ids))]
     return pa.record_batch(
@@ -63,6 +94,12 @@ def _parcels(shipment: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.
     )
 
 
+def _unpacked(parcels: pa.Table, width: type) -> tuple[np.ndarray, np.ndarray]:
+    steps = map(zstandard.ZstdDecompressor().decompress, parcels["owners"].to_pylist())
+    owners = np.concatenate([np.frombuffer(parcel, np.int64).cumsum() for parcel in steps])
+    return Ragged.from_binary(parcels["residues"], width).values, owners
+
+
 def _salt_frequent_keys(keys: np.ndarray, salt: np.ndarray) -> None:
     """Of a key that a shipment has four times or more, leave two and rename the rest alike.
 
@@ -77,9 +114,7 @@ def _salt_frequent_keys(keys: np.ndarray, salt: np.ndarray) -> None:
 
 
 def _owners_of_shared_keys(parcels: pa.Table) -> pa.Table:
-    residues = Ragged.from_binary(parcels["residues"], np.uint32).values
-    steps = map(zstandard.ZstdDecompressor().decompress, parcels["owners"].to_pylist())
-    owners = np.concatenate([np.frombuffer(parcel, np.int64).cumsum() for parcel in steps])
+    residues, owners = _unpacked(parcels, np.uint32)
     ordered = np.sort(residues.astype(np.uint64) << 32 | np.arange(len(owners), dtype=np.uint64))
     same_as_next = np.append(ordered[1:] >> 32 == ordered[:-1] >> 32, False)
     shared = ordered[same_as_next | np.roll(same_as_next, 1)]
