@@ -3,6 +3,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import prose, sql_rows, with_clashing_columns
@@ -69,6 +70,22 @@ def test_a_hot_group_of_copies_and_odd_rows(spark, as_on_a_cluster):
     assert rows_of(sharding.assign_shards(docs.repartition(7), 5)) == rows_of(plan)
 
 
+def test_repeated_rows_and_null_ids_are_each_written_once(spark, as_on_a_cluster, tmp_path):
+    rows = [(n, prose(n, 30), "en") for n in range(200)] + [(None, "no id", "en")] * 60
+    rows += [(None, None), (None, ""), (7, "same id"), (8, "twice", "de"), (8, "twice", "fr")]
+    docs = corpus(spark, rows)
+    plan = sharding.assign_shards(docs, 2)
+    sharding.write_shards(docs, plan, str(tmp_path / "shards"))
+
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert_same_rows(written.select("document.*"), docs)
+    places = written.select("document.doc_id", "shard", "slot")
+    assert_same_rows(places, plan.select("doc_id", "shard", "slot"))
+    files = sorted(tmp_path.glob("shards/shard=0/*.parquet"))
+    slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(len(slots)))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 500_000)), (2, "short")]])
 def test_fewer_documents_than_shards(spark, rows):
     plan = sharding.assign_shards(corpus(spark, rows), 4).collect()

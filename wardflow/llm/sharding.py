@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.logic import constant
-from wardflow.llm.corpus import or_empty, settled
-from wardflow.operators.joins import spread_join
+from wardflow.llm.corpus import or_empty, settled, workspace
+from wardflow.operators.joins import anti_join, semi_join, spread_join, union_all
 from wardflow.operators.numbering import number_rows
 from wardflow.session import side_by_side
 from wardflow.sources.scratch import materialize
@@ -74,14 +74,11 @@ def assign_shards(
     """
     if (shards is not None and shards < 1) or target_bytes < 1 or not dimensions:
         raise ValueError("sharding needs a dimension and a positive number and size of shards")
-    content = or_empty("text").cast("binary")
     metadata = [F.col(name).alias(f"value_{axis}") for axis, name in enumerate(dimensions)]
     rows = materialize(
         docs.select(
-            "doc_id",
-            (F.length(content).cast("long") + ROW_OVERHEAD).alias("size"),
-            F.crc32(content).alias("text_crc32"),
-            F.xxhash64(content).alias("text_hash"),
+            *_identity(),
+            F.xxhash64(or_empty("text").cast("binary")).alias("text_hash"),
             F.struct("doc_id", *metadata).alias("metadata"),
         )
     )
@@ -100,11 +97,35 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write each ``document``, by its unique id, to ``shard=<n>`` in the order of ``slot``."""
-    whole = docs.select("doc_id", F.struct("*").alias("document"))
-    placed = spread_join(whole, assignment.select("doc_id", "shard", "slot"), "doc_id")
-    in_order = placed.repartition("shard").sortWithinPartitions("shard", "slot")
-    in_order.select("shard", "slot", "document").write.partitionBy("shard").parquet(folder)
+    """Write each row once, as a ``document`` in ``shard=<n>``, by the assignment made for them.
+
+    Rows that agree in id and text, null ids included, take their slots in turn. A large shard is
+    written by several tasks, and its files in the order of their names follow ``slot``.
+    """
+    whole = docs.select(F.struct(*_identity()).alias("key"), F.struct("*").alias("document"))
+    key = F.struct("doc_id", "size", "text_crc32").alias("key")
+    places = assignment.select(key, "shard", "slot")
+    with workspace(docs.sparkSession):
+        repeated = materialize(places.groupBy("key").count().where(F.col("count") > 1))
+        placed = [spread_join(whole, anti_join(places, repeated, "key"), "key")]
+        if not repeated.isEmpty():
+            placed.append(_in_turn(*(semi_join(rows, repeated, "key") for rows in (whole, places))))
+        in_order = union_all(placed).select("shard", "slot", "document").orderBy("shard", "slot")
+        in_order.write.partitionBy("shard").parquet(folder)
+
+
+def _identity() -> list[Column]:
+    """What an assignment says about which row it means."""
+    content = or_empty("text").cast("binary")
+    size = F.length(content).cast("long") + ROW_OVERHEAD
+    return [F.col("doc_id"), size.alias("size"), F.crc32(content).alias("text_crc32")]
+
+
+def _in_turn(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Pair the rows of each ``key`` one to one with its places, however many they are."""
+    told_apart = materialize(rows.withColumn("tie", F.monotonically_increasing_id()))
+    queue = number_rows(told_apart, ["key", "tie"], "turn")
+    return queue.join(number_rows(places, ["key", "shard", "slot"], "turn"), ["key", "turn"])
 
 
 def _with_group_metadata(rows: DataFrame, whole_up_to: float) -> DataFrame:
