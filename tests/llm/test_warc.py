@@ -14,9 +14,18 @@ from tests.support import assert_same_rows, plan_of
 from wardflow.llm import archiving, queries, warc_format
 from wardflow.llm.warc_source import RECORDS, WarcReader, WarcWriter, read_warc
 
-
-def read(path, *conditions, columns=RECORDS.names, partition_bytes=1 << 30):
-    reader = WarcReader(str(path), StructType([RECORDS[n] for n in columns]), partition_bytes, True)
+# The ways in which programs store a list of records.
+PACKINGS = [
+    b"".join,
+    lambda records: gzip.compress(b"".join(records)),
+    lambda records: b"".join(map(gzip.compress, records)),
+    lambda records: b"".join(warc_format.gzip_member(one, 1) for one in records),
+]
+
+
+def read(path, *conditions, columns=RECORDS.names, partition_bytes=1 << 30, search=False):
+    shape = StructType([RECORDS[name] for name in columns])
+    reader = WarcReader(str(path), shape, partition_bytes, True, search)
     assert reader.pushFilters(list(conditions)) == []
     batches = [batch for part in reader.partitions() for batch in reader.read(part)]
     return [row for batch in batches for row in batch.to_pylist()]
@@ -85,15 +94,7 @@ def test_unwanted_payloads_are_never_inflated(tmp_path):
         read(tmp_path)
 
 
-@pytest.mark.parametrize(
-    "pack",
-    [
-        b"".join,
-        lambda records: gzip.compress(b"".join(records)),
-        lambda records: b"".join(map(gzip.compress, records)),
-        lambda records: b"".join(warc_format.gzip_member(one, 1) for one in records),
-    ],
-)
+@pytest.mark.parametrize("pack", PACKINGS)
 def test_header_conditions_on_archives_of_any_make(tmp_path, pack):
     chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1\r\nc\r\n0\r\n\r\n"
     http = "Content-Type", "application/http"
@@ -133,3 +134,40 @@ def test_only_accepted_attempts_are_published_and_large_files_are_divided(tmp_pa
     assert len(WarcReader(str(tmp_path), RECORDS, 5000, False).partitions()) > 10
     in_parts = read(tmp_path, partition_bytes=5000)
     assert sorted(row["payload"] for row in in_parts) == sorted(payloads)
+
+
+@pytest.mark.parametrize("pack", PACKINGS)
+def test_searched_splits_give_every_record_once(tmp_path, pack):
+    decoys = b"\x1f\x8b\x08 WARC/1.1\r\n\r\n"
+    payloads = [decoys + Random(n).randbytes(37 * n % 900) for n in range(60)]
+    file = tmp_path / "a.warc"
+    file.write_bytes(pack([record("resource", payload) for payload in payloads]))
+    for size in (7, 500, 4000):
+        rows = read(file, partition_bytes=size, search=True)
+        assert [row["payload"] for row in rows] == payloads
+        assert len(read(file, columns=["record_type"], partition_bytes=size, search=True)) == 60
+
+    reader = WarcReader(str(file), RECORDS, 4000, False, True)
+    busy = sum(bool(list(reader.read(part))) for part in reader.partitions())
+    assert busy == 1 if pack is PACKINGS[1] else busy > 5
+
+
+@pytest.mark.parametrize("pack", [bytes, lambda one: gzip.compress(one, 0)])
+def test_a_split_inside_a_nested_archive_is_noticed(tmp_path, pack):
+    nested = pack(record("resource", b"inner")) * 100
+    (tmp_path / "a.warc").write_bytes(pack(record("response", nested)) * 2)
+    assert [row["payload"] for row in read(tmp_path, partition_bytes=1000)] == [nested] * 2
+    for columns in (RECORDS.names, ["record_type"]):
+        with pytest.raises(warc_format.CorruptArchive, match="without searchSplits"):
+            read(tmp_path, columns=columns, partition_bytes=1000, search=True)
+
+
+def test_any_header_field_can_be_a_column_with_pushed_conditions(spark, tmp_path):
+    language = "WARC-Identified-Content-Language"
+    named = [[(language, "deu")], [(language.lower(), "eng")], []]
+    records = [record("conversion", b"%d" % n, *named[n % 3]) for n in range(90)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    options = {"where": F.col(language) == "eng", "searchSplits": True, "partitionBytes": 3000}
+    english = read_warc(spark, str(tmp_path), [language, "payload"], **options)
+    assert f"EqualTo(`{language}`,eng)" in plan_of(english, "formatted")
+    assert_same_rows(english, [("eng", b"%d" % n) for n in range(1, 90, 3)])

@@ -6,6 +6,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterable
+from contextlib import suppress
 
 import pyarrow as pa
 
@@ -66,6 +67,24 @@ def split_http(block: bytes) -> tuple[str, bytes]:
     return head, body
 
 
+def find_record(file: pa.NativeFile, start: int, end: int) -> int:
+    """The first place from ``start`` on where a record seems to begin, or else ``end``.
+
+    A record inside another's payload looks the same. Reading up to such a place fails, because the
+    outer record is cut short, so a wrong find never goes unnoticed.
+    """
+    if not start:
+        return start
+    mark = _GZIP_MAGIC + b"\x08" if file.read_at(2, 0) == _GZIP_MAGIC else b"WARC/1."
+    for offset in range(start, end, _BUFFER_BYTES):
+        window = file.read_at(min(_BUFFER_BYTES, end - offset) + len(mark) - 1, offset)
+        for found in re.finditer(re.escape(mark), window):
+            with suppress(CorruptArchive, zlib.error):
+                if RecordReader(file, offset + found.start(), file.size()).next_header():
+                    return offset + found.start()
+    return end
+
+
 class _FileRange:
     """The bytes of a file from ``position`` up to ``end``, fetched a buffer at a time."""
 

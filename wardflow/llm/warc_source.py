@@ -83,9 +83,13 @@ def read_warc(
     Conditions on header columns are decided before a record's content is touched, and content is
     only inflated if ``payload`` or ``http_head`` is among the columns. A missing field is null. A
     folder without archives gives no rows, and a damaged file raises an error that names it.
+
+    Any column that ``RECORDS`` lacks is the header field of that name, such as ``WARC-IP-Address``.
     """
     register(spark)
-    reader = spark.read.format("warc").schema(StructType([RECORDS[name] for name in columns]))
+    types = {column.name: column.dataType for column in RECORDS}
+    shape = StructType([StructField(name, types.get(name, StringType())) for name in columns])
+    reader = spark.read.format("warc").schema(shape)
     records = reader.options(pushdown=where is not None, **options).load(path)
     if where is None:
         return records
@@ -106,6 +110,10 @@ class WarcDataSource(source.DataSource):
     it on, because Spark 4.1 applies the conditions last pushed into a loaded DataFrame to every
     other use of it as well. Writing takes ``fileBytes``, ``splitBytes`` and ``gzipLevel``, where 0
     gives plain files.
+
+    Archives written here note where they can be divided. With ``searchSplits``, tasks divide those
+    of other programs too, by searching for a record. It is off by default because the read fails
+    if a search ends inside a payload that is itself an archive.
     """
 
     @classmethod
@@ -117,8 +125,10 @@ class WarcDataSource(source.DataSource):
 
     def reader(self, schema: StructType) -> WarcReader:
         partition_bytes = int(self.options.get("partitionBytes", 32 << 20))
-        pushdown = self.options.get("pushdown", "false").lower() == "true"
-        return WarcReader(self.options["path"], schema, partition_bytes, pushdown)
+        pushdown, search = (
+            self.options.get(name, "").lower() == "true" for name in ("pushdown", "searchSplits")
+        )
+        return WarcReader(self.options["path"], schema, partition_bytes, pushdown, search)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -145,6 +155,7 @@ class WarcReader(source.DataSourceReader):
     schema: StructType
     partition_bytes: int
     pushdown: bool
+    search_splits: bool = False
     conditions: list[source.Filter] = field(default_factory=list)
 
     def pushFilters(self, filters: list[source.Filter]) -> list[source.Filter]:
@@ -152,7 +163,7 @@ class WarcReader(source.DataSourceReader):
         return [one for one in filters if one not in self.conditions]
 
     def partitions(self) -> list[Ranges]:
-        """Small files share a task. A large one is divided where its writer noted a record."""
+        """Small files share a task. A large one is divided at noted or searched records."""
         system, root = _locate(self.path)
         found = [system.get_file_info(root)]
         if not found[0].is_file:
@@ -160,7 +171,8 @@ class WarcReader(source.DataSourceReader):
             found = [file for file in below if file.is_file and _is_archive(file.path[len(root) :])]
         planned = [Ranges()]
         for file in sorted(found, key=lambda file: file.path):
-            starts = [0]
+            step = self.partition_bytes if self.search_splits else file.size + 1
+            starts = [0, *range(step, file.size, step)]
             noted = file.path + _SPLITS_SUFFIX
             if file.size > self.partition_bytes and system.get_file_info(noted).is_file:
                 with system.open_input_stream(noted) as splits:
@@ -188,18 +200,24 @@ class WarcReader(source.DataSourceReader):
     def _records(self, system: fs.FileSystem, path: str, start: int, end: int) -> Iterator[dict]:
         wants_content = {"http_head", "payload"} & set(self.schema.names)
         names = [(column, name.lower()) for column, name in HEADER_COLUMNS.items()]
+        further = [name for name in self.schema.names if name not in RECORDS.names]
         try:
             with system.open_input_file(path) as file:
+                if self.search_splits:
+                    start = warc_format.find_record(file, start, end)
+                    end = warc_format.find_record(file, end, file.size()) if start < end else end
                 archive = RecordReader(file, start, end)
                 while fields := archive.next_header():
-                    record = {column: fields.pop(name, None) for column, name in names}
+                    record = {name: fields.get(name.lower()) for name in further}
+                    record |= {column: fields.pop(name, None) for column, name in names}
                     record["content_length"] = int(record["content_length"])
                     if all(_holds(condition, record) for condition in self.conditions):
                         if wants_content:
                             record |= _content(archive.read_block(), record["content_type"])
                         yield record | {"headers": fields, "file": path}
         except (CorruptArchive, zlib.error) as error:
-            raise CorruptArchive(f"{path}: {error}") from error
+            advice = " (if it is sound, read it without searchSplits)" * self.search_splits
+            raise CorruptArchive(f"{path}: {error}{advice}") from error
 
 
 def _content(block: bytes, content_type: str | None) -> dict:
@@ -216,8 +234,9 @@ def _is_archive(relative_path: str) -> bool:
 def _is_on_header(condition: source.Filter) -> bool:
     if isinstance(condition, source.Not):
         return _is_on_header(condition.child)
-    is_known = isinstance(condition, (source.IsNull, source.IsNotNull, *_COMPARISONS))
-    return is_known and ".".join(condition.attribute) in HEADER_COLUMNS
+    if not isinstance(condition, (source.IsNull, source.IsNotNull, *_COMPARISONS)):
+        return False
+    return condition.attribute[0] in HEADER_COLUMNS or condition.attribute[0] not in RECORDS.names
 
 
 def _holds(condition: source.Filter, record: dict) -> bool | None:
