@@ -57,9 +57,10 @@ def load_courses(
     table = TREATMENT_RESULT
     with warehouse.transaction() as tx:
         tx.declare(table)
-        courses = treatment_result.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-        judged = judge(COURSE_LOAD.unseen(tx, courses), table, tx.or_else(parents))
-        accepted = COURSE_LOAD.record(tx, judged)
+        sent = COURSE_LOAD.unseen(tx, treatment_result.select(*table.columns))
+        judged = judge(sent, table, tx.or_else(parents), in_bulk=True)
+        courses = judged.groupBy(judged.columns).agg(F.count("*").alias("copies"))
+        accepted = COURSE_LOAD.record(tx, courses.select(*table.columns, "copies", "verdict"))
         tx.append(table.name, accepted.join(tx.read(table.name), list(table.key), "left_anti"))
 
 
@@ -88,6 +89,6 @@ def reload_table(
         tx.declare(table)
         tx.truncate(table.name)
         unkeyed = rows.withColumnRenamed(table.key[0], ledger.id_column)
-        judged = judge(unkeyed, table, tx.or_else(parents), clock)
+        judged = judge(unkeyed, table, tx.or_else(parents), clock, in_bulk=True)
         ledger.reset(tx)
         ledger.load_under_new_keys(tx, table, judged, order=[ledger.id_column])
