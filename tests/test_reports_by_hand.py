@@ -137,3 +137,60 @@ def test_courses_of_unknown_physicians_count_towards_what_is_expected(spark, tmp
         (2, 1, 0, 0.0, None),
         (3, 0, 0, 0.0, None),
     ]
+
+
+def test_no_bed_is_picked_from_several_open_assignments(spark, tmp_path):
+    folder = write_extract(
+        tmp_path,
+        admission=[(1, 7), (2, 8), (3, 9), (4, None), (5, 7, hour(0), hour(1))],
+        bed=[(1, 3)],
+        patient_bed=[(1, 1, 7), (2, 2, 7, None, hour(1)), (3, 1, 8), (4, 1, 8), (5, 99, 9), (6, 1)],
+    )
+    assert rows_of(beds.current_bed_lookup(spark, folder)) == [
+        (1, 7, 1, "found", 1, 3),
+        (2, 8, 2, "ambiguous", None, None),
+        (3, 9, 1, "found", 99, None),
+        (4, None, 0, "none", None, None),
+    ]
+
+
+def test_a_bed_taken_at_noon_is_occupied_and_one_left_at_noon_is_not(spark, tmp_path):
+    held = [(n, 1, n, at("2021-06-30 12:00"), at("2021-07-01 12:00")) for n in (1, 2)]
+    held += [(3, 3, 3, hour(0))]
+    folder = write_extract(tmp_path, bed=[(1, 2), (2, 2), (3, None)], patient_bed=held)
+    assert rows_of(beds.bed_occupancy_by_level(spark, folder)) == [
+        (2, date(2021, 6, 30), 2, 1, 0.5),
+        (2, date(2021, 7, 1), 2, 0, 0.0),
+    ]
+
+
+def test_only_the_latest_stay_and_bed_are_compared_and_only_by_day(spark, tmp_path):
+    admission = [(1, 1, hour(0), hour(1)), (2, 1), (3, 2, hour(0), hour(24, -1))]
+    admission += [(4, 3, hour(0)), (5, 3, hour(0), hour(5)), (6, 4), (7, 5)]
+    held = [(1, 1, 1, None, hour(23)), (2, 1, 2, None, hour(24)), (3, 1, 3)]
+    held += [(4, 1, 4, None, hour(2)), (5, 1, 6), (6, 1, None)]
+    folder = write_extract(tmp_path, admission=admission, patient_bed=held)
+    assert rows_of(beds.discharge_mismatches(spark, folder)) == [
+        (2, "dates_differ", 3, hour(24, -1), 2, hour(24)),
+        (3, "bed_not_released", 5, hour(5), 3, None),
+        (4, "stay_not_closed", 6, None, 4, hour(2)),
+        (5, "no_bed", 7, None, None, None),
+        (6, "no_admission", None, None, 5, None),
+    ]
+
+
+def test_of_equally_successful_treatments_the_less_used_ranks_first(spark, tmp_path):
+    given = [(1, 1, "Effective"), (2, 1, "Ineffective"), (2, 6, "effective "), (1, 6, None)]
+    given += [(1, kind, "Ineffective") for kind in (2, 3, 4, 5)] + [(3, 5, "Effective")]
+    courses = [(n, by, kind, 7, None, None, result) for n, (by, kind, result) in enumerate(given)]
+    folder = write_extract(
+        tmp_path,
+        treatment_result=courses * 2,
+        physician=[(1, None, None, "Lungs"), (2, None, None, "LUNGS "), (3,)],
+        care_catalog=[(kind, "treatment", None, "Rest") for kind in range(1, 7)],
+    )
+    assert rows_of(treatments.top_treatments_by_specialty(spark, folder)) == [
+        ("lungs", 1, 6, "Rest", 1, 1, 1.0),
+        ("lungs", 2, 1, "Rest", 2, 1, 0.5),
+        *(("lungs", kind + 1, kind, "Rest", 1, 0, 0.0) for kind in (2, 3, 4)),
+    ]
