@@ -40,6 +40,24 @@ def test_every_template_is_found_inside_a_comment(seed):
         assert text[found.start : found.end] == notice.rstrip(".") and found.saved_bytes > 0
 
 
+# Statements made up for the test.
+@pytest.mark.parametrize(
+    ("line", "expected"),
+    [
+        ("Released under the MIT License.", ("MIT", "exact", "")),
+        ("Copyright 2020 Nobody. All rights reserved.", ("LicenseRef-Reserved", "exact", "")),
+        ("Licensed under CC BY-NC 4.0.", ("CC-BY-NC-4.0", "exact", "")),
+        ("Shared under CC BY 4.0.", ("CC-BY-4.0", "exact", "")),
+        ("Licensed under the Apache License, Version 2.0.", ("Apache-2.0", "exact", "")),
+        ("Under the GNU General Public License, version 3.", ("GPL-3.0", "exact", "")),
+        ("Offered under the terms of the MIT Licence.", ("MIT", "reworded", "the terms of")),
+    ],
+)
+def test_a_one_line_notice_is_found_whatever_prose_precedes_it(line, expected):
+    missed = [n for n in range(2000) if verdicts(f"{prose(n, 20 + n % 150)}\n{line}") != [expected]]
+    assert missed == []
+
+
 # Statements made up for the test, some with deliberately changed terms.
 @pytest.mark.parametrize(
     ("text", "expected"),

@@ -1,10 +1,13 @@
 """Finding licence notices by conditional compression.
 
 The text around a cue word is a candidate block. It is compressed once on its own and once with
-each template as a raw Zstandard dictionary: a template that occurs in the block makes it smaller,
-however the notice is wrapped or lightly reworded. Compression cannot tell "version 2" from
-"version 3" or notice an added "not", so the templates that save most are compared with the block
-word by word, and the differences are reported.
+each template whose words it has as a raw Zstandard dictionary: a template that occurs in the block
+makes it smaller, however the notice is wrapped or lightly reworded. Compression cannot tell
+"version 2" from "version 3" or notice an added "not", so these templates are compared with the
+block word by word, and the differences are reported.
+
+The saving ranks the templates but rules none out, because the prose around a one-line notice
+shifts it by as many bytes as the notice saves.
 """
 
 from __future__ import annotations
@@ -45,7 +48,6 @@ _FINDINGS = (
     "doc_id long, license string, verdict string, start long, end long, saved_bytes long, "
     "similarity double, missing_words string, added_words string"
 )
-_MIN_SAVED_SHARE = 0.4
 _MIN_COVERAGE = 0.9
 _MIN_SIMILARITY = 0.7
 _LONGEST_INSERTION = 8
@@ -126,12 +128,13 @@ class _Wording:
         self.words = [word.text for word in _words(template.text)]
         self.compressor = _compressor(_spaced(self.words))
 
+    def may_be_among(self, present: set[str]) -> bool:
+        """Whether enough of its words are present. No comparison can succeed otherwise."""
+        return sum(word in present for word in self.words) >= _MIN_COVERAGE * len(self.words)
+
     def compare(self, block: list[_Word], saved: int) -> tuple[int, Finding] | None:
         """The number of matching words and the finding, if the block holds this wording."""
         texts = [word.text for word in block]
-        present = set(texts)
-        if sum(word in present for word in self.words) < _MIN_COVERAGE * len(self.words):
-            return None
         passages: list[list] = []
         for run in SequenceMatcher(None, self.words, texts, False).get_matching_blocks()[:-1]:
             before = passages[-1][-1] if passages else None
@@ -169,9 +172,6 @@ class LicenseScanner:
             raise ValueError("scanning needs templates, and each of them needs a cue word")
         self._wordings = [_Wording(template) for template in templates]
         self._plain = _compressor(b"")
-        self._full_savings = [
-            self._savings(wording.words, [wording])[0] for wording in self._wordings
-        ]
         # Twice the lengths in the templates, to allow for indents and comment marks.
         stretches = (part for template in templates for part in self._cue.split(template.text))
         self._margin = 2 * max(map(len, stretches)) + 20
@@ -207,18 +207,18 @@ class LicenseScanner:
         waiting = [block]
         while waiting:
             block = waiting.pop()
-            matches = (wording.compare(block, saved) for wording, saved in self._winners(block))
+            matches = (wording.compare(block, saved) for wording, saved in self._ranked(block))
             if best := max(filter(None, matches), key=_merit, default=None):
                 yield best
                 waiting.append([word for word in block if word.end <= best[1].start])
                 waiting.append([word for word in block if word.start >= best[1].end])
 
-    def _winners(self, block: list[_Word]) -> list[tuple[_Wording, int]]:
-        """The templates that save a good share of what they save on themselves, best first."""
+    def _ranked(self, block: list[_Word]) -> list[tuple[_Wording, int]]:
+        """Every template that the block may hold, with the bytes that it saves, best first."""
         words = [word.text for word in block]
-        ranked = zip(self._wordings, self._savings(words, self._wordings), self._full_savings)
-        winners = [(one, saved) for one, saved, full in ranked if saved >= _MIN_SAVED_SHARE * full]
-        return sorted(winners, key=lambda winner: -winner[1])
+        present = set(words)
+        possible = [wording for wording in self._wordings if wording.may_be_among(present)]
+        return sorted(zip(possible, self._savings(words, possible)), key=lambda pair: -pair[1])
 
     def _savings(self, words: list[str], wordings: list[_Wording]) -> list[int]:
         # The filler keeps Zstandard from storing a block uncompressed because it gains too little.
