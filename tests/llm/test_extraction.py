@@ -84,6 +84,58 @@ def test_templates_are_learnt_per_host_whatever_the_markup(spark, as_on_a_cluste
     assert extraction.main_text(page, Template()) != text
 
 
+def styled(made, style):
+    """A page and its article, with class names that only pages of this style have."""
+    return made[0].replace('class="', f'class="{style}'), made[1]
+
+
+def assert_articles(spark, hosts):
+    made = {
+        f"https://{host}.example.org/{n}": page
+        for host, site in hosts.items()
+        for n, page in enumerate(site)
+    }
+    rows = [(n, url, page) for n, (url, (page, _)) in enumerate(made.items())]
+    found = extraction.extract_main_text(pages(spark, rows)).select("url", "text").collect()
+    assert sorted(url for url, _ in found) == sorted(made)
+    wrong = [url for url, text in found if text != made[url][1]]
+    assert not wrong, f"{len(wrong)} of {len(made)} pages are wrong"
+
+
+def test_a_layout_is_learnt_however_small_its_share_of_the_host(spark, as_on_a_cluster):
+    common = [site_page("semantic", n) for n in range(1000, 1600)]
+    rare = [site_page("opaque", n) for n in range(1, 21)]
+    twelve = [styled(site_page("opaque", n), "abcdefghijkl"[n // 10]) for n in range(120)]
+    # A box that is commoner than the rare layout, and on just two of its pages.
+    boxed = [
+        (page.replace("</body>", '<div class="kk"></div></body>'), text)
+        for page, text in common[:30] + rare[:2]
+    ]
+    hosts = {
+        "minority": common[:200] + rare + rare[:2],
+        "even": twelve,
+        "nested": common + [(page.replace("<body>", "<body><div>"), text) for page, text in twelve],
+        "crossing": common[30:200] + rare[2:] + boxed,
+    }
+    assert_articles(spark, hosts)
+
+
+def test_rare_markup_in_articles_does_not_make_their_text_a_template(spark):
+    def quoting(number, visitor):
+        (page, text), quote = site_page("opaque", number), prose(4000 + number, 6)
+        page = page.replace("</h1>", f"</h1><blockquote>{quote}</blockquote>")
+        page = page.replace('"uu">', f'"uu">visitor {visitor} ')
+        return page, text.replace("\n\n", f"\n\n{quote}\n\n", 1)
+
+    usual = [site_page("opaque", n) for n in range(1, 100)]
+    hosts = {
+        "copies": usual + [quoting(101, visitor) for visitor in range(9)],
+        "few": usual + [quoting(n, 0) for n in range(100, 104)],
+        "one-shared-line": usual + [quoting(n, 0) for n in range(100, 130, 3)],
+    }
+    assert_articles(spark, hosts)
+
+
 def test_odd_rows_and_hosts_with_nothing_to_compare(spark):
     (page, text), huge = site_page("semantic", 4), prose(1, 400_000)
     cases = [

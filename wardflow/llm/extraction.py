@@ -10,8 +10,7 @@ from wardflow.llm.corpus import or_empty
 from wardflow.llm.layout import Layout
 from wardflow.llm.markup import Page
 from wardflow.llm.tasks import map_slices
-from wardflow.llm.template import Template, deduce_templates, per_host
-from wardflow.operators.joins import spread_join
+from wardflow.llm.template import Template, per_section, with_templates
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
@@ -22,8 +21,10 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
     The template's own text is removed, and of its slots those of the article are kept. Character
     references are decoded, white space within a block becomes one space, and blocks are joined by
     an empty line. A part of a template is learnt if ``min_pages`` and ``min_share`` of the host's
-    distinct pages have it. A page of a smaller host, or without a readable URL, is one big slot,
-    within which its markup and amounts of text decide. Of equally good slots the first is taken.
+    distinct pages have it. A layout below that share is learnt from its own pages in the same way,
+    if they hold ``min_pages`` different articles. A page of a smaller host, or without a readable
+    URL, is one big slot, within which its markup and amounts of text decide. Of equally good slots
+    the first is taken.
 
     Every row gets a result, repeated rows and null ids included, and other columns are ignored.
     Null html and pages without an article give the empty text. No page is too long.
@@ -32,12 +33,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
     named = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), host, or_empty("html")
     )
-    templated = spread_join(named, deduce_templates(named, min_pages, min_share), "host", "left")
+    templated = with_templates(named, min_pages, min_share)
     return map_slices(templated, _extract, "page_id long, url string, text string", "html")
 
 
 def _extract(batch: pa.RecordBatch) -> dict:
-    templates = per_host(batch, Template.of, "entries", "slots")
+    templates = per_section(batch, Template.of, "entries", "slots")
     texts = list(map(main_text, batch["html"].to_pylist(), templates))
     return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
 

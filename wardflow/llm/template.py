@@ -7,13 +7,15 @@ are the template, and the gaps that hold any other text are its slots.
 
 Vectors are aggregated as order-free hashes, so a host of any size is spread over all tasks. Only
 its template is gathered in one row, and that has at most the tokens of an average page divided by
-``min_share``.
+``min_share``. Layouts below that share are sections of the host, with templates of their own. There
+can be any number of those, so each page of such a host gathers just the parts that it has.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass, field
 from typing import TypeVar
 
@@ -21,11 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.corpus import settled
+from wardflow.llm.corpus import workspace
 from wardflow.llm.layout import Layout, SlotText
 from wardflow.llm.markup import Page
+from wardflow.llm.sections import host_of, in_sections
 from wardflow.llm.tasks import columns_of, map_slices
-from wardflow.operators.joins import spread_join
+from wardflow.operators.joins import anti_join, semi_join, spread_join
 from wardflow.sources.scratch import materialize
 
 Built = TypeVar("Built")
@@ -34,11 +37,13 @@ Built = TypeVar("Built")
 _VALID_SHARE = 0.9
 # Text with no element of its own could be a passage that a few articles happen to share.
 _PAGES_FOR_LOOSE_TEXT = 8
+_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_PAGE = ["host", "page"]
 
 
 @dataclass
 class Template:
-    """A host's template: its ``tags``, its ``fixed`` text, and what its ``slots`` tend to hold.
+    """A section's template: its ``tags``, its ``fixed`` text, and what its ``slots`` tend to hold.
 
     Each tag is listed with whether it opens and whether it closes the span of its class.
     """
@@ -77,43 +82,73 @@ class Template:
         return filled
 
 
-@settled
-def deduce_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """For pages with ``host`` and ``html``: each ``host``, its template ``entries`` and ``slots``.
+def with_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+    """Pages with ``host`` and ``html``, and the ``entries`` and ``slots`` of their templates.
 
-    A token counts if ``min_pages`` and ``min_share`` of the host's distinct pages have it.
+    A token counts if ``min_pages`` and ``min_share`` of the distinct pages of the host, or of one
+    of its sections, have it. Pages with the same ``section`` in the result have the same template.
     """
-    outlines = materialize(_outlines(pages.where(F.col("host").isNotNull())))
-    tokens = materialize(_frequent_tokens(outlines, min_pages, min_share))
-    templates = materialize(_entries(tokens, _usual_spans(outlines, tokens)))
-    return spread_join(templates, _slot_texts(outlines, templates), "host", "left")
-
-
-def per_host(batch: pa.RecordBatch, build: Callable[..., Built], *columns: str) -> Iterator[Built]:
-    """For each row, what ``build`` makes of columns that are the same for a whole host."""
+    pages, outside = pages.withColumn("source", F.unhex(F.sha2("html", 256))), copy_context()
+    with workspace(pages.sparkSession):
+        parsed = materialize(_outlines(pages.where(F.col("host").isNotNull())))
+        outlines = in_sections(parsed.drop("source").dropDuplicates(_PAGE), min_pages, min_share)
+        tokens = materialize(_frequent_tokens(outlines, min_pages, min_share))
+        learnt = materialize(_entries(tokens, _usual_spans(outlines, tokens)))
+
+        is_host = F.col("section") == F.col("host")
+        distinct = outlines.where(is_host).drop("section")
+        innermost = outlines.where(~is_host).groupBy(_PAGE).agg(F.max("section").alias("section"))
+        shared = anti_join(learnt.select(host_of("section"), "entries"), innermost, "host")
+        own = materialize(_page_entries(distinct, innermost, tokens, learnt))
+        slots = materialize(_slot_texts(_attach(distinct, shared, own, "page")))
+
+        sources = parsed.select(*_PAGE, "source").distinct()
+        own = spread_join(sources, _with_slots(own, slots, _PAGE), _PAGE).drop("page")
+        own = outside.run(materialize, own)
+        shared = outside.run(materialize, _with_slots(shared, slots, ["host"]))
+    return _attach(pages, shared, own, "source").drop("source")
+
+
+def per_section(
+    batch: pa.RecordBatch, build: Callable[..., Built], *columns: str
+) -> Iterator[Built]:
+    """For each row, what ``build`` makes of columns that are the same for a whole section."""
     built: dict[str | None, Built] = {}
-    for row, host in enumerate(batch["host"].to_pylist()):
-        if host not in built:
-            built[host] = build(*(batch[name][row].as_py() for name in columns))
-        yield built[host]
+    for row, section in enumerate(batch["section"].to_pylist()):
+        if section not in built:
+            built[section] = build(*(batch[name][row].as_py() for name in columns))
+        yield built[section]
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Each distinct page without its text: its ``tokens``, and its distinct ones as ``terms``."""
+    """Each page without its text: its ``tokens``, its distinct ones as ``terms``, its ``story``."""
 
     def outline(batch: pa.RecordBatch) -> dict:
-        parsed = [Page(html) for html in batch["html"].to_pylist()]
-        tokens, terms = [page.tokens for page in parsed], [_terms(page) for page in parsed]
-        return {"host": batch["host"], "tokens": tokens, "terms": terms}
+        columns = {"tokens": [], "terms": [], "story": []}
+        for page in map(Page, batch["html"].to_pylist()):
+            layout = Layout(page)
+            columns["tokens"].append(page.tokens)
+            columns["terms"].append(_terms(page, layout))
+            columns["story"].append(_story(page, layout))
+        return {"host": batch["host"], "source": batch["source"], **columns}
 
     term = "struct<token: long, role: long, times: int, chars: int, holder: int>"
-    schema = f"host string, tokens array<long>, terms array<{term}>"
-    outlines = map_slices(pages.select("host", "html"), outline, schema, "html")
-    return outlines.withColumn("page", F.xxhash64("tokens")).dropDuplicates(["host", "page"])
+    schema = f"host string, source binary, tokens array<long>, terms array<{term}>, story long"
+    outlines = map_slices(pages.select("host", "source", "html"), outline, schema, "html")
+    return outlines.withColumn("page", F.xxhash64("tokens"))
+
 
+def _story(page: Page, layout: Layout) -> int:
+    """A hash of what copies of an article share: their headings and its longest block."""
+    article = layout.article(dict.fromkeys(page.tokens, 0), {})
+    _, longest = max(((block.plain, block.token) for block in article), default=(0, 0))
+    headings = (block for block in page.blocks if block.element.tag in _HEADINGS)
+    shown = [block.token for block in headings if not layout.settings[block.element].furniture]
+    return hash((longest, *shown))
 
-def _terms(page: Page) -> list[tuple]:
-    layout, blocks = Layout(page), {block.token: block for block in page.blocks}
+
+def _terms(page: Page, layout: Layout) -> list[tuple]:
+    blocks = {block.token: block for block in page.blocks}
     terms = []
     for token, times in Counter(page.tokens).items():
         if block := blocks.get(token):
@@ -128,12 +163,12 @@ def _terms(page: Page) -> list[tuple]:
 def _frequent_tokens(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """Each frequent token with the hash of its occurrence ``vector`` and its ``support``."""
     vectors = (
-        outlines.select("host", "page", F.inline("terms"))
-        .groupBy("host", "token", "role")
+        outlines.select("section", "page", F.inline("terms"))
+        .groupBy("section", "token", "role")
         .agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("support"))
         .where(F.col("support") >= min_pages)
     )
-    counted = spread_join(vectors, outlines.groupBy("host").count(), "host")
+    counted = spread_join(vectors, outlines.groupBy("section").count(), "section")
     is_tag = F.col("role").isin(F.col("token"), F.bitwise_not("token"))
     frequent = counted.where(F.col("support") >= min_share * F.col("count"))
     return frequent.drop("count").withColumn("is_tag", is_tag)
@@ -147,24 +182,26 @@ def _usual_spans(outlines: DataFrame, tokens: DataFrame) -> DataFrame:
             return {member["token"]: (member["vector"], member["is_tag"]) for member in members}
 
         seen: Counter[tuple] = Counter()
-        hosts, sequences = batch["host"].to_pylist(), _sequences(batch)
-        for host, classes, sequence in zip(hosts, per_host(batch, by_token, "members"), sequences):
+        sections, sequences = batch["section"].to_pylist(), _sequences(batch)
+        known = per_section(batch, by_token, "members")
+        for section, classes, sequence in zip(sections, known, sequences):
             for vector, order in nested_classes(sequence, classes).items():
                 if tags := [token for token in order if classes[token][1]]:
-                    seen[host, vector, hash(tuple(order)), tags[0], tags[-1]] += 1
+                    seen[section, vector, hash(tuple(order)), tags[0], tags[-1]] += 1
         return columns_of([(*found, pages) for found, pages in seen.items()], schema)
 
-    schema = "host string, vector long, arrangement long, first long, last long, pages long"
+    schema = "section string, vector long, arrangement long, first long, last long, pages long"
     members = F.collect_list(F.struct("token", "vector", "is_tag")).alias("members")
-    candidates = tokens.groupBy("host").agg(members)
-    pages = spread_join(outlines.select("host", "tokens"), candidates, "host")
+    candidates = tokens.groupBy("section").agg(members)
+    pages = spread_join(outlines.select("section", "tokens"), candidates, "section")
     arrangements = (
         map_slices(pages, check, schema, "tokens")
-        .groupBy("host", "vector", "arrangement", "first", "last")
+        .groupBy("section", "vector", "arrangement", "first", "last")
         .agg(F.sum("pages").alias("pages"))
     )
     usual = F.max(F.struct("pages", "first", "last")).alias("usual")
-    return arrangements.groupBy("host", "vector").agg(usual).select("host", "vector", "usual.*")
+    spans = arrangements.groupBy("section", "vector").agg(usual)
+    return spans.select("section", "vector", "usual.*")
 
 
 def nested_classes(
@@ -195,11 +232,12 @@ def nested_classes(
 
 
 def _entries(tokens: DataFrame, classes: DataFrame) -> DataFrame:
-    """Gather each host's template. An invalid class falls apart into its single elements."""
+    """Gather each section's template. An invalid class falls apart into its single elements."""
     token, role, is_tag = F.col("token"), F.col("role"), F.col("is_tag")
-    elements = tokens.where(token == role).select("host", "role", F.col("vector").alias("around"))
-    judged = spread_join(tokens, classes, ["host", "vector"], "left")
-    judged = spread_join(judged, elements, ["host", "role"], "left")
+    around = F.col("vector").alias("around")
+    elements = tokens.where(token == role).select("section", "role", around)
+    judged = spread_join(tokens, classes, ["section", "vector"], "left")
+    judged = spread_join(judged, elements, ["section", "role"], "left")
     valid = F.col("pages") >= _VALID_SHARE * F.col("support")
     has_own_element = F.col("around") == F.col("vector")
     entry = F.struct(
@@ -209,15 +247,61 @@ def _entries(tokens: DataFrame, classes: DataFrame) -> DataFrame:
         (token == F.when(valid, F.col("last")).otherwise(F.bitwise_not(role))).alias("closes"),
     )
     printed = is_tag | has_own_element | (valid & (F.col("support") >= _PAGES_FOR_LOOSE_TEXT))
-    return judged.where(printed).groupBy("host").agg(F.collect_list(entry).alias("entries"))
+    return judged.where(printed).groupBy("section").agg(F.collect_list(entry).alias("entries"))
 
 
-def _slot_texts(outlines: DataFrame, templates: DataFrame) -> DataFrame:
-    """For each host, how much text its ``slots`` hold and how much of that is new."""
+def _page_entries(
+    outlines: DataFrame, innermost: DataFrame, tokens: DataFrame, templates: DataFrame
+) -> DataFrame:
+    """For each page of a divided host, the ``entries`` that it has of any section's template.
+
+    Its innermost section gives the classes, and other sections' tags are single elements. Text is
+    fixed if the sections that say so outweigh half of the pages that have it: a small section alone
+    would miss lines that it has too few pages to judge, and take ones that its articles share.
+    """
+    token, role, is_tag, key = F.col("token"), F.col("role"), F.col("is_tag"), ["host", "token"]
+    printed = templates.select("section", F.inline("entries")).drop("is_tag")
+    votes = (
+        semi_join(tokens, printed, ["section", "token"])
+        .groupBy(host_of("section"), token, role, is_tag)
+        .agg(F.sum("support").alias("votes"))
+    )
+    pages = semi_join(outlines.select(*_PAGE, "terms.token"), innermost, "host")
+    section = F.coalesce("section", "host").alias("section")
+    pages = pages.join(innermost, _PAGE, "left")
+    held = pages.select(*_PAGE, section, F.explode(token).alias("token"))
+    held = materialize(spread_join(held, votes, key))
+    counted = held.groupBy(*key, is_tag, "votes").count()
+    agreed = semi_join(held, counted.where(is_tag | (2 * F.col("votes") > F.col("count"))), key)
+    entry = F.struct(
+        token,
+        is_tag,
+        F.coalesce("opens", token == role).alias("opens"),
+        F.coalesce("closes", token == F.bitwise_not(role)).alias("closes"),
+    )
+    judged = spread_join(agreed, printed, ["section", "token"], "left")
+    return judged.groupBy(_PAGE).agg(F.collect_list(entry).alias("entries"))
+
+
+def _attach(pages: DataFrame, shared: DataFrame, own: DataFrame, key: str) -> DataFrame:
+    """Give each page its ``own`` template, found by ``key``, or else the one of its host."""
+    parts = shared.drop("host").columns
+    own = own.select("host", key, F.struct(parts).alias("own"))
+    joined = spread_join(spread_join(pages, own, ["host", key], "left"), shared, "host", "left")
+    section = F.concat_ws("/", "host", F.when(F.col("own").isNotNull(), F.hex(key)))
+    chosen = {part: F.coalesce(f"own.{part}", part) for part in parts}
+    return joined.withColumns({"section": section, **chosen}).drop("own")
+
+
+def _slot_texts(outlines: DataFrame) -> DataFrame:
+    """How much text each ``slot`` holds and how much of that is new, over all of its host's pages.
+
+    A small section alone would see too few pages to notice that an advert recurs.
+    """
 
     def fill(batch: pa.RecordBatch) -> dict:
         rows, columns = [], (batch["host"].to_pylist(), batch["texts"].to_pylist())
-        templates = per_host(batch, Template.of, "entries")
+        templates = per_section(batch, Template.of, "entries")
         for host, texts, template, sequence in zip(*columns, templates, _sequences(batch)):
             slots, begun = template.fill(sequence), set()
             for text in texts:
@@ -229,10 +313,10 @@ def _slot_texts(outlines: DataFrame, templates: DataFrame) -> DataFrame:
 
     schema = "host string, slot long, token long, chars long, begins boolean"
     texts = F.filter("terms", lambda term: term["chars"] > 0).alias("texts")
-    pages = spread_join(outlines.select("host", "tokens", texts), templates, "host")
+    pages = outlines.select("host", "section", "entries", "tokens", texts)
     novel = F.sum("chars")
-    slots = (
-        map_slices(pages, fill, schema, "tokens")
+    return (
+        map_slices(pages.where(F.col("entries").isNotNull()), fill, schema, "tokens")
         .groupBy("host", "slot", "token", "chars")
         .agg(F.count("*").alias("pages"), F.count_if("begins").alias("fillings"))
         .groupBy("host", "slot")
@@ -241,8 +325,14 @@ def _slot_texts(outlines: DataFrame, templates: DataFrame) -> DataFrame:
             (novel / F.sum(F.col("chars") * F.col("pages"))).alias("novelty"),
         )
     )
+
+
+def _with_slots(templates: DataFrame, slots: DataFrame, key: list[str]) -> DataFrame:
+    """Add to each template the ``slots`` that it can name."""
+    names = F.explode(F.array_append(F.col("entries.token"), F.lit(0).cast("long"))).alias("slot")
+    named = spread_join(templates.select(*key, names), slots, ["host", "slot"])
     described = F.collect_list(F.struct("slot", "typical", "novelty")).alias("slots")
-    return slots.groupBy("host").agg(described)
+    return templates.join(named.groupBy(key).agg(described), key, "left")
 
 
 def _sequences(batch: pa.RecordBatch) -> Iterator[list[int]]:
