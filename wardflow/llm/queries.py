@@ -1,8 +1,8 @@
 """Ready-made jobs: each operator with its production settings, over the tables of one folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html) as ``<name>.parquet``.
-The SQL constants state three of the results independently, for DuckDB.
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding) as ``<name>.parquet``. The SQL constants state some results independently, for DuckDB.
 """
 
 from __future__ import annotations
@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from wardflow.llm import (
     archiving,
+    clustering,
     decontamination,
     exact_dedup,
     extraction,
+    filter_audit,
     licenses,
+    minhash,
     near_dedup,
     packing,
     quality,
@@ -90,6 +93,79 @@ FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
 GROUP BY doc_id
 """
 
+MINHASH_DUPLICATES_SQL = r"""
+WITH RECURSIVE worded AS (
+  SELECT doc_id, regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x20\x09-\x0D]+') AS words
+  FROM documents
+), placed AS (
+  SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+  FROM worded
+), shingles AS (
+  SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER along, lead(word, 2) OVER along,
+                                    lead(word, 3) OVER along) AS shingle
+  FROM placed
+  WINDOW along AS (PARTITION BY doc_id ORDER BY place)
+  QUALIFY place <= greatest(n - 3, 1)
+), sized AS (
+  SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+  SELECT one.doc_id AS a, other.doc_id AS b
+  FROM sized one JOIN sized other USING (shingle)
+  GROUP BY one.doc_id, other.doc_id, one.size, other.size
+  HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
+), reached(doc_id, other) AS (
+  SELECT doc_id, doc_id FROM documents
+  UNION
+  SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, coalesce(min(size), 0) AS n_shingles, min(other) AS component_id,
+       min(other) = doc_id AS kept
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
+GROUP BY doc_id
+"""
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE worded AS (
+  SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS text,
+         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+  FROM documents
+), judged AS (
+  SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+         doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+         concat(if(len(words) < 50, 'A', ''),
+                if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+                if(100 * len(regexp_extract_all(text, '[A-Z]')) > 5 * length(text), 'C', ''),
+                if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+                if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', '')) AS fails
+  FROM worded
+), kinds AS (
+  SELECT part, good, toxic, fails, count(*) AS n FROM judged GROUP BY ALL
+), orders(filter_order) AS (
+  SELECT ''
+  UNION ALL
+  SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+  WHERE NOT contains(filter_order, letter)
+), walked AS (
+  SELECT *, filter_order[step] AS letter, contains(fails, letter) AS failing,
+         translate(fails, left(filter_order, step - 1), '') <> fails AS gone
+  FROM kinds, orders, range(1, 6) steps(step)
+  WHERE length(filter_order) = 5
+), counted AS (
+  SELECT part, filter_order, step::INT AS step, letter,
+         sum(if(NOT gone AND NOT failing, n, 0))::BIGINT AS kept,
+         sum(if(NOT gone AND failing, n, 0))::BIGINT AS removed,
+         sum(if(gone AND failing, n, 0))::BIGINT AS redundant,
+         sum(if(fails = letter, n, 0))::BIGINT AS unique_fails,
+         sum(if(NOT gone AND failing AND good, n, 0))::BIGINT AS good_lost,
+         sum(if(NOT gone AND failing AND toxic, n, 0))::BIGINT AS toxic_lost
+  FROM walked GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counted
+"""
+
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, without what its site prints around it."""
@@ -175,6 +251,37 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, folder, "documents"))
 
 
+def minhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group of those linked to it by 80% of their four-word shingles."""
+    return minhash.minhash_groups(read_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What the five screening filters, A to E, remove from each source in each of their orders."""
+    verdicts = filter_audit.screen(read_table(spark, folder, "documents"), carry=["source"])
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = (
+        read_table(spark, folder, "labels")
+        .groupBy("doc_id")
+        .agg(*(F.bool_or(holds).alias(name) for name, holds in marks.items()))
+    )
+    audit = filter_audit.audit_orders(
+        spread_join(verdicts, labels, "doc_id", "left"),
+        part=F.col("source"),
+        failures=dict(zip("ABCDE", map(F.col, filter_audit.SCREENS), strict=True)),
+        labels={name: F.col(name) for name in marks},
+    )
+    return audit.drop("filter")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among 40, with a digest by which to recognise the centroid."""
+    embeddings = read_table(spark, folder, "embeddings")
+    assigned = clustering.cluster_embeddings(embeddings, clusters=40, iterations=5, seed=2)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return assigned.withColumn("centroid_sha256", digest).drop("centroid")
+
+
 def _labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
     return read_table(spark, folder, "labels").select("doc_id", F.col(column).alias("label"))
 
