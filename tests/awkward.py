@@ -80,9 +80,24 @@ def write_awkward_extract(folder: Path, seed: int) -> str:
         **records,
         bed_change=_bed_changes(dice),
         import_line=[(number, *line) for number, line in enumerate(_lines(dice), start=1)],
+        **_side_lists(dice),
     )
 
 
+def _side_lists(dice: _Dice) -> dict[str, list[tuple]]:
+    def entry(number: int) -> tuple:
+        person = *dice.choices(_NAMES, k=2), dice.choice(_BIRTH_DATES), dice.word("M", "F")
+        return number, *person, dice.id_up_to(_ADDRESSES)
+
+    def course(number: int) -> tuple:
+        return number, dice.id_up_to(3), dice.id_up_to(_PATIENTS), dice.maybe(dice.moment())
+
+    return {
+        "desk_registration": [entry(number) for number in range(1000, 1120)],
+        "study_course": _with_repeats(dice, [*map(course, range(1, 900)), (900, 77, None, None)]),
+    }
+
+
 def _with_repeats(dice: _Dice, rows: list[tuple]) -> list[tuple]:
     rows = rows + dice.sample(rows, len(rows) // 8) + [rows[0]] * (len(rows) // 4)
     dice.shuffle(rows)

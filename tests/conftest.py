@@ -10,6 +10,7 @@ from tests.support import EXTRACT_CLOCK, FEED_END_CLOCK, settings
 from wardflow.functions.time import DEFAULT_CLOCKS
 from wardflow.operators.ordering import SLICE_ROWS
 from wardflow.session import build_session
+from wardflow.sources.partitioning import MAX_PARTITIONS, PARTITION_DAYS, PARTITION_IDS
 from wardflow.sources.warehouse import Warehouse
 
 
@@ -64,6 +65,9 @@ def as_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr("wardflow.operators.tiling._TILE_ROWS", 4)
     scaled_down = {
         SLICE_ROWS: "3",
+        PARTITION_IDS: "16",
+        PARTITION_DAYS: "8",
+        MAX_PARTITIONS: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",

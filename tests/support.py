@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardflow.schema import FEEDS, RECORD_TABLES, TABLES, Table
+from wardflow.schema import FEEDS, RECORD_TABLES, SIDE_LISTS, TABLES, Table
 
-EXTRACT_TABLES = (*RECORD_TABLES, *FEEDS)
+EXTRACT_TABLES = (*RECORD_TABLES, *FEEDS, *SIDE_LISTS)
 
 # Keys made up for the tests.
 KEY = b"made-up test key"
@@ -109,6 +109,33 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def bytes_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """What the work reads from files, by the counters behind Spark's input metrics."""
+    counters = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    # Vectored reads would pass these counters by.
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = counters.get("file").getLong("bytesRead")
+        work()
+        return counters.get("file").getLong("bytesRead") - before
+
+
+def files_in(folders: Iterable[str]) -> list[Path]:
+    return [file for folder in folders for file in Path(folder).glob("*.parquet")]
+
+
+@contextmanager
+def unreadable(folders: Iterable[str]) -> Iterator[None]:
+    """Deliberately corrupt the folders' files for a while, so that whatever opens one fails."""
+    intact = {file: file.read_bytes() for file in files_in(folders)}
+    for file, content in intact.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in intact.items():
+            file.write_bytes(content)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import KEY, OTHER_KEY, assert_same_rows, frame, plan_of, rows_of, sql_rows
-from wardflow.functions.crypto import Cipher, new_key
+from wardflow.changes.identity import merge_patients
+from wardflow.functions.crypto import Cipher, new_key, unseal
 from wardflow.loading import history
 from wardflow.plans import loads, views
-from wardflow.schema import MEDICAL_HISTORY
+from wardflow.schema import MEDICAL_HISTORY, PATIENT
 from wardflow.sources.scratch import shared_folder
 
 KEPT_ENTRIES = """
@@ -77,8 +79,7 @@ def test_rotation_is_all_or_nothing_and_may_be_repeated(spark, warehouse):
     history.store_history(warehouse, frame(spark, MEDICAL_HISTORY, rows), old)
 
     def statuses(cipher: Cipher) -> list[tuple]:
-        status = cipher.try_decrypt(F.col("current_condition"))
-        return rows_of(warehouse.read("medical_history").select(status))
+        return rows_of(warehouse.read("medical_history").select(history.readable_status(cipher)))
 
     with pytest.raises((PySparkException, Py4JJavaError)) as failure:
         history.rotate_key(warehouse, wrong, new)
@@ -91,6 +92,39 @@ def test_rotation_is_all_or_nothing_and_may_be_repeated(spark, warehouse):
     assert statuses(old) == [(None,)] * 3
 
 
+@pytest.mark.parametrize(
+    "forged", [{"patient_id": 2}, {"medical_condition_id": None}, {"end_date": date(2001, 1, 1)}]
+)
+def test_a_ciphertext_opens_only_in_its_own_row(spark, warehouse, forged):
+    cipher, row = Cipher(spark, KEY), (7, 1, date(2000, 1, 1), None, "Cured")
+    history.store_history(warehouse, frame(spark, MEDICAL_HISTORY, [row]), cipher)
+    stored = warehouse.read("medical_history")
+    assert rows_of(unseal(stored, MEDICAL_HISTORY, cipher)) == [row]
+    elsewhere = stored.withColumns({name: F.lit(value) for name, value in forged.items()})
+    with pytest.raises((PySparkException, Py4JJavaError), match="Tag mismatch"):
+        unseal(elsewhere, MEDICAL_HISTORY, cipher).collect()
+
+
+def test_a_merge_binds_statuses_to_the_survivor(spark, warehouse):
+    cipher, rows = Cipher(spark, KEY), [(7, 2, None, None, "Cured")] * 2
+    history.store_history(warehouse, frame(spark, MEDICAL_HISTORY, rows), cipher)
+    with warehouse.transaction() as tx:
+        tx.append("patient", frame(spark, PATIENT, [(1,), (2,)]))
+    survivors = frame(spark, "patient_id bigint, surviving_patient_id bigint", [(2, 1)])
+    with pytest.raises(ValueError, match="without its key"):
+        merge_patients(warehouse, survivors)
+    merge_patients(warehouse, survivors, cipher)
+    stored = warehouse.read("medical_history")
+    assert rows_of(unseal(stored, MEDICAL_HISTORY, cipher)) == [(7, 1, None, None, "Cured")] * 2
+    assert stored.distinct().count() == 1
+
+
+def test_a_load_under_another_key_is_refused(spark, awkward_dir, warehouse):
+    loads.load_history_encrypted(spark, awkward_dir, warehouse.root, KEY)
+    with pytest.raises(ValueError, match="another key"):
+        loads.load_history_encrypted(spark, awkward_dir, warehouse.root, OTHER_KEY)
+
+
 def test_keys_must_be_given_and_have_128_bits(spark, awkward_dir, warehouse):
     with pytest.raises(ValueError, match="16 bytes"):
         Cipher(spark, KEY * 2)

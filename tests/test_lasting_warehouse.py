@@ -7,7 +7,6 @@ from datetime import date
 from itertools import groupby
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import (
     FEED_END_CLOCK,
@@ -16,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     at,
     frame,
+    lines,
     rows_of,
     sql_rows,
     write_extract,
@@ -23,9 +23,10 @@ from tests.support import (
 from wardflow import schema
 from wardflow.functions.crypto import Cipher
 from wardflow.integrity import audits
-from wardflow.loading import history, writes
+from wardflow.loading import history, imports, writes
 from wardflow.plans import changes, loads, statements, streams, views
 from wardflow.plans.specs import spec_of
+from wardflow.sources.extract import Extract
 
 BORN = date(1970, 1, 1)
 
@@ -88,6 +89,71 @@ def test_deliveries_are_judged_against_what_is_stored(spark, tmp_path, warehouse
     assert rows_of(spark.sql("SELECT city FROM patient_distribution")) == [("Bonn",)] * 2
 
 
+@pytest.mark.parametrize("build", [changes.live_inpatient_board, loads.build_and_load_deliveries])
+def test_a_build_keeps_what_was_imported_before_it(spark, tmp_path, warehouse, build):
+    # Made-up people: patient 2 breaks a rule, and patient 3 arrives by delivery.
+    delivered = [("patient", "3,Ida,Voss,,F"), *(("patient_symptom", f"{n},7,,") for n in (2, 3))]
+    folder = write_extract(
+        tmp_path / "extract",
+        patient=[(1,), (2, None, None, BORN, "?")],
+        care_catalog=[(7, "symptom")],
+        import_line=[(n, n, *line) for n, line in enumerate(delivered)],
+    )
+    loads.import_patients(spark, folder, warehouse.root)
+    loads.import_patient_symptoms(spark, folder, warehouse.root)
+    if build is loads.build_and_load_deliveries:
+        report = build(spark, folder, warehouse.root, key=KEY).collect()
+        assert all(row.rows_stored == row.rows_built + row.lines_added for row in report)
+    else:
+        build(spark, folder, warehouse.root)
+    for name, kept in (("patient", [(1,), (3,)]), ("patient_symptom", [(3,)])):
+        assert rows_of(warehouse.read(name).select("patient_id")) == kept
+        assert rows_of(warehouse.read(f"{name}_rejects").select("patient_id")) == [(2,)]
+
+
+def test_a_build_adds_the_extract_to_rows_from_elsewhere(spark, tmp_path, warehouse):
+    folder = write_extract(tmp_path / "extract", patient=[(1, "Raw"), (2, "Raw")], bed=[(1, 1)])
+    imports.import_lines(warehouse, schema.PATIENT, lines(spark, "2,Sent,,,", "3,Sent,,,"))
+    writes.delete_all(warehouse, schema.BED)
+    changes.live_inpatient_board(spark, folder, warehouse.root)
+    names = warehouse.read("patient").select("patient_id", "first_name")
+    assert rows_of(names) == [(1, "Raw"), (2, "Sent"), (3, "Sent")]
+    rejects = warehouse.read("patient_rejects").select("first_name", "verdict")
+    assert rows_of(rejects) == [("Raw", "duplicate_key")]
+    assert warehouse.read("bed").isEmpty()
+
+
+def test_free_beds_follow_what_other_jobs_store(spark, tmp_path, warehouse):
+    june = at("2021-06-01")
+    folder = write_extract(
+        tmp_path / "extract",
+        patient=[(1,)],
+        bed=[(1, 1), (2, 1), (3, 1)],
+        patient_bed=[(1, 1, 1), (2, 2, 1)],
+        bed_change=[(1, 1, "update", june, june, 1, 1, 1, None, june)],
+    )
+
+    def free_beds() -> list[tuple]:
+        return rows_of(streams.stream_unoccupied_beds(spark, folder, warehouse.root))
+
+    assert free_beds() == [(1, 1, june), (3, 1, None)]
+    writes.insert(warehouse, schema.BED, frame(spark, schema.BED, [(4, 2)]))
+    moved = frame(spark, "patient_bed_id bigint, bed_id bigint", [(2, 3)])
+    extract = Extract(spark, folder)
+    writes.update_from(warehouse, schema.PATIENT_BED, moved, ["patient_bed_id"], extract)
+    assert free_beds() == [(1, 1, june), (2, 1, None), (4, 2, None)]
+
+
+def test_admissions_are_counted_at_the_stored_addresses(spark, tmp_path, warehouse):
+    home = (1, 5, None, "Ulm", "Raw")
+    stay = (1, 1, at("2021-06-01"))
+    folder = write_extract(tmp_path / "extract", patient_address=[home], admission=[stay])
+    with warehouse.transaction() as tx:
+        tx.append("patient_address", frame(spark, schema.PATIENT_ADDRESS, [(*home[:4], "Stored")]))
+    counted = streams.stream_sliding_admissions(spark, folder, warehouse.root)
+    assert rows_of(counted.select("state_name")) == [("stored",)] * 7
+
+
 def test_rotation_reaches_every_table_with_a_status(spark, tmp_path, warehouse):
     # Made-up people: 1 and 2 are one person, and 3 was last seen long ago.
     folder = write_extract(
@@ -106,8 +172,7 @@ def test_rotation_reaches_every_table_with_a_status(spark, tmp_path, warehouse):
     with pytest.raises(ValueError, match="must differ"):
         loads.rotate_history_key(spark, folder, warehouse.root, KEY, KEY)
     loads.rotate_history_key(spark, folder, warehouse.root, KEY, OTHER_KEY)
-    status = F.col("current_condition")
-    readings = [Cipher(spark, key).try_decrypt(status) for key in (KEY, OTHER_KEY)]
+    readings = [history.readable_status(Cipher(spark, key)) for key in (KEY, OTHER_KEY)]
     for part in ("", "_rejects", "_displaced", "_archive"):
         stored = warehouse.read(f"medical_history{part}")
         assert rows_of(stored.select(readings)) == [(None, "Cured")]

@@ -1,4 +1,4 @@
-"""A batch must cost what it touches, however long a stream has run for one hot patient."""
+"""A batch must cost what it touches, however large the tables and however long the history."""
 
 from __future__ import annotations
 
@@ -8,13 +8,26 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support import arrow_table, assert_same_rows, settings, sql_rows, write_extract
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    bytes_read_by,
+    files_in,
+    hour,
+    settings,
+    sql_rows,
+    unreadable,
+    write_extract,
+)
 from wardflow.plans import streams
+from wardflow.plans.setup import open_warehouse
 from wardflow.plans.specs import spec_of
-from wardflow.schema import TABLES
+from wardflow.schema import ADMISSION, PATIENT_BED, TABLES
 from wardflow.session import side_by_side
 from wardflow.sources.extract import Extract
-from wardflow.sources.warehouse import MAX_FOLDERS, Warehouse
+from wardflow.sources.partitioning import PARTITION_DAYS, PARTITION_IDS
+from wardflow.sources.warehouse import Warehouse
+from wardflow.streaming.sink import MAX_FOLDERS
 
 HISTORY = 3000
 # The tables in which each stream keeps what grows with its history.
@@ -47,33 +60,28 @@ def run_for_long(spark, job, root: Path) -> None:
             (live / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(TABLES[name].schema, rows), live / f"{name}.parquet/{part}")
 
-    def rows_written() -> int:
-        return sum(pq.read_metadata(file).num_rows for file in root.glob("warehouse/*/*/*.parquet"))
-
     deliver(FIXED | feeds(job, range(HISTORY)), "history")
     job(spark, str(live), warehouse.root)
 
-    # The rows of the history are deliberately corrupted, so that a batch which reads any fails.
-    folders = [folder for name in GROWING[job] for folder in warehouse.snapshot().locations(name)]
-    intact = {file: file.read_bytes() for f in folders for file in Path(f).glob("*.parquet")}
-    for file, content in intact.items():
-        footer = int.from_bytes(content[-8:-4], "little") + 8
-        file.with_name(f".{file.name}.crc").unlink()
-        file.write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
-
-    # A discharge batch has many steps, so that stream runs only until its folders have been merged.
-    batches = MAX_FOLDERS + 2 if job is streams.stream_discharge else 34
-    steps, written = range(HISTORY + 5, HISTORY + 5 + batches), rows_written()
+    # All but the last two partitions of each growing table lie before every later batch.
+    before = warehouse.snapshot()
+    history = {name: sorted(before.partitions(name))[:-2] for name in GROWING[job]}
+    folders = [folder for name, past in history.items() for folder in before.locations(name, past)]
+    assert all(history.values())
+
+    # Only the streams that append to a log have folders to merge, which takes more batches.
+    batches = 3 if "bed_change" in feeds(job, []) else MAX_FOLDERS + 2
+    steps = range(HISTORY + 5, HISTORY + 5 + batches)
     for step in steps:
         deliver(feeds(job, [step]), step)
-    result = job(spark, str(live), warehouse.root)
+    with unreadable(folders):
+        result = job(spark, str(live), warehouse.root)
     tables = warehouse.snapshot()
-    assert max(tables.notes.values()) == batches
-    assert rows_written() - written <= 12 * batches
-    assert max(len(tables.locations(name)) for name in tables.tables()) <= MAX_FOLDERS
+    assert [n for note, n in tables.notes.items() if note.endswith("_last_batch")] == [batches]
+    for name, past in history.items():
+        assert tables.locations(name, past) == before.locations(name, past)
+        assert max(map(len, tables.partitions(name).values())) <= MAX_FOLDERS
 
-    for file, content in intact.items():
-        file.write_bytes(content)
     whole = write_extract(root / "whole", **FIXED | feeds(job, [*range(HISTORY), *steps]))
     assert_same_rows(result, sql_rows(whole, spec_of(job)))
 
@@ -87,5 +95,36 @@ def test_batches_neither_read_nor_rewrite_the_history(spark, tmp_path, monkeypat
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.codegen.wholeStage": "false",
     }
-    with settings(spark, plain):
+    with settings(spark, plain | {PARTITION_IDS: "400", PARTITION_DAYS: "1000"}):
         side_by_side(spark, lambda job: run_for_long(spark, job, tmp_path / job.__name__), GROWING)
+
+
+def test_a_batch_of_a_thousand_patients_reads_only_their_partitions(spark, tmp_path, warehouse):
+    # Forty partitions of 2,000 patients. A third of the rows are those of patient 1.
+    patients = [1 if n % 3 == 0 else n * 7919 % 80_000 for n in range(120_000)]
+    rows = [(n, patient, hour(0, n * n % 9_999_991)) for n, patient in enumerate(patients)]
+    theirs = [row for row in rows if row[1] // 2000 in (7, 31)][:1000]
+    feed = [(n, n // 50, "update", at, at, n, 1, patient, at, at) for n, patient, at in theirs]
+    feed.append((-1, 0, "update", hour(0), hour(0), 999_999, 1, 14_000, None, None))
+    folder = write_extract(
+        tmp_path / "extract",
+        admission=[(n, patient, at) for n, patient, at in rows],
+        patient_bed=[(n, 1, patient, at) for n, patient, at in rows],
+        bed_change=feed,
+    )
+    with settings(spark, {PARTITION_IDS: "2000"}):
+        open_warehouse(Extract(spark, folder), warehouse.root, ADMISSION, PATIENT_BED)
+    before, others = warehouse.snapshot(), set(range(40)) - {7, 31}
+    names = ADMISSION.name, PATIENT_BED.name
+
+    def run():
+        return streams.stream_discharge(spark, folder, warehouse.root)
+
+    unnamed = [location for name in names for location in before.locations(name, others)]
+    with unreadable(unnamed):
+        read = bytes_read_by(spark, run)
+    # All steps together, their own scratch files included, read less than one pass over the rest.
+    assert 0 < read < sum(file.stat().st_size for file in files_in(unnamed))
+    after = warehouse.snapshot()
+    assert all(after.locations(name, others) == before.locations(name, others) for name in names)
+    assert_same_rows(run(), sql_rows(folder, spec_of(streams.stream_discharge)))

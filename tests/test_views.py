@@ -58,6 +58,14 @@ def test_defining_the_views_runs_no_job(spark, sample_dir):
     assert set(tracker.getJobIdsForGroup()) <= before
 
 
+@pytest.mark.parametrize("report", [views.patient_distribution, views.conditions_and_prognosis])
+def test_heavy_patients_are_found_without_counting_every_one(spark, sample_dir, report):
+    steps = plan_of(report(spark, sample_dir)).splitlines()
+    # The inputs of the count are the projections that mark their side. Each stands on the draw.
+    counted = [place for place, step in enumerate(steps) if re.search(r"(true|[01]) AS ", step)]
+    assert counted and all("xxhash64" in steps[place + 1] for place in counted)
+
+
 def test_a_filter_on_one_patient_reaches_all_tables(spark, small_ward, as_on_a_cluster):
     report = views.patient_distribution(spark, small_ward)
     plan = plan_of(report.where("patient_id = 2"), "formatted")

@@ -6,11 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, frame, rows_of
 from wardflow.schema import PHYSICIAN
 from wardflow.sources import scratch
-from wardflow.sources import warehouse as storage
 from wardflow.sources.warehouse import ConcurrentChange, Warehouse
 
 PAIR = "k int, v int"
@@ -65,26 +65,27 @@ def test_the_key_counter_survives_emptying_but_not_dropping(spark, warehouse):
     assert warehouse.snapshot().last_key("physician") == 0
 
 
-def test_any_mix_of_appends_and_patches_reads_like_a_list(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_FOLDERS", 3)
-    dice, model = random.Random(8), [(k % 50, 9) for k in range(200)]
+def test_any_mix_of_appends_and_patches_reads_like_a_list(spark, warehouse, as_on_a_cluster):
+    dice, model = random.Random(8), [(k % 50, 9) for k in range(200)] + [(None, 9), (-7, 9)]
     with warehouse.transaction() as tx:
+        tx.create("a", StructType.fromDDL(PAIR), by="k")
         tx.append("a", frame(spark, PAIR, model))
-    (largest,) = warehouse.snapshot().locations("a")
+    untouched = warehouse.snapshot().locations("a", [2])
     for step in range(14):
-        rows = [(dice.randint(0, 4), dice.randint(0, 4)) for _ in range(3)]
+        rows = [(dice.choice([-7, 0, 1, 16, 49]), dice.randint(0, 4)) for _ in range(3)]
         with warehouse.transaction() as tx:
             if step % 3 == 0:
                 tx.append("a", frame(spark, PAIR, rows))
                 model += rows
             else:
-                column = 1 if step == 11 else 0
-                tx.patch("a", frame(spark, PAIR, rows), ["kv"[column]], remove=F.col("v") == 0)
-                model = [old for old in model if old[column] not in {row[column] for row in rows}]
+                tx.patch("a", frame(spark, PAIR, rows), ["k"], remove=F.col("v") == 0)
+                model = [old for old in model if old[0] not in {row[0] for row in rows}]
                 model += [row for row in rows if row[1] != 0]
+            if step == 12:
+                tx.compact("a")
+                assert len(tx.locations("a")) == 3
         assert_same_rows(warehouse.read("a"), model)
-        folders = warehouse.snapshot().locations("a")
-        assert len(folders) <= 3 and (largest in folders) == (step < 11)
+        assert warehouse.snapshot().locations("a", [2]) == untouched
 
 
 def test_a_scope_removes_only_the_scratch_made_inside_it(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import KEY, at, frame, rows_of
 from wardflow.changes.assignments import UNKNOWN_BED
-from wardflow.functions.crypto import Cipher
+from wardflow.functions.crypto import Cipher, row_context
 from wardflow.loading import writes
 from wardflow.loading.database import create_tables
 from wardflow.loading.writes import WriteRefused
@@ -127,6 +127,6 @@ def test_history_is_written_only_with_a_key(spark, ward):
     writes.insert(ward, MEDICAL_HISTORY, rows, cipher=cipher)
     ended = frame(spark, "patient_id int, end_date string", [(1, "2019/01/02")])
     writes.update_from(ward, MEDICAL_HISTORY, ended, ["patient_id"], cipher=cipher)
-    status = cipher.decrypt(F.col("current_condition"))
+    status = cipher.decrypt(F.col("current_condition"), row_context(MEDICAL_HISTORY))
     stored = ward.read("medical_history").select("end_date", status)
     assert rows_of(stored) == [(date(2019, 1, 2), "Cured")]

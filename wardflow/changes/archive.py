@@ -38,7 +38,7 @@ def archive_inactive(warehouse: Warehouse, cutoff: Clock) -> None:
         personal = [t.name for t in (*RECORD_TABLES, *LOADED_TABLES) if "patient_id" in t.columns]
         names = list(filter(tx.has, personal))
         for name in names:
-            tx.create(archive_of(name), tx.schema(name))
+            tx.create(archive_of(name), tx.schema(name), by="patient_id")
         inactive = materialize(_inactive(tx, cutoff))
 
         def move(name: str) -> None:

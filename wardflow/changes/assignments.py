@@ -12,6 +12,7 @@ from wardflow.operators.joins import semi_join, spread_join, union_all
 from wardflow.operators.picking import greatest_per_key
 from wardflow.schema import PATIENT_BED
 from wardflow.sources.extract import TableSource
+from wardflow.sources.lookups import rows_by_key
 from wardflow.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # The error texts that the senders of bed assignments get back.
@@ -37,6 +38,15 @@ def updates_in(changes: DataFrame) -> DataFrame:
     return updates.select(*COMMIT_ORDER, "patient_bed_id", *PERIOD)
 
 
+def assignments_named(tables: Snapshot, changes: DataFrame) -> DataFrame:
+    """The stored assignments that the feed's updates name.
+
+    They are sought first in the partition of the patient whom the update gives, who may be wrong.
+    """
+    updates = changes.where(F.col("change_kind") == "update")
+    return rows_by_key(tables, PATIENT_BED, updates.select("patient_bed_id", "patient_id"))
+
+
 def updated_assignments(assignments: DataFrame, updates: DataFrame) -> DataFrame:
     """The assignments that the updates name, each as its last committed update leaves it."""
     latest = greatest_per_key(updates, PATIENT_BED.key, by=COMMIT_ORDER)
@@ -58,7 +68,7 @@ def insert_guarded(
     free is not checked.
     """
     with warehouse.transaction() as tx:
-        apply_inserts(tx, changes, tx.or_else(parents))
+        apply_inserts(tx, changes, tx.near(inserts_in(changes), parents))
 
 
 def merge_changes(
@@ -71,7 +81,7 @@ def merge_changes(
     with warehouse.transaction() as tx:
         tx.declare(PATIENT_BED)
         _apply_updates(tx, changes)
-        apply_inserts(tx, changes, tx.or_else(parents))
+        apply_inserts(tx, changes, tx.near(inserts_in(changes), parents))
 
 
 def with_merge_actions(tables: Snapshot) -> DataFrame:
@@ -86,7 +96,7 @@ def with_merge_actions(tables: Snapshot) -> DataFrame:
 
 
 def _apply_updates(tx: Transaction, changes: DataFrame) -> None:
-    stored = tx.read(PATIENT_BED.name)
+    stored = assignments_named(tx, changes)
     others = changes.where(F.col("change_kind") != "insert")
     offered = others.select(*COMMIT_ORDER, "change_kind", "patient_bed_id", *PERIOD).distinct()
     updates = BED_UPDATES.unseen(tx, offered)
@@ -102,18 +112,23 @@ def _apply_updates(tx: Transaction, changes: DataFrame) -> None:
     tx.patch(PATIENT_BED.name, updated_assignments(stored, all_so_far), PATIENT_BED.key)
 
 
-def apply_inserts(tx: Transaction, changes: DataFrame, parents: TableSource) -> None:
-    """The work of ``insert_guarded``, as one step of a larger transaction."""
+def apply_inserts(
+    tx: Transaction, changes: DataFrame, parents: TableSource, together: str = "statement_id"
+) -> None:
+    """The work of ``insert_guarded``, as one step of a larger transaction.
+
+    Rows with the same value in the column ``together`` are all taken or all refused.
+    """
     inserts = BED_INSERTS.unseen(tx, inserts_in(changes).distinct())
-    judged = spread_join(inserts, _statement_errors(inserts, parents), "statement_id", "left")
+    judged = spread_join(inserts, _errors(inserts, parents, together), together, "left")
     judged = judged.withColumn("verdict", verdict_of_error())
     BED_INSERTS.load_under_new_keys(tx, PATIENT_BED, judged, order=COMMIT_ORDER)
 
 
-def _statement_errors(inserts: DataFrame, parents: TableSource) -> DataFrame:
-    """``error_message`` of each refused statement; a missing bed comes before a missing patient."""
+def _errors(inserts: DataFrame, parents: TableSource, together: str) -> DataFrame:
+    """``error_message`` of each refused group; a missing bed comes before a missing patient."""
     no_bed = spread_join(inserts, parents.read("bed"), "bed_id", "left_anti")
     no_patient = spread_join(inserts, parents.read("patient"), "patient_id", "left_anti")
     faults = union_all([no_bed.withColumn("bed_error", F.lit(UNKNOWN_BED)), no_patient])
     message = F.coalesce(F.max("bed_error"), F.lit(UNKNOWN_PATIENT))
-    return faults.groupBy("statement_id").agg(message.alias("error_message"))
+    return faults.groupBy(together).agg(message.alias("error_message"))

@@ -4,6 +4,9 @@ The rule works per statement. A statement fires if, once it is applied, any pati
 it updated has any assignment with an end date. Then every admission of every such patient takes as
 its discharge date the end date, even a null one, of that patient's updated assignment with the
 highest id. Earlier stays are overwritten too, and the discharge type is left alone.
+
+Assignments, admissions and the origins of discharge dates are partitioned by patient, and the logs
+by statement. So a batch reads and rewrites only the partitions of its own patients and statements.
 """
 
 from __future__ import annotations
@@ -17,13 +20,16 @@ from wardflow.changes.assignments import (
     COMMIT_ORDER,
     PERIOD,
     apply_inserts,
+    assignments_named,
+    inserts_in,
     updated_assignments,
     updates_in,
 )
 from wardflow.operators.joins import anti_join, semi_join, spread_join, union_all
 from wardflow.operators.ordering import OrderedGroups, last_before, running_total
-from wardflow.operators.picking import filled, greatest_per_key, near_ids
+from wardflow.operators.picking import filled, greatest_per_key
 from wardflow.schema import ADMISSION, PATIENT_BED
+from wardflow.sources.extract import TableSource
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -34,6 +40,7 @@ EFFECTS = "discharge_effect"
 # Per admission: the statement behind its discharge date, and the date that it had before any.
 ORIGINS = "discharge_origin"
 
+# Each table is partitioned by its first column.
 _STATE_COLUMNS = {
     UPDATE_LOG: """statement_id bigint, patient_bed_id bigint, patient_id bigint, change_id bigint,
         start_date timestamp_ntz, end_date timestamp_ntz, ended_before int""",
@@ -45,9 +52,10 @@ _STEP = ["statement_id", "patient_bed_id"]
 
 
 def propagate_end_dates(tx: Transaction, updated: DataFrame) -> None:
-    """Apply the rule for one statement's updated assignments, writing only what changes."""
-    dates = _dates_if_fired(tx, updated)
-    stays = tx.read(ADMISSION.name).drop("discharge_date")
+    """Apply the rule for one statement's updated assignments, in their patients' partitions."""
+    nearby = tx.near(updated)
+    dates = _dates_if_fired(nearby, updated)
+    stays = nearby.read(ADMISSION.name).drop("discharge_date")
     rewritten = spread_join(stays, dates.toDF("patient_id", "discharge_date"), "patient_id")
     tx.patch(ADMISSION.name, rewritten, ADMISSION.key)
 
@@ -73,13 +81,13 @@ def apply_feed(warehouse: Warehouse, changes: DataFrame) -> None:
     inserted, since its key is given here.
     """
     with warehouse.transaction() as tx:
-        apply_inserts(tx, changes, parents=tx)
+        apply_inserts(tx, changes, parents=tx.near(inserts_in(changes)))
         apply_statements(tx, changes, inserted=tx.read(BED_INSERTS.journal))
 
 
 def create_state(tx: Transaction) -> None:
     for name, columns in _STATE_COLUMNS.items():
-        tx.create(name, StructType.fromDDL(columns))
+        tx.create(name, StructType.fromDDL(columns), by=columns.split()[0])
 
 
 def apply_statements(
@@ -97,22 +105,24 @@ def apply_statements(
     if lowest is None:
         return
 
-    def recent(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("statement_id") >= lowest)
+    is_recent = F.col("statement_id") >= lowest
+
+    def recent(log: str) -> DataFrame:
+        return tx.read_span(log, lowest).where(is_recent)
 
     updates, arrivals = updates_in(changes), []
     if inserted is not None:
         updates = anti_join(updates, inserted, "patient_bed_id")
-        arrivals = [filled(recent(inserted), "end_date").drop("patient_bed_id")]
-    replayed = _replay_updates(tx, updates, recent(tx.read(UPDATE_LOG)))
+        arrivals = [filled(inserted.where(is_recent), "end_date").drop("patient_bed_id")]
+    replayed = _replay_updates(tx, updates, assignments_named(tx, changes), recent(UPDATE_LOG))
 
     patients = union_all([replayed, *arrivals])
-    steps = semi_join(union_all([recent(tx.read(UPDATE_LOG)), *arrivals]), patients, "patient_id")
-    theirs = near_ids(tx.read(PATIENT_BED.name), patients, "patient_id")
+    steps = semi_join(union_all([recent(UPDATE_LOG), *arrivals]), patients, "patient_id")
+    theirs = tx.near(patients).read(PATIENT_BED.name)
     revised = tx.patch(EFFECTS, _effects(steps, theirs), ["statement_id", "patient_id"])
 
     # One patient can turn a statement on or off for all the others in it.
-    effects = recent(tx.read(EFFECTS))
+    effects = recent(EFFECTS)
     concerned = semi_join(effects, revised, "statement_id")
     _rewrite_admissions(tx, materialize(_last_fired(effects, concerned)), lowest)
 
@@ -153,10 +163,10 @@ def _ended() -> Column:
     return F.col("end_date").isNotNull().cast("int")
 
 
-def _dates_if_fired(tx: Transaction, updated: DataFrame) -> DataFrame:
+def _dates_if_fired(tables: TableSource, updated: DataFrame) -> DataFrame:
     """Each changed patient's date to copy, or no rows if the statement does not fire."""
     dates = filled(updated, "patient_id").groupBy("patient_id").agg(_date_to_copy())
-    ended = filled(tx.read(PATIENT_BED.name), "end_date")
+    ended = filled(tables.read(PATIENT_BED.name), "end_date")
     return dates.limit(0) if semi_join(ended, updated, "patient_id").isEmpty() else dates
 
 
@@ -168,11 +178,12 @@ def _overwrite(tx: Transaction, name: str, values: DataFrame) -> None:
     tx.replace(name, spread_join(tx.read(name), news, key, "left").withColumns(chosen))
 
 
-def _replay_updates(tx: Transaction, updates: DataFrame, logged: DataFrame) -> DataFrame:
+def _replay_updates(
+    tx: Transaction, updates: DataFrame, assignments: DataFrame, logged: DataFrame
+) -> DataFrame:
     """Fit the new updates in among the logged ones, and return the steps that were written."""
     winners = logged.select(*_STEP, F.col("change_id").alias("_logged"))
     superseded = F.coalesce(F.col("change_id") <= F.col("_logged"), F.lit(False))
-    assignments = near_ids(tx.read(PATIENT_BED.name), updates, "patient_bed_id")
     as_stored = assignments.withColumn("ended_before", _ended()).drop(*PERIOD)
     unseen = spread_join(updates, winners, _STEP, "left").where(~superseded).drop("_logged")
     fresh = materialize(spread_join(unseen, as_stored, "patient_bed_id"))
@@ -224,7 +235,8 @@ def _last_fired(effects: DataFrame, patients: DataFrame) -> DataFrame:
 
 def _rewrite_admissions(tx: Transaction, last_fired: DataFrame, lowest: int) -> None:
     """Set discharge dates by what fired from the lowest statement on, or else restore them."""
-    origins = near_ids(tx.read(ORIGINS), last_fired, "patient_id")
+    nearby = tx.near(last_fired)
+    origins = nearby.read(ORIGINS)
     outcomes = filled(last_fired, "last_statement_id")
     unfired = last_fired.where(F.col("last_statement_id").isNull())
     undone = semi_join(unfired, origins.where(F.col("last_statement_id") >= lowest), "patient_id")
@@ -232,7 +244,7 @@ def _rewrite_admissions(tx: Transaction, last_fired: DataFrame, lowest: int) ->
         # Only where a late statement has stopped a later one from firing is older history needed.
         outcomes = union_all([outcomes, _last_fired(tx.read(EFFECTS), undone)])
 
-    stays = near_ids(tx.read(ADMISSION.name), last_fired, "patient_id")
+    stays = nearby.read(ADMISSION.name)
     kept = origins.select("admission_id", F.struct("original_date").alias("_kept"))
     original = F.nvl2("_kept", "_kept.original_date", "discharge_date")
     dates = {

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.facts import UNKNOWN
+from wardflow.functions.crypto import Cipher
 from wardflow.functions.text import clean_name, word_or
+from wardflow.loading.history import rebound
 from wardflow.operators.graph import connected_components
 from wardflow.operators.joins import spread_join, union_all
 from wardflow.operators.picking import filled
 from wardflow.operators.spelling import one_edit_links, one_edit_pairs
 from wardflow.operators.tiling import tile_grids, tiled_join
-from wardflow.schema import PATIENT, SEXES, TABLES, Table
+from wardflow.schema import MEDICAL_HISTORY, PATIENT, SEXES, TABLES, Table
 from wardflow.session import side_by_side
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -115,12 +118,14 @@ def _chained_matches(scoped: DataFrame) -> DataFrame:
     return connected_components(union_all([equal.toDF("a", "b"), *near]))
 
 
-def merge_patients(warehouse: Warehouse, survivors: DataFrame) -> None:
+def merge_patients(
+    warehouse: Warehouse, survivors: DataFrame, cipher: Cipher | None = None
+) -> None:
     """Move all records of each ``patient_id`` to its ``surviving_patient_id``, in one commit.
 
     Nothing is lost. The merged registrations go to ``patient_alias``, with ``records_moved``. A
     record whose key an earlier registration of the person already holds goes to
-    ``<table>_displaced``.
+    ``<table>_displaced``. Statuses are bound to their patient, so stored history needs its key.
     """
     survivor = F.col("surviving_patient_id")
     themselves = survivors.select(survivor.alias("patient_id"), survivor).distinct()
@@ -131,7 +136,7 @@ def merge_patients(warehouse: Warehouse, survivors: DataFrame) -> None:
             for table in TABLES.values()
             if tx.has(table.name) and "patient_id" in (field.name for field in table.foreign_keys)
         ]
-        records = side_by_side(tx.spark, lambda table: _move_records(tx, table, involved), children)
+        records = side_by_side(tx.spark, partial(_move_records, tx, involved, cipher), children)
         moved = union_all([involved.limit(0), *records]).groupBy("patient_id").count()
 
         if tx.has(ALIASES):
@@ -140,10 +145,11 @@ def merge_patients(warehouse: Warehouse, survivors: DataFrame) -> None:
             repointed = earlier.withColumn("surviving_patient_id", F.col("_now"))
             tx.patch(ALIASES, repointed, PATIENT.key)
 
-        merged = tx.read(PATIENT.name).join(survivors, "patient_id")
+        merged = tx.near(survivors).read(PATIENT.name).join(survivors, "patient_id")
         aliases = merged.join(moved, "patient_id", "left").select(
             *merged.columns, F.zeroifnull("count").alias("records_moved")
         )
+        tx.create(ALIASES, aliases.schema, by="patient_id")
         tx.patch(PATIENT.name, tx.append(ALIASES, aliases), PATIENT.key, remove=F.lit(True))
 
 
@@ -158,12 +164,16 @@ def crosswalk(tables: Snapshot) -> DataFrame:
     return everyone.withColumn("merged", F.col("patient_id") != F.col("surviving_patient_id"))
 
 
-def _move_records(tx: Transaction, table: Table, involved: DataFrame) -> DataFrame:
+def _move_records(
+    tx: Transaction, involved: DataFrame, cipher: Cipher | None, table: Table
+) -> DataFrame:
     """Repoint one table. Returns the former ``patient_id`` of each record concerned."""
-    records = materialize(spread_join(tx.read(table.name), involved, "patient_id"))
+    records = materialize(spread_join(tx.near(involved).read(table.name), involved, "patient_id"))
     kept = records.withColumns(
         {"former_patient_id": F.col("patient_id"), "patient_id": F.col("surviving_patient_id")}
     ).drop("surviving_patient_id")
+    if table is MEDICAL_HISTORY and tx.locations(table.name):
+        kept = rebound(kept, "former_patient_id", cipher)
     if "patient_id" in table.key:
         holders = kept.groupBy(*table.key).agg(F.min("former_patient_id").alias("_holder"))
         claimed = spread_join(kept, holders, table.key, "left")

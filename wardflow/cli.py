@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.crypto import Cipher
+from wardflow.functions.logic import constant
 from wardflow.functions.time import Clock
 from wardflow.loading import imports, writes
 from wardflow.plans.catalog import JOBS
-from wardflow.reports.views import open_to_sql
+from wardflow.reports.sql import open_to_sql, publish_views
 from wardflow.schema import LOADED_TABLES, RECORD_TABLES, TABLES
 from wardflow.session import build_session
 from wardflow.sources.deliveries import read_csv
@@ -39,6 +40,23 @@ def sql(
     return spark.sql(statement)
 
 
+def publish(spark: SparkSession, warehouse_dir: str, clock: Clock = None) -> DataFrame:
+    """Store a warehouse's tables, views and functions in Spark's catalog, and list the views."""
+    database = publish_views(Warehouse(spark, warehouse_dir), clock)
+    return spark.sql(f"SHOW VIEWS IN {database}").where("NOT isTemporary").drop("isTemporary")
+
+
+def compact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Rewrite the partitions that inserts have spread over several folders, and count them."""
+    warehouse, counts = Warehouse(spark, warehouse_dir), {}
+    for name in warehouse.snapshot().tables():
+        with warehouse.transaction() as tx:
+            counts[name] = sum(len(folders) > 1 for folders in tx.partitions(name).values())
+            tx.compact(name)
+    listed = F.explode(constant(counts, "map<string,int>"))
+    return spark.range(1).select(listed.alias("table_name", "partitions_rewritten"))
+
+
 def import_files(
     spark: SparkSession, warehouse_dir: str, table: str, path: str, clock: Clock = None
 ) -> DataFrame:
@@ -76,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardflow", description="Hospital analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (sql, import_files, import_csv, *JOBS.values()):
+    for command in (sql, publish, compact, import_files, import_csv, *JOBS.values()):
         purpose = inspect.getdoc(command)
         headline = purpose.splitlines()[0]
         own = commands.add_parser(command.__name__, help=headline, description=purpose)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import secrets
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.text import utf8_bytes
+from wardflow.schema import Table
+
 KEY_BYTES = 16
 
 
@@ -19,6 +22,9 @@ def new_key() -> bytes:
 class Cipher:
     """Encrypts in GCM mode with a random nonce per value, so equal texts look unrelated.
 
+    A value may be bound to a ``context``, which GCM takes as associated data. The context is not
+    stored, and the value opens only where the same one is given again.
+
     Spark prints literals in plans, error messages and event logs. The key is therefore held as the
     only row of an in-memory relation, whose contents are never printed.
     """
@@ -32,14 +38,45 @@ class Cipher:
     def has_key_of(self, other: Cipher) -> bool:
         return secrets.compare_digest(self._digest, other._digest)
 
-    def encrypt(self, plain: Column) -> Column:
+    def encrypt(self, plain: Column, context: Column | None = None) -> Column:
         """The ciphertext of text or bytes; null stays null."""
-        return F.aes_encrypt(plain.cast("binary"), self._key.scalar())
+        return F.aes_encrypt(plain.cast("binary"), self._key.scalar(), aad=context)
+
+    def decrypt(self, ciphertext: Column, context: Column | None = None) -> Column:
+        """The text behind a ciphertext. The job fails on one with another key or context."""
+        return F.aes_decrypt(ciphertext, self._key.scalar(), aad=context).cast("string")
+
+    def try_decrypt(self, ciphertext: Column, context: Column | None = None) -> Column:
+        """Like ``decrypt``, but null where that would fail."""
+        return F.try_aes_decrypt(ciphertext, self._key.scalar(), aad=context).cast("string")
+
+
+def row_context(table: Table, **renamed: str) -> Column:
+    """What a stored ciphertext is bound to: its table, and the readable columns of its row.
+
+    A status that is copied to another patient or condition, or whose dates are altered in the
+    files, no longer opens. ``renamed`` says where a column's value is to be found instead.
+    """
+    readable = [field.name for field in table.fields if not field.encrypted]
+    values = ", ".join(f"coalesce(CAST({renamed.get(n, n)} AS STRING), '')" for n in readable)
+    return F.expr(f"CAST(concat_ws('|', '{table.name}', {values}) AS BINARY)")
+
+
+def seal(rows: DataFrame, table: Table, cipher: Cipher | None) -> DataFrame:
+    """Cut the table's sensitive columns, if it has any, to their size and encrypt them."""
+    for field in table.fields:
+        if field.encrypted and field.name in rows.columns:
+            if cipher is None:
+                raise ValueError(f"{table.name}.{field.name} cannot be written without a key")
+            plain = utf8_bytes(F.col(field.name), field.max_bytes)
+            rows = rows.withColumn(field.name, cipher.encrypt(plain, row_context(table)))
+    return rows
 
-    def decrypt(self, ciphertext: Column) -> Column:
-        """The text behind a ciphertext. The job fails on a value made with another key."""
-        return F.aes_decrypt(ciphertext, self._key.scalar()).cast("string")
 
-    def try_decrypt(self, ciphertext: Column) -> Column:
-        """Like ``decrypt``, but null for a value made with another key."""
-        return F.try_aes_decrypt(ciphertext, self._key.scalar()).cast("string")
+def unseal(stored: DataFrame, table: Table, cipher: Cipher | None) -> DataFrame:
+    """Make the table's sensitive columns readable, if there is a key to do so."""
+    for field in table.fields:
+        if field.encrypted and cipher:
+            plain = cipher.decrypt(F.col(field.name), row_context(table))
+            stored = stored.withColumn(field.name, plain)
+    return stored

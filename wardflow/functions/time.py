@@ -34,10 +34,13 @@ DEFAULT_CLOCKS = DefaultClocks()
 
 def clock_time(clock: Clock = None) -> Column:
     """The moment that open periods and ages are measured against; the current time by default."""
+    return F.expr(clock_in_sql(clock))
+
+
+def clock_in_sql(clock: Clock = None) -> str:
+    """The SQL of ``clock_time``."""
     clock = clock or DEFAULT_CLOCKS.now
-    if clock is None:
-        return F.localtimestamp()
-    return F.lit(clock.isoformat(sep=" ")).cast("timestamp_ntz")
+    return f"CAST('{clock.isoformat(sep=' ')}' AS TIMESTAMP_NTZ)" if clock else "localtimestamp()"
 
 
 def read_clock(spark: SparkSession, clock: Clock = None) -> datetime:

@@ -45,7 +45,8 @@ def build_all_tables(
             if name in schema.CATALOG_LISTS:
                 catalog = tx.read(schema.CARE_CATALOG.name)
                 tx.replace(name, catalog_entries(catalog, *schema.CATALOG_LISTS[name]))
-            tx.notes[_built_note(name)] = tx.read(name).count()
+            delivered = imports.lines_added(tx, schema.TABLES[name]) if name in schema.TABLES else 0
+            tx.notes[_built_note(name)] = tx.read(name).count() - delivered
 
     side_by_side(warehouse.spark, derive, _DERIVED)
 
@@ -68,7 +69,10 @@ def load_deliveries(
 
 def account(tables: Snapshot) -> DataFrame:
     """Per table, the rows that the build gave it, the lines added and refused, and its rows now."""
-    built = {name: counts["rows_loaded"] for name, counts in database.build_counts(tables).items()}
+    built = {
+        name: counts["rows_loaded"] - counts["lines_added"]
+        for name, counts in database.build_counts(tables).items()
+    }
     del built[schema.CARE_CATALOG.name]
     built |= {name: tables.notes[_built_note(name)] for name in _DERIVED}
 

@@ -9,18 +9,20 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wardflow.functions.crypto import Cipher
+from wardflow.functions.crypto import Cipher, seal, unseal
 from wardflow.functions.logic import constant
 from wardflow.functions.time import Clock, read_clock
 from wardflow.integrity.rules import DUPLICATE_KEY, is_accepted, judge
-from wardflow.loading.history import seal
-from wardflow.operators.joins import union_all
+from wardflow.loading.imports import lines_added
+from wardflow.operators.joins import anti_join, semi_join, union_all
 from wardflow.schema import LOADED_TABLES, RECORD_TABLES, Table
 from wardflow.session import side_by_side
 from wardflow.sources.extract import TableSource
-from wardflow.sources.warehouse import Snapshot, Warehouse
+from wardflow.sources.warehouse import Snapshot, Transaction, Warehouse
 
 _BUILD_CLOCK = "build_clock"
+# The tables outside the extract that already held patients' records when the build began.
+_EARLY_RECORDS = "build_early_records"
 _COUNTS = ("rows_read", "rows_rejected", "rows_repeated", "rows_loaded")
 
 
@@ -48,10 +50,16 @@ def copy_tables(
             if not tx.has(table.name):
                 tx.declare(table)
                 tx.append(table.name, seal(source.read(table.name), table, cipher))
+                note_as_filled(tx, table)
 
     side_by_side(warehouse.spark, copy, tables)
 
 
+def note_as_filled(tx: Transaction, table: Table) -> None:
+    """Keep a later build from adding the extract's rows, which are stored or were deleted."""
+    tx.notes[_filled_note(table)] = 1
+
+
 def build_database(
     warehouse: Warehouse,
     source: TableSource,
@@ -63,28 +71,35 @@ def build_database(
 
     Each table is committed together with its rejects and its counts. A build that is run again
     keeps the tables it had finished, and judges the rest by the clock of its first run.
+
+    Rows that other jobs stored earlier are never lost. They are judged with the rest, and stay or
+    go to the rejects with their reason. A row of the source does not displace one with its key.
     """
-    clock = _pin_clock(warehouse, clock)
+    clock, early = _begin(warehouse, clock)
     create_tables(warehouse, tables)
+    tables = [*tables, *early]
 
     def load(table: Table) -> None:
         with warehouse.transaction() as tx:
             if not tx.has(rejects_of(table)):
-                judged = judge(source.read(table.name), table, tx, clock, in_bulk=True)
-                rows = _one_per_key(judged, table)
+                judged = _judge_all(tx, source, table, cipher, clock)
+                rows = seal(_one_per_key(judged, table), table, cipher)
                 target = F.when(is_accepted(), table.name).otherwise(rejects_of(table))
-                written = Observation()
-                counted = seal(rows, table, cipher).observe(written, *_counts())
+                names, written = [table.name, rejects_of(table)], Observation()
                 tx.truncate(table.name)
-                tx.route(counted, target, [table.name, rejects_of(table)])
-                tx.notes[_counts_note(table)] = json.dumps(written.get)
+                tx.route(rows, target, names, lambda routed: routed.observe(written, *_counts()))
+                counts = written.get | {"lines_added": lines_added(tx, table)}
+                tx.notes[_counts_note(table)] = json.dumps(counts)
 
     side_by_side(warehouse.spark, load, [table for table in tables if not table.foreign_keys])
     side_by_side(warehouse.spark, load, [table for table in tables if table.foreign_keys])
 
 
 def build_counts(tables: Snapshot) -> dict[str, dict[str, int]]:
-    """Per built table, the rows read, rejected, repeated and loaded. Later loads change nothing."""
+    """Per built table, the rows read, rejected, repeated and loaded. Later loads change nothing.
+
+    ``lines_added`` says how many of the rows read had come from deliveries before the build.
+    """
     built = [table for table in RECORD_TABLES if _counts_note(table) in tables.notes]
     return {table.name: json.loads(tables.notes[_counts_note(table)]) for table in built}
 
@@ -121,6 +136,25 @@ def _counts_note(table: Table) -> str:
     return f"{table.name}_build_counts"
 
 
+def _filled_note(table: Table) -> str:
+    return f"{table.name}_filled"
+
+
+def _judge_all(
+    tables: Snapshot, source: TableSource, table: Table, cipher: Cipher | None, clock: Clock
+) -> DataFrame:
+    """The verdicts on a table's stored rows, and on those that the source has yet to add."""
+    stored = unseal(tables.read(table.name), table, cipher)
+    if table in LOADED_TABLES or _filled_note(table) in tables.notes:
+        return judge(stored, table, tables.or_else(source), clock, in_bulk=True)
+    offered = source.read(table.name)
+    if not tables.locations(table.name):
+        return judge(offered, table, tables, clock, in_bulk=True)
+    both = union_all([stored, anti_join(offered, stored, table.key)])
+    held = semi_join(offered, stored, table.key).withColumn("verdict", F.lit(DUPLICATE_KEY))
+    return union_all([judge(both, table, tables, clock, in_bulk=True), held])
+
+
 def _counts() -> list[Column]:
     repeated = F.col("verdict") == DUPLICATE_KEY
     counted = F.lit(True), ~is_accepted() & ~repeated, repeated, is_accepted()
@@ -150,10 +184,13 @@ def _one_per_key(judged: DataFrame, table: Table) -> DataFrame:
     return stacked.where(F.col("copies") > 0).select(*table.key, "row.*", "verdict", "copies")
 
 
-def _pin_clock(warehouse: Warehouse, clock: Clock) -> datetime:
+def _begin(warehouse: Warehouse, clock: Clock) -> tuple[datetime, list[Table]]:
+    """The clock of the build's first run, and the further tables whose patients it may reject."""
     with warehouse.transaction() as tx:
+        held = [table.name for table in LOADED_TABLES if table.foreign_keys]
+        early = tx.notes.setdefault(_EARLY_RECORDS, " ".join(filter(tx.locations, held))).split()
         noted = tx.notes.setdefault(_BUILD_CLOCK, read_clock(tx.spark, clock).isoformat())
     pinned = datetime.fromisoformat(noted)
     if clock not in (None, pinned):
         raise ValueError(f"this warehouse was built with the clock at {pinned}, not {clock}")
-    return pinned
+    return pinned, [table for table in LOADED_TABLES if table.name in early]

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.crypto import Cipher
+from wardflow.functions.crypto import Cipher, row_context, seal
 from wardflow.functions.text import utf8_bytes
 from wardflow.integrity.rules import TOO_LONG, is_accepted, judge
-from wardflow.operators.picking import greatest_per_key
-from wardflow.schema import MEDICAL_HISTORY, STATUS_BYTES, Table
+from wardflow.operators.picking import filled, greatest_per_key
+from wardflow.schema import MEDICAL_HISTORY, STATUS_BYTES
 from wardflow.sources.extract import TableSource
-from wardflow.sources.warehouse import Warehouse
+from wardflow.sources.warehouse import Snapshot, Warehouse
 
 HISTORY_QUARANTINE = "medical_history_load_quarantine"
 
@@ -19,26 +19,33 @@ _STATUS = "current_condition"
 _COPIES_AT_ONCE = 4096
 
 
-def seal(rows: DataFrame, table: Table, cipher: Cipher | None) -> DataFrame:
-    """Cut the table's sensitive columns, if it has any, to their size and encrypt them."""
-    for field in table.fields:
-        if field.encrypted and field.name in rows.columns:
-            if cipher is None:
-                raise ValueError(f"{table.name}.{field.name} cannot be written without a key")
-            plain = utf8_bytes(F.col(field.name), field.max_bytes)
-            rows = rows.withColumn(field.name, cipher.encrypt(plain))
-    return rows
+def readable_status(cipher: Cipher) -> Column:
+    """The status of a stored history row; null if it has another key or belongs to another row."""
+    return cipher.try_decrypt(F.col(_STATUS), row_context(MEDICAL_HISTORY))
 
 
-def store_history(warehouse: Warehouse, medical_history: DataFrame, cipher: Cipher) -> None:
-    """Replace the stored history with these rows, encrypted but otherwise as they are.
+def require_stored_key(tables: Snapshot, cipher: Cipher) -> None:
+    """Refuse to add to a history that is under another key, which no single key would then read."""
+    if tables.locations(MEDICAL_HISTORY.name):
+        trial = filled(tables.read(MEDICAL_HISTORY.name), _STATUS).limit(1)
+        if not trial.where(readable_status(cipher).isNull()).isEmpty():
+            raise ValueError("the stored history is encrypted under another key")
+
+
+def encrypted_copy(medical_history: DataFrame, cipher: Cipher) -> DataFrame:
+    """The rows encrypted, but otherwise as they are.
 
     Copies of a whole row share one ciphertext, so they can be counted once without the key.
     """
-    plain = utf8_bytes(F.col(_STATUS), STATUS_BYTES)
+    sealed = cipher.encrypt(utf8_bytes(F.col(_STATUS), STATUS_BYTES), row_context(MEDICAL_HISTORY))
+    return _once_per_row(medical_history, sealed)
+
+
+def store_history(warehouse: Warehouse, medical_history: DataFrame, cipher: Cipher) -> None:
+    """Replace the stored history with an ``encrypted_copy`` of these rows."""
     with warehouse.transaction() as tx:
         tx.declare(MEDICAL_HISTORY)
-        tx.replace(MEDICAL_HISTORY.name, _once_per_row(medical_history, cipher.encrypt(plain)))
+        tx.replace(MEDICAL_HISTORY.name, encrypted_copy(medical_history, cipher))
 
 
 def load_history(
@@ -47,7 +54,7 @@ def load_history(
     cipher: Cipher,
     parents: TableSource | None = None,
 ) -> None:
-    """Replace the stored history with the latest valid entry per patient and condition.
+    """Store the latest valid entry per patient and condition. Other stored entries stay.
 
     The status is validated while it is still readable. One that is only too long through padding
     is cut rather than rejected. Rejected rows are quarantined without their status.
@@ -55,10 +62,11 @@ def load_history(
     table = MEDICAL_HISTORY
     with warehouse.transaction() as tx:
         tx.declare(table)
+        require_stored_key(tx, cipher)
         judged = judge(medical_history, table, tx.or_else(parents), waive=[TOO_LONG], in_bulk=True)
         valid = judged.where(is_accepted()).drop("verdict")
         latest = greatest_per_key(valid, table.key, by=["start_date", "end_date", _STATUS])
-        tx.replace(table.name, seal(latest, table, cipher))
+        tx.patch(table.name, seal(latest, table, cipher), table.key)
         tx.replace(HISTORY_QUARANTINE, judged.where(~is_accepted()).drop(_STATUS))
 
 
@@ -70,14 +78,23 @@ def rotate_key(warehouse: Warehouse, old: Cipher, new: Cipher) -> None:
     """
     if new.has_key_of(old):
         raise ValueError("the new key must differ from the old one")
-    status = F.col(_STATUS)
-    renewed = new.encrypt(F.coalesce(old.try_decrypt(status), new.decrypt(status)))
+    row = row_context(MEDICAL_HISTORY)
+    renewed = new.encrypt(F.coalesce(readable_status(old), new.decrypt(F.col(_STATUS), row)), row)
     with warehouse.transaction() as tx:
         for name in tx.tables():
             if _STATUS in tx.schema(name).names:
                 tx.replace(name, _once_per_row(tx.read(name), renewed))
 
 
+def rebound(rows: DataFrame, former_patient_id: str, cipher: Cipher | None) -> DataFrame:
+    """Stored history rows that now carry another ``patient_id``, with their status bound to it."""
+    if cipher is None:
+        raise ValueError("medical history cannot be moved to another patient without its key")
+    former = row_context(MEDICAL_HISTORY, patient_id=former_patient_id)
+    status = cipher.decrypt(F.col(_STATUS), former)
+    return _once_per_row(rows, cipher.encrypt(status, row_context(MEDICAL_HISTORY)))
+
+
 def _once_per_row(rows: DataFrame, ciphertext: Column) -> DataFrame:
     """Set the status to a ciphertext that is made once for all copies of a row."""
     status, copies = F.col(_STATUS), F.col("_copies")

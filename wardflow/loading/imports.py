@@ -14,7 +14,7 @@ from wardflow.schema import ADMISSION, IMPORT_LINE, PATIENT_EXAMINATION, PHYSICI
 from wardflow.sources.deliveries import land_files, parse_named, parse_positional
 from wardflow.sources.extract import TableSource, lines_for
 from wardflow.sources.scratch import materialize
-from wardflow.sources.warehouse import Warehouse
+from wardflow.sources.warehouse import Snapshot, Warehouse
 
 STATEMENT_REFUSED = "statement_refused"
 
@@ -28,6 +28,12 @@ def import_ledger(table: Table, channel: str = FEED) -> Ledger:
     return Ledger(f"{table.name}_{channel}", "line_id")
 
 
+def lines_added(tables: Snapshot, table: Table) -> int:
+    """How many delivered lines the table has taken so far."""
+    journals = [import_ledger(table, channel).journal for channel in (FEED, FILES)]
+    return sum(tables.read(name).count() for name in journals if tables.has(name))
+
+
 def import_files(warehouse: Warehouse, table: Table, path: str, clock: Clock = None) -> DataFrame:
     """Land new text files and load them in the way that suits the table. Returns all verdicts."""
     land_files(warehouse, path, table.name)
@@ -68,7 +74,7 @@ def import_lines(
         parsed = parse_positional(ledger.unseen(tx, lines), table)
         judged = materialize(judge(parsed, table, tx.or_else(parents), clock))
         first = judged.where(is_accepted()).groupBy(*key).agg(F.min("line_id").alias("line_id"))
-        new = anti_join(first, tx.read(table.name), key)
+        new = anti_join(first, tx.near(judged).read(table.name), key)
         marked = judged.join(new.select("line_id", F.lit(True).alias("_new")), "line_id", "left")
         judged = reject_where(marked, F.col("_new").isNull(), DUPLICATE_KEY).drop("_new")
         tx.append(table.name, ledger.record(tx, judged))
@@ -117,7 +123,7 @@ def import_statements(
         tx.declare(table)
         parsed = parse_positional(ledger.unseen(tx, lines), table)
         judged = materialize(judge(parsed, table, tx.or_else(parents), clock))
-        errors = _statement_errors(judged, tx.read(table.name), list(table.key))
+        errors = _statement_errors(judged, tx.near(judged).read(table.name), list(table.key))
         judged = spread_join(judged, errors, "batch_id", "left")
         judged = reject_where(judged, F.col("error_message").isNotNull(), STATEMENT_REFUSED)
         tx.append(table.name, ledger.record(tx, judged))

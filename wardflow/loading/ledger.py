@@ -7,12 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardflow.integrity.rules import is_accepted
 from wardflow.operators.joins import anti_join, union_all
 from wardflow.operators.numbering import number_rows
 from wardflow.schema import Table
-from wardflow.sources.warehouse import Snapshot, Transaction, Warehouse
+from wardflow.sources.extract import TableSource
+from wardflow.sources.warehouse import Transaction
 
 
 @dataclass(frozen=True)
@@ -34,15 +36,22 @@ class Ledger:
     def quarantine(self) -> str:
         return f"{self.name}_quarantine"
 
-    def outcomes(self, tables: Snapshot | Warehouse) -> DataFrame:
+    def create(self, tx: Transaction, schema: StructType) -> None:
+        for name in (self.journal, self.quarantine):
+            tx.create(name, schema, by=self.id_column)
+
+    def outcomes(self, tables: TableSource) -> DataFrame:
         """Every row handled so far, with its verdict."""
         return union_all([tables.read(self.journal), tables.read(self.quarantine)])
 
     def unseen(self, tx: Transaction, rows: DataFrame) -> DataFrame:
-        return anti_join(rows, self.outcomes(tx), self.id_column) if tx.has(self.journal) else rows
+        if not tx.has(self.journal):
+            return rows
+        return anti_join(rows, self.outcomes(tx.near(rows)), self.id_column)
 
     def record(self, tx: Transaction, judged: DataFrame) -> DataFrame:
         """Write the judged rows down, and return the accepted ones as written."""
+        self.create(tx, judged.schema)
         target = F.when(is_accepted(), self.journal).otherwise(self.quarantine)
         return tx.route(judged, target, [self.journal, self.quarantine])[self.journal]
 

@@ -21,7 +21,7 @@ EXAMINATION_MERGE = Ledger("patient_examination_merge", "line_id")
 
 
 def upsert_patients(warehouse: Warehouse, lines: DataFrame, clock: Clock = None) -> DataFrame:
-    """Let each patient's last valid line replace or add their row. Only changed rows are written.
+    """Let each patient's last valid line replace or add their row.
 
     Returns ``patient_id`` and ``merge_action`` of the patients that were inserted or updated.
     """
@@ -32,7 +32,7 @@ def upsert_patients(warehouse: Warehouse, lines: DataFrame, clock: Clock = None)
         latest = greatest_per_key(rivals, PATIENT.key, by=["line_id"])
 
         values = F.struct(*PATIENT.value_columns)
-        stored = tx.read(PATIENT.name).select("patient_id", values.alias("_stored"))
+        stored = tx.near(rivals).read(PATIENT.name).select("patient_id", values.alias("_stored"))
         action = first_label(
             [("inserted", F.col("_stored").isNull()), ("updated", F.col("_stored") != values)]
         )

@@ -22,9 +22,10 @@ _UNKNOWN_PATIENT = "unknown_patient"
 def load_addresses(
     warehouse: Warehouse, patient_address: DataFrame, parents: TableSource | None = None
 ) -> None:
-    """Replace ``address`` and ``address_link`` by splitting links that spell their address out.
+    """Fill ``address`` and ``address_link`` by splitting links that spell their address out.
 
-    A usable address is kept even if its patient is unknown; only that link is set aside.
+    A usable address is kept even if its patient is unknown; only that link is set aside. Stored
+    addresses and links that the rows do not name stay.
     """
     with warehouse.transaction() as tx:
         tx.declare(ADDRESS)
@@ -37,8 +38,9 @@ def load_addresses(
         ADDRESS_LOAD.reset(tx)
         links = ADDRESS_LOAD.record(tx, judged)
         usable = is_accepted() | (F.col("verdict") == _UNKNOWN_PATIENT)
-        tx.replace(ADDRESS.name, _most_common_versions(ADDRESS_LOAD.outcomes(tx).where(usable)))
-        tx.replace(ADDRESS_LINK.name, links.select(*ADDRESS_LINK.key).distinct())
+        addresses = _most_common_versions(ADDRESS_LOAD.outcomes(tx).where(usable))
+        tx.patch(ADDRESS.name, addresses, ADDRESS.key)
+        tx.patch(ADDRESS_LINK.name, links.select(*ADDRESS_LINK.key).distinct(), ADDRESS_LINK.key)
 
 
 def _most_common_versions(rows: DataFrame) -> DataFrame:

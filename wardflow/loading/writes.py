@@ -13,16 +13,18 @@ from pyspark.sql.types import DataType
 
 from wardflow.changes.assignments import UNKNOWN_BED
 from wardflow.changes.discharge import propagate_end_dates
-from wardflow.functions.crypto import Cipher
+from wardflow.functions.crypto import Cipher, seal, unseal
 from wardflow.functions.logic import any_of
 from wardflow.functions.time import Clock
 from wardflow.integrity.rules import DUPLICATE_KEY, MALFORMED, is_accepted, judge
-from wardflow.loading.history import seal
+from wardflow.loading.database import note_as_filled
+from wardflow.loading.history import require_stored_key
 from wardflow.operators.joins import semi_join, spread_join, union_all
 from wardflow.operators.numbering import number_rows
 from wardflow.operators.picking import greatest_per_key
-from wardflow.schema import ADMISSION, DATE, PATIENT_BED, TABLES, TEXT, TIME, Table
+from wardflow.schema import ADMISSION, DATE, MEDICAL_HISTORY, PATIENT_BED, TABLES, TEXT, TIME, Table
 from wardflow.sources.extract import TableSource
+from wardflow.sources.lookups import rows_around
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Transaction, Warehouse
 
@@ -92,17 +94,22 @@ def update_from(
     """Set the source's other columns, nulls included, in the rows that it matches ``on``.
 
     Of several source rows for one match the greatest counts. An update of bed assignments also
-    reaches the patients' admissions, in the same commit. Returns the updated rows.
+    reaches the patients' admissions, in the same commit. Only the partitions that hold a matched
+    row, or receive one, are rewritten. Returns the updated rows.
     """
     assigned = [name for name in source.columns if name not in on]
     if set(assigned) & set(table.key):
         raise ValueError(f"the key of {table.name} cannot be updated")
     with warehouse.transaction() as tx:
         values = greatest_per_key(_convert(source, table), on, by=[MALFORMED, *assigned])
-        stored = _unseal(tx.read(table.name), table, cipher)
-        matched = spread_join(stored.drop(*assigned), values, on)
-        valid = _require_valid(judge(matched, table, tx.or_else(parents), clock), table, cipher)
-        updated = tx.patch(table.name, valid, table.key)
+        stored = unseal(rows_around(tx, table, values, on), table, cipher)
+        home = table.partition_column
+        matched = spread_join(stored.withColumn("_home", F.col(home)).drop(*assigned), values, on)
+        judged = judge(matched, table, tx.near(matched, parents), clock)
+        images = _require_valid(judged, table, cipher).withColumn("_old", F.lit(False))
+        if home in assigned:
+            images = images.union(images.withColumns({home: F.col("_home"), "_old": F.lit(True)}))
+        updated = tx.patch(table.name, images, table.key, remove=F.col("_old"))
         if table is PATIENT_BED and tx.has(ADMISSION.name):
             propagate_end_dates(tx, updated)
         return updated
@@ -126,6 +133,7 @@ def _empty(tx: Transaction, table: Table, restart_keys: bool) -> None:
         tx.drop(table.name)
     tx.declare(table)
     tx.truncate(table.name)
+    note_as_filled(tx, table)
 
 
 def _insert(
@@ -141,14 +149,16 @@ def _insert(
     columns = table.value_columns if generate else table.columns
     omitted = {name: F.lit(None) for name in columns if name not in rows.columns}
     tx.declare(table)
+    if table is MEDICAL_HISTORY and cipher:
+        require_stored_key(tx, cipher)
     typed = _convert(rows.withColumns(omitted), table, order)
-    valid = _require_valid(judge(typed, table, tx.or_else(parents), clock), table, cipher)
+    valid = _require_valid(judge(typed, table, tx.near(typed, parents), clock), table, cipher)
     if generate:
         # The last term tells equal rows apart, so that many of them can span several tasks.
         in_turn = [*order, *columns, F.monotonically_increasing_id()]
         valid = number_rows(valid, in_turn, table.key[0], after=tx.last_key(table.name))
     else:
-        _require_new_keys(valid, tx.read(table.name), table)
+        _require_new_keys(valid, rows_around(tx, table, valid, table.key), table)
     return tx.append(table.name, valid)
 
 
@@ -172,13 +182,6 @@ def _cast(value: Column, given: DataType, wanted: DataType) -> Column:
     return value.try_cast(wanted)
 
 
-def _unseal(stored: DataFrame, table: Table, cipher: Cipher | None) -> DataFrame:
-    for field in table.fields:
-        if field.encrypted and cipher:
-            stored = stored.withColumn(field.name, cipher.decrypt(F.col(field.name)))
-    return stored
-
-
 def _require_valid(judged: DataFrame, table: Table, cipher: Cipher | None) -> DataFrame:
     """Fix the rows, encrypted, so that what was checked is what gets stored, or refuse them."""
     fixed = materialize(seal(judged, table, cipher))

@@ -27,20 +27,14 @@ def spread_join(
     return left.join(right.withColumn(keys[0], F.greatest(keys[0], keys[0])), keys, how)
 
 
-def filterable_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left ``spread_join`` whose right side also gets any later filter on the key.
+def spread_condition(left: str, right: str, key: str) -> str:
+    """The SQL condition of a ``spread_join`` of two named relations.
 
-    Spark carries a filter only across a plain equality, so that is kept beside the restated one.
-    The second comparison makes a broadcast join a little slower. The left columns come first.
+    Spark carries a filter on the key only across a plain equality, so that is kept beside the
+    restated one.
     """
-    adjust_planner(left.sparkSession)
-    renamed = {key: f"_right_{key}" for key in _names(on)}
-    first, twin = next(iter(renamed.items()))
-    matches = [F.col(key) == F.col(name) for key, name in renamed.items()]
-    matches.append(F.col(first) == F.greatest(twin, twin))
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    one, other = f"{left}.{key}", f"{right}.{key}"
+    return f"{one} = {other} AND {one} = greatest({other}, {other})"
 
 
 def semi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -43,8 +43,9 @@ def top_per_group(
 def near_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """At least the rows whose integer key is among the wanted, by a filter that reaches the scan.
 
-    A few ids are listed, and many are covered by their range. Files sorted by the key are then
-    read only where they matter. Join the result to get exactly the wanted rows.
+    A few ids are listed, and many are covered by their range. Files that are sorted by the key or
+    have a Bloom filter on it are then read only where they matter. Join the result to get exactly
+    the wanted rows.
     """
     ids = filled(wanted.select(key), key)
     listed = [row[0] for row in ids.distinct().take(_LISTED_IDS + 1)]

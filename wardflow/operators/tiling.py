@@ -2,20 +2,27 @@
 
 Adaptive execution judges skew by input size, so it misses a key whose modest input multiplies into
 a huge output. Here such a key's product is divided into a grid of tiles for separate tasks.
+
+Heavy keys are found in a draw of about one row in thirty, so no step counts every key. Any grids
+give the same join result, as long as both sides get the same ones. That is why the draw goes by
+hash: a sketch whose content depends on the order of rows could differ between the two.
+
+The steps are written in SQL, so that views in a catalog can use them too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.operators.joins import filterable_join, union_all
-from wardflow.operators.picking import filled
+from wardflow.operators.joins import spread_condition
+from wardflow.session import adjust_planner
 
 # A tile pairs about this many rows of each side.
 _TILE_ROWS = 1000
+# So many of those are drawn, which puts a key of one tile within a third of its size.
+_DRAWS_PER_TILE = 32
 # More tiles along one side than this many per task would copy rows and spread nothing further.
 _TILES_PER_TASK = 4
 
@@ -23,17 +30,11 @@ _TILES_PER_TASK = 4
 def tile_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """For every key that is heavy on either side, the ``_ways`` in which each side is divided.
 
-    Any grids give the same join result, so the tables may stand in for inputs derived from them.
+    The tables may stand in for inputs derived from them.
     """
-    most = _TILES_PER_TASK * _tasks(left)
-
-    def ways(rows: Column) -> Column:
-        return F.least(F.ceil(rows / _TILE_ROWS), F.lit(most)).cast("int")
-
-    keys = union_all([left.select(key, F.lit(True).alias("is_left")), right.select(key)])
-    grid = F.array(ways(F.count("is_left")), ways(F.count_if(F.isnull("is_left"))))
-    grids = filled(keys, key).groupBy(key).agg(grid.alias("_ways"))
-    return grids.where((F.array_min("_ways") > 0) & (F.array_max("_ways") > 1))
+    spark = left.sparkSession
+    text = tile_grids_sql(spark, key, ("{left}", left.columns), ("{right}", right.columns))
+    return spark.sql(text, left=left, right=right)
 
 
 def tiled_join(
@@ -44,21 +45,51 @@ def tiled_join(
     right_by: Sequence[str],
 ) -> DataFrame:
     """The inner join on the grids' key. Rows are divided by hashes of the ``by`` columns."""
-    key, salts = grids.columns[0], ["_left_salt", "_right_salt"]
-    ways = [F.coalesce(F.col("_ways")[side], F.lit(1)) for side in (0, 1)]
+    spark, key = left.sparkSession, grids.columns[0]
+    text = tiled_join_sql(spark, key, ("{left}", left_by), ("{right}", right_by), "{grids}")
+    return spark.sql(text, left=left, right=right, grids=grids)
+
+
+# A relation's name in SQL, and the columns that tell apart its rows with one key.
+Side = tuple[str, Sequence[str]]
+
+
+def tile_grids_sql(spark: SparkSession, key: str, left: Side, right: Side) -> str:
+    """The query behind ``tile_grids``."""
+    step, most = max(_TILE_ROWS // _DRAWS_PER_TILE, 1), _TILES_PER_TASK * _tasks(spark)
+
+    def drawn(number: int, relation: str, by: Sequence[str]) -> str:
+        return f"""
+            SELECT {key}, {number} AS side FROM {relation}
+            WHERE {key} IS NOT NULL AND xxhash64({key}, {", ".join(by)}) % {step} = 0"""
+
+    def ways(number: int) -> str:
+        tiles = f"ceil(count_if(side = {number}) * {step} / {_TILE_ROWS})"
+        return f"CAST(least(greatest({tiles}, 1), {most}) AS INT)"
+
+    return f"""
+        SELECT {key}, array({ways(0)}, {ways(1)}) AS _ways
+        FROM ({drawn(0, *left)} UNION ALL {drawn(1, *right)})
+        GROUP BY {key} HAVING array_max(_ways) > 1"""
+
+
+def tiled_join_sql(spark: SparkSession, key: str, left: Side, right: Side, grids: str) -> str:
+    """The query behind ``tiled_join``."""
+    adjust_planner(spark)
 
-    def tiled(rows: DataFrame, by: Sequence[str], own: int, other: int) -> DataFrame:
+    def tiled(own: int, relation: str, by: Sequence[str]) -> str:
         # A fixed number of tasks keeps Spark from merging tiles because their inputs are small.
-        return (
-            filterable_join(filled(rows, key), grids, key, "left")
-            .withColumn(salts[own], F.pmod(F.hash(*by), ways[own]))
-            .withColumn(salts[other], F.explode(F.sequence(F.lit(0), ways[other] - 1)))
-            .drop("_ways")
-            .repartition(_tasks(rows), key, *salts)
-        )
+        return f"""
+            SELECT /*+ REPARTITION({_tasks(spark)}, {key}, _salt_0, _salt_1) */ side.*,
+                pmod(hash({", ".join(by)}), coalesce(_ways[{own}], 1)) AS _salt_{own},
+                explode(sequence(0, coalesce(_ways[{1 - own}], 1) - 1)) AS _salt_{1 - own}
+            FROM {relation} side LEFT JOIN {grids} grid ON {spread_condition("side", "grid", key)}
+            WHERE side.{key} IS NOT NULL"""
 
-    return tiled(left, left_by, 0, 1).join(tiled(right, right_by, 1, 0), [key, *salts]).drop(*salts)
+    return f"""
+        SELECT * EXCEPT (_salt_0, _salt_1)
+        FROM ({tiled(0, *left)}) JOIN ({tiled(1, *right)}) USING ({key}, _salt_0, _salt_1)"""
 
 
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

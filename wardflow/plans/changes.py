@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.changes import archive, assignments, discharge, identity, versions
+from wardflow.functions.crypto import Cipher
 from wardflow.functions.time import DEFAULT_CLOCKS, Clock, length_of_stay
 from wardflow.loading import database
 from wardflow.operators.joins import spread_join
 from wardflow.plans.setup import open_cipher, open_warehouse
-from wardflow.reports import views
+from wardflow.reports import sql
 from wardflow.schema import ADMISSION, BED, PATIENT, PATIENT_BED, RECORD_TABLES
 from wardflow.sources.extract import Extract
 from wardflow.sources.warehouse import Warehouse
@@ -52,9 +53,9 @@ def live_inpatient_board(
     built = database.build_counts(warehouse.snapshot())
     if lacking := [t for t in (PATIENT, BED, ADMISSION, PATIENT_BED) if t.name not in built]:
         database.build_database(warehouse, extract, cipher=None, clock=clock, tables=lacking)
-    views.open_to_sql(warehouse, clock)
+    sql.open_to_sql(warehouse, clock)
     discharge.apply_feed(warehouse, extract.read("bed_change"))
-    return views.inpatient_board(spark)
+    return sql.inpatient_board(spark)
 
 
 def replay_discharge_statements(
@@ -133,10 +134,11 @@ def merge_duplicate_patients(
     held back, and listed with the reason, if chance alone would give the name more than
     ``max_namesakes`` other bearers with that birth date and no address confirms it.
     """
-    warehouse = _personal_tables(Extract(spark, data_dir), warehouse_dir, key)
+    cipher = open_cipher(spark, key, warehouse_dir)
+    warehouse = _personal_tables(Extract(spark, data_dir), warehouse_dir, cipher)
     read = warehouse.read
     matches = identity.resolve_identities(read("patient"), read("patient_address"), max_namesakes)
-    identity.merge_patients(warehouse, matches.survivors)
+    identity.merge_patients(warehouse, matches.survivors, cipher)
     return identity.crosswalk(warehouse.snapshot()).join(matches.held_back, "patient_id", "left")
 
 
@@ -151,13 +153,13 @@ def archive_inactive_patients(
 
     The live tables stay small, and a patient's records move together, so no reference breaks.
     """
-    warehouse = _personal_tables(Extract(spark, data_dir), warehouse_dir, key)
+    cipher = open_cipher(spark, key, warehouse_dir)
+    warehouse = _personal_tables(Extract(spark, data_dir), warehouse_dir, cipher)
     archive.archive_inactive(warehouse, cutoff)
     return archive.archived_patients(warehouse.snapshot())
 
 
-def _personal_tables(extract: Extract, warehouse_dir: str | None, key: bytes | None) -> Warehouse:
-    cipher = open_cipher(extract.spark, key, warehouse_dir)
+def _personal_tables(extract: Extract, warehouse_dir: str | None, cipher: Cipher) -> Warehouse:
     warehouse = open_warehouse(extract, warehouse_dir)
     personal = [table for table in RECORD_TABLES if "patient_id" in table.columns]
     database.copy_tables(warehouse, extract, personal, cipher)

@@ -11,9 +11,9 @@ from wardflow.functions.parsing import parse_date
 from wardflow.functions.time import Clock
 from wardflow.operators.joins import anti_join, semi_join, spread_join, union_all
 from wardflow.operators.picking import filled
-from wardflow.plans.setup import open_cipher
-from wardflow.reports import views
-from wardflow.schema import STATUS_BYTES
+from wardflow.plans.setup import open_cipher, open_warehouse
+from wardflow.reports import sql, views
+from wardflow.schema import BED, PATIENT_BED, STATUS_BYTES
 from wardflow.sources.extract import Extract
 from wardflow.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def stays_by_visits_told(spark: SparkSession, data_dir: str) -> DataFrame:
 def stay_facts_by_sql(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
     """Look up each stay's length and its patient's age through the two SQL functions."""
     read = Extract(spark, data_dir).read
-    views.register_functions(spark, read("patient"), read("admission"), clock)
+    sql.register_functions(spark, read("patient"), read("admission"), clock)
     return spark.sql(
         """
         SELECT admission_id, age_of_patient(patient_id) AS age,
@@ -139,10 +139,11 @@ def beds_never_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_beds.subtract(beds_ever_assigned(spark, data_dir))
 
 
-def free_beds_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def free_beds_by_level(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Count the free beds of each care level, by SQL over the view of free beds."""
-    read = Extract(spark, data_dir).read
-    views.as_view(views.unoccupied_beds(read("bed"), read("patient_bed")), "unoccupied_beds")
+    sql.open_to_sql(open_warehouse(Extract(spark, data_dir), warehouse_dir, BED, PATIENT_BED))
     return spark.sql("SELECT care_level, count(*) AS free_beds FROM unoccupied_beds GROUP BY 1")
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow import schema
+from wardflow.functions.crypto import Cipher, row_context
 from wardflow.functions.time import Clock
 from wardflow.integrity.rules import is_accepted
 from wardflow.loading import complete, database, history, imports, merges, records
 from wardflow.plans.setup import open_cipher, open_warehouse
-from wardflow.reports.views import open_to_sql
+from wardflow.reports.sql import open_to_sql
 from wardflow.schema import Table
 from wardflow.sources import deliveries
 from wardflow.sources.extract import Extract
@@ -177,7 +178,7 @@ def load_history_encrypted(
     warehouse = open_warehouse(extract, warehouse_dir)
     history.load_history(warehouse, extract.read("medical_history"), cipher, extract)
     stored = warehouse.read("medical_history")
-    readable = stored.withColumn("decrypted_condition", cipher.decrypt(F.col("current_condition")))
+    readable = stored.withColumn("decrypted_condition", _status(cipher))
     return readable.withColumnRenamed("current_condition", "encrypted_condition")
 
 
@@ -198,14 +199,17 @@ def rotate_history_key(
     if not warehouse.snapshot().has("medical_history"):
         history.store_history(warehouse, extract.read("medical_history"), old)
     history.rotate_key(warehouse, old, new)
-    status = F.col("current_condition")
     readings = {
-        "decrypted_condition": new.decrypt(status),
-        "old_key_reads": old.try_decrypt(status).isNotNull(),
+        "decrypted_condition": _status(new),
+        "old_key_reads": history.readable_status(old).isNotNull(),
     }
     return warehouse.read("medical_history").withColumns(readings).drop("current_condition")
 
 
+def _status(cipher: Cipher) -> Column:
+    return cipher.decrypt(F.col("current_condition"), row_context(schema.MEDICAL_HISTORY))
+
+
 def reload_admissions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, clock: Clock = None
 ) -> DataFrame:

@@ -60,7 +60,8 @@ def register_unknown_patients(
     """Add a placeholder registration for each admitted patient who has none."""
     extract = Extract(spark, data_dir)
     warehouse = open_warehouse(extract, warehouse_dir, schema.PATIENT)
-    admitted = filled(extract.read("admission"), "patient_id").select("patient_id").distinct()
+    admission = warehouse.snapshot().or_else(extract).read("admission")
+    admitted = filled(admission, "patient_id").select("patient_id").distinct()
     unknown = anti_join(admitted, warehouse.read("patient"), "patient_id")
     placeholders = unknown.select(F.lit("Unregistered").alias("last_name"), "patient_id")
     return writes.insert(warehouse, schema.PATIENT, placeholders)

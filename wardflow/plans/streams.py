@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.changes.discharge import ORIGINS
 from wardflow.plans.setup import open_warehouse
-from wardflow.schema import ADMISSION, PATIENT_BED
+from wardflow.schema import ADMISSION, BED, PATIENT_ADDRESS, PATIENT_BED
 from wardflow.sources.extract import Extract
 from wardflow.streaming import beds, care, counts
 
@@ -54,8 +54,8 @@ def stream_unoccupied_beds(
     The admission desk then reads a small table instead of all assignments.
     """
     extract = Extract(spark, data_dir)
-    warehouse = open_warehouse(extract, warehouse_dir)
-    beds.track_free_beds(warehouse, extract.stream("bed_change"), extract).awaitTermination()
+    warehouse = open_warehouse(extract, warehouse_dir, BED, PATIENT_BED)
+    beds.track_free_beds(warehouse, extract.stream("bed_change")).awaitTermination()
     return warehouse.read(beds.FREE_BEDS)
 
 
@@ -80,9 +80,8 @@ def stream_sliding_admissions(
     A whole week evens out the weekend dip, so a rise means a real one.
     """
     extract = Extract(spark, data_dir)
-    warehouse = open_warehouse(extract, warehouse_dir)
-    arriving, addresses = extract.stream("admission"), extract.read("patient_address")
-    counts.count_weekly_admissions(warehouse, arriving, addresses).awaitTermination()
+    warehouse = open_warehouse(extract, warehouse_dir, PATIENT_ADDRESS)
+    counts.count_weekly_admissions(warehouse, extract.stream("admission")).awaitTermination()
     return warehouse.read(counts.WEEKLY_ADMISSIONS)
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from wardflow.facts import distinct_courses
 from wardflow.functions.crypto import Cipher
 from wardflow.functions.time import Clock
-from wardflow.loading.history import seal, store_history
+from wardflow.loading.history import encrypted_copy, store_history
 from wardflow.plans.setup import open_cipher, open_warehouse
-from wardflow.reports import views
-from wardflow.schema import MEDICAL_HISTORY
+from wardflow.reports import sql, views
 from wardflow.sources.extract import Extract
 
 
@@ -50,9 +49,8 @@ def conditions_and_prognosis(
         cipher = open_cipher(spark, key, warehouse_dir)
         store_history(warehouse, extract.read("medical_history"), cipher)
     read = warehouse.snapshot().or_else(extract).read
-    stored = read("medical_history").distinct()
     report = views.conditions_and_prognosis(
-        read("patient"), stored, read("care_catalog"), read("admission"), cipher
+        read("patient"), read("medical_history"), read("care_catalog"), read("admission"), cipher
     )
     return views.as_view(report, "conditions_and_prognosis")
 
@@ -73,10 +71,10 @@ def sql_over_views(spark: SparkSession, data_dir: str, clock: Clock = None) -> D
     Analysts can then work in SQL alone, with the same definitions as the Python jobs.
     """
     extract = Extract(spark, data_dir)
-    entries = extract.read("medical_history").distinct()
-    hidden = seal(entries, MEDICAL_HISTORY, open_cipher(spark, key=None, warehouse_dir=None))
-    views.register_views(spark, extract, hidden, clock)
-    return views.view_sizes(spark)
+    cipher = open_cipher(spark, key=None, warehouse_dir=None)
+    hidden = encrypted_copy(extract.read("medical_history"), cipher)
+    sql.register_views(spark, extract, hidden, clock)
+    return sql.view_sizes(spark)
 
 
 def length_of_stay(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:

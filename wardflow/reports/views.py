@@ -1,68 +1,83 @@
-"""The four standing reports and the two derived columns, and their names in SQL."""
+"""The four standing reports and the two derived columns.
 
-from __future__ import annotations
+Each report is defined once, as SQL over named relations. The functions here run that text over
+DataFrames, and ``wardflow.reports.sql`` makes a view of it.
+"""
 
-from collections.abc import Callable, Collection
-from functools import cache, partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.facts import distinct_courses, open_assignments
-from wardflow.functions.crypto import Cipher
+from wardflow.functions.crypto import Cipher, unseal
 from wardflow.functions.time import Clock, age, length_of_stay
-from wardflow.operators.joins import anti_join, filterable_join, spread_join
-from wardflow.operators.tiling import tile_grids, tiled_join
-from wardflow.schema import CATALOG_LISTS
-from wardflow.sources.extract import TableSource, catalog_entries
-from wardflow.sources.warehouse import Snapshot, Warehouse
-
-# The standing reports, with the tables that each is made from.
+from wardflow.operators.joins import spread_condition, spread_join
+from wardflow.operators.tiling import tile_grids_sql, tiled_join_sql
+from wardflow.schema import MEDICAL_HISTORY, PATIENT_ADDRESS
+from wardflow.session import adjust_planner
+
+
+def _patient_distribution(spark: SparkSession) -> str:
+    stay, home = ["admission_id"], ["address_id", *PATIENT_ADDRESS.value_columns]
+    drawn_from = ("{admission}", stay), ("{patient_home}", ["address_id"])
+    return f"""
+        WITH stays AS (
+            SELECT stay.patient_id, admission_id, admission_date, sex, age
+            FROM {{admission}} stay
+            JOIN {{patient}} person ON {spread_condition("stay", "person", "patient_id")}
+        ), homes AS (
+            SELECT DISTINCT * FROM {{patient_home}}
+        ), grids AS (
+            {tile_grids_sql(spark, "patient_id", *drawn_from)}
+        )
+        SELECT patient_id, sex, age, city, state_name, zip_code, admission_date
+        FROM ({tiled_join_sql(spark, "patient_id", ("stays", stay), ("homes", home), "grids")})"""
+
+
+def _unoccupied_beds(spark: SparkSession) -> str:
+    return f"""
+        WITH taken AS (SELECT DISTINCT bed_id FROM {{patient_bed}} WHERE end_date IS NULL)
+        SELECT * FROM {{bed}} bed ANTI JOIN taken ON {spread_condition("bed", "taken", "bed_id")}"""
+
+
+def _conditions_and_prognosis(spark: SparkSession) -> str:
+    stays = "{admission}", ["admission_id"]
+    entry = ["medical_condition_id", "start_date", "end_date"]
+    return f"""
+        WITH entries AS (
+            SELECT history.*, first_name, last_name, entry_name
+            FROM {{history_entry}} history
+            JOIN {{care_catalog}} ON medical_condition_id = entry_id AND entry_kind = 'condition'
+            JOIN {{patient}} person ON {spread_condition("history", "person", "patient_id")}
+        ), grids AS (
+            {tile_grids_sql(spark, "patient_id", stays, ("{medical_history}", entry))}
+        )
+        SELECT first_name, last_name, current_condition, entry_name AS description, discharge_type
+        FROM ({tiled_join_sql(spark, "patient_id", stays, ("entries", entry), "grids")})"""
+
+
+def _physician_treatment_effect(spark: SparkSession) -> str:
+    return """
+        WITH courses AS (
+            SELECT DISTINCT treatment_result_id, physician_id, treatment_id, course_result
+            FROM {treatment_result}
+        )
+        SELECT first_name, last_name, specialty, entry_name AS treatment_name, course_result
+        FROM courses
+        JOIN {physician} USING (physician_id)
+        JOIN {care_catalog} ON treatment_id = entry_id AND entry_kind = 'treatment'"""
+
+
+# The SQL of each standing report, with the names of its inputs in braces. Besides the tables these
+# are ``patient_home``, the patients' addresses written out, and ``history_entry``, the distinct
+# rows of the history. ``patient`` includes the age.
 REPORT_VIEWS = {
-    "patient_distribution": ("patient", "patient_address", "admission"),
-    "unoccupied_beds": ("bed", "patient_bed"),
-    "conditions_and_prognosis": ("patient", "medical_history", "care_catalog", "admission"),
-    "physician_treatment_effect": ("treatment_result", "physician", "care_catalog"),
+    "patient_distribution": _patient_distribution,
+    "unoccupied_beds": _unoccupied_beds,
+    "conditions_and_prognosis": _conditions_and_prognosis,
+    "physician_treatment_effect": _physician_treatment_effect,
 }
 
-_LINKS = "address_link"
-
-# Spark plans a call of either function as a join, not as one lookup per row. The null-safe equality
-# gives both sides of that join their own shuffle, which Spark needs in order to split a hot key.
-_SQL_FUNCTIONS = (
-    """
-    CREATE OR REPLACE TEMPORARY FUNCTION age_of_patient(wanted_id BIGINT) RETURNS INT
-    RETURN SELECT max(age) FROM patient_with_age WHERE patient_id <=> wanted_id
-    """,
-    """
-    CREATE OR REPLACE TEMPORARY FUNCTION length_of_admission(wanted_id BIGINT) RETURNS INT
-    RETURN coalesce(
-        (SELECT max(length_of_stay) FROM admission_with_length WHERE admission_id <=> wanted_id), 0
-    )
-    """,
-)
-
-_INPATIENT_BOARD = """
-WITH held AS (
-    SELECT patient_id, count(DISTINCT bed_id) AS open_beds, max(care_level) AS care_level
-    FROM patient_bed JOIN bed USING (bed_id)
-    WHERE end_date IS NULL
-    GROUP BY patient_id
-), free AS (
-    SELECT care_level, count(*) AS free_beds FROM unoccupied_beds
-    WHERE care_level IS NOT NULL
-    GROUP BY care_level
-), people AS (
-    SELECT patient_id, age, open_beds, care_level FROM patient LEFT JOIN held USING (patient_id)
-)
-SELECT admission_id, admission.patient_id, age, length_of_stay, coalesce(open_beds, 0) AS open_beds,
-    people.care_level, coalesce(free_beds, 0) AS free_beds
-FROM admission
-JOIN people ON admission.patient_id <=> people.patient_id
-LEFT JOIN free ON people.care_level <=> free.care_level
-WHERE discharge_date IS NULL
-"""
-
 
 def with_age(patient: DataFrame, clock: Clock = None) -> DataFrame:
     """Add ``age``. It moves with the clock, so it is derived on every read and never stored."""
@@ -84,16 +99,17 @@ def patient_distribution(
     patient: DataFrame, patient_address: DataFrame, admission: DataFrame, clock: Clock = None
 ) -> DataFrame:
     """Where admitted patients live: one row per patient, address and admission."""
-    stays = filterable_join(admission, with_age(patient, clock), "patient_id")
-    homes, grids = patient_address.distinct(), tile_grids(admission, patient_address, "patient_id")
-    return tiled_join(stays, homes, grids, ["admission_id"], homes.columns).select(
-        "patient_id", "sex", "age", "city", "state_name", "zip_code", "admission_date"
+    return _run(
+        "patient_distribution",
+        patient=with_age(patient, clock),
+        patient_home=patient_address,
+        admission=admission,
     )
 
 
 def unoccupied_beds(bed: DataFrame, patient_bed: DataFrame) -> DataFrame:
     """The beds without an open assignment, whether they were released or never used."""
-    return anti_join(bed, open_assignments(patient_bed), "bed_id")
+    return _run("unoccupied_beds", bed=bed, patient_bed=patient_bed)
 
 
 def conditions_and_prognosis(
@@ -103,24 +119,17 @@ def conditions_and_prognosis(
     admission: DataFrame,
     cipher: Cipher | None = None,
 ) -> DataFrame:
-    """Each earlier condition beside the outcome of each of the patient's stays.
+    """Each distinct earlier condition beside the outcome of each of the patient's stays.
 
     The history's status is encrypted, and stays so in the report unless a cipher is given.
     """
-    conditions = catalog_entries(care_catalog, "condition", "medical_condition_id")
-    entries = spread_join(stored_history, conditions, "medical_condition_id")
-    if cipher:
-        status = cipher.decrypt(F.col("current_condition"))
-        entries = entries.withColumn("current_condition", status)
-    named = spread_join(entries, patient, "patient_id")
-    entry = ["medical_condition_id", "start_date", "end_date"]
-    grids = tile_grids(admission, stored_history, "patient_id")
-    return tiled_join(admission, named, grids, ["admission_id"], entry).select(
-        "first_name",
-        "last_name",
-        "current_condition",
-        F.col("entry_name").alias("description"),
-        "discharge_type",
+    return _run(
+        "conditions_and_prognosis",
+        patient=patient,
+        medical_history=stored_history,
+        history_entry=unseal(stored_history.distinct(), MEDICAL_HISTORY, cipher),
+        care_catalog=care_catalog,
+        admission=admission,
     )
 
 
@@ -128,11 +137,12 @@ def physician_treatment_effect(
     treatment_result: DataFrame, physician: DataFrame, care_catalog: DataFrame
 ) -> DataFrame:
     """Each course of treatment with its physician, the treatment's name and the result."""
-    courses = distinct_courses(treatment_result, "physician_id", "treatment_id", "course_result")
-    treatments = catalog_entries(care_catalog, "treatment", "treatment_id")
-    given = spread_join(spread_join(courses, physician, "physician_id"), treatments, "treatment_id")
-    name = F.col("entry_name").alias("treatment_name")
-    return given.select("first_name", "last_name", "specialty", name, "course_result")
+    return _run(
+        "physician_treatment_effect",
+        treatment_result=treatment_result,
+        physician=physician,
+        care_catalog=care_catalog,
+    )
 
 
 def as_view(report: DataFrame, name: str) -> DataFrame:
@@ -141,94 +151,7 @@ def as_view(report: DataFrame, name: str) -> DataFrame:
     return report.sparkSession.table(name)
 
 
-def register_views(
-    spark: SparkSession, source: TableSource, history: DataFrame, clock: Clock = None
-) -> None:
-    """Offer SQL users the reports, lists and functions over raw tables. The views store no rows.
-
-    ``history`` stands in for the source's own, which is not encrypted.
-    """
-    names = {name for inputs in REPORT_VIEWS.values() for name in inputs}
-    tables = {name: source.read(name) for name in names} | {"medical_history": history}
-    _register_derived(spark, tables.get, names, names, clock, cipher=None)
-
-
-def open_to_sql(warehouse: Warehouse, clock: Clock = None, cipher: Cipher | None = None) -> None:
-    """Offer SQL users a warehouse's tables, and the reports, lists and functions over them.
-
-    ``patient`` has the column ``age`` and ``admission`` has ``length_of_stay``. Whatever this
-    session commits later shows at once. Call it again to see the commits of other processes.
-    """
-    derive = {"patient": with_age, "admission": with_length_of_stay}
-
-    def renew(tables: Snapshot, changed: set[str]) -> None:
-        read = cache(tables.read)
-        for name in changed:
-            if tables.has(name):
-                rows = derive[name](read(name), clock) if name in derive else read(name)
-                rows.createOrReplaceTempView(name)
-            else:
-                tables.spark.catalog.dropTempView(name)
-
-        def report_input(name: str) -> DataFrame:
-            if name == "patient_address" and tables.has(_LINKS) and tables.locations(_LINKS):
-                return spread_join(read(_LINKS), read("address"), "address_id")
-            return read(name).distinct() if name == "medical_history" else read(name)
-
-        if changed & {"address", _LINKS}:
-            changed = changed | {"patient_address"}
-        _register_derived(tables.spark, report_input, tables.tables(), changed, clock, cipher)
-
-    warehouse.follow(renew)
-
-
-def _register_derived(
-    spark: SparkSession,
-    read: Callable[[str], DataFrame],
-    present: Collection[str],
-    changed: set[str],
-    clock: Clock,
-    cipher: Cipher | None,
-) -> None:
-    """Define anew whatever has all of its tables present, and one of them changed."""
-
-    def is_due(*inputs: str) -> bool:
-        return all(name in present for name in inputs) and not changed.isdisjoint(inputs)
-
-    reports = (
-        partial(patient_distribution, clock=clock),
-        unoccupied_beds,
-        partial(conditions_and_prognosis, cipher=cipher),
-        physician_treatment_effect,
-    )
-    for (name, inputs), report in zip(REPORT_VIEWS.items(), reports, strict=True):
-        if is_due(*inputs):
-            report(*map(read, inputs)).createOrReplaceTempView(name)
-    if is_due("care_catalog"):
-        for name, (kind, key) in CATALOG_LISTS.items():
-            catalog_entries(read("care_catalog"), kind, key).createOrReplaceTempView(name)
-    if is_due("patient", "admission"):
-        register_functions(spark, read("patient"), read("admission"), clock)
-
-
-def register_functions(
-    spark: SparkSession, patient: DataFrame, admission: DataFrame, clock: Clock = None
-) -> None:
-    """Offer the derived columns as views, and as ``age_of_patient`` and ``length_of_admission``."""
-    with_age(patient, clock).createOrReplaceTempView("patient_with_age")
-    with_length_of_stay(admission, clock).createOrReplaceTempView("admission_with_length")
-    for definition in _SQL_FUNCTIONS:
-        spark.sql(definition)
-
-
-def view_sizes(spark: SparkSession) -> DataFrame:
-    """The number of rows in each of the registered reports."""
-    counts = [
-        f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}" for name in REPORT_VIEWS
-    ]
-    return spark.sql(" UNION ALL ".join(counts))
-
-
-def inpatient_board(spark: SparkSession) -> DataFrame:
-    """The open stays of the warehouse that is open to SQL, with their beds and the free ones."""
-    return spark.sql(_INPATIENT_BOARD)
+def _run(report: str, **relations: DataFrame) -> DataFrame:
+    spark = next(iter(relations.values())).sparkSession
+    adjust_planner(spark)
+    return spark.sql(REPORT_VIEWS[report](spark), **relations)

@@ -79,6 +79,16 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def single_key(self) -> str | None:
+        """The key's column, unless the key has several."""
+        return self.key[0] if len(self.key) == 1 else None
+
+    @property
+    def partition_column(self) -> str:
+        """Rows are stored by patient where they have one, since that is how changes reach them."""
+        return "patient_id" if "patient_id" in self.columns else self.key[0]
+
     @property
     def value_columns(self) -> list[str]:
         return [name for name in self.columns if name not in self.key]
@@ -298,6 +308,21 @@ IMPORT_LINE = Table(
     ),
 )
 
+DESK_REGISTRATION = Table(
+    "desk_registration", key=("patient_id",), fields=(*PATIENT.fields, Field("address_id", ID))
+)
+
+STUDY_COURSE = Table(
+    "study_course",
+    key=("study_course_id",),
+    fields=(
+        Field("study_course_id", ID),
+        Field("treatment_id", ID),
+        Field("patient_id", ID),
+        Field("start_date", TIME),
+    ),
+)
+
 # The tables of a raw extract, parents before children.
 RECORD_TABLES = (
     PATIENT,
@@ -314,5 +339,7 @@ RECORD_TABLES = (
 # Tables that exist only in the warehouse, filled by their own loaders.
 LOADED_TABLES = (PATIENT_SYMPTOM, ADDRESS, ADDRESS_LINK)
 FEEDS = (BED_CHANGE, IMPORT_LINE)
+# Lists of an extract that are never stored, and that only the jobs made for them read.
+SIDE_LISTS = (DESK_REGISTRATION, STUDY_COURSE)
 
-TABLES = {table.name: table for table in (*RECORD_TABLES, *LOADED_TABLES, *FEEDS)}
+TABLES = {table.name: table for table in (*RECORD_TABLES, *LOADED_TABLES, *FEEDS, *SIDE_LISTS)}

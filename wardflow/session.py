@@ -33,6 +33,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same cluster, catalog and settings, but its own views and caches."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            other.conf.set(name, value)
+    return other
+
+
 def adjust_planner(spark: SparkSession) -> None:
     """Apply the two planner settings that the operators rely on, to a session made anywhere."""
     # Spark 4.1 skips the shuffle after a union of equally partitioned inputs, but under adaptive

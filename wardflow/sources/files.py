@@ -16,6 +16,11 @@ class Folder:
         self._root = self._make_path(location)
         self._system = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's whole path, with the scheme of its file system."""
+        return self._system.makeQualified(self._root).toString()
+
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 

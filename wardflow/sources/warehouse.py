@@ -1,9 +1,12 @@
-"""Parquet tables that change all together or not at all.
+"""Partitioned Parquet tables that change all together or not at all.
 
-Data files are written once, each write to a new folder, and are never edited or removed. A small
-numbered JSON file per commit says which folders make up each table and where its key counter
-stands. Publishing that file is the only step a reader can observe, so a job that stops half way
-leaves nothing visible. One writer at a time may change a table; a second one is refused.
+Data files are written once, each write to a new folder, and are never edited or removed. An insert
+adds files. An update joins its changes to the partitions that they fall in and writes those anew,
+so reading a table is always a plain scan.
+
+A small numbered JSON file per commit says which folders hold each table's partitions, and where its
+key counter stands. Publishing that file is the only step a reader can observe, so a job that stops
+half way leaves nothing visible. One writer at a time may change a table; a second one is refused.
 """
 
 from __future__ import annotations
@@ -12,26 +15,21 @@ import dataclasses
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import takewhile
-from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from wardflow.operators.joins import filterable_join
+from wardflow.operators.joins import anti_join, union_all
 from wardflow.schema import Table
+from wardflow.sources.catalog import CatalogDatabase
 from wardflow.sources.extract import TableSource
 from wardflow.sources.files import Folder
-
-# Beyond this many folders a table's newest ones are merged, which keeps reads and commits cheap.
-MAX_FOLDERS = 12
-
-# Per session, the root of the warehouse that its SQL views show, and how to renew them.
-_followers: WeakKeyDictionary = WeakKeyDictionary()
+from wardflow.sources.partitioning import Partitioning
+from wardflow.sources.scratch import materialize
 
 
 class ConcurrentChange(RuntimeError):
@@ -40,24 +38,40 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class _Entry:
-    """What a commit records about one table. ``patches`` are those of ``folders`` that override."""
+    """What a commit records about one table.
+
+    ``folders`` names, oldest first, the partitions of each write that are still current.
+    ``last_key`` and ``last_position`` are the highest key and partition value ever written.
+    """
 
     schema: str
-    counter_column: str | None = None
+    partitioning: Partitioning | None = None
+    key_column: str | None = None
     last_key: int | None = None
-    folders: list[str] = dataclasses.field(default_factory=list)
-    patches: list[str] = dataclasses.field(default_factory=list)
-    patch_key: list[str] = dataclasses.field(default_factory=list)
+    last_position: int | None = None
+    folders: dict[str, list[int]] = dataclasses.field(default_factory=dict)
+
+    @classmethod
+    def of(cls, recorded: dict) -> _Entry:
+        layout = recorded["partitioning"]
+        return cls(**recorded | {"partitioning": layout and Partitioning(**layout)})
+
+    def number(self) -> Column:
+        return self.partitioning.number() if self.partitioning else F.lit(0)
+
+    def counters(self) -> dict[str, Column]:
+        keys = {"last_key": F.col(self.key_column)} if self.key_column else {}
+        return keys | ({"last_position": self.partitioning.position()} if self.partitioning else {})
 
 
 class Snapshot:
     """All tables as of one commit. Its DataFrames stay valid whatever is committed later."""
 
-    def __init__(self, spark: SparkSession, root: str, commit: dict) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, version: int, commit: dict) -> None:
+        self.spark, self.version = spark, version
         self.notes: dict[str, int | str] = dict(commit["notes"])
         self._root = root
-        self._entries = {name: _Entry(**entry) for name, entry in commit["tables"].items()}
+        self._entries = {name: _Entry.of(entry) for name, entry in commit["tables"].items()}
 
     def tables(self) -> list[str]:
         return sorted(self._entries)
@@ -72,78 +86,90 @@ class Snapshot:
         """The highest key that the table has ever held, or 0."""
         return self._entries[name].last_key or 0
 
-    def locations(self, name: str) -> list[str]:
-        """The folders that hold a table. Folders that no table lists may be expired."""
-        return [f"{self._root}/{folder}" for folder in self._entries[name].folders]
-
-    def read(self, name: str) -> DataFrame:
+    def partitions(self, name: str) -> dict[int, list[str]]:
+        """The folders of each partition, oldest first. A table that does not exist has none."""
+        found = {}
+        for folder, numbers in self._entries[name].folders.items() if self.has(name) else ():
+            for number in numbers:
+                found.setdefault(number, []).append(f"{self._root}/{folder}/part={number}")
+        return found
+
+    def locations(self, name: str, numbers: Iterable[int] | None = None) -> list[str]:
+        """The folders of a table or of some partitions. Those that no table lists may expire."""
+        held = self.partitions(name)
+        wanted = sorted(held if numbers is None else numbers)
+        return [folder for number in wanted for folder in held.get(number, ())]
+
+    def read(self, name: str, numbers: Iterable[int] | None = None) -> DataFrame:
+        """A table, or some of its partitions."""
+        return self._scan(name, self.locations(name, numbers))
+
+    def read_span(self, name: str, first: int | None, last: int | None = None) -> DataFrame:
+        """The partitions from one id or day number through another, by default the highest."""
         entry = self._entries[name]
-        if not entry.patches:
-            return self._scan(self.schema(name), entry.folders)
-        rows = self._resolve(name, entry.folders)
-        return rows.where(~F.col("_removed").eqNullSafe(True)).drop("_removed")
+        if first is None:
+            return self.read(name, [])
+        last = (entry.last_position or 0) if last is None else last
+        return self.read(name, entry.partitioning.numbers_between(first, last))
+
+    def partitions_of(self, name: str, rows: DataFrame) -> set[int]:
+        """The stored partitions that rows like these fall in; all, if they lack its column."""
+        layout, stored = self._entries[name].partitioning, set(self.partitions(name))
+        if len(stored) < 2 or layout.column not in rows.columns:
+            return stored
+        return stored & {row[0] for row in rows.select(layout.number()).distinct().collect()}
+
+    def near(self, rows: DataFrame, fallback: TableSource | None = None) -> TableSource:
+        """Like ``or_else``, but of each table only the partitions that the rows fall in."""
+        return _StoredFirst(self, fallback, rows)
 
     def or_else(self, fallback: TableSource | None) -> TableSource:
         """These tables, with the fallback standing in only for those that are not stored at all."""
-        return self if fallback is None else _StoredFirst(self, fallback)
+        return _StoredFirst(self, fallback)
 
-    def _resolve(self, name: str, folders: Sequence[str]) -> DataFrame:
-        """The rows that no later patch among the folders overrides.
+    def written_since(self, older: Snapshot, name: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that a table has lost since then, and of those it has gained."""
+        then, now = set(older.locations(name)), set(self.locations(name))
+        return self._scan(name, sorted(then - now)), self._scan(name, sorted(now - then))
 
-        ``_removed`` is null in a row that replaces older ones with its key, true in one that only
-        clears them, and false in one that was merely added.
-        """
-        entry, marked = self._entries[name], self._marked(name)
-        base = list(takewhile(lambda folder: folder not in entry.patches, folders))
-        later, layer, removed = folders[len(base) :], F.col("_layer"), F.col("_removed")
-        is_patch = layer.isin([n for n, folder in enumerate(later, 1) if folder in entry.patches])
-        changes = self._scan_layers(marked, later).withColumn("_removed", is_patch & removed)
-        oldest = self._scan(self.schema(name), base).select(
-            "*", F.lit(False).alias("_removed"), F.lit(0).alias("_layer")
-        )
-
-        overriding = changes.where(~removed.eqNullSafe(False))
-        newest = overriding.groupBy(*entry.patch_key).agg(F.max(layer).alias("_newest"))
-        rows = filterable_join(oldest.union(changes), newest, entry.patch_key, "left")
-        return rows.where(layer >= F.zeroifnull("_newest")).drop("_layer", "_newest")
-
-    def _scan_layers(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        """One scan of the folders, with the place of each row's folder, from 1, as ``_layer``."""
-        names = [folder.split("/")[1] for folder in folders]
-        path = F.col("_metadata.file_path")
-        places = [F.when(path.contains(name), place) for place, name in enumerate(names, 1)]
-        return self._scan(schema, folders).withColumn("_layer", F.coalesce(*places))
-
-    def _marked(self, name: str) -> StructType:
-        return self.schema(name).add("_removed", BooleanType())
-
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        paths = [f"{self._root}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _scan(self, name: str, locations: Sequence[str]) -> DataFrame:
+        schema = self.schema(name)
+        if locations:
+            return self.spark.read.schema(schema).parquet(*locations)
+        nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) `{each.name}`" for each in schema]
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 @dataclass(frozen=True)
 class _StoredFirst:
     stored: Snapshot
-    fallback: TableSource
+    fallback: TableSource | None
+    near: DataFrame | None = None
 
     def read(self, name: str) -> DataFrame:
-        return (self.stored if self.stored.has(name) else self.fallback).read(name)
+        if self.fallback and not self.stored.has(name):
+            return self.fallback.read(name)
+        wanted = None if self.near is None else self.stored.partitions_of(name, self.near)
+        return self.stored.read(name, wanted)
 
 
 class Transaction(Snapshot):
     """Changes that become visible together. Its own reads already see them."""
 
-    def create(self, name: str, schema: StructType, counter_column: str | None = None) -> None:
-        """Create an empty table, unless there is one of that name."""
-        self._entries.setdefault(name, _Entry(schema.toNullable().json(), counter_column))
+    def create(
+        self, name: str, schema: StructType, by: str | None = None, key: str | None = None
+    ) -> None:
+        """Create an empty table, partitioned ``by`` an id or a date, unless there is one.
+
+        An integer ``key`` gets a counter, and a Bloom filter in every Parquet row group.
+        """
+        if not self.has(name):
+            layout = Partitioning.by(self.spark, schema[by]) if by else None
+            self._entries[name] = _Entry(schema.toNullable().json(), layout, key)
 
     def declare(self, table: Table) -> None:
         """Create one of the hospital's tables, unless it exists."""
-        self.create(table.name, table.stored_schema, table.key[0] if table.generated_key else None)
+        self.create(table.name, table.stored_schema, table.partition_column, table.single_key)
 
     def drop(self, name: str) -> None:
         """Forget a table and its key counter, if it exists."""
@@ -151,14 +177,14 @@ class Transaction(Snapshot):
 
     def truncate(self, name: str) -> None:
         """Empty a table; its schema and key counter stay."""
-        self._change(name, folders=[], patches=[], patch_key=[])
+        self._change(name, folders={})
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, creating the table if need be, and return them as written."""
         self.create(name, rows.schema)
-        folder = self._new_folder(name)
-        rows.to(self.schema(name)).write.parquet(f"{self._root}/{folder}")
-        return self._attach(name, folder)
+        folder = f"{name}/{uuid.uuid4().hex}"
+        numbered = rows.to(self.schema(name)).withColumn("part", self._entries[name].number())
+        return self._write(numbered, folder, {name: folder})[name]
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content. They may be derived from the table itself."""
@@ -166,107 +192,123 @@ class Transaction(Snapshot):
         self.truncate(name)
         return self.append(name, rows)
 
-    def route(self, rows: DataFrame, target: Column, names: Sequence[str]) -> dict[str, DataFrame]:
-        """Append each row to the table that ``target`` names, in a single pass over the rows."""
-        folder = self._new_folder("routed")
-        location = f"{self._root}/{folder}"
-        rows.withColumn("table", target).write.partitionBy("table").parquet(location)
-        filled = Folder(self.spark, location).names()
-        written = {}
+    def route(
+        self,
+        rows: DataFrame,
+        target: Column,
+        names: Sequence[str],
+        observe: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> dict[str, DataFrame]:
+        """Append each row to the table that ``target`` names, in a single pass over the rows.
+
+        ``observe`` sees the rows in the stage that writes them, where a retry counts none twice.
+        """
         for name in names:
             self.create(name, rows.schema)
-            if f"table={name}" in filled:
-                written[name] = self._attach(name, f"{folder}/table={name}")
-            else:
-                written[name] = self._scan(self.schema(name), [])
-        return written
+        numbers = [F.when(target == name, self._entries[name].number()) for name in names]
+        labelled = rows.withColumns({"table": target, "part": F.coalesce(*numbers)})
+        folder = f"routed/{uuid.uuid4().hex}"
+        return self._write(labelled, folder, {n: f"{folder}/table={n}" for n in names}, observe)
 
     def patch(
         self, name: str, rows: DataFrame, key: Sequence[str], remove: Column | None = None
     ) -> DataFrame:
-        """Put the rows in place of all stored rows with the same key, writing only the change.
+        """Put the rows in place of the stored ones with the same key, and return them.
 
-        A row for which ``remove`` holds clears its key and is not kept itself. Keys must not be
-        null. Returns the kept rows as written.
+        Only the partitions that the rows fall in are read and rewritten. A row for which ``remove``
+        holds clears its key and is not kept itself, so to move a row to another partition, give
+        its old image that way too. Keys must not be null.
         """
         self.create(name, rows.schema)
-        entry, marked = self._entries[name], self._marked(name)
-        removed = F.when(F.lit(False) if remove is None else remove, True)
-        # In sorted files, a reader who wants a range of keys skips the other pages.
-        rows = rows.sortWithinPartitions(*key)
-        if not entry.folders:
-            return self.append(name, rows.where(removed.isNull()))
-        if entry.patch_key not in ([], list(key)):
-            self.compact(name)
-        folder = self._new_folder(name)
-        rows.withColumn("_removed", removed).to(marked).write.parquet(f"{self._root}/{folder}")
-        self._change(name, patches=[*self._entries[name].patches, folder], patch_key=list(key))
-        self._attach(name, folder)
-        return self._scan(marked, [folder]).where(F.col("_removed").isNull()).drop("_removed")
-
-    def compact(self, name: str, order: Sequence[str] = ()) -> None:
-        """Rewrite a table as one folder, sorted by the columns that its readers filter on."""
-        rows = self.read(name)
-        self.replace(name, rows.orderBy(*order) if order else rows)
-
-    def _merge_newest(self, name: str) -> None:
-        """Merge the newest folders, up to one that has over twice their rows and so stays."""
-        entry, schema = self._entries[name], self.schema(name)
-        sizes = dict(self._scan_layers(schema, entry.folders).groupBy("_layer").count().collect())
-        rows_in = {folder: sizes.get(place, 0) for place, folder in enumerate(entry.folders, 1)}
-        older, newer = entry.folders[:-2], entry.folders[-2:]
-        while older and rows_in[older[-1]] <= 2 * sum(map(rows_in.get, newer)):
-            newer.insert(0, older.pop())
-
-        order, folder = entry.patch_key or schema.names[:1], self._new_folder(name)
-        if not older:
-            self.compact(name, order)
-            return
-        patches = [patch for patch in entry.patches if patch in older]
-        if patches == entry.patches:
-            rows = self._scan(schema, newer)
-        else:
-            rows, patches = self._resolve(name, newer), [*patches, folder]
-        rows.orderBy(*order).write.parquet(f"{self._root}/{folder}")
-        self._change(name, folders=[*older, folder], patches=patches)
-
-    def _new_folder(self, name: str) -> str:
-        return f"{name}/{uuid.uuid4().hex}"
-
-    def _attach(self, name: str, folder: str) -> DataFrame:
-        entry = self._entries[name]
-        written = self._scan(self.schema(name), [folder])
-        keys = [entry.last_key]
-        if entry.counter_column:
-            keys.append(written.agg(F.max(entry.counter_column)).first()[0])
-        last_key = max((key for key in keys if key is not None), default=None)
-        self._change(name, folders=[*entry.folders, folder], last_key=last_key)
-        if len(entry.folders) >= MAX_FOLDERS:
-            self._merge_newest(name)
-        return written
-
-    def _change(self, name: str, **changes) -> None:
-        self._entries[name] = dataclasses.replace(self._entries[name], **changes)
+        removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
+        if not self.locations(name):
+            return self.append(name, rows.where(~removed))
+
+        seen, marked = Observation(), self.schema(name).add("_removed", BooleanType())
+        numbers = F.collect_set(self._entries[name].number()).alias("touched")
+        flagged = rows.withColumn("_removed", removed).to(marked)
+        changes = materialize(flagged.observe(seen, numbers))
+        kept = changes.where(~F.col("_removed")).drop("_removed")
+        if touched := set(seen.get["touched"]):
+            others = anti_join(self.read(name, touched), changes, key)
+            self._replace_partitions(name, touched, union_all([others, kept]))
+        return kept
+
+    def compact(self, name: str, beyond: int = 1) -> None:
+        """Rewrite each partition that inserts have spread over more than that many folders."""
+        crowded = {number for number, paths in self.partitions(name).items() if len(paths) > beyond}
+        if crowded:
+            self._replace_partitions(name, crowded, self.read(name, crowded))
 
     def as_commit(self) -> dict:
         tables = {name: dataclasses.asdict(entry) for name, entry in self._entries.items()}
         return {"tables": tables, "notes": self.notes}
 
+    def _replace_partitions(self, name: str, numbers: Collection[int], rows: DataFrame) -> None:
+        folders = self._entries[name].folders.items()
+        remaining = {folder: [n for n in held if n not in numbers] for folder, held in folders}
+        self._change(name, folders={folder: held for folder, held in remaining.items() if held})
+        self.append(name, rows)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        folder: str,
+        homes: dict[str, str],
+        observe: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> dict[str, DataFrame]:
+        """Write rows by their ``part``, and by their ``table`` if there are several ``homes``."""
+        entries, several = {name: self._entries[name] for name in homes}, len(homes) > 1
+        levels = ["table", "part"] if several else ["part"]
+        order = [entry.partitioning.column for entry in entries.values() if entry.partitioning]
+        if order:
+            # One file per partition, or several where adaptive execution finds a hot one.
+            rows = rows.hint("rebalance", *levels)
+        highest = [
+            F.max(F.when(F.col("table") == name, value) if several else value).alias(name + counter)
+            for name, entry in entries.items()
+            for counter, value in entry.counters().items()
+        ]
+        seen = Observation()
+        rows = rows.observe(seen, *highest) if highest else rows
+        rows = observe(rows) if observe else rows
+        writer = (rows.sortWithinPartitions(*levels, *order) if order else rows).write
+        for entry in entries.values():
+            writer.options(**_bloom_filter_on(entry.key_column) if entry.key_column else {})
+        writer.partitionBy(*levels).parquet(f"{self._root}/{folder}")
+        return {name: self._attach(name, home, seen) for name, home in homes.items()}
+
+    def _attach(self, name: str, folder: str, seen: Observation) -> DataFrame:
+        entry, location = self._entries[name], f"{self._root}/{folder}"
+        parts = [each for each in Folder(self.spark, location).names() if each.startswith("part=")]
+        if parts:
+            numbers = sorted(int(part.removeprefix("part=")) for part in parts)
+            self._change(name, folders=entry.folders | {folder: numbers})
+            for counter in entry.counters():
+                known = {getattr(entry, counter), seen.get[name + counter]} - {None}
+                self._change(name, **{counter: max(known, default=None)})
+        return self._scan(name, [f"{location}/{part}" for part in parts])
+
+    def _change(self, name: str, **changes) -> None:
+        self._entries[name] = dataclasses.replace(self._entries[name], **changes)
+
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder. ``database`` is their place in Spark's catalog."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = CatalogDatabase(self)
         self._commits = Folder(spark, f"{self.root}/_commits")
         self._lock = threading.RLock()
         published = [name for name in self._commits.names() if name.endswith(".json")]
         self._version = max((int(name.removesuffix(".json")) for name in published), default=0)
 
-    def snapshot(self) -> Snapshot:
-        """The latest commit, for reading several tables that must agree."""
-        return Snapshot(self.spark, self.root, self._latest())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """One commit, by default the latest, for reading several tables that must agree."""
+        version = self._latest_version() if version is None else version
+        return Snapshot(self.spark, self.root, version, self._commit(version))
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -274,52 +316,52 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes if it ends normally, and none of them otherwise."""
-        before = self._latest()
-        transaction = Transaction(self.spark, self.root, before)
+        version = self._latest_version()
+        before = self._commit(version)
+        transaction = Transaction(self.spark, self.root, version, before)
         yield transaction
         after = transaction.as_commit()
         if after == before:
             return
         with self._lock:
-            latest = self._latest()
+            latest = self._commit(self._latest_version())
             commit = {part: _rebase(before[part], after[part], latest[part]) for part in latest}
             try:
                 self._commits.publish_text(_commit_name(self._version + 1), json.dumps(commit))
             except FileExistsError as error:
                 raise ConcurrentChange("another writer committed at the same moment") from error
-            root, renew = _followers.get(self.spark, (None, None))
-            if root == self.root:
-                renew(self.snapshot(), _changed(before["tables"], after["tables"]))
+        self.database.catch_up()
 
-    def follow(self, renew: Callable[[Snapshot, set[str]], None]) -> None:
-        """Call ``renew`` with all tables now, and with the changed ones after each later commit.
-
-        That covers every commit made in this session. A session follows one warehouse at a time.
-        """
-        tables = self.snapshot()
-        renew(tables, set(tables.tables()))
-        _followers[self.spark] = self.root, renew
-
-    def _latest(self) -> dict:
+    def _latest_version(self) -> int:
         with self._lock:
             while self._commits.exists(_commit_name(self._version + 1)):
                 self._version += 1
-            if not self._version:
-                return {"tables": {}, "notes": {}}
-            return json.loads(self._commits.read_text(_commit_name(self._version)))
+            return self._version
 
+    def _commit(self, version: int) -> dict:
+        if not version:
+            return {"tables": {}, "notes": {}}
+        return json.loads(self._commits.read_text(_commit_name(version)))
 
-def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"
+
+def _bloom_filter_on(column: str) -> dict[str, object]:
+    """Parquet's options for a filter of 4 KB to 8 MB, whichever fits a row group's keys."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 0.001,
+        f"parquet.bloom.filter.candidates.number#{column}": 12,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.max.bytes": 8 << 20,
+    }
 
 
-def _changed(before: dict, after: dict) -> set[str]:
-    return {name for name in {*before, *after} if before.get(name) != after.get(name)}
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _rebase(before: dict, after: dict, latest: dict) -> dict:
     """Apply the difference between ``before`` and ``after`` on top of ``latest``."""
-    changed = _changed(before, after)
+    changed = {name for name in {*before, *after} if before.get(name) != after.get(name)}
     clashes = sorted(name for name in changed if latest.get(name) != before.get(name))
     if clashes:
         raise ConcurrentChange(f"changed by another writer: {', '.join(clashes)}")

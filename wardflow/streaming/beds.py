@@ -1,22 +1,30 @@
-"""Reactions to the live feed of bed changes."""
+"""Reactions to the live feed of bed changes.
+
+Every batch looks up the tables as they are stored at that moment, and of those only the partitions
+of the patients and beds that it names.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wardflow.changes import discharge
 from wardflow.changes.assignments import (
     COMMIT_ORDER,
     UNKNOWN_BED,
+    apply_inserts,
+    assignments_named,
     inserts_in,
     updates_in,
     verdict_of_error,
 )
 from wardflow.loading.ledger import Ledger
-from wardflow.operators.joins import semi_join, spread_join, union_all
-from wardflow.operators.picking import filled, greatest_per_key, near_ids
+from wardflow.operators.joins import anti_join, semi_join, spread_join, union_all
+from wardflow.operators.picking import filled, greatest_per_key
+from wardflow.schema import BED, PATIENT_BED
 from wardflow.sources.extract import TableSource
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Transaction, Warehouse
@@ -29,6 +37,13 @@ FREE_BEDS = "free_bed"
 # to two slots per bed: whether any is open, and the latest that has ended.
 _BED_USE = "free_bed_use"
 _SLOT = ["bed_id", "inserted", "slot"]
+_STATE_COLUMNS = {
+    FREE_BEDS: "bed_id bigint, care_level int, last_end_date timestamp_ntz",
+    _BED_USE: """bed_id bigint, inserted boolean, slot bigint, statement_id bigint,
+        change_id bigint, end_date timestamp_ntz""",
+}
+# The commit up to which the free beds reflect the stored beds and assignments.
+_TABLES_SEEN = "free_bed_tables_seen"
 
 
 def follow_discharges(
@@ -40,14 +55,27 @@ def follow_discharges(
     return maintain(warehouse, "discharges", changes, discharge.apply_statements, every)
 
 
+def append_assignments(
+    warehouse: Warehouse, changes: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Store each new assignment whose bed and patient are stored, and quarantine the others.
+
+    Rows are judged one by one. A change that a batch job has handled is not taken again.
+    """
+
+    def apply_batch(tx: Transaction, batch: DataFrame) -> None:
+        apply_inserts(tx, batch, tx.near(inserts_in(batch)), together="change_id")
+
+    return maintain(warehouse, "assignments", changes, apply_batch, every)
+
+
 def guard_assignments(
     warehouse: Warehouse, changes: DataFrame, parents: TableSource, every: str | None = None
 ) -> StreamingQuery:
     """Sort new assignments by whether their bed exists, each row by itself, into ``BED_GUARD``."""
 
-    def judge(tx: Transaction, batch: DataFrame) -> DataFrame:
-        named = semi_join(tx.or_else(parents).read("bed"), batch, "bed_id")
-        beds = named.select("bed_id", F.lit(True).alias("_known"))
+    def judge(bed: DataFrame, batch: DataFrame) -> DataFrame:
+        beds = semi_join(bed, batch, "bed_id").select("bed_id", F.lit(True).alias("_known"))
         return (
             spread_join(inserts_in(batch).distinct(), beds, "bed_id", "left")
             .withColumn("error_message", F.when(F.col("_known").isNull(), UNKNOWN_BED))
@@ -56,51 +84,80 @@ def guard_assignments(
         )
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        BED_GUARD.record(tx, judge(tx, without_known(batch, BED_GUARD.outcomes(tx), "change_id")))
+        nearby = tx.near(batch, parents)
+        unseen = without_known(batch, BED_GUARD.outcomes(nearby), "change_id")
+        BED_GUARD.record(tx, judge(nearby.read(BED.name), unseen))
 
     with warehouse.transaction() as tx:
-        for name in (BED_GUARD.journal, BED_GUARD.quarantine):
-            tx.create(name, judge(tx, changes).schema)
+        BED_GUARD.create(tx, judge(tx.or_else(parents).read(BED.name), changes).schema)
     return maintain(warehouse, BED_GUARD.name, changes, apply_batch, every)
 
 
 def track_free_beds(
-    warehouse: Warehouse, changes: DataFrame, start: TableSource, every: str | None = None
+    warehouse: Warehouse, changes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``FREE_BEDS`` current. ``start`` has the beds and the assignments before the feed.
+    """Keep ``FREE_BEDS`` current, from the stored beds and assignments and the feed on top of them.
 
-    The state does not grow with the feed, and a batch reads only that of the beds it names.
+    What other jobs store in those two tables is taken up at the start and before every batch. The
+    state does not grow with the feed.
     """
-    bed, assignments = start.read("bed"), filled(start.read("patient_bed"), "bed_id")
-    stored = assignments.select("patient_bed_id", "bed_id", "end_date")
-    as_stored = {"inserted": F.lit(False), "slot": F.col("patient_bed_id")}
-    as_inserted = {"inserted": F.lit(True), "slot": F.col("end_date").isNull().cast("long")}
-    unordered = dict.fromkeys(COMMIT_ORDER, F.lit(None).cast("long"))
-    columns = [*_SLOT, *COMMIT_ORDER, "end_date"]
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        named = near_ids(stored.drop("end_date"), batch, "patient_bed_id")
-        updates = spread_join(updates_in(batch), named, "patient_bed_id").withColumns(as_stored)
-        inserts = filled(inserts_in(batch), "bed_id").withColumns(as_inserted | unordered)
-        arrived = materialize(union_all([updates, inserts]).select(columns))
-
-        known = semi_join(near_ids(tx.read(_BED_USE), arrived, "bed_id"), arrived, "bed_id")
-        latest = materialize(greatest_per_key(union_all([known, arrived]), _SLOT, by=COMMIT_ORDER))
-        tx.patch(_BED_USE, semi_join(latest, arrived, _SLOT), _SLOT)
-        touched = semi_join(near_ids(bed, arrived, "bed_id"), arrived, "bed_id")
-        tx.patch(FREE_BEDS, _bed_status(touched, latest), ["bed_id"], remove=F.col("occupied"))
+        _take_up_stored_changes(warehouse, tx)
+        named = assignments_named(tx, batch).select("patient_bed_id", "bed_id")
+        updates = _as_slots(spread_join(updates_in(batch), named, "patient_bed_id"))
+        slot = {"inserted": F.lit(True), "slot": F.col("end_date").isNull().cast("long")}
+        inserts = inserts_in(batch).drop(*COMMIT_ORDER).withColumns(slot)
+        _revise_beds(tx, union_all([updates, inserts]).withColumn("in_table", F.lit(None)))
 
     with warehouse.transaction() as tx:
-        if not tx.has(FREE_BEDS):
-            use = stored.withColumns(as_stored | unordered).select(columns).orderBy(_SLOT)
-            free = _bed_status(bed, tx.append(_BED_USE, use)).where(~F.col("occupied"))
-            tx.append(FREE_BEDS, free.drop("occupied"))
+        for name, columns in _STATE_COLUMNS.items():
+            tx.create(name, StructType.fromDDL(columns), by="bed_id")
+        _take_up_stored_changes(warehouse, tx)
     return maintain(warehouse, FREE_BEDS, changes, apply_batch, every)
 
 
-def _bed_status(bed: DataFrame, assignments: DataFrame) -> DataFrame:
-    use = assignments.groupBy("bed_id").agg(
+def _as_slots(assignments: DataFrame) -> DataFrame:
+    return assignments.withColumns({"inserted": F.lit(False), "slot": F.col("patient_bed_id")})
+
+
+def _take_up_stored_changes(warehouse: Warehouse, tx: Transaction) -> None:
+    """Revise the beds whose own row or assignments differ in the files written since last time."""
+    seen = warehouse.snapshot(tx.notes.get(_TABLES_SEEN, 0))
+    if all(seen.locations(name) == tx.locations(name) for name in (BED.name, PATIENT_BED.name)):
+        return
+    old_beds, new_beds = tx.written_since(seen, BED.name)
+    old, new = (
+        _as_slots(rows.drop("patient_id", "start_date"))
+        for rows in tx.written_since(seen, PATIENT_BED.name)
+    )
+    changes = [
+        new.exceptAll(old).withColumn("in_table", F.lit(True)),
+        anti_join(old, new, _SLOT).withColumn("in_table", F.lit(False)),
+        new_beds.exceptAll(old_beds),
+        anti_join(old_beds, new_beds, "bed_id"),
+    ]
+    _revise_beds(tx, union_all(changes))
+    tx.notes[_TABLES_SEEN] = tx.version
+
+
+def _revise_beds(tx: Transaction, changes: DataFrame) -> None:
+    """Apply changes of slots, and work out again whether each bed that they name is free.
+
+    A row without a slot only names its bed. ``in_table`` is null for a change from the feed, true
+    for a stored row, which only the feed overrides, and false for one that is stored no more.
+    """
+    shape = tx.schema(_BED_USE).add("in_table", "boolean")
+    changes = materialize(filled(changes, "bed_id").to(shape))
+    nearby, gone = tx.near(changes), F.when(~F.col("in_table"), True)
+    known = semi_join(nearby.read(_BED_USE), changes, "bed_id")
+    versions = union_all([known, filled(changes, "slot")]).withColumn("gone", gone)
+    latest = greatest_per_key(versions, _SLOT, by=["gone", *COMMIT_ORDER, "in_table"])
+    use = tx.patch(_BED_USE, latest, _SLOT, remove=F.col("gone")).groupBy("bed_id").agg(
         F.max("end_date").alias("last_end_date"),
         F.bool_or(F.col("end_date").isNull()).alias("occupied"),
     )
-    return bed.join(use, "bed_id", "left").fillna({"occupied": False})
+    beds = nearby.read(BED.name).withColumn("exists", F.lit(True))
+    named = changes.select("bed_id").distinct()
+    status = named.join(beds, "bed_id", "left").join(use, "bed_id", "left")
+    tx.patch(FREE_BEDS, status, ["bed_id"], remove=F.col("occupied") | F.col("exists").isNull())

@@ -43,7 +43,7 @@ def group_sessions(
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         fresh = first_arrivals(tx, _SESSION_LOG, batch, "treatment_result_id")
         first_day, _ = _days_around(fresh, "start_date", gap)
-        recent = tx.read(SESSIONS).where(F.col("last_day") >= first_day)
+        recent = tx.read_span(SESSIONS, first_day).where(F.col("last_day") >= _date(first_day))
         nearby = spread_join(recent, _spans(fresh, "start_date"), "patient_id").where(
             (F.col("last_start") >= F.col("first") - gap)
             & (F.col("session_start") <= F.col("last") + gap)
@@ -61,7 +61,7 @@ def group_sessions(
         tx.patch(SESSIONS, dated, _SESSION_KEY, remove=F.col("_replaced"))
 
     with warehouse.transaction() as tx:
-        tx.create(SESSIONS, StructType.fromDDL(_SESSION_COLUMNS))
+        tx.create(SESSIONS, StructType.fromDDL(_SESSION_COLUMNS), by="last_day")
     starts = courses.select("treatment_result_id", "patient_id", "start_date")
     return maintain(warehouse, SESSIONS, filled(starts, *starts.columns), apply_batch, every)
 
@@ -87,8 +87,10 @@ def raise_severe_alerts(
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         dated = batch.distinct().select(F.to_date(at).alias("day"), "*")
-        fresh = tx.append(_ALERT_LOG, dated.sortWithinPartitions("day"))
-        logged = tx.read(_ALERT_LOG).where(F.col("day").between(*_days_around(fresh, "at", reach)))
+        tx.create(_ALERT_LOG, dated.schema, by="day")
+        fresh = tx.append(_ALERT_LOG, dated)
+        days = _days_around(fresh, "at", reach)
+        logged = tx.read_span(_ALERT_LOG, *days).where(F.col("day").between(*map(_date, days)))
         nearby = spread_join(logged, _spans(fresh, "at"), "patient_id").where(
             at.between(F.col("first") - reach, F.col("last") + reach)
         )
@@ -100,7 +102,7 @@ def raise_severe_alerts(
         tx.patch(ALERTS, alerts.withColumnsRenamed(names), ["admission_id"])
 
     with warehouse.transaction() as tx:
-        tx.create(ALERTS, StructType.fromDDL(_ALERT_COLUMNS))
+        tx.create(ALERTS, StructType.fromDDL(_ALERT_COLUMNS), by="admission_id")
     return maintain(warehouse, ALERTS, events, apply_batch, every)
 
 
@@ -109,8 +111,12 @@ def _spans(rows: DataFrame, time: str) -> DataFrame:
     return rows.groupBy("patient_id").agg(F.min(time).alias("first"), F.max(time).alias("last"))
 
 
-def _days_around(rows: DataFrame, time: str, reach: Column) -> list[Column]:
+def _days_around(rows: DataFrame, time: str, reach: Column) -> list[int | None]:
     """The first and the last day within reach of any of the times; nulls if there are none."""
     # As numbers, because a stray date may lie outside the years that Python can hold.
     ends = [F.unix_date(F.to_date(end)) for end in (F.min(time) - reach, F.max(time) + reach)]
-    return [F.date_from_unix_date(F.lit(day)) for day in rows.agg(*ends).first()]
+    return list(rows.agg(*ends).first())
+
+
+def _date(day: int | None) -> Column:
+    return F.date_from_unix_date(F.lit(day))

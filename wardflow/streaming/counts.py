@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.facts import daily_admissions
 from wardflow.operators.joins import semi_join, union_all
+from wardflow.sources.extract import TableSource
 from wardflow.sources.scratch import materialize
 from wardflow.sources.warehouse import Transaction, Warehouse
 from wardflow.streaming.sink import first_arrivals, maintain
@@ -46,21 +47,21 @@ def monitor_bed_feed(
         _add_counts(tx, HOURLY_CHANGES, count(fresh), ["hour_start"])
 
     with warehouse.transaction() as tx:
-        tx.create(HOURLY_CHANGES, count(traits).schema)
+        tx.create(HOURLY_CHANGES, count(traits).schema, by="hour_start")
     return maintain(warehouse, HOURLY_CHANGES, traits, apply_batch, every)
 
 
 def count_weekly_admissions(
-    warehouse: Warehouse,
-    admissions: DataFrame,
-    patient_address: DataFrame,
-    every: str | None = None,
+    warehouse: Warehouse, admissions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``WEEKLY_ADMISSIONS`` current: per state, the seven days from every midnight."""
+    """Keep ``WEEKLY_ADMISSIONS`` current: per state, the seven days from every midnight.
 
-    def count(batch: DataFrame) -> DataFrame:
+    An admission counts where its patient lives by the addresses stored when it arrives.
+    """
+
+    def count(tables: TableSource, batch: DataFrame) -> DataFrame:
         week = F.window(F.col("day").cast("timestamp_ntz"), "7 days", "1 day")
-        addresses = semi_join(patient_address, batch, "patient_id")
+        addresses = semi_join(tables.read("patient_address"), batch, "patient_id")
         return (
             daily_admissions(batch, addresses, ["state_name"])
             .groupBy("state_name", week["start"].alias("window_start"))
@@ -68,15 +69,16 @@ def count_weekly_admissions(
         )
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        _add_counts(tx, WEEKLY_ADMISSIONS, count(batch), ["state_name", "window_start"])
+        counts = count(tx.near(batch), batch)
+        _add_counts(tx, WEEKLY_ADMISSIONS, counts, ["state_name", "window_start"])
 
     with warehouse.transaction() as tx:
-        tx.create(WEEKLY_ADMISSIONS, count(admissions).schema)
+        tx.create(WEEKLY_ADMISSIONS, count(tx, admissions).schema, by="window_start")
     return maintain(warehouse, WEEKLY_ADMISSIONS, admissions, apply_batch, every)
 
 
 def _add_counts(tx: Transaction, table: str, counts: DataFrame, key: Sequence[str]) -> None:
     counts = materialize(counts)
-    both = union_all([counts, semi_join(tx.read(table), counts, key)])
+    both = union_all([counts, semi_join(tx.near(counts).read(table), counts, key)])
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in key]
     tx.patch(table, both.groupBy(*key).agg(*sums), key)

@@ -14,6 +14,9 @@ from wardflow.sources.files import Folder
 from wardflow.sources.scratch import scratch_scope
 from wardflow.sources.warehouse import Transaction, Warehouse
 
+# Every batch adds a folder to the partitions it appends to. Beyond this many they are made one.
+MAX_FOLDERS = 12
+
 
 def maintain(
     warehouse: Warehouse,
@@ -36,7 +39,11 @@ def maintain(
     def commit(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(), warehouse.transaction() as tx:
             if batch_id > tx.notes.get(last_batch, -1):
+                before = warehouse.snapshot(tx.version)
                 apply_batch(tx, batch)
+                for table in tx.tables():
+                    if tx.locations(table) != before.locations(table):
+                        tx.compact(table, beyond=MAX_FOLDERS)
                 tx.notes[last_batch] = batch_id
 
     # Batches run in a copy of the session, which takes its settings from the moment of the start.
@@ -65,6 +72,5 @@ def without_known(batch: DataFrame, known: DataFrame, id_column: str) -> DataFra
 
 def first_arrivals(tx: Transaction, log: str, batch: DataFrame, id_column: str) -> DataFrame:
     """Log and return the rows that have not come before. Rows with one id must be copies."""
-    tx.create(log, batch.schema)
-    fresh = without_known(batch, tx.read(log), id_column).distinct()
-    return tx.append(log, fresh.sortWithinPartitions(id_column))
+    tx.create(log, batch.schema, by=id_column)
+    return tx.append(log, without_known(batch, tx.near(batch).read(log), id_column).distinct())
