@@ -10,7 +10,17 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests import brute_force
-from tests.support import EXTRACT_CLOCK, KEY, assert_same_rows, at, frame, lines, rows_of, sql_rows
+from tests.support import (
+    EXTRACT_CLOCK,
+    KEY,
+    assert_same_rows,
+    at,
+    frame,
+    lines,
+    rows_of,
+    settings,
+    sql_rows,
+)
 from wardflow import schema
 from wardflow.changes import assignments
 from wardflow.functions.crypto import Cipher
@@ -254,3 +264,30 @@ def test_csv_quoting_tells_empty_from_null(spark, tmp_path):
     (tmp_path / "staff.csv").write_text(f'{header}\n1,"",,"Ear, ""nose""\nand throat"\n')
     rows = deliveries.read_csv(spark, str(tmp_path), schema.PHYSICIAN)
     assert rows_of(rows) == [(1, "", None, 'Ear, "nose"\nand throat')]
+
+
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    texts = ['say "when"', "a,b", "", None, " padded ", "#1", "é😀", '"']
+
+    def written(name: str, rows: list[tuple], line_end: str) -> list[tuple]:
+        def field(value: object) -> str:
+            return "" if value is None else '"' + str(value).replace('"', '""') + '"'
+
+        records = [",".join(map(field, row)) for row in [schema.PHYSICIAN.columns, *rows]]
+        (tmp_path / name).write_bytes(line_end.join(records).encode())
+        return rows
+
+    def tasks_and_rows() -> tuple[int, list[tuple]]:
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+            rows = deliveries.read_csv(spark, str(tmp_path), schema.PHYSICIAN)
+            found = rows.selectExpr("spark_partition_id()", "*").collect()
+        return len({row[0] for row in found if row[1] >= 0}), [row[1:] for row in found]
+
+    plain = [(n, texts[n % 8], texts[n % 7], texts[n % 5]) for n in range(20_000)]
+    broken = [(-n, "two\nlines", '"\n"', "x") for n in range(1, 5000)]
+    expected = []
+    for name, rows, line_end in (("plain.csv", plain, "\r\n"), ("line breaks.csv", broken, "\n")):
+        expected += written(name, rows, line_end)
+        tasks, found = tasks_and_rows()
+        assert tasks >= 10
+        assert_same_rows(found, expected)

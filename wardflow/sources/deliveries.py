@@ -22,6 +22,9 @@ LANDED_FILES = "landed_file"
 _TEXT_FILE_SCHEMA = "value string"
 # Characters that a numbered file cannot hold as they are, and their escapes.
 _ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+# A CSV field is quoted, with its own quotes doubled, or does not begin with a quote.
+_CSV_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
+_CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 
 def land_files(warehouse: Warehouse, path: str, target_table: str) -> DataFrame:
@@ -50,11 +53,27 @@ def land_files(warehouse: Warehouse, path: str, target_table: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """A table's rows from CSV files with a header. A wrong header or value fails the job."""
-    # Only an unquoted empty field is null: no text is, as no field holds the null character.
-    dialect = {"escape": '"', "multiLine": True, "nullValue": "\0"}
-    reader = spark.read.schema(table.schema).options(**dialect)
-    return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    """A table's rows from CSV files with a header. A wrong header or value fails the job.
+
+    Spark can divide a file among tasks only if no quoted field holds a line break. So all files
+    are first searched, in parallel, for lines that are not whole records, and only those that have
+    one are read from start to end by a single task.
+    """
+    file = F.col("_metadata.file_path")
+    lines = spark.read.schema(_TEXT_FILE_SCHEMA).text(path)
+    unfinished = lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_CSV_RECORD))
+    unsplittable = [row[0] for row in unfinished.select(file).distinct().collect()]
+
+    def read(whole: bool) -> DataFrame:
+        # Only an unquoted empty field is null: no text is, as no field holds the null character.
+        dialect = {"escape": '"', "multiLine": whole, "nullValue": "\0"}
+        reader = spark.read.schema(table.schema).options(**dialect)
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+
+    if not unsplittable:
+        return read(whole=False)
+    listed = file.isin(unsplittable)
+    return read(whole=False).where(~listed).union(read(whole=True).where(listed))
 
 
 def write_numbered_files(lines: DataFrame, path: str) -> None:
