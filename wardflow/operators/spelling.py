@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import spread_join
+from wardflow.operators.picking import filled
 
 # Two independent 64-bit hashes stand for a block and pattern; they do not both collide by chance.
 _PATTERN = ["_pattern_0", "_pattern_1"]
@@ -32,18 +33,29 @@ def one_edit_links(words: DataFrame, block: Sequence[str], word_id: str) -> Data
     return spread_join(patterns, shared, _PATTERN).select("a", "b")
 
 
+def near_words(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Each distinct typed word ``a`` with each known word ``b`` that is at most one edit away."""
+    vocabularies = (filled(words, "word").distinct() for words in (typed, known))
+    ours, theirs = (_patterns(words, [], "word") for words in vocabularies)
+    pairs = spread_join(ours.withColumnRenamed("b", "a"), theirs, _PATTERN)
+    return pairs.select("a", "b").distinct()
+
+
 def _typo_patterns(words: DataFrame, block: Sequence[str], word_id: str) -> DataFrame:
+    """The ``_patterns`` of all words but those alone in their block, which can match nothing."""
+    shared = words.groupBy(*block).count().where(F.col("count") > 1)
+    return _patterns(spread_join(words, shared, block, "left_semi"), block, word_id)
+
+
+def _patterns(words: DataFrame, block: Sequence[str], word_id: str) -> DataFrame:
     """Each word's id, as ``b``, with each of its patterns.
 
     A pattern is the word with a wildcard in place of one character or between two. Two words share
-    a pattern exactly if one insertion, deletion or replacement turns one into the other. Words
-    alone in their block can match nothing and are left out.
+    a pattern exactly if one insertion, deletion or replacement turns one into the other.
     """
-    shared = words.groupBy(*block).count().where(F.col("count") > 1)
-    candidates = spread_join(words, shared, block, "left_semi")
     # Even places lie between two characters, odd places on one.
     place = F.col("_place")
-    places = candidates.withColumn("_place", F.explode(F.sequence(F.lit(0), 2 * F.length("word"))))
+    places = words.withColumn("_place", F.explode(F.sequence(F.lit(0), 2 * F.length("word"))))
     head = F.left("word", F.shiftright(place, 1))
     tail = F.substr("word", F.shiftright(place + 1, 1) + 1)
     hashes = [F.xxhash64(F.lit(name), *block, head, tail).alias(name) for name in _PATTERN]

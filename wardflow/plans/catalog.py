@@ -15,6 +15,7 @@ from wardflow.plans import (
     loads,
     models,
     patients,
+    sharing,
     spread,
     statements,
     stays,
@@ -30,6 +31,7 @@ MODULES = (
     views,
     changes,
     streams,
+    sharing,
     patients,
     stays,
     beds,

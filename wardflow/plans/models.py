@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.time import Clock, read_clock
-from wardflow.models import benefit, forecast, outbreaks, outcomes, segments
+from wardflow.models import benefit, exposure, forecast, outbreaks, outcomes, segments
 from wardflow.plans.setup import open_warehouse
 from wardflow.sources.extract import Extract
 from wardflow.sources.scratch import scratch_path
@@ -89,6 +89,15 @@ def adjusted_treatment_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
     return benefit.adjusted_benefit(Extract(spark, data_dir))
 
 
+def study_drug_benefit(spark: SparkSession, data_dir: str, clock: Clock = None) -> DataFrame:
+    """Estimate each study drug's effect on the death rate per day, among like patients.
+
+    Days before the drug count as untreated, since only those who survive them can get it.
+    """
+    names = "study_course", "admission", "patient", "medical_history", "patient_examination"
+    return exposure.drug_rate_ratios(*map(Extract(spark, data_dir).read, names), clock)
+
+
 def detect_outbreak_clusters(
     spark: SparkSession,
     data_dir: str,
