@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +79,67 @@ def test_edited_copies_are_found_and_mere_likeness_is_not(spark):
     assert len(found) >= 196 and max(found) < 200
 
 
+def brute_force_leaks(docs, items):
+    """The documents with a span, a quarter longer than their item, that has 75% of its weight."""
+
+    def grams(words):
+        return [tuple(words[place : place + 5]) for place in range(len(words) - 4)]
+
+    holders = Counter(gram for item in items for gram in set(grams(item)))
+    for number, (words, item) in enumerate(zip(docs, items, strict=True)):
+        weight = {g: math.ceil(1000 * math.log1p(len(items) / holders[g])) for g in grams(item)}
+        held, span = grams(words), len(item) + 2 * (len(item) // 8) - 4
+        spans = (set(held[start : start + span]) & weight.keys() for start in range(len(held)))
+        if max(sum(map(weight.get, found)) for found in spans) >= 0.75 * sum(weight.values()):
+            yield number
+
+
+def edit(kind: str, words: list[str]) -> list[str]:
+    """Change as much as leaves just over three quarters of the shingles."""
+    spare, middle = (len(words) - 5) // 4, len(words) // 2
+    run = max(spare - 4, 0)
+    before, after = words[: middle - run // 2], words[middle - run // 2 + run :]
+    spots = {len(words) * (n + 1) // (spare // 5 + 1) for n in range(spare // 5)}
+    return {
+        "middle replaced": before + ["other"] * run + after,
+        "middle deleted": before + after,
+        "middle inserted": words[:middle] + ["other"] * (len(words) // 5) + words[middle:],
+        "start cut": words[spare:],
+        "end cut": words[:-spare],
+        "scattered": ["other" if place in spots else word for place, word in enumerate(words)],
+    }[kind]
+
+
+def test_every_kind_of_edit_is_found_as_by_brute_force(spark):
+    kinds = ["start cut", "end cut", "scattered"]
+    kinds += [f"middle {done}" for done in ("replaced", "deleted", "inserted")]
+    cases = [(kind, size) for kind in kinds for size in [*range(15, 60), *range(60, 201, 5)]]
+    items = [prose(n, size).split() for n, (_, size) in enumerate(cases)]
+    docs = [
+        [*prose(5000 + n, n % 23).split(), *edit(kind, item), *prose(6000 + n, n % 7).split()]
+        for n, ((kind, _), item) in enumerate(zip(cases, items, strict=True))
+    ]
+    expected = list(brute_force_leaks(docs, items))
+    assert min(Counter(cases[n][0] for n in expected)[kind] for kind in kinds) > 60
+    texts, table = ([*enumerate(map(" ".join, rows))] for rows in (docs, items))
+    leaks = decontamination.find_leaks(documents(spark, texts), benchmark(spark, table))
+    assert ids_of(leaks) == expected
+
+
+def test_a_benchmark_of_several_megabytes_takes_one_pass(spark, monkeypatch):
+    passes, search = [], decontamination._search
+
+    def counted(*arguments):
+        passes.append(1)
+        return search(*arguments)
+
+    monkeypatch.setattr(decontamination, "_search", counted)
+    items = [(n, prose(n, 200)) for n in range(5000)]
+    assert sum(len(text) for _, text in items) > 5_000_000
+    docs = documents(spark, [(1, f"so {items[77][1]} it is"), (2, prose(9999, 200))])
+    assert ids_of(decontamination.find_leaks(docs, benchmark(spark, items))) == passes == [1]
+
+
 def test_the_filter_copes_with_odd_rows(spark, as_on_a_cluster):
     item = prose(1, 30)
     table = benchmark(spark, [(1, item), (2, item), (3, None), (4, "?!"), (None, prose(2, 30))])

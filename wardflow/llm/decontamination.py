@@ -6,8 +6,10 @@ starts, some window of the document lines up with one of the item. All fingerpri
 radius are found, and each find is verified on the item-sized span around it, by the share of the
 item's shingle weight that the span holds. Phrases that many items share weigh little.
 
-A copy that differs only in case, punctuation or spacing is always found. An edited copy is found
-if one of its windows stays within the radius, which is likely but not certain.
+An edit in the middle of a copy spoils all its item-sized windows. So short windows, which fit
+between edits, are indexed too. Each break in a copy costs at least four of its five-word shingles,
+so one that keeps three quarters of them has ten intact words in a row, and these hold a short
+window wherever they start. Differences of case, punctuation and spacing are no edits.
 """
 
 from __future__ import annotations
@@ -30,19 +32,23 @@ from wardflow.sources.scratch import materialize
 _LEAKS = "doc_id long, text_hash long, item_id long, first_word long, similarity double"
 _WINDOWS_AT_ONCE = 1 << 13
 _SHINGLES_AT_ONCE = 1 << 20
+# A short window has this many shingles, and moves by this many words.
+_SHORT_SHINGLES = 4
+_SHORT_STRIDE = 3
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a span of a document counts as a copy of an item.
 
-    ``radius`` is the Hamming distance, out of 64 bits, up to which windows are candidates. A
-    smaller one finds fewer edited copies, and is much faster with a large benchmark.
+    ``radius`` is the Hamming distance, out of 64 bits, up to which windows are candidates. Up to
+    3, a window is indexed once per Hamming block. Beyond that the index grows steeply, which pays
+    only with a ``min_similarity`` well below the default.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.75
-    radius: int = 11
+    radius: int = 3
 
 
 @settled
@@ -50,7 +56,7 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     matching: Matching = Matching(),
-    block_bytes: int = 1 << 19,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """``doc_id`` and ``item_id`` of each leak, with its best ``first_word`` and ``similarity``.
 
@@ -145,7 +151,7 @@ def _search(texts: DataFrame, index: ItemIndex) -> DataFrame:
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """The windows of items of similar length: for each, its item and its offset there."""
+    """The windows of one size: for each, its item and its offset there."""
 
     window: int
     stride: int
@@ -191,16 +197,25 @@ class ItemIndex:
             members = np.flatnonzero((self._lengths >= floor) & (self._lengths < ceiling))
             if len(members):
                 stride = max(1, floor // 5)
-                window = floor - stride + 1
-                counts = self._lengths[members] - window + 1
-                items, offsets = np.repeat(members, counts), ranges(np.zeros_like(counts), counts)
-                starts = hasher.words.bounds[items] + offsets
-                prints = hasher.fingerprints(starts, starts + window)
-                # In a very repetitive item, the first of equal windows stands for the others.
-                phases = _pair_keys(prints, items * stride + offsets % stride)
-                first = np.unique(phases, return_index=True)[1]
-                index = HammingIndex(prints[first], self._matching.radius)
-                yield _SizeClass(window, stride, items[first], offsets[first], index)
+                yield self._windows(hasher, members, floor - stride + 1, stride)
+        short = self._matching.shingle_words + _SHORT_SHINGLES - 1
+        if len(members := np.flatnonzero(self._lengths >= short)):
+            yield self._windows(hasher, members, short, _SHORT_STRIDE)
+
+    def _windows(
+        self, hasher: WindowHasher, members: np.ndarray, window: int, stride: int
+    ) -> _SizeClass:
+        counts = self._lengths[members] - window + 1
+        items, offsets = np.repeat(members, counts), ranges(np.zeros_like(counts), counts)
+        starts = hasher.words.bounds[items] + offsets
+        chunks = np.split(starts, range(_WINDOWS_AT_ONCE, len(starts), _WINDOWS_AT_ONCE))
+        prints = np.concatenate([hasher.fingerprints(each, each + window) for each in chunks])
+        # In a very repetitive item, the first of equal windows stands for the others.
+        phases = _pair_keys(prints, items * stride + offsets % stride)
+        first = np.unique(phases, return_index=True)[1]
+        places = items[first].astype(np.int32), offsets[first].astype(np.int32)
+        index = HammingIndex(prints[first], self._matching.radius)
+        return _SizeClass(window, stride, *places, index)
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
         """Row, item id, first word and similarity of the best span for each text and item."""
@@ -209,7 +224,8 @@ class ItemIndex:
         spans, scores = [np.zeros((0, 3), np.int64)], [np.zeros(0)]
         for size in self._classes:
             for candidates in self._candidates(hasher, size):
-                similarities = self._similarities(hasher.words, *candidates.T)
+                shifted = [self._similarities(hasher.words, *candidates.T, n) for n in (-1, 0, 1)]
+                similarities = np.max(shifted, axis=0)
                 verified = similarities >= self._matching.min_similarity
                 spans.append(candidates[verified])
                 scores.append(similarities[verified])
@@ -224,7 +240,6 @@ class ItemIndex:
         steps = -(-np.maximum(words.sizes - size.window, 0) // size.stride) + (words.sizes > 0)
         rows = np.repeat(np.arange(len(words)), steps)
         places = size.stride * ranges(np.zeros_like(steps), steps)
-        batch_size = max(1, _SHINGLES_AT_ONCE // (2 * size.window))
         for first in range(0, len(rows), _WINDOWS_AT_ONCE):
             row, place = (part[first : first + _WINDOWS_AT_ONCE] for part in (rows, places))
             starts = words.bounds[row] + place
@@ -233,16 +248,20 @@ class ItemIndex:
             if len(asked):
                 aligned = [row[asked], size.items[found], place[asked] - size.offsets[found]]
                 distinct = np.unique(np.column_stack(aligned), axis=0)
-                yield from np.split(distinct, range(batch_size, len(distinct), batch_size))
+                batches = np.cumsum(self._lengths[distinct[:, 1]]) // _SHINGLES_AT_ONCE
+                yield from np.split(distinct, np.flatnonzero(np.diff(batches)) + 1)
 
     def _similarities(
-        self, words: Ragged, rows: np.ndarray, items: np.ndarray, starts: np.ndarray
+        self, words: Ragged, rows: np.ndarray, items: np.ndarray, starts: np.ndarray, shift: int
     ) -> np.ndarray:
-        """The share of each item's shingle weight in its span, with some room for insertions."""
+        """The share of each item's shingle weight in its span, which has room for insertions.
+
+        By its ``shift``, that room lies before the item, on both sides of it, or after it.
+        """
         lengths = self._lengths[items]
         width = min(self._matching.shingle_words, lengths[0])
-        low = np.maximum(starts - lengths // 8, 0)
-        high = np.minimum(starts + lengths + lengths // 8, words.sizes[rows])
+        low = np.maximum(starts + (shift - 1) * (lengths // 8), 0)
+        high = np.minimum(starts + lengths + (shift + 1) * (lengths // 8), words.sizes[rows])
         counts = np.maximum(high - low - width + 1, 0)
         span = np.repeat(np.arange(len(rows)), counts)
         grams = run_hashes(words.values, ranges(words.bounds[rows] + low, counts), width)
