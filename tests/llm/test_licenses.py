@@ -67,6 +67,12 @@ def test_a_one_line_notice_is_found_whatever_prose_precedes_it(line, expected):
         ("Under the GNU Lesser General Public License, version 3", [("LGPL-3.0", "exact", "")]),
         ("This is not licensed under the MIT License.", [("MIT", "altered", "not")]),
         (MIT.replace("hereby granted", "hereby not granted"), [("MIT", "altered", "not")]),
+        ("This is not, in any way,\nreleased under the MIT License", [("MIT", "altered", "not")]),
+        ("It is not done. Released under the MIT License", [("MIT", "exact", "")]),
+        ("Work not done\n * Released under the MIT License", [("MIT", "exact", "")]),
+        (MIT[: len(MIT) * 85 // 100], [("MIT", "altered", "")]),
+        ("SPDX-License-Identifier: GPL-3.0-or-later", [("GPL-3.0-or-later", "exact", "")]),
+        ("SPDX-License-Identifier: LGPL-2.1-only", [("LGPL-2.1-only", "exact", "")]),
         ("Under the Apache License, Version 9.", []),
         ("She lost her driving license and asked for permission.", []),
         (
@@ -79,6 +85,34 @@ def test_wording_decides_between_similar_templates(text, expected):
     assert verdicts(text) == expected
 
 
+def notices_in_prose():
+    """Every template whole, with a word dropped, and with one put in."""
+    for place, template in enumerate(TEMPLATES):
+        words = template.text.split()
+        for seed, spot in enumerate(range(1, len(words), 1 + len(words) // 5)):
+            for middle in ([words[spot]], [], ["quite", words[spot]]):
+                notice = " ".join([*words[:spot], *middle, *words[spot + 1 :]])
+                yield f"{prose(100 * seed + place, 9 * seed)}\n{notice}\n{prose(place, 5 * seed)}"
+
+
+def test_the_ranking_decides_and_gives_what_comparing_all_templates_gives():
+    class Exhaustive(licenses.LicenseScanner):
+        def _confirmed(self, ranked, at):
+            for candidate in ranked:
+                yield from super()._confirmed([candidate], at)
+
+    class Reversed(licenses.LicenseScanner):
+        def _ranked(self, words, cue):
+            return super()._ranked(words, cue)[::-1]
+
+    texts = list(notices_in_prose())
+    expected = list(map(Exhaustive(TEMPLATES, licenses.CUES).scan, texts))
+    assert list(map(SCANNER.scan, texts)) == expected
+    three_clauses = next(each.text for each in TEMPLATES if each.license == "BSD-3-Clause")
+    (misread,) = Reversed(TEMPLATES, licenses.CUES).scan(three_clauses)
+    assert misread.license == "BSD-2-Clause"
+
+
 def test_a_long_run_of_notices_is_reported_one_by_one():
     assert verdicts(f"{MIT} All rights reserved. " * 12) == 12 * [
         ("MIT", "exact", ""),

@@ -87,6 +87,9 @@ def _wordings() -> Iterator[tuple[str, str]]:
     for family, name, versions in _GNU_FAMILY:
         for version in versions:
             names[f"{family}-{version}"] = (f"the {name}, version {version}",)
+            for scope in ("only", "or later"):
+                identifier = f"{family}-{version}-{scope.replace(' ', '-')}"
+                names[identifier] = (f"the {name}, version {version} {scope}",)
             yield f"{family}-{version}-or-later", _GNU.format(name=name, version=version)
     for terms in _COMMONS_FAMILY:
         spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))

@@ -1,18 +1,19 @@
 """Finding licence notices by conditional compression.
 
-The text around a cue word is a candidate block. It is compressed once on its own and once with
-each template whose words it has as a raw Zstandard dictionary: a template that occurs in the block
-makes it smaller, however the notice is wrapped or lightly reworded. Compression cannot tell
-"version 2" from "version 3" or notice an added "not", so these templates are compared with the
-block word by word, and the differences are reported.
-
-The saving ranks the templates but rules none out, because the prose around a one-line notice
-shifts it by as many bytes as the notice saves.
+Around each cue word, every template gets a candidate block of about its own size. The block is
+compressed once on its own and once with the template as a raw Zstandard dictionary: a template that
+occurs in the block makes it smaller, however the notice is wrapped or lightly reworded.
+
+Templates are ranked by the bytes that they save, which puts a whole notice before the shorter ones
+that it contains. Compression can hardly tell "version 2" from "version 3" or notice an added "not",
+so they are confirmed word by word, in that order, until one is found to be there unchanged. The
+best of those confirmed is reported with its differences. No saving is too small to be looked at.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from difflib import SequenceMatcher
@@ -50,7 +51,13 @@ _FINDINGS = (
 )
 _MIN_COVERAGE = 0.9
 _MIN_SIMILARITY = 0.7
+# With less coverage, a notice counts as shortened if this many words and half of it stand together.
+_MIN_SHORTENED_WORDS = 15
 _LONGEST_INSERTION = 8
+# The characters that a word may take up, with indents and comment marks.
+_CHARACTERS_PER_WORD = 14
+# A sentence begins after a full stop or an empty line, or with a line that starts with a capital.
+_SENTENCE_BREAK = re.compile(r"[.!?;]\W*\s|\n\W*\n|\n\W*(?=[A-Z])")
 
 
 @dataclass(frozen=True)
@@ -77,8 +84,8 @@ def scan_licenses(
 
     A row without a notice, such as one with a null or empty text, gives one row of nulls. Rows are
     scanned on their own, so repeated rows and null ids are reported as they come, and nothing is
-    shuffled. Where several templates fit a passage, the one with the most matching words wins,
-    and then the earlier one.
+    shuffled. Where several templates fit a passage, the one with the most matching and the fewest
+    differing words wins, and then the one ranked higher. An empty table gives no rows.
     """
     templates = tuple(templates)
     _scanner(templates, cues)
@@ -120,21 +127,55 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
-class _Wording:
-    """A template, ready to serve as a dictionary and to be compared word by word."""
+class _Match(NamedTuple):
+    """A template's ``shared`` words in a text from ``start`` up to ``end``, and the differences."""
 
-    def __init__(self, template: LicenseTemplate) -> None:
-        self.license = template.license
-        self.words = [word.text for word in _words(template.text)]
-        self.compressor = _compressor(_spaced(self.words))
+    start: int
+    end: int
+    shared: int
+    missing: list[str]
+    added: list[str]
+
+    @property
+    def merit(self) -> int:
+        return 2 * self.shared - len(self.missing) - len(self.added)
 
-    def may_be_among(self, present: set[str]) -> bool:
-        """Whether enough of its words are present. No comparison can succeed otherwise."""
-        return sum(word in present for word in self.words) >= _MIN_COVERAGE * len(self.words)
+    @property
+    def similarity(self) -> float:
+        return 2 * self.shared / (2 * self.shared + len(self.missing) + len(self.added))
+
+    @property
+    def is_shortened(self) -> bool:
+        return self.shared < _MIN_COVERAGE * (self.shared + len(self.missing))
+
+    def verdict(self, negations: Sequence[str]) -> str:
+        decisive = (_DECISIVE | _NEGATIONS) & {*self.missing, *self.added, *negations}
+        if decisive or self.is_shortened or any(word[0].isdigit() for word in self.missing):
+            return "altered"
+        return "reworded" if self.missing or self.added else "exact"
+
+
+class _Wording:
+    """A template, ready to serve as a dictionary and to be compared word by word.
 
-    def compare(self, block: list[_Word], saved: int) -> tuple[int, Finding] | None:
-        """The number of matching words and the finding, if the block holds this wording."""
+    Its ``reach`` is how many words its block has before a cue, and from the cue on.
+    """
+
+    def __init__(self, template: LicenseTemplate, cue: re.Pattern) -> None:
+        words = _words(template.text)
+        self.license, self.words = template.license, [word.text for word in words]
+        self.compressor = _compressor(_spaced(self.words))
+        cues = [_place_of(found.start(), words) for found in cue.finditer(template.text)]
+        room = _LONGEST_INSERTION + len(words) // 4
+        self.reach = cues[-1] + room, len(words) - cues[0] + room
+        shortest = max(_MIN_SHORTENED_WORDS, len(words) / 2)
+        self._fewest_shared = min(_MIN_COVERAGE * len(words), shortest)
+
+    def compare(self, block: list[_Word]) -> _Match | None:
+        """Where and how the block holds this wording, if it does."""
         texts = [word.text for word in block]
+        if sum(map(set(texts).__contains__, self.words)) < self._fewest_shared:
+            return None
         passages: list[list] = []
         for run in SequenceMatcher(None, self.words, texts, False).get_matching_blocks()[:-1]:
             before = passages[-1][-1] if passages else None
@@ -146,21 +187,20 @@ class _Wording:
         first, end = runs[0].b, runs[-1].b + runs[-1].size
         ours = {run.a + step for run in runs for step in range(run.size)}
         theirs = {run.b + step for run in runs for step in range(run.size)}
-        similarity = 2 * len(ours) / (len(self.words) + end - first)
-        if len(ours) < _MIN_COVERAGE * len(self.words) or similarity < _MIN_SIMILARITY:
-            return None
-
         missing = [word for place, word in enumerate(self.words) if place not in ours]
-        added = [word for word in texts[max(first - 2, 0) : first] if word in _NEGATIONS]
-        added += [texts[place] for place in range(first, end) if place not in theirs]
-        is_altered = (_DECISIVE | _NEGATIONS) & {*missing, *added}
-        if is_altered or any(word[0].isdigit() for word in missing):
-            verdict = "altered"
+        added = [texts[place] for place in range(first, end) if place not in theirs]
+        match = _Match(block[first].start, block[end - 1].end, len(ours), missing, added)
+        if match.is_shortened:
+            is_close = match.shared >= max(self._fewest_shared, 4 * len(added))
         else:
-            verdict = "reworded" if missing or added else "exact"
-        span = block[first].start, block[end - 1].end
-        differences = " ".join(missing), " ".join(added)
-        return len(ours), Finding(self.license, verdict, *span, saved, similarity, *differences)
+            is_close = match.similarity >= _MIN_SIMILARITY
+        return match if is_close else None
+
+
+class _Candidate(NamedTuple):
+    saved: int
+    wording: _Wording
+    block: list[_Word]
 
 
 class LicenseScanner:
@@ -170,65 +210,70 @@ class LicenseScanner:
         self._cue = re.compile(cues, re.IGNORECASE | re.ASCII)
         if not templates or not all(self._cue.search(template.text) for template in templates):
             raise ValueError("scanning needs templates, and each of them needs a cue word")
-        self._wordings = [_Wording(template) for template in templates]
+        self._wordings = [_Wording(template, self._cue) for template in templates]
         self._plain = _compressor(b"")
-        # Twice the lengths in the templates, to allow for indents and comment marks.
-        stretches = (part for template in templates for part in self._cue.split(template.text))
-        self._margin = 2 * max(map(len, stretches)) + 20
-        self._overlap = 2 * max(len(template.text) for template in templates) + 20
+        self._reaches = {wording.reach for wording in self._wordings}
+        self._margins = [_CHARACTERS_PER_WORD * max(side) for side in zip(*self._reaches)]
 
     def scan(self, text: str) -> list[Finding]:
-        candidates = [
-            match
-            for start, end in self._blocks(text)
-            for match in self._notices(_words(text, start, end))
-        ]
-        # Blocks overlap, so a notice may have been seen twice, or once whole and once in part.
-        kept: list[tuple[int, Finding]] = []
-        for match in sorted(candidates, key=lambda match: match[1].start):
-            if kept and match[1].start < kept[-1][1].end:
-                kept[-1] = max(kept[-1], match, key=_merit)
-            else:
-                kept.append(match)
-        return [finding for _, finding in kept]
-
-    def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        spans: list[list[int]] = []
-        for cue in self._cue.finditer(text):
-            if not spans or cue.start() - self._margin > spans[-1][1]:
-                spans.append([max(cue.start() - self._margin, 0), 0])
-            spans[-1][1] = min(cue.end() + self._margin, len(text))
-        for start, end in spans:
-            for first in range(start, max(end - self._overlap, start + 1), self._overlap):
-                yield first, min(first + 2 * self._overlap, end)
-
-    def _notices(self, block: list[_Word]) -> Iterator[tuple[int, Finding]]:
-        """The best notice of the block, then those of what lies before and after it."""
-        waiting = [block]
-        while waiting:
-            block = waiting.pop()
-            matches = (wording.compare(block, saved) for wording, saved in self._ranked(block))
-            if best := max(filter(None, matches), key=_merit, default=None):
-                yield best
-                waiting.append([word for word in block if word.end <= best[1].start])
-                waiting.append([word for word in block if word.start >= best[1].end])
-
-    def _ranked(self, block: list[_Word]) -> list[tuple[_Wording, int]]:
-        """Every template that the block may hold, with the bytes that it saves, best first."""
-        words = [word.text for word in block]
-        present = set(words)
-        possible = [wording for wording in self._wordings if wording.may_be_among(present)]
-        return sorted(zip(possible, self._savings(words, possible)), key=lambda pair: -pair[1])
-
-    def _savings(self, words: list[str], wordings: list[_Wording]) -> list[int]:
-        # The filler keeps Zstandard from storing a block uncompressed because it gains too little.
-        content = _spaced(words) + b"\xff" * 256
-        alone = len(self._plain.compress(content))
-        return [alone - len(wording.compressor.compress(content)) for wording in wordings]
-
-
-def _merit(match: tuple[int, Finding]) -> tuple[int, float]:
-    return match[0], match[1].similarity
+        findings, done = [], 0
+        for at in (cue.start() for cue in self._cue.finditer(text)):
+            if at >= done:
+                words = _words(text, max(at - self._margins[0], done), at + self._margins[1])
+                confirmed = self._confirmed(self._ranked(words, _place_of(at, words)), at)
+                if best := max(confirmed, key=lambda pair: pair[1].merit, default=None):
+                    findings.append(_finding(*best, _negations_before(best[1].start, words, text)))
+                    done = findings[-1].end
+        return findings
+
+    def _ranked(self, words: list[_Word], cue: int) -> list[_Candidate]:
+        """Every template with its block around the cue, those that save the most bytes first."""
+        blocks = {}
+        for before, after in self._reaches:
+            block = words[max(cue - before, 0) : cue + after]
+            # The filler keeps Zstandard from storing a block as it is because it gains too little.
+            content = _spaced([word.text for word in block]) + b"\xff" * 256
+            blocks[before, after] = block, content, len(self._plain.compress(content))
+        candidates = []
+        for wording in self._wordings:
+            block, content, alone = blocks[wording.reach]
+            saved = alone - len(wording.compressor.compress(content))
+            candidates.append(_Candidate(saved, wording, block))
+        return sorted(candidates, key=lambda candidate: -candidate.saved)
+
+    def _confirmed(self, ranked: list[_Candidate], at: int) -> Iterator[tuple[_Candidate, _Match]]:
+        """The candidates that stand around a character, down to the first that is unchanged."""
+        for candidate in ranked:
+            match = candidate.wording.compare(candidate.block)
+            if match and match.start <= at < match.end:
+                yield candidate, match
+                if not (match.missing or match.added):
+                    return
+
+
+def _place_of(character: int, words: list[_Word]) -> int:
+    return bisect_right(words, character, key=lambda word: word.end)
+
+
+def _negations_before(start: int, words: list[_Word], text: str) -> list[str]:
+    """The negations among the words of a sentence that come before the character ``start``."""
+    breaks = _SENTENCE_BREAK.finditer(text, words[0].start, start + 1)
+    opening = max((found.end() for found in breaks), default=0)
+    earlier = (word.text for word in words if opening <= word.start < start)
+    return [word for word in earlier if word in _NEGATIONS]
+
+
+def _finding(candidate: _Candidate, match: _Match, negations: list[str]) -> Finding:
+    return Finding(
+        candidate.wording.license,
+        match.verdict(negations),
+        match.start,
+        match.end,
+        candidate.saved,
+        match.similarity,
+        " ".join(match.missing),
+        " ".join(negations + match.added),
+    )
 
 
 @lru_cache(maxsize=1)
