@@ -46,6 +46,24 @@ def test_the_whole_run_packs_what_is_left(spark, folder):
     assert ids_of(first_pieces) == [*range(40), 105, None]
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_classifier", [4]),
+        ("exact_dedup", [3, 4]),
+        ("ngram_jaccard_join", [1, 2, 3, 4]),
+        ("benchmark_decontamination", [1, 2, 3, 4]),
+        ("best_fit_packing", [1, 2, 3, 4]),
+    ],
+)
+def test_a_stage_with_null_and_empty_texts(spark, folder, name, kept):
+    # The labelled documents are there for the classifier to learn from.
+    labelled = [(n, prose(n, 100) if n < 40 else junk(n)) for n in range(80)] + [(104, "")]
+    odd = [(-1, None), (-2, ""), (-3, " \n"), (-4, prose(77, 100))]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, labelled + odd), folder)
+    assert sorted(-doc_id for doc_id in ids_of(result) if doc_id < 0) == kept
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_a_stage_without_documents(spark, folder, stage):
     assert stage(spark, documents(spark, []), folder).isEmpty()

@@ -58,6 +58,7 @@ class LinearClassifier:
 
         Every row gets one, repeated rows and null ids included. The score depends on the whole
         text and on nothing else. A null or empty text has no features and gets the bias's score.
+        An empty table gives no rows.
         """
         scored = docs.select("doc_id", self.score_column(docs.sparkSession).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
