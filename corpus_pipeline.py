@@ -17,7 +17,10 @@ from wardflow.sources.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Rows are judged by their text alone."""
+    """Drop what the quality classifier rejects.
+
+    Rows are judged by their text alone, so repeated rows all stay or all go.
+    """
     return quality.keep_good(docs, queries.quality_classifier(docs, sf_dir))
 
 
