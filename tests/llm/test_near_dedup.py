@@ -8,8 +8,8 @@ import pytest
 
 from tests.llm.corpora import documents, edited, ids_of, prose, sql_rows
 from tests.support import assert_same_rows, plan_of
-from wardflow.llm import census, near_dedup, queries
-from wardflow.llm.parity import Similarity, band_sketches, bit_sketches
+from wardflow.llm import census, circles, near_dedup, queries
+from wardflow.llm.parity import Similarity, Tile, band_sketches, bit_sketches
 from wardflow.llm.words import Ragged, mix
 
 
@@ -49,6 +49,7 @@ def tricky_rows():
 @pytest.fixture
 def small_cells(monkeypatch):
     monkeypatch.setattr(near_dedup, "_CELL_DOCUMENTS", 16)
+    monkeypatch.setattr(circles, "_CELL_DOCUMENTS", 16)
     monkeypatch.setattr(census, "_KEYS_PER_BUCKET", 500)
     monkeypatch.setattr(census, "_MAX_DIRECT_BUCKETS", 16)
 
@@ -135,5 +136,24 @@ def test_the_filter_keeps_columns_and_copes_with_null_and_repeated_ids(spark):
     assert ids_of(kept) == [1, 3, 4, None]
 
 
+def test_twice_the_unlinked_forms_take_about_twice_the_seats(spark, monkeypatch):
+    monkeypatch.setattr(circles, "_CELL_DOCUMENTS", 16)
+
+    def seats(forms: int) -> int:
+        counter = spark.sparkContext.accumulator(0)
+
+        class CountedTile(Tile):
+            def __init__(self, members, rule):
+                counter.add(len(members))
+                Tile.__init__(self, members, rule)
+
+        monkeypatch.setattr(near_dedup, "Tile", CountedTile)
+        docs = documents(spark, [(n, edited(prose(1, 200), n, 7)) for n in range(forms)])
+        near_dedup.near_duplicate_groups(docs)
+        return counter.value
+
+    assert 0 < seats(2000) < 2.5 * seats(1000)
+
+
 def test_an_empty_table(spark):
     assert near_dedup.near_duplicate_groups(documents(spark, [])).isEmpty()

@@ -5,18 +5,18 @@
    all blocks rules out the documents that share fewer with the whole corpus, which is most.
 3. The rest are joined on their rarest blocks, just enough of them that no partner is missed.
    Blocks from passages that many documents share are thereby left out wherever possible.
-4. Holders of a block are not paired up. Documents gather in teams around a common neighbour, large
-   teams are cut into cells of bounded size, and one task compares two cells: first by the Hamming
-   distance of their sketches, then exactly. Only cells of teams that share a block meet.
+4. Holders of a block are not paired up. They gather around a common neighbour, in cells of bounded
+   size, and a task compares one or two cells: first by the Hamming distance of their sketches, then
+   exactly. For components, ``circles`` decides which cells must meet. For a list of all links,
+   those of all teams that share a block do.
 
 No step has a cap, so every link is accounted for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +24,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.census import shared_key_counts
+from wardflow.llm.circles import verified_components
 from wardflow.llm.corpus import identified, settled, texts_of, without
 from wardflow.llm.parity import Similarity, Tile, band_sketches
 from wardflow.llm.tasks import arrow_schema, map_slices
 from wardflow.llm.words import Ragged, mix
-from wardflow.operators.graph import connected_components
-from wardflow.operators.joins import semi_join, spread_join, union_all
+from wardflow.operators.joins import semi_join, spread_join
 from wardflow.sources.scratch import materialize
 
 # A cell holds about this many documents, or fewer if they have this many shingles together.
 _CELL_DOCUMENTS = 512
 _CELL_SHINGLES = 1 << 19
+_LINKS = "a long, b long, intersection long, union long"
 
 
 @settled
@@ -45,22 +46,14 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     set. A null text or one without words links with nothing. Rows that share an id are one
     document and rows without one are left out, as ``identified`` describes. An empty table gives
     no rows.
-
-    A large team is first compared with one of its cells only. Members that this connects are not
-    compared with each other again, so a dense group of near copies costs linear work.
     """
     join = _SketchJoin.of(docs, rule)
-    spanning = partial(join.compare, read=Tile.spanning_links, schema="a long, b long")
-    cells, links = _cells(join.teams), []
-    large = cells.where(F.col("parts") > 1).select("team", "parts").distinct()
-    if not large.isEmpty():
-        first_cell_against_all = _tiles(_with_itself(large).withColumn("parts", F.lit(1)))
-        cores = connected_components(spanning(cells, first_cell_against_all))
-        cells = _cells(_with_cores_apart(join.teams, cores))
-        links.append(cores.toDF("a", "b"))
-    links.append(spanning(cells, _tiles(join.meetings(cells))))
-
-    components = connected_components(union_all(links)).toDF("class_id", "lowest")
+
+    def link(members: pa.Table) -> dict:
+        return Tile(members, rule).spanning_links()
+
+    linked = verified_components(join.keys.drop("team"), join.sets, rule.percent, link)
+    components = linked.toDF("class_id", "lowest")
     return spread_join(join.classes, components, "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("lowest", "class_id").alias("component_id"), "class_id"
     )
@@ -74,10 +67,8 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame
     class that it links with. Odd rows are treated as in ``near_duplicate_groups``.
     """
     join = _SketchJoin.of(docs, rule)
-    cells, schema = _cells(join.teams), "a long, b long, intersection long, union long"
-    between = join.compare(cells, _tiles(join.meetings(cells)), Tile.all_links, schema)
     copies = join.classes.where(F.col("doc_id") != F.col("class_id"))
-    return between.union(copies.select("class_id", "doc_id", "n_shingles", "n_shingles"))
+    return join.all_links().union(copies.select("class_id", "doc_id", "n_shingles", "n_shingles"))
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -88,48 +79,37 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
 @dataclass(frozen=True)
 class _SketchJoin:
-    """The stored steps of the join, up to the teams.
+    """The stored steps of the join, up to the blocks by which documents meet.
 
     ``classes`` covers all documents. ``sets`` has the ``shingles`` of those that may have a
-    partner, ``keys`` the blocks by which they may find one, and ``teams`` their team and the
-    ``load`` that they put on a cell.
+    partner, and ``keys`` the blocks by which they may find one.
     """
 
     rule: Similarity
     classes: DataFrame
     sets: DataFrame
     keys: DataFrame
-    teams: DataFrame
 
     @classmethod
     def of(cls, docs: DataFrame, rule: Similarity) -> _SketchJoin:
         texts = texts_of(identified(docs))
         classes = _classes(texts, rule)
         sets = _shingle_sets(semi_join(texts, _suspects(texts, classes, rule), "doc_id"), rule)
-        keys = _join_keys(sets, rule)
-        load = F.greatest(F.max("size") / _CELL_SHINGLES, F.lit(1 / _CELL_DOCUMENTS))
-        team = _team(F.min("hub"), F.lit(None))
-        teams = keys.groupBy("doc_id").agg(team, load.alias("load"))
-        return cls(rule, classes, sets, keys, teams)
-
-    def meetings(self, cells: DataFrame) -> DataFrame:
-        """The teams that share a block, and each team with itself unless it is connected."""
-        held = spread_join(self.keys, cells, "doc_id").select("key", "team", "parts").distinct()
-        opposite = held.toDF("key", "other", "other_parts")
-        across = spread_join(held, opposite, "key").where(F.col("team") < F.col("other"))
-        loose = cells.where(F.col("team.core").isNull())
-        return across.drop("key").unionByName(_with_itself(loose)).distinct()
-
-    def compare(
-        self, cells: DataFrame, tiles: DataFrame, read: Callable[[Tile], dict], schema: str
-    ) -> DataFrame:
-        rule, shape = self.rule, arrow_schema(schema)
+        return cls(rule, classes, sets, _join_keys(sets, rule))
+
+    def all_links(self) -> DataFrame:
+        """Compare every team with itself, and with those with which it shares a block."""
+        rule, shape, cells = self.rule, arrow_schema(_LINKS), _cells(self.keys)
 
         def run(members: pa.Table) -> pa.Table:
-            return pa.table(read(Tile(members, rule)), shape)
+            return pa.table(Tile(members, rule).all_links(), shape)
 
+        placed = spread_join(self.keys.select("key", "doc_id"), cells, "doc_id")
+        held = placed.select("key", "team", "parts").distinct()
+        meetings = spread_join(held, held.toDF("key", "other", "other_parts"), "key")
+        tiles = _tiles(meetings.where(F.col("team") <= F.col("other")).drop("key").distinct())
         seats = spread_join(cells, tiles, ["team", "part"]).select("doc_id", "tile", "side")
-        return spread_join(seats, self.sets, "doc_id").groupBy("tile").applyInArrow(run, schema)
+        return spread_join(seats, self.sets, "doc_id").groupBy("tile").applyInArrow(run, _LINKS)
 
 
 def _classes(texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -184,7 +164,7 @@ def _shingle_sets(texts: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _join_keys(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """The blocks by which documents meet, each with the ``hub`` drawn among its holders.
+    """The blocks by which documents meet, with their number of ``holders`` and a ``team``.
 
     Partners share ``needed`` blocks, so each may withhold one fewer than that. If all withhold
     their most frequent ones, the rarest block that two partners share is offered by both.
@@ -210,37 +190,20 @@ def _join_keys(sets: DataFrame, rule: Similarity) -> DataFrame:
         ranked.where(F.col("place") >= F.col("needed")).select("doc_id", "size", "key")
     )
     holders = offered.groupBy("key").agg(
-        F.min(F.xxhash64("doc_id")).alias("hub"), F.count("*").alias("holders")
+        F.min(F.xxhash64("doc_id")).alias("team"), F.count("*").alias("holders")
     )
-    met = holders.where(F.col("holders") > 1).drop("holders")
-    return materialize(spread_join(offered, met, "key"))
-
+    return materialize(spread_join(offered, holders.where(F.col("holders") > 1), "key"))
 
-def _team(hub: Column, core: Column) -> Column:
-    """A team's name. ``core`` is set if its members are known to be connected."""
-    return F.struct(hub.alias("hub"), core.cast("long").alias("core")).alias("team")
 
-
-def _with_cores_apart(teams: DataFrame, cores: DataFrame) -> DataFrame:
-    """Move the members of each component that fills a good part of a cell to a team of its own."""
-    labelled = spread_join(teams, cores.toDF("doc_id", "core"), "doc_id", "left")
-    sizable = labelled.groupBy("team", "core").agg((F.sum("load") >= 0.25).alias("sizable"))
-    team = _team(F.col("team.hub"), F.when(F.col("sizable"), F.col("core")))
-    return spread_join(labelled, sizable, ["team", "core"], "left").select("doc_id", team, "load")
-
-
-def _cells(teams: DataFrame) -> DataFrame:
+def _cells(keys: DataFrame) -> DataFrame:
     """Each document's ``team``, the team's number of ``parts``, and the ``part`` that it is in."""
+    load = F.greatest(F.max("size") / _CELL_SHINGLES, F.lit(1 / _CELL_DOCUMENTS))
+    teams = keys.groupBy("doc_id").agg(F.min("team").alias("team"), load.alias("load"))
     sizes = teams.groupBy("team").agg(F.ceil(F.sum("load")).alias("parts"))
     part = F.pmod(F.xxhash64("team", "doc_id"), "parts").alias("part")
     return materialize(spread_join(teams, sizes, "team").select("doc_id", "team", "parts", part))
 
 
-def _with_itself(teams: DataFrame) -> DataFrame:
-    twice = teams.select("team", "parts", "team", "parts")
-    return twice.toDF("team", "parts", "other", "other_parts")
-
-
 def _tiles(meetings: DataFrame) -> DataFrame:
     """For each two cells of meeting teams, a ``tile`` name and each cell's ``side`` in it."""
     same_team = F.col("team") == F.col("other")

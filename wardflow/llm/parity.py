@@ -99,10 +99,12 @@ def bit_sketches(sets: Ragged) -> np.ndarray:
 class Tile:
     """Compares the sets of one cell with each other, or those of two cells across.
 
-    The table has ``doc_id``, ``shingles`` and ``side``: 0 within one cell, else 1 or 2.
+    The table has ``doc_id``, ``shingles`` and maybe ``side``: 0 within one cell, else 1 or 2.
     """
 
     def __init__(self, members: pa.Table, rule: Similarity) -> None:
+        if "side" not in members.column_names:
+            members = members.append_column("side", pa.repeat(0, len(members)))
         members = members.sort_by([("side", "ascending"), ("doc_id", "ascending")])
         self._rule, self._ids = rule, members["doc_id"].to_numpy()
         self._sets = Ragged.from_binary(members["shingles"], np.uint64)
