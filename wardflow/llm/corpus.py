@@ -14,6 +14,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.id_filter import may_be_among
 from wardflow.operators.joins import spread_join
 from wardflow.session import adjust_planner
 from wardflow.sources.scratch import materialize, scratch_scope
@@ -47,13 +48,25 @@ def identified(docs: DataFrame) -> DataFrame:
     return named.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The ``identified`` documents whose id is not in ``dropped``, and all rows without an id."""
+def among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose id is in ``wanted``. Few of the others are shuffled."""
+    ids = materialize(wanted.select("doc_id").distinct())
+    return spread_join(texts.where(may_be_among(F.col("doc_id"), ids)), ids, "doc_id", "left_semi")
+
+
+def apart_from(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose id is not among the distinct ones of ``dropped``. Few of them are shuffled."""
     names = [f"column_{place}" for place in range(len(docs.columns))]
-    key = names[docs.columns.index("doc_id")]
+    rows, key = docs.toDF(*names), names[docs.columns.index("doc_id")]
     unwanted = dropped.select(F.col("doc_id").alias(key))
-    staying = spread_join(identified(docs).toDF(*names), unwanted, key, "left_anti")
-    return staying.select(names).toDF(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    in_doubt = may_be_among(F.col(key), unwanted)
+    cleared = spread_join(rows.where(in_doubt), unwanted, key, "left_anti").select(names)
+    return rows.where(~in_doubt).union(cleared).toDF(*docs.columns)
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The ``identified`` documents whose id is not in ``dropped``, and all rows without an id."""
+    return apart_from(identified(docs), dropped).union(docs.where(F.col("doc_id").isNull()))
 
 
 @contextmanager

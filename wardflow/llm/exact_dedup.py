@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.corpus import identified, settled, texts_of, without
+from wardflow.llm.corpus import among, identified, settled, texts_of, without
 from wardflow.llm.tasks import map_slices
 from wardflow.llm.words import WHITE_SPACE, Ragged
 from wardflow.operators.joins import anti_join, semi_join, spread_join, union_all
@@ -52,7 +52,7 @@ def exact_duplicates(
     """
     texts = texts_of(identified(docs))
     claims = _claims(materialize(fingerprints(texts, ignored, chunk_bytes, polynomials)))
-    contested = semi_join(texts, claims.where(F.col("claimants") > 1), "doc_id")
+    contested = among(texts, claims.where(F.col("claimants") > 1))
     chunks = materialize(_cut(_contents(contested, ignored), chunk_bytes))
 
     # Texts that only share a fingerprint with their keeper compete again among themselves.

@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.circles import shared_buckets, verified_components
-from wardflow.llm.corpus import identified, settled, texts_of, without
+from wardflow.llm.corpus import among, identified, settled, texts_of, without
 from wardflow.llm.parity import Similarity
 from wardflow.llm.sketching import Banding
 from wardflow.llm.tasks import map_slices
 from wardflow.llm.words import Ragged, mix
-from wardflow.operators.joins import semi_join, spread_join
+from wardflow.operators.joins import spread_join
 from wardflow.sources.scratch import materialize
 
 NEAR_COPIES = Similarity(shingle_words=4, percent=80)
@@ -56,7 +56,7 @@ def minhash_groups(
 
     leaders = spread_join(worded, copies, "doc_id", "left_anti")
     buckets = shared_buckets(leaders.select("doc_id", "size", F.explode("keys").alias("key")))
-    sets = materialize(_sets(semi_join(texts, buckets, "doc_id"), rule))
+    sets = materialize(_sets(among(texts, buckets), rule))
     link = partial(_spanning_links, percent=rule.percent)
     components = verified_components(buckets, sets, rule.percent, link).toDF("class_id", "lowest")
 

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.census import shared_key_counts
 from wardflow.llm.circles import verified_components
-from wardflow.llm.corpus import identified, settled, texts_of, without
+from wardflow.llm.corpus import among, identified, settled, texts_of, without
 from wardflow.llm.parity import Similarity, Tile, band_sketches
 from wardflow.llm.tasks import arrow_schema, map_slices
 from wardflow.llm.words import Ragged, mix
-from wardflow.operators.joins import semi_join, spread_join
+from wardflow.operators.joins import spread_join
 from wardflow.sources.scratch import materialize
 
 # A cell holds about this many documents, or fewer if they have this many shingles together.
@@ -94,7 +94,7 @@ class _SketchJoin:
     def of(cls, docs: DataFrame, rule: Similarity) -> _SketchJoin:
         texts = texts_of(identified(docs))
         classes = _classes(texts, rule)
-        sets = _shingle_sets(semi_join(texts, _suspects(texts, classes, rule), "doc_id"), rule)
+        sets = _shingle_sets(among(texts, _suspects(texts, classes, rule)), rule)
         return cls(rule, classes, sets, _join_keys(sets, rule))
 
     def all_links(self) -> DataFrame:
