@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.census import shared_key_counts
 from wardflow.llm.circles import verified_components
-from wardflow.llm.corpus import among, identified, settled, texts_of, without
+from wardflow.llm.corpus import among, apart_from, identified, settled, texts_of, without
 from wardflow.llm.parity import Similarity, Tile, band_sketches
 from wardflow.llm.tasks import arrow_schema, map_slices
 from wardflow.llm.words import Ragged, mix
@@ -144,16 +144,17 @@ def _classes(texts: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _suspects(texts: DataFrame, classes: DataFrame, rule: Similarity) -> DataFrame:
-    """The lowest ids of the classes that share enough blocks with the corpus to have a link."""
+    """The lowest ids of the classes that share enough blocks with others to have a link."""
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for band in band_sketches(rule.sets(batch["text"]), rule):
             ids = batch["doc_id"].to_numpy()[band.rows]
             yield band.keys.values, np.repeat(ids, band.keys.sizes)
 
-    counts = shared_key_counts(texts, keys_of, classes.agg(F.sum("keys")).first()[0] or 0)
-    leaders = spread_join(classes.where(F.col("doc_id") == F.col("class_id")), counts, "doc_id")
-    return materialize(leaders.where(F.col("shared") >= F.col("needed")).select("doc_id"))
+    leads = F.col("doc_id") == F.col("class_id")
+    leaders, distinct = classes.where(leads), apart_from(texts, classes.where(~leads))
+    counts = shared_key_counts(distinct, keys_of, leaders.agg(F.sum("keys")).first()[0] or 0)
+    return spread_join(leaders, counts, "doc_id").where(F.col("shared") >= F.col("needed"))
 
 
 def _shingle_sets(texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -167,7 +168,8 @@ def _join_keys(sets: DataFrame, rule: Similarity) -> DataFrame:
     """The blocks by which documents meet, with their number of ``holders`` and a ``team``.
 
     Partners share ``needed`` blocks, so each may withhold one fewer than that. If all withhold
-    their most frequent ones, the rarest block that two partners share is offered by both.
+    their most frequent ones, the rarest block that two partners share is offered by both. Blocks
+    with the same holders, of which two near copies have many, become one ``key``.
     """
 
     def listed(batch: pa.RecordBatch) -> dict:
@@ -189,10 +191,12 @@ def _join_keys(sets: DataFrame, rule: Similarity) -> DataFrame:
     offered = materialize(
         ranked.where(F.col("place") >= F.col("needed")).select("doc_id", "size", "key")
     )
+    holder = F.xxhash64("doc_id")
     holders = offered.groupBy("key").agg(
-        F.min(F.xxhash64("doc_id")).alias("team"), F.count("*").alias("holders")
+        F.bit_xor(holder).alias("all"), F.min(holder).alias("team"), F.count("*").alias("holders")
     )
-    return materialize(spread_join(offered, holders.where(F.col("holders") > 1), "key"))
+    met = spread_join(offered, holders.where(F.col("holders") > 1), "key")
+    return materialize(met.drop("key").withColumnRenamed("all", "key").distinct())
 
 
 def _cells(keys: DataFrame) -> DataFrame:
