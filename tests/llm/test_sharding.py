@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,7 +28,7 @@ def shard_bytes(plan):
     return sizes
 
 
-def test_the_job_balances_all_documents_and_keeps_light_groups_whole(spark, sample_dir):
+def test_the_job_balances_all_documents_and_keeps_groups_whole(spark, sample_dir):
     result = queries.shard_plan(spark, sample_dir)
     assert result.schema.simpleString() == (
         "struct<doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,"
@@ -42,7 +43,38 @@ def test_the_job_balances_all_documents_and_keeps_light_groups_whole(spark, samp
     assert all(abs(size - sizes.total() / 24) <= largest for size in sizes.values())
     for checksum in {row.text_crc32 for row in plan}:
         copies = [row for row in plan if row.text_crc32 == checksum]
-        assert len({row.shard for row in copies}) == 1 or sum(row.size for row in copies) > largest
+        assert len({row.shard for row in copies}) == 1
+
+
+def plain_tree(points, first, owned, widths):
+    """The shard of each ``(coordinates, size)``, by sorting every node along its widest axis."""
+    if owned == 1:
+        return dict.fromkeys(points, first)
+    spans = [(max(axis) - min(axis)) / widths for axis in zip(*(place for place, _ in points))]
+    ordered = sorted(points, key=lambda point: point[0][spans.index(max(spans))])
+    totals = list(accumulate((size for _, size in ordered), initial=0))
+    wanted, half = totals[-1] * (owned // 2) // owned, owned // 2
+    cut = min(range(len(totals)), key=lambda count: (abs(totals[count] - wanted), -count))
+    lower = plain_tree(ordered[:cut], first, half, widths)
+    return lower | plain_tree(ordered[cut:], first + half, owned - half, widths)
+
+
+def test_shards_equal_those_of_a_plain_recursive_tree(spark):
+    points = [((n, n * 37 % 211, n * 101 % 211), 20 + n * 13 % 90) for n in range(211)]
+    rows = [(a, f"{a:0{size - 8}}", f"{a:03}", f"{b:03}", c) for (a, b, c), size in points]
+    expected = [(place[0], shard) for (place, _), shard in plain_tree(points, 0, 11, 211).items()]
+    plan = sharding.assign_shards(corpus(spark, rows), 11)
+    assert_same_rows(plan.select("doc_id", "shard"), expected)
+
+
+def test_groups_that_fit_a_shard_stay_whole_and_shards_stay_equal(spark):
+    copies = [60, 45, 80, 30, 2, 55]
+    texts = [f"{n:092}" for n in range(528)]
+    texts += [f"copy{group:088}" for group, count in enumerate(copies) for _ in range(count)]
+    rows = [(n, text, "en", "web", 92) for n, text in enumerate(texts)]
+    plan = sharding.assign_shards(corpus(spark, rows), 8).collect()
+    assert list(shard_bytes(plan).values()) == [10_000] * 8
+    assert len({(row.text_crc32, row.shard) for row in plan}) == len(set(texts))
 
 
 def test_leaves_reach_the_target_and_hold_like_documents(spark, tmp_path):

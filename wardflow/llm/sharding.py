@@ -4,12 +4,16 @@ A node of the tree owns a range of shards. It is cut along the metadata column o
 the most, at the weighted median that gives each half the bytes of its shards. A reader who wants
 one language or source then opens few shards. Only DataFrame functions are used, texts are read
 once, and the tree itself, one row per shard at most, is all that is collected.
+
+Equal texts are one point. If such a group lies across a median, it goes whole to a half that has
+room for it, and the median of the other points is sought again. So groups stay together and shards
+stay equal. Only a group for which neither half has room is divided.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +30,8 @@ ROW_OVERHEAD = 8
 
 _KEY_BITS = 62
 _BINS = 4096
+# A cut that misses its median by less than this share of a shard is not sought again.
+_CLOSE_ENOUGH = 0.005
 
 
 @dataclass(frozen=True)
@@ -45,12 +51,55 @@ class _Axis:
 
 @dataclass(frozen=True)
 class _Search:
-    """A node's cut lies ``wanted`` bytes into its keys from ``low`` to ``high`` on one axis."""
+    """A cut lies ``wanted`` bytes into the keys from ``low`` to ``high``.
+
+    Within a ``group``, named by its key, these are the keys of its members.
+    """
 
-    axis: int
     low: int
     high: int
     wanted: int
+    group: int | None = None
+
+
+@dataclass
+class _Cut:
+    """Points from ``key`` and ``member`` on go up, except for the groups sent ``down`` or ``up``.
+
+    ``rooms`` has the bytes that the lower and the upper half have left for all other points.
+    """
+
+    axis: int
+    span: tuple[int, int]
+    rooms: list[int]
+    key: int = 0
+    member: int = 0
+    down: list[int] = field(default_factory=list)
+    up: list[int] = field(default_factory=list)
+
+    def begin(self) -> _Search | None:
+        """The search among all points not yet sent anywhere, unless one half is full."""
+        if min(self.rooms) > 0:
+            return _Search(*self.span, self.rooms[0])
+        self.key = self.span[0] if self.rooms[0] <= 0 else self.span[1] + 1
+        return None
+
+    def settle(self, found: _Search, size: int, is_group: bool, slack: float) -> _Search | None:
+        """Decide on the one point that holds the median, and say what is left to search."""
+        nearer_half = int(2 * found.wanted < size)
+        edge = found.low + 1 - nearer_half
+        if found.group is not None:
+            self.key, self.member = found.group, edge
+            return None
+        if not is_group or min(found.wanted, size - found.wanted) <= slack:
+            self.key = edge
+            return None
+        for half in (nearer_half, 1 - nearer_half):
+            if size <= self.rooms[half] + slack:
+                (self.up if half else self.down).append(found.low)
+                self.rooms[half] -= size
+                return self.begin()
+        return _Search(0, 1 << _KEY_BITS, found.wanted, group=found.low)
 
 
 @settled
@@ -59,14 +108,12 @@ def assign_shards(
     shards: int | None = None,
     target_bytes: int = 256 << 20,
     dimensions: Sequence[str] = ("lang", "source", "n_chars"),
-    group_share: float = 0.02,
 ) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and a gapless ``slot`` from 0, for each row.
 
     Give the number of ``shards``, or else as many are made as ``target_bytes`` calls for. Rows that
     tie on every dimension are still divided, by a hash. Equal texts take the metadata of their
-    lowest id and share a shard, unless together they outweigh both ``group_share`` of a shard and
-    the largest document; a cut may then run through them.
+    lowest id and share a shard, unless they would overfill either half of a cut.
 
     A null text counts as empty, and null metadata is a value that sorts first. Repeated rows and
     null ids each get a slot. A text is never cut, so one that is larger than a shard leaves other
@@ -82,15 +129,14 @@ def assign_shards(
             F.struct("doc_id", *metadata).alias("metadata"),
         )
     )
-    total, largest = (value or 1 for value in rows.agg(F.sum("size"), F.max("size")).first())
+    total = rows.agg(F.sum("size")).first()[0] or 1
     shards = shards or -(-total // target_bytes)
-    grouped = _with_group_metadata(rows, max(largest, group_share * total / shards))
-    points, axes = _as_points(grouped, len(dimensions))
+    points, axes = _as_points(_with_group_metadata(rows), len(dimensions))
 
     # A node is named after its first shard and knows how many it owns.
     points, nodes = points.withColumn("shard", F.lit(0)), {0: shards}
     while nodes := {node: owned for node, owned in nodes.items() if owned > 1}:
-        points = _halve(points, nodes, axes)
+        points = _halve(points, nodes, axes, slack=_CLOSE_ENOUGH * total / shards)
         upper = {node + owned // 2: owned - owned // 2 for node, owned in nodes.items()}
         nodes = {node: owned // 2 for node, owned in nodes.items()} | upper
     return _with_slots(points.select("doc_id", "size", "text_crc32", "shard"))
@@ -128,13 +174,12 @@ def _in_turn(rows: DataFrame, places: DataFrame) -> DataFrame:
     return queue.join(number_rows(places, ["key", "shard", "slot"], "turn"), ["key", "turn"])
 
 
-def _with_group_metadata(rows: DataFrame, whole_up_to: float) -> DataFrame:
-    groups = rows.groupBy("text_hash").agg(
-        F.min("metadata").alias("metadata"), F.sum("size").alias("group_size")
-    )
-    own_way = F.when(F.col("group_size") > whole_up_to, F.col("doc_id"))
+def _with_group_metadata(rows: DataFrame) -> DataFrame:
+    """Give equal texts the same metadata and ``tie``, and each a ``member`` key among them."""
+    groups = rows.groupBy("text_hash").agg(F.min("metadata").alias("metadata"))
     grouped = spread_join(rows.drop("metadata"), groups, "text_hash")
-    return materialize(grouped.withColumn("tie", F.xxhash64("text_hash", own_way)))
+    member = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _KEY_BITS)
+    return materialize(grouped.withColumns({"tie": F.col("text_hash"), "member": member}))
 
 
 def _as_points(rows: DataFrame, dimensions: int) -> tuple[DataFrame, list[_Axis]]:
@@ -154,67 +199,79 @@ def _as_points(rows: DataFrame, dimensions: int) -> tuple[DataFrame, list[_Axis]
         key = F.shiftleft("rank", axis.tie_bits) + F.shiftrightunsigned("tie", 64 - axis.tie_bits)
         points = spread_join(points.withColumn("value", value(place)), ranks, "value")
         points = points.withColumn(f"key_{place}", key).drop("value", "rank")
-    narrow = points.drop("metadata", "text_hash", "group_size", "tie")
+    narrow = points.drop("metadata", "text_hash", "tie")
     return materialize(narrow), [axis for _, axis in rankings]
 
 
-def _halve(points: DataFrame, nodes: dict[int, int], axes: list[_Axis]) -> DataFrame:
+def _halve(points: DataFrame, nodes: dict[int, int], axes: list[_Axis], slack: float) -> DataFrame:
     """Cut every node of one level, and move the points above each cut to the upper half."""
-    cuts = _weighted_medians(points, _widest_spans(points, nodes, axes), len(axes))
-    moves = {
-        node: {"axis": axis, "key": key, "upper": node + nodes[node] // 2}
-        for node, (axis, key) in cuts.items()
-    }
-    move = _by_shard(moves, "struct<axis: int, key: long, upper: int>")
-    above = _key_on(move["axis"], len(axes)) >= move["key"]
-    return points.withColumn("shard", F.when(above, move["upper"]).otherwise(F.col("shard")))
-
-
-def _widest_spans(
+    cuts = _along_widest_axes(points, nodes, axes)
+    _find_weighted_medians(points, cuts, len(axes), slack)
+    cut, key = _cut_of_row(cuts), F.col("key")
+    beyond = (key > cut["key"]) | ((key == cut["key"]) & (F.col("member") >= cut["member"]))
+    above = F.array_contains(cut["up"], key) | (beyond & ~F.array_contains(cut["down"], key))
+    upper = _by_shard({node: node + owned // 2 for node, owned in nodes.items()}, "int")
+    keyed = points.withColumn("key", _key_on(cut["axis"], len(axes)))
+    moved = keyed.withColumn("shard", F.when(above, upper).otherwise(F.col("shard")))
+    return materialize(moved.drop("key"))
+
+
+def _along_widest_axes(
     points: DataFrame, nodes: dict[int, int], axes: list[_Axis]
-) -> dict[int, _Search]:
+) -> dict[int, _Cut]:
     spans = [F.array(F.min(f"key_{axis}"), F.max(f"key_{axis}")) for axis in range(len(axes))]
-    searches = {}
+    cuts = {}
     for node, size, ends in points.groupBy("shard").agg(F.sum("size"), F.array(*spans)).collect():
         if node in nodes:
             widths = [axis.width(*span) for axis, span in zip(axes, ends, strict=True)]
             widest = widths.index(max(widths))
-            wanted = size * (nodes[node] // 2) // nodes[node]
-            searches[node] = _Search(widest, *ends[widest], wanted)
-    return searches
+            lower = size * (nodes[node] // 2) // nodes[node]
+            cuts[node] = _Cut(widest, tuple(ends[widest]), [lower, size - lower])
+    return cuts
 
 
-def _weighted_medians(
-    points: DataFrame, searches: dict[int, _Search], dimensions: int
-) -> dict[int, tuple[int, int]]:
-    """For each node, the axis and the exact key from which on points belong to the upper half.
+def _find_weighted_medians(
+    points: DataFrame, cuts: dict[int, _Cut], dimensions: int, slack: float
+) -> None:
+    """Settle each node's cut.
 
     Each pass adds up a histogram of bytes per node and narrows the search to the bin that holds
     the median. Tasks aggregate before the shuffle, so even the root is never sorted or gathered.
     """
-    cuts = {}
-    while searches:
-        shape = "struct<axis: int, low: long, high: long, wanted: long>"
+    searches = {node: cut.begin() for node, cut in cuts.items()}
+    while searches := {node: search for node, search in searches.items() if search}:
+        shape = "struct<low: long, high: long, wanted: long, group: long>"
         search = _by_shard({node: asdict(state) for node, state in searches.items()}, shape)
-        key, low, high = F.col("key"), search["low"], search["high"]
+        cut, key, value = _cut_of_row(cuts), F.col("key"), F.col("value")
+        low, high, group = search["low"], search["high"], search["group"]
         bin_width = F.call_function("div", high - low, F.lit(_BINS)) + 1
         histogram = (
-            points.withColumn("key", _key_on(search["axis"], dimensions))
-            .where(key.between(low, high))
-            .groupBy("shard", F.call_function("div", key - low, bin_width).alias("bin"))
-            .agg(F.sum("size").alias("size"), F.min(key).alias("first"), F.max(key).alias("last"))
+            points.withColumn("key", _key_on(cut["axis"], dimensions))
+            .withColumn("value", F.when(group.isNull(), key).when(key == group, F.col("member")))
+            .where(value.between(low, high))
+            .where(~F.array_contains(F.concat(cut["down"], cut["up"]), key))
+            .groupBy("shard", F.call_function("div", value - low, bin_width).alias("bin"))
+            .agg(
+                F.sum("size").alias("size"),
+                F.array(F.min(value), F.max(value)).alias("ends"),
+                (F.min("member") < F.max("member")).alias("several"),
+            )
         )
         passed = F.sum("size").over(Window.partitionBy("shard").orderBy("bin")) - F.col("size")
         placed = histogram.withColumn("wanted", search["wanted"] - passed)
-        medians = placed.where((F.col("wanted") >= 0) & (F.col("wanted") < F.col("size"))).collect()
+        medians = placed.where((F.col("wanted") >= 0) & (F.col("wanted") < F.col("size")))
 
-        axis_of, searches = {node: state.axis for node, state in searches.items()}, {}
-        for node, _, size, first, last, wanted in medians:
+        earlier, searches = searches, {}
+        for node, _, size, (first, last), several, wanted in medians.collect():
+            found = replace(earlier[node], low=first, high=last, wanted=wanted)
             if first == last:
-                cuts[node] = axis_of[node], first + (2 * wanted >= size)
-            else:
-                searches[node] = _Search(axis_of[node], first, last, wanted)
-    return cuts
+                found = cuts[node].settle(found, size, several, slack)
+            searches[node] = found
+
+
+def _cut_of_row(cuts: dict[int, _Cut]) -> Column:
+    shape = "struct<axis: int, key: long, member: long, down: array<long>, up: array<long>>"
+    return _by_shard({node: asdict(cut) for node, cut in cuts.items()}, shape)
 
 
 def _with_slots(rows: DataFrame) -> DataFrame:
