@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.llm.id_filter import may_be_among
 from wardflow.llm.tasks import arrow_schema, map_slices
 from wardflow.llm.words import Ragged
 from wardflow.operators.graph import connected_components
@@ -40,7 +41,9 @@ _LINKS = "a long, b long"
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """The rows whose ``key`` has several holders, with their number as ``holders``."""
     sizes = buckets.groupBy("key").agg(F.count("*").alias("holders"))
-    return materialize(spread_join(buckets, sizes.where(F.col("holders") > 1), "key"))
+    shared = materialize(sizes.where(F.col("holders") > 1))
+    likely = buckets.where(may_be_among(F.col("key"), shared.select("key")))
+    return materialize(spread_join(likely, shared, "key"))
 
 
 def verified_components(
