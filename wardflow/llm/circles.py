@@ -60,22 +60,25 @@ def verified_components(
     def run(members: pa.Table) -> pa.Table:
         return pa.table(link(members), shape)
 
-    def compare(seats: DataFrame) -> DataFrame:
-        return spread_join(seats, sets, "doc_id").groupBy("hub", "tile").applyInArrow(run, _LINKS)
+    def compare(seats: DataFrame, theirs: DataFrame) -> DataFrame:
+        seated = spread_join(materialize(seats), theirs.select("doc_id", "shingles"), "doc_id")
+        return seated.groupBy("hub", "tile").applyInArrow(run, _LINKS)
 
     members = materialize(_with_hubs(buckets).select("hub", "doc_id", "size").distinct())
     cells = materialize(_in_cells(members, ["hub"]))
     with_hub = F.explode(F.array("doc_id", "hub")).alias("doc_id")
     seats = cells.select("hub", F.col("part").alias("tile"), with_hub).distinct()
-    components = connected_components(compare(seats))
+    components = connected_components(compare(seats, sets))
 
     unsettled = materialize(_unsettled(cells.where(F.col("parts") > 1), components))
     if unsettled.isEmpty():
         return components
-    rare = _rare_shingles(spread_join(sets, unsettled, "doc_id"), percent)
+    remaining = materialize(spread_join(sets, unsettled, "doc_id"))
+    rare = _rare_shingles(remaining, percent)
     if rare.isEmpty():
         return components
-    return connected_components(components.toDF("a", "b").union(compare(_all_seats(rare))))
+    further = compare(_all_seats(rare), remaining)
+    return connected_components(components.toDF("a", "b").union(further))
 
 
 def _with_hubs(buckets: DataFrame) -> DataFrame:
