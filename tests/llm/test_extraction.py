@@ -99,7 +99,7 @@ def assert_articles(spark, hosts):
     found = extraction.extract_main_text(pages(spark, rows)).select("url", "text").collect()
     assert sorted(url for url, _ in found) == sorted(made)
     wrong = [url for url, text in found if text != made[url][1]]
-    assert not wrong, f"{len(wrong)} of {len(made)} pages are wrong"
+    assert not wrong, f"wrong pages on {sorted({url.split('/')[2] for url in wrong})}"
 
 
 def test_a_layout_is_learnt_however_small_its_share_of_the_host(spark, as_on_a_cluster):
@@ -136,6 +136,44 @@ def test_rare_markup_in_articles_does_not_make_their_text_a_template(spark):
     assert_articles(spark, hosts)
 
 
+# Markup inside an article, and the blocks of it that belong to the article's text.
+INSIDE = {
+    "anchor": ('<h2 id="social-history">{name}</h2><p>{own}</p>', ["{name}", "{own}"]),
+    "section": ('<section id="related-work"><p>{own}</p></section>', ["{own}"]),
+    "titled": (
+        '<section id="discussion"><h2>Discussion</h2><p>{own}</p></section>',
+        ["Discussion", "{own}"],
+    ),
+    "topic": ('<div id="cookie-dough"><h2>{name}</h2><p>{own}</p></div>', ["{name}", "{own}"]),
+    "subheading": ("<h2>Ingredients</h2><p>{own}</p>", ["Ingredients", "{own}"]),
+    "wrapped": ("<section><h2>Method</h2><ul><li>{own}</ul></section>", ["Method", "{own}"]),
+    "table": ("<table><tr><th>Who<th>What<tr><td>{name}</table>", ["Who", "What", "{name}"]),
+    "advert": ('<div class="ad-slot"><h3>{name}</h3><p>{own}</p></div>', []),
+    "labelled": ("<section><h3>Advertisement</h3><p>{own}</p></section>", []),
+    "notice": ('<section id="notice-for-members"><p>{recurring}</p></section>', []),
+    "teasers": ('<section id="related-reading"><h3>See</h3><p><a href="/">{own}</a></section>', []),
+    "comments": ('<section id="comments"><h3>Comments</h3><p>{own}</p></section>', []),
+    "thread": ('<section id="discussion"><h3>Talk</h3><div><p>{name}<p>{own}</div></section>', []),
+}
+
+
+def test_parts_of_an_article_stay_and_furniture_inside_it_goes(spark):
+    def made(markup, blocks, number):
+        words = {"name": prose(number + 100, 3), "own": prose(number + 200, 30)}
+        words["recurring"] = prose(number % 6, 30)
+        title, first, last = prose(number, 5), prose(number + 300, 40), prose(number + 400, 40)
+        article = f"<h1>{title}</h1><p>{first}</p>{markup.format(**words)}<p>{last}</p>"
+        page = f"<body><nav>{MENU}</nav><article>{article}</article><footer>Legal</footer></body>"
+        return page, "\n\n".join([title, first, *blocks, last]).format(**words)
+
+    hosts = {
+        f"{host}-{every}": [made(*(case if n % every == 0 else ("", [])), n) for n in range(40)]
+        for host, case in INSIDE.items()
+        for every in (1, 4)
+    }
+    assert_articles(spark, hosts)
+
+
 def test_odd_rows_and_hosts_with_nothing_to_compare(spark):
     (page, text), huge = site_page("semantic", 4), prose(1, 400_000)
     cases = [

@@ -24,10 +24,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0
     distinct pages have it. A layout below that share is learnt from its own pages in the same way,
     if they hold ``min_pages`` different articles. A page of a smaller host, or without a readable
     URL, is one big slot, within which its markup and amounts of text decide. Of equally good slots
-    the first is taken.
+    the first is taken. Within the article, a subheading stays even if many articles share it, and
+    so does a section of new prose whose name only resembles that of furniture.
 
     Every row gets a result, repeated rows and null ids included, and other columns are ignored.
-    Null html and pages without an article give the empty text. No page is too long.
+    Null html and pages without an article give the empty text. No page is too long, and an empty
+    table gives no rows.
     """
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
     named = pages.select(

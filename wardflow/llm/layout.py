@@ -6,11 +6,13 @@ from collections import defaultdict
 from dataclasses import dataclass
 from itertools import accumulate
 
-from wardflow.llm.markup import Block, Element, Page
+from wardflow.llm.markup import HEADINGS, Block, Element, Page, is_furniture_label
 
 # Tags that divide a page into areas. Cells and list items do so if they hold several blocks.
 _AREA_TAGS = frozenset({"body", "main", "article", "section", "div", "center", "form"})
 _CELL_TAGS = frozenset({"td", "li"})
+# Tags whose text introduces what follows. Many articles may have the same one.
+_CAPTION_TAGS = HEADINGS - {"h1"} | {"caption", "dt", "th"}
 # How much more a slot counts inside a declared article, and next to the headline.
 _PREFERENCE = 16
 
@@ -25,13 +27,21 @@ class SlotText:
 
 @dataclass(slots=True)
 class Setting:
-    """What surrounds an element: the nearest ``area``, and the nearest with several blocks."""
+    """What surrounds an element: the nearest ``area``, and the nearest with several blocks.
+
+    ``doubt`` is the nearest element whose name may or may not mean furniture.
+    """
 
     area: Element
     holder: Element
     article: Element | None = None
     in_content: bool = False
     furniture: bool = False
+    doubt: Element | None = None
+
+    @property
+    def unsuspected(self) -> bool:
+        return not (self.furniture or self.doubt)
 
 
 class Layout:
@@ -45,7 +55,7 @@ class Layout:
         wrappers = self._wrappers(page)
         for element in page.elements[1:]:
             outer, kind = self.settings[element.parent], element.kind
-            if element in wrappers and kind in ("suspect", "header"):
+            if element in wrappers and kind in ("suspect", "doubtful", "header"):
                 kind = "article" if element.tag == "article" else ""
             several = element.end - element.first > 1
             is_area = element.tag in _AREA_TAGS or (several and element.tag in _CELL_TAGS)
@@ -58,6 +68,7 @@ class Layout:
                 outer.article or (element if kind == "article" else None),
                 outer.in_content or kind in ("article", "main"),
                 outer.furniture or is_furniture or (kind == "header" and not outer.in_content),
+                element if kind == "doubtful" else outer.doubt,
             )
 
     def _wrappers(self, page: Page) -> set[Element]:
@@ -75,7 +86,7 @@ class Layout:
 
     def article(self, slots: dict[int, int], usual: dict[int, SlotText]) -> list[Block]:
         """The article's blocks, given the slot of each token that is not template text."""
-        visible = [block for block in self._blocks if not self._of(block).furniture]
+        visible = [block for block in self._blocks if self._of(block).unsuspected]
         free = [block for block in visible if block.token in slots]
         declared = [block for block in visible if self._of(block).article]
         if not any(block.token in slots for block in declared):
@@ -92,7 +103,8 @@ class Layout:
         def novelty(block: Block) -> float:
             return usual.get(slots[block.token], SlotText(0, 1)).novelty
 
-        fixed = list(accumulate((block.token not in slots for block in self._blocks), initial=0))
+        labels = (block.token not in slots and not self._titles(block) for block in self._blocks)
+        fixed = list(accumulate(labels, initial=0))
 
         def is_insert(block: Block) -> bool:
             """A box amid the article, of links or under a fixed label or with recurring text."""
@@ -105,7 +117,51 @@ class Layout:
                 or 2 * novelty(block) < novelty(body[0])
             )
 
-        return [block for block in free if first <= block.place < end and not is_insert(block)]
+        kept = [block for block in free if first <= block.place < end and not is_insert(block)]
+        doubted = [
+            block
+            for block in self._blocks
+            if self._of(block).doubt and not self._of(block).furniture and block.token in slots
+        ]
+        novel = [block for block in doubted if 2 * novelty(block) >= novelty(body[0])]
+        cleared = self._sections(novel, self._of(body[0]).article or self._of(body[0]).holder)
+        parts = [block for block in doubted if self._of(block).doubt in cleared]
+        return self._with_captions(kept + [block for block in parts if not is_insert(block)])
+
+    def _titles(self, block: Block) -> bool:
+        """Whether a block is the title of a section, and not the label of a box."""
+        return self._of(block).area.tag == "section" and _is_caption(block)
+
+    def _sections(self, novel: list[Block], article: Element) -> set[Element]:
+        """The doubtful elements that are parts of the article, given their blocks of new text.
+
+        Such a part lies in the article, is shaped like a section or a paragraph, and mostly holds
+        new prose of its own. Teasers are links, comments sit in boxes, and notices recur.
+        """
+        prose = defaultdict(int)
+        for block in novel:
+            area, doubt = self._of(block).area, self._of(block).doubt
+            is_own = area.tag == "section" or area.first <= doubt.first and doubt.end <= area.end
+            if is_own and _holds(article, block) and block.element.tag not in HEADINGS:
+                prose[doubt] += block.plain
+        sections = set()
+        for doubt in sorted(prose, key=lambda element: (element.first, -element.end)):
+            opening, outer = self._blocks[doubt.first], self.settings[doubt.parent].doubt
+            title = len(opening.text) if opening.element.tag in HEADINGS else 0
+            is_shaped = (title or doubt.tag in ("section", "p")) and outer in (None, *sections)
+            if is_shaped and 2 * prose[doubt] > _within(self._chars, doubt) - title:
+                sections.add(doubt)
+        return sections
+
+    def _with_captions(self, kept: list[Block]) -> list[Block]:
+        """The blocks in order, with the recurring captions that introduce any but the first."""
+        places = {block.place for block in kept}
+        for place in range(max(places, default=0) - 1, min(places, default=0), -1):
+            if place not in places and place + 1 in places:
+                block, setting = self._blocks[place], self._of(self._blocks[place])
+                if _is_caption(block) and place + 1 < setting.holder.end and not setting.furniture:
+                    places.add(place)
+        return [self._blocks[place] for place in sorted(places)]
 
     def _body(
         self,
@@ -154,6 +210,10 @@ class Layout:
         return self.settings[block.element]
 
 
+def _is_caption(block: Block) -> bool:
+    return block.element.tag in _CAPTION_TAGS and not is_furniture_label(block.text)
+
+
 def _holds(element: Element, block: Block) -> bool:
     return element.first <= block.place < element.end
 

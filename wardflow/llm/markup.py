@@ -16,6 +16,7 @@ _BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu "
     "nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 # Tags that have no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open tags that a start tag closes. A paragraph is closed by any block.
@@ -35,11 +36,20 @@ _FURNITURE_TAGS = frozenset(
     "video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline "
-    "comment comments complementary consent contentinfo cookie cookies dialog discussion disqus "
-    "footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply respond search share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert adverts advertisement advertising breadcrumb breadcrumbs byline comment "
+    "comments consent contentinfo cookie cookies disqus footer gdpr header login masthead nav "
+    "navbar newsletter pager pagination popup promo sidebar signup sponsor sponsored subscribe "
+    "toolbar topbar".split()
+)
+# Words that mostly name furniture too, but may as well be the topic of a part of an article.
+_AMBIGUOUS_WORDS = frozenset(
+    "alert banner complementary dialog discussion menu modal navigation notice related replies "
+    "reply respond search share sharing social widget".split()
+)
+# Words that a name may have besides, without saying anything more.
+_FILLER_WORDS = frozenset(
+    "area article articles bar block bottom box buttons container content inline item links list "
+    "main page panel post posts reader section site slot stories top user wrap wrapper".split()
 )
 _CONTENT_WORDS = frozenset({"article", "entry", "post", "story"})
 # A class that starts like this describes its element's state or topic, not its purpose.
@@ -64,7 +74,8 @@ class Element:
     """A block element, which holds the text blocks from ``first`` up to ``end``.
 
     ``role`` is a hash of its path from the root, and ``shape`` one that ignores sibling numbers.
-    ``kind`` is what the markup says of it: article, main, furniture, suspect, header or nothing.
+    ``kind`` is what the markup says of it: article, main, header, furniture or nothing. It is
+    suspect if its name says furniture, and doubtful if its name could also be a topic.
     """
 
     tag: str
@@ -194,16 +205,36 @@ def _hash(text: str, seed: int) -> int:
     return xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
+def is_furniture_label(text: str) -> bool:
+    """Whether a heading only announces furniture, such as "Advertisement" or "Reader comments"."""
+    return _names_furniture(text, may_be_topic=True)
+
+
+def _words_of(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
+def _names_furniture(name: str, may_be_topic: bool) -> bool:
+    """A class or role needs a clear word, or else no other. An id or a heading needs both."""
+    words = _words_of(name) - _FILLER_WORDS
+    signs = words & _FURNITURE_WORDS, words and words <= _FURNITURE_WORDS | _AMBIGUOUS_WORDS
+    return all(signs) if may_be_topic else any(signs)
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, str]:
     """An element's name, without the numbers that vary from page to page, and its kind."""
     if tag in ("html", "body"):
         return "", ""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    given = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    names = [name for name in given if not name.startswith(_MODIFIERS)]
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
-    hints = words & _FURNITURE_WORDS | {tag} & {"header", "form"}
+    if tag in HEADINGS:
+        # A heading's id is an anchor made from its text.
+        values.pop("id", None)
+    given = [(key, name) for key in ("class", "id", "role") for name in values.get(key, "").split()]
+    given = [(key, name) for key, name in given if not name.startswith(_MODIFIERS)]
+    names = [name for _, name in given]
+    words = _words_of(" ".join(names))
+    hints = words & (_FURNITURE_WORDS | _AMBIGUOUS_WORDS) | {tag} & {"header", "form"}
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
     if hidden or tag in _FURNITURE_TAGS:
         kind = "furniture"
@@ -212,7 +243,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, str]:
     elif tag == "main" or values.get("role") == "main":
         kind = "main"
     elif hints:
-        kind = "suspect"
+        is_clear = tag in hints or any(_names_furniture(name, key == "id") for key, name in given)
+        kind = "suspect" if is_clear else "doubtful"
     else:
         kind = "article" if tag == "article" or values.get("itemprop") == "articleBody" else ""
     is_class = bool(values.get("class", "").strip())

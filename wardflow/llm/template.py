@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.corpus import workspace
 from wardflow.llm.layout import Layout, SlotText
-from wardflow.llm.markup import Page
+from wardflow.llm.markup import HEADINGS, Page
 from wardflow.llm.sections import host_of, in_sections
 from wardflow.llm.tasks import columns_of, map_slices
 from wardflow.operators.joins import anti_join, semi_join, spread_join
@@ -37,7 +37,6 @@ Built = TypeVar("Built")
 _VALID_SHARE = 0.9
 # Text with no element of its own could be a passage that a few articles happen to share.
 _PAGES_FOR_LOOSE_TEXT = 8
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _PAGE = ["host", "page"]
 
 
@@ -142,8 +141,8 @@ def _story(page: Page, layout: Layout) -> int:
     """A hash of what copies of an article share: their headings and its longest block."""
     article = layout.article(dict.fromkeys(page.tokens, 0), {})
     _, longest = max(((block.plain, block.token) for block in article), default=(0, 0))
-    headings = (block for block in page.blocks if block.element.tag in _HEADINGS)
-    shown = [block.token for block in headings if not layout.settings[block.element].furniture]
+    headings = (block for block in page.blocks if block.element.tag in HEADINGS)
+    shown = [block.token for block in headings if layout.settings[block.element].unsuspected]
     return hash((longest, *shown))
 
 
