@@ -41,6 +41,17 @@ def test_csv_files_are_imported_and_sql_shows_the_age(spark, tmp_path, capsys):
     assert "Voss, jr is 77" in capsys.readouterr().out
 
 
+def test_published_views_outlast_compacting(spark, tmp_path, capsys, warehouse):
+    for bed in (1, 2):
+        (tmp_path / f"{bed}.csv").write_text(f"bed_id,care_level\n{bed},1\n")
+        main(["import_csv", warehouse.root, "bed", str(tmp_path / f"{bed}.csv")])
+    main(["publish", warehouse.root])
+    assert warehouse.database.name in capsys.readouterr().out
+    main(["compact", warehouse.root])
+    assert len(warehouse.snapshot().locations("bed")) == 1
+    assert_same_rows(spark.table(f"{warehouse.database.name}.unoccupied_beds"), [(1, 1), (2, 1)])
+
+
 def test_options_reach_the_job_and_results_can_be_saved(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["beds_of_level", awkward_dir, "--care-level", "2", "--output", output])

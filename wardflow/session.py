@@ -39,7 +39,8 @@ def separate_session(spark: SparkSession) -> SparkSession:
     inherited = other.conf.getAll
     for name, value in spark.conf.getAll.items():
         if inherited.get(name) != value:
-            other.conf.set(name, value)
+            # ``conf.set`` would refuse the cluster settings that a builder can leave in a session.
+            other._jconf.setConfString(name, value)
     return other
 
 
