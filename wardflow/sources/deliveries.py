@@ -15,6 +15,7 @@ from wardflow.functions.parsing import parse_as
 from wardflow.operators.joins import anti_join, spread_join
 from wardflow.operators.numbering import number_rows
 from wardflow.schema import IMPORT_LINE, TEXT, Table
+from wardflow.sources.csv_records import ends_in_quotes, whole_records
 from wardflow.sources.warehouse import Warehouse
 
 LANDED_FILES = "landed_file"
@@ -22,9 +23,8 @@ LANDED_FILES = "landed_file"
 _TEXT_FILE_SCHEMA = "value string"
 # Characters that a numbered file cannot hold as they are, and their escapes.
 _ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
-# A CSV field is quoted, with its own quotes doubled, or does not begin with a quote.
-_CSV_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
-_CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+# Only an unquoted empty field is null: no text is, as no field holds the null character.
+_CSV_DIALECT = {"escape": '"', "nullValue": "\0", "mode": "FAILFAST"}
 
 
 def land_files(warehouse: Warehouse, path: str, target_table: str) -> DataFrame:
@@ -55,25 +55,33 @@ def land_files(warehouse: Warehouse, path: str, target_table: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """A table's rows from CSV files with a header. A wrong header or value fails the job.
 
-    Spark can divide a file among tasks only if no quoted field holds a line break. So all files
-    are first searched, in parallel, for lines that are not whole records, and only those that have
-    one are read from start to end by a single task.
+    Every file is divided among tasks. Spark's reader can do that only if no quoted field holds a
+    line break. So all files are first searched for such fields, and the records of those that have
+    one are put together by ``whole_records``, at the price of a shuffle.
     """
     file = F.col("_metadata.file_path")
     lines = spark.read.schema(_TEXT_FILE_SCHEMA).text(path)
-    unfinished = lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_CSV_RECORD))
-    unsplittable = [row[0] for row in unfinished.select(file).distinct().collect()]
-
-    def read(whole: bool) -> DataFrame:
-        # Only an unquoted empty field is null: no text is, as no field holds the null character.
-        dialect = {"escape": '"', "multiLine": whole, "nullValue": "\0"}
-        reader = spark.read.schema(table.schema).options(**dialect)
-        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
-
-    if not unsplittable:
-        return read(whole=False)
-    listed = file.isin(unsplittable)
-    return read(whole=False).where(~listed).union(read(whole=True).where(listed))
+    unfinished = lines.where(ends_in_quotes(F.col("value")))
+    # At most one name per file, all of which Spark has listed here already.
+    with_breaks = [row[0] for row in unfinished.select(file).distinct().collect()]
+
+    reader = spark.read.schema(table.schema).options(**_CSV_DIALECT)
+    by_line = reader.csv(path, header=True, enforceSchema=False)
+    if not with_breaks:
+        return by_line
+    listed = file.isin(with_breaks)
+    text = spark.read.schema(_TEXT_FILE_SCHEMA).text(path, lineSep="\n").where(listed)
+    return by_line.where(~listed).union(_parse_csv(whole_records(text), table))
+
+
+def _parse_csv(records: DataFrame, table: Table) -> DataFrame:
+    names = F.lower(F.translate("text", '"\r\n', ""))
+    expected = ",".join(table.columns)
+    complaint = F.concat(F.lit(f"the header must be {expected} in "), F.col("file"))
+    is_row = F.when(F.col("record") > 0, True).when(names != expected, F.raise_error(complaint))
+    text = F.regexp_replace("text", r"(?:\r\n|\r|\n)\z", "")
+    row = F.from_csv(text, table.schema.toDDL(), _CSV_DIALECT)
+    return records.where(is_row).select(F.inline(F.array(row)))
 
 
 def write_numbered_files(lines: DataFrame, path: str) -> None:
