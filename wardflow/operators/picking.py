@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LISTED_IDS = 200
+from wardflow.operators.ordering import OrderedGroups, last_before
+
+_LISTED_RANGES = 200
 
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
@@ -43,13 +46,33 @@ def top_per_group(
 def near_ids(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """At least the rows whose integer key is among the wanted, by a filter that reaches the scan.
 
-    A few ids are listed, and many are covered by their range. Files that are sorted by the key or
+    A few ids are listed, and many are covered by a few ranges. Files that are sorted by the key or
     have a Bloom filter on it are then read only where they matter. Join the result to get exactly
     the wanted rows.
     """
-    ids = filled(wanted.select(key), key)
-    listed = [row[0] for row in ids.distinct().take(_LISTED_IDS + 1)]
-    if len(listed) > _LISTED_IDS:
-        return rows.where(F.col(key).between(*ids.agg(F.min(key), F.max(key)).first()))
     # Parquet tests each of these equalities against a page, but only the range of a list.
-    return rows.where(" OR ".join(["false", *(f"{key} = {value}L" for value in listed)]))
+    tests = [
+        f"{key} = {first}L" if first == last else f"({key} >= {first}L AND {key} <= {last}L)"
+        for first, last in covering_ranges(wanted, key, _LISTED_RANGES)
+    ]
+    return rows.where(" OR ".join(["false", *tests]))
+
+
+def covering_ranges(rows: DataFrame, key: str, count: int) -> list[tuple[int, int]]:
+    """First and last id of at most ``count`` ascending ranges that hold all the non-null ids.
+
+    That many ids each get their own. More are cut at their widest gaps, so no other choice covers
+    fewer strangers, and a stray id does not stretch the range of the others.
+    """
+    ids = filled(rows, key).select(F.col(key).alias("id")).distinct()
+    listed = sorted(row.id for row in ids.take(count + 1))
+    if len(listed) <= count:
+        return [(each, each) for each in listed]
+
+    in_order = OrderedGroups.of(ids.withColumn("all", F.lit(0)), ["all"], ["id"])
+    steps = in_order.scan(previous=last_before(F.col("id"))).rows
+    gap = F.col("id").cast("decimal(20,0)") - F.col("previous")
+    widest = steps.where(gap > 1).orderBy(gap.desc(), "id").select("previous", "id").take(count - 1)
+    lowest, highest = ids.agg(F.min("id"), F.max("id")).first()
+    edges = [lowest, *chain.from_iterable(sorted(widest)), highest]
+    return list(zip(edges[::2], edges[1::2], strict=True))

@@ -17,10 +17,12 @@ from wardflow.sources.warehouse import Snapshot
 def rows_around(tables: Snapshot, table: Table, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """At least the stored rows that agree with a wanted one ``on`` these columns.
 
-    If the partition column is among them, only its partitions are read. Within those, a few ids are
-    handed to Parquet, which skips row groups by the key's Bloom filter and pages by their ranges.
+    Keys above any that the table has held are not looked for. If the partition column is among the
+    columns, only its partitions are read. Within those, the ids or their ranges are handed to
+    Parquet, which skips row groups by the key's Bloom filter and pages by their ranges.
     """
-    rows = tables.near(wanted.select(*on)).read(table.name)
+    wanted = tables.up_to_last_key(table.name, wanted.select(*on))
+    rows = tables.near(wanted).read(table.name)
     likely = [table.single_key, table.partition_column, *on]
     ids = [name for name in likely if name in on and table.field(name).type == ID]
     return near_ids(rows, wanted, ids[0]) if ids and tables.locations(table.name) else rows
@@ -39,8 +41,7 @@ def rows_by_key(tables: Snapshot, table: Table, wanted: DataFrame) -> DataFrame:
     if not others:
         return found
     found = materialize(found)
-    possible = wanted.select(key).where(F.col(key) <= tables.last_key(table.name))
-    missing = anti_join(possible, found, key)
+    missing = anti_join(tables.up_to_last_key(table.name, wanted.select(key)), found, key)
     if missing.isEmpty():
         return found
     elsewhere = near_ids(tables.read(table.name, others), missing, key)

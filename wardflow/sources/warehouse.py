@@ -86,6 +86,11 @@ class Snapshot:
         """The highest key that the table has ever held, or 0."""
         return self._entries[name].last_key or 0
 
+    def up_to_last_key(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows, less those that the table cannot hold because their key is too high."""
+        key = self._entries[name].key_column
+        return rows.where(F.col(key) <= self.last_key(name)) if key in rows.columns else rows
+
     def partitions(self, name: str) -> dict[int, list[str]]:
         """The folders of each partition, oldest first. A table that does not exist has none."""
         found = {}
