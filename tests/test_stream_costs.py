@@ -13,16 +13,18 @@ from tests.support import (
     assert_same_rows,
     bytes_read_by,
     files_in,
+    frame,
     hour,
     settings,
     sql_rows,
     unreadable,
     write_extract,
 )
+from wardflow.changes import discharge
 from wardflow.plans import streams
 from wardflow.plans.setup import open_warehouse
 from wardflow.plans.specs import spec_of
-from wardflow.schema import ADMISSION, PATIENT_BED, TABLES
+from wardflow.schema import ADMISSION, BED_CHANGE, PATIENT_BED, TABLES
 from wardflow.session import side_by_side
 from wardflow.sources.extract import Extract
 from wardflow.sources.partitioning import PARTITION_DAYS, PARTITION_IDS
@@ -128,3 +130,35 @@ def test_a_batch_of_a_thousand_patients_reads_only_their_partitions(spark, tmp_p
     after = warehouse.snapshot()
     assert all(after.locations(name, others) == before.locations(name, others) for name in names)
     assert_same_rows(run(), sql_rows(folder, spec_of(streams.stream_discharge)))
+
+
+def test_a_discharge_that_is_undone_falls_back_on_a_statement_long_past(spark, warehouse):
+    def apply(*updates: tuple) -> None:
+        rows = [
+            (100 * statement + n, statement, "update", hour(0), hour(0), n, 1, n, None, end)
+            for statement, n, end in updates
+        ]
+        with warehouse.transaction() as tx:
+            discharge.apply_statements(tx, frame(spark, BED_CHANGE, rows))
+
+    with settings(spark, {PARTITION_IDS: "10"}), warehouse.transaction() as tx:
+        discharge.create_state(tx)
+        for table, row in ((ADMISSION, lambda n: (n, n)), (PATIENT_BED, lambda n: (n, 1, n))):
+            tx.declare(table)
+            tx.append(table.name, frame(spark, table, map(row, (1, 12, 23, 34))))
+
+    # Patient 1 never makes a statement fire. Patient 12 does so for 5, and patient 23 for 95.
+    others = [(statement, 34, hour(statement)) for statement in range(10, 90, 10)]
+    apply((5, 1, None), (5, 12, hour(5)), *others, (95, 1, None), (95, 23, hour(95)))
+    before = warehouse.snapshot()
+    history = discharge._history_around(before, frame(spark, "patient_id long", [(1,)]))
+    assert {row.statement_id for row in history.collect()} == {5, 95}
+
+    correction = [(10**6, 95, "update", hour(0), hour(0), 23, 1, 23, None, None)]
+    with warehouse.transaction() as tx:
+        discharge.apply_statements(tx, frame(spark, BED_CHANGE, correction))
+    origins = tx.read(discharge.ORIGINS).select("patient_id", "last_statement_id")
+    assert_same_rows(origins, [(1, 5), (12, 5), (23, None), (34, 80)])
+    dates = tx.read("admission").select("patient_id", "discharge_date")
+    assert_same_rows(dates, [(1, None), (12, hour(5)), (23, None), (34, hour(80))])
+    assert tx.locations("admission", [0, 1, 3]) == before.locations("admission", [0, 1, 3])

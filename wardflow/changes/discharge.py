@@ -27,7 +27,7 @@ from wardflow.changes.assignments import (
 )
 from wardflow.operators.joins import anti_join, semi_join, spread_join, union_all
 from wardflow.operators.ordering import OrderedGroups, last_before, running_total
-from wardflow.operators.picking import filled, greatest_per_key
+from wardflow.operators.picking import filled, greatest_per_key, near_ids
 from wardflow.schema import ADMISSION, PATIENT_BED
 from wardflow.sources.extract import TableSource
 from wardflow.sources.scratch import materialize
@@ -55,9 +55,8 @@ def propagate_end_dates(tx: Transaction, updated: DataFrame) -> None:
     """Apply the rule for one statement's updated assignments, in their patients' partitions."""
     nearby = tx.near(updated)
     dates = _dates_if_fired(nearby, updated)
-    stays = nearby.read(ADMISSION.name).drop("discharge_date")
-    rewritten = spread_join(stays, dates.toDF("patient_id", "discharge_date"), "patient_id")
-    tx.patch(ADMISSION.name, rewritten, ADMISSION.key)
+    stays = nearby.read(ADMISSION.name)
+    _set_new_dates(tx, spread_join(stays, dates.toDF("patient_id", "new_date"), "patient_id"))
 
 
 def apply_as_one_statement(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
@@ -170,6 +169,13 @@ def _dates_if_fired(tables: TableSource, updated: DataFrame) -> DataFrame:
     return dates.limit(0) if semi_join(ended, updated, "patient_id").isEmpty() else dates
 
 
+def _set_new_dates(tx: Transaction, stays: DataFrame) -> None:
+    """Discharge stays on their ``new_date``. A partition in which all have it already is spared."""
+    new_date = F.col("new_date")
+    moved = stays.where(~F.col("discharge_date").eqNullSafe(new_date))
+    tx.patch(ADMISSION.name, moved.withColumn("discharge_date", new_date), ADMISSION.key)
+
+
 def _overwrite(tx: Transaction, name: str, values: DataFrame) -> None:
     """Rewrite a table, with the other columns of ``values`` set where their first one matches."""
     key, *assigned = values.columns
@@ -233,6 +239,15 @@ def _last_fired(effects: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
+def _history_around(tables: Snapshot, patients: DataFrame) -> DataFrame:
+    """At least the effects of the statements that ever named these patients, on anyone.
+
+    Parquet's dictionaries of patient ids lead to those statements, and these to their partitions.
+    """
+    likely = near_ids(tables.read(EFFECTS), patients, "patient_id")
+    return tables.near(semi_join(likely, patients, "patient_id")).read(EFFECTS)
+
+
 def _rewrite_admissions(tx: Transaction, last_fired: DataFrame, lowest: int) -> None:
     """Set discharge dates by what fired from the lowest statement on, or else restore them."""
     nearby = tx.near(last_fired)
@@ -242,16 +257,16 @@ def _rewrite_admissions(tx: Transaction, last_fired: DataFrame, lowest: int) ->
     undone = semi_join(unfired, origins.where(F.col("last_statement_id") >= lowest), "patient_id")
     if not undone.isEmpty():
         # Only where a late statement has stopped a later one from firing is older history needed.
-        outcomes = union_all([outcomes, _last_fired(tx.read(EFFECTS), undone)])
+        outcomes = union_all([outcomes, _last_fired(_history_around(tx, undone), undone)])
 
     stays = nearby.read(ADMISSION.name)
     kept = origins.select("admission_id", F.struct("original_date").alias("_kept"))
     original = F.nvl2("_kept", "_kept.original_date", "discharge_date")
     dates = {
         "original_date": original,
-        "discharge_date": F.nvl2("last_statement_id", "end_date", original),
+        "new_date": F.nvl2("last_statement_id", "end_date", original),
     }
     theirs = spread_join(stays, outcomes, "patient_id").join(kept, "admission_id", "left")
     rewritten = materialize(theirs.withColumns(dates))
     tx.patch(ORIGINS, rewritten, ["patient_id"])
-    tx.patch(ADMISSION.name, rewritten, ADMISSION.key)
+    _set_new_dates(tx, rewritten)

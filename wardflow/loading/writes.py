@@ -94,8 +94,9 @@ def update_from(
     """Set the source's other columns, nulls included, in the rows that it matches ``on``.
 
     Of several source rows for one match the greatest counts. An update of bed assignments also
-    reaches the patients' admissions, in the same commit. Only the partitions that hold a matched
-    row, or receive one, are rewritten. Returns the updated rows.
+    reaches the patients' admissions, in the same commit. Only the partitions that hold a row whose
+    values change, or receive one, are rewritten, so repeating an update writes nothing. Returns all
+    the matched rows, as updated.
     """
     assigned = [name for name in source.columns if name not in on]
     if set(assigned) & set(table.key):
@@ -104,12 +105,14 @@ def update_from(
         values = greatest_per_key(_convert(source, table), on, by=[MALFORMED, *assigned])
         stored = unseal(rows_around(tx, table, values, on), table, cipher)
         home = table.partition_column
-        matched = spread_join(stored.withColumn("_home", F.col(home)).drop(*assigned), values, on)
+        matched = _assign(stored.withColumn("_home", F.col(home)), values, on, assigned)
         judged = judge(matched, table, tx.near(matched, parents), clock)
-        images = _require_valid(judged, table, cipher).withColumn("_old", F.lit(False))
+        valid = _require_valid(judged, table, cipher)
+        images = valid.where("_differs").withColumn("_old", F.lit(False))
         if home in assigned:
             images = images.union(images.withColumns({home: F.col("_home"), "_old": F.lit(True)}))
-        updated = tx.patch(table.name, images, table.key, remove=F.col("_old"))
+        tx.patch(table.name, images, table.key, remove=F.col("_old"))
+        updated = valid.select(table.columns)
         if table is PATIENT_BED and tx.has(ADMISSION.name):
             propagate_end_dates(tx, updated)
         return updated
@@ -162,6 +165,16 @@ def _insert(
     return tx.append(table.name, valid)
 
 
+def _assign(
+    stored: DataFrame, values: DataFrame, on: Sequence[str], assigned: Sequence[str]
+) -> DataFrame:
+    """The matched rows with their new values, and whether any of these ``_differs``."""
+    old = {name: f"_old_{name}" for name in assigned}
+    differs = any_of(~F.col(name).eqNullSafe(F.col(before)) for name, before in old.items())
+    matched = spread_join(stored.withColumnsRenamed(old), values, on)
+    return matched.withColumn("_differs", differs).drop(*old.values())
+
+
 def _convert(rows: DataFrame, table: Table, extra: Sequence[str] = ()) -> DataFrame:
     """Cast to the table's types, flagging as ``malformed`` the rows where a value does not fit."""
     unknown = set(rows.columns) - {*table.columns, *extra}
