@@ -55,6 +55,6 @@ def ids_of(rows: DataFrame) -> list[int | None]:
 
 def sql_rows(folder: str, sql: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        for table in ("documents", "pages", "labels", "benchmark"):
+        for table in ("documents", "pages", "labels", "benchmark", "embeddings"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return connection.sql(sql).fetchall()

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import sql_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 from wardflow.llm import bitplanes, queries
 from wardflow.llm.clustering import cluster_embeddings
@@ -50,6 +50,7 @@ def test_the_job_matches_plain_k_means(spark, sample_dir):
     result = queries.embedding_clusters(spark, sample_dir)
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", *["bigint"] * 3, "string"]
     assert_same_rows(result, [(*row[:-1], own) for row, own in zip(plain, digests, strict=True)])
+    assert_same_rows(result, sql_rows(sample_dir, queries.EMBEDDING_CLUSTERS_SQL))
 
 
 def test_odd_rows_ties_and_a_hot_vector(spark, as_on_a_cluster):

@@ -166,6 +166,50 @@ SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGI
 FROM counted
 """
 
+EMBEDDING_CLUSTERS_SQL = """
+WITH RECURSIVE components AS (
+  SELECT vec_id, generate_subscripts(embedding, 1) AS place,
+         floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+  FROM embeddings
+  WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), seeds AS (
+  SELECT vec_id, row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1 AS cluster
+  FROM components WHERE place = 1
+  QUALIFY cluster < 40
+), centroids(iteration, cluster, place, y) AS (
+  SELECT 0, cluster, place, x FROM seeds JOIN components USING (vec_id)
+  UNION ALL (
+    WITH distances AS (
+      SELECT vec_id, cluster, sum((x - y) * (x - y)) AS distance
+      FROM components JOIN centroids USING (place) GROUP BY ALL
+    ), nearest AS (
+      SELECT vec_id, first(cluster ORDER BY distance, cluster) AS cluster
+      FROM distances GROUP BY vec_id
+    ), means AS (
+      SELECT cluster, place, floor(sum(x) / count(*))::BIGINT AS mean
+      FROM nearest JOIN components USING (vec_id) GROUP BY ALL
+    )
+    SELECT iteration + 1, cluster, place, coalesce(mean, y)
+    FROM centroids LEFT JOIN means USING (cluster, place)
+    WHERE iteration < 5
+  )
+), settled AS (
+  FROM centroids WHERE iteration = 5
+), assigned AS (
+  SELECT vec_id, cluster, sum((x - y) * (x - y))::BIGINT AS distance
+  FROM components JOIN settled USING (place)
+  GROUP BY vec_id, cluster
+  QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+), digests AS (
+  SELECT cluster, sha256(string_agg(y, ',' ORDER BY place)) AS centroid_sha256
+  FROM settled GROUP BY cluster
+)
+SELECT vec_id, cluster::INT AS cluster, distance,
+       sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM assigned JOIN digests USING (cluster)
+"""
+
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, without what its site prints around it."""
