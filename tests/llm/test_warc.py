@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import gzip
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tests.llm.corpora import pages, prose, sql_rows
 from tests.support import assert_same_rows, plan_of
 from wardflow.llm import archiving, queries, warc_format
 from wardflow.llm.warc_source import RECORDS, WarcReader, WarcWriter, read_warc
+from wardflow.session import separate_session
 
 # The ways in which programs store a list of records.
 PACKINGS = [
@@ -171,3 +173,15 @@ def test_any_header_field_can_be_a_column_with_pushed_conditions(spark, tmp_path
     english = read_warc(spark, str(tmp_path), [language, "payload"], **options)
     assert f"EqualTo(`{language}`,eng)" in plan_of(english, "formatted")
     assert_same_rows(english, [("eng", b"%d" % n) for n in range(1, 90, 3)])
+
+
+def test_archives_work_in_a_second_session_on_another_thread(spark, tmp_path):
+    other, folder = separate_session(spark), str(tmp_path / "archives")
+
+    def round_trip():
+        archiving.archive_pages(pages(other, [(1, "http://a.example/", "<p>one")]), folder)
+        responses = F.col("record_type") == "response"
+        return read_warc(other, folder, ["record_type", "payload"], responses).collect()
+
+    with ThreadPoolExecutor(1) as pool:
+        assert_same_rows(pool.submit(round_trip).result(), [("response", b"<p>one")])

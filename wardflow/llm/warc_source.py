@@ -9,6 +9,7 @@ import operator
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -71,6 +72,22 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
+@contextmanager
+def _registered_and_active(spark: SparkSession) -> Iterator[None]:
+    """Spark looks for a Python data source only in the session that is active in this thread."""
+    sessions = spark._jvm.org.apache.spark.sql.classic.SparkSession
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        register(spark)
+        yield
+    finally:
+        if before.isDefined():
+            sessions.setActiveSession(before.get())
+        else:
+            sessions.clearActiveSession()
+
+
 def read_warc(
     spark: SparkSession,
     path: str,
@@ -86,11 +103,11 @@ def read_warc(
 
     Any column that ``RECORDS`` lacks is the header field of that name, such as ``WARC-IP-Address``.
     """
-    register(spark)
     types = {column.name: column.dataType for column in RECORDS}
     shape = StructType([StructField(name, types.get(name, StringType())) for name in columns])
     reader = spark.read.format("warc").schema(shape)
-    records = reader.options(pushdown=where is not None, **options).load(path)
+    with _registered_and_active(spark):
+        records = reader.options(pushdown=where is not None, **options).load(path)
     if where is None:
         return records
     # Spark moves no later condition past this always true one; see ``WarcDataSource``.
@@ -99,8 +116,8 @@ def read_warc(
 
 def write_warc(records: DataFrame, folder: str, **options: object) -> None:
     """Add archives to a folder. Of the columns of ``RECORDS``, those that are absent are null."""
-    register(records.sparkSession)
-    records.write.format("warc").options(**options).mode("append").save(folder)
+    with _registered_and_active(records.sparkSession):
+        records.write.format("warc").options(**options).mode("append").save(folder)
 
 
 class WarcDataSource(source.DataSource):
