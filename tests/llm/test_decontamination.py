@@ -11,8 +11,9 @@ import pytest
 from tests.llm.corpora import documents, edited, ids_of, prose, sql_rows
 from tests.support import assert_same_rows, frame
 from wardflow.llm import decontamination, queries
+from wardflow.llm.screening import Screen
 from wardflow.llm.simhash import HammingIndex, WindowHasher
-from wardflow.llm.words import Words
+from wardflow.llm.words import Words, ngrams
 
 
 def benchmark(spark, rows):
@@ -122,8 +123,10 @@ def test_every_kind_of_edit_is_found_as_by_brute_force(spark):
     expected = list(brute_force_leaks(docs, items))
     assert min(Counter(cases[n][0] for n in expected)[kind] for kind in kinds) > 60
     texts, table = ([*enumerate(map(" ".join, rows))] for rows in (docs, items))
-    leaks = decontamination.find_leaks(documents(spark, texts), benchmark(spark, table))
+    tables = documents(spark, texts), benchmark(spark, table)
+    leaks = decontamination.find_leaks(*tables)
     assert ids_of(leaks) == expected
+    assert_same_rows(decontamination.find_leaks(*tables, block_bytes=100_000), leaks)
 
 
 def test_a_benchmark_of_several_megabytes_takes_one_pass(spark, monkeypatch):
@@ -140,6 +143,63 @@ def test_a_benchmark_of_several_megabytes_takes_one_pass(spark, monkeypatch):
     assert ids_of(decontamination.find_leaks(docs, benchmark(spark, items))) == passes == [1]
 
 
+def test_many_blocks_read_the_corpus_once_and_search_only_suspects(spark, monkeypatch):
+    read, searched, search = spark.sparkContext.accumulator(0), [], decontamination._search
+
+    def tally(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def noted(texts, index):
+        searched.append(ids_of(texts))
+        return search(texts, index)
+
+    monkeypatch.setattr(decontamination, "_search", noted)
+    items = [(n, prose(n, 20 + n)) for n in range(100)]
+    leaking = list(range(0, 100, 9))
+    rows = [(n, f"{prose(500 + n, 300)} {items[n][1] if n in leaking else ''}") for n in range(400)]
+    docs = documents(spark, rows).select("doc_id", "text")
+    counted = docs.mapInArrow(tally, docs.schema)
+    leaks = decontamination.find_leaks(counted, benchmark(spark, items), block_bytes=12_000)
+    assert ids_of(leaks) == leaking and read.value == len(rows)
+    assert len(searched) > 2 and all(ids == leaking for ids in searched)
+
+
+def test_odd_rows_and_items_give_the_same_leaks_in_any_blocks(spark):
+    lead, drone = prose(999, 60), " ".join(["again and"] * 40)
+    items = [(n, f"{lead} {prose(n, 12)}") for n in range(8)]
+    items += [(8, drone), (9, None), (10, "?!"), (11, "solitary"), (None, prose(50, 30))]
+    rows = [(1, None), (2, ""), (3, lead), (None, items[0][1]), (4, "so solitary"), (5, drone)]
+    rows += [(5, drone), (6, " ".join(items[1][1].split()[18:])), (7, prose(50, 30))]
+    docs, table = documents(spark, rows), benchmark(spark, items)
+    leaks = decontamination.find_leaks(docs, table)
+    assert {4, 5, 6, 7, None} <= set(ids_of(leaks))
+    assert_same_rows(decontamination.find_leaks(docs, table, block_bytes=2000), leaks)
+    assert decontamination.find_leaks(documents(spark, []), table, block_bytes=2000).isEmpty()
+    assert decontamination.find_leaks(docs, benchmark(spark, [(1, "?!")]), block_bytes=1).isEmpty()
+
+
+@pytest.mark.parametrize(("max_bytes", "exact"), [(1 << 20, True), (64, False), (1, False)])
+def test_the_screen_suspects_every_text_with_a_dense_span(max_bytes, exact):
+    random = np.random.default_rng(1)
+    texts = [" ".join(random.choice(list("abcdefghijkl"), size % 40)) for size in range(600)]
+    words = Words.folded(pa.array(texts)).hashes()
+    pairs = ngrams(words, 2)
+    known = np.unique(pairs.values)[::3]
+    screen = Screen(1 << 20, max_bytes)
+    screen.add(known)
+    screen.expect(*np.array([[2, 2], [4, 7], [4, 10]]))
+
+    def is_dense(hits):
+        return any(hits[at : at + 4].sum() > 3 or hits[at : at + 10].sum() > 6 for at in range(40))
+
+    expected = np.array([is_dense(np.isin(pairs[text], known)) for text in range(len(texts))])
+    suspected = screen.suspects(words)
+    assert 50 < expected.sum() < 400 and suspected[expected].all()
+    assert np.array_equal(suspected, expected) == exact
+
+
 def test_the_filter_copes_with_odd_rows(spark, as_on_a_cluster):
     item = prose(1, 30)
     table = benchmark(spark, [(1, item), (2, item), (3, None), (4, "?!"), (None, prose(2, 30))])

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.corpus import or_empty, settled, texts_of
+from wardflow.llm.screening import Screen
 from wardflow.llm.simhash import HammingIndex, WindowHasher
 from wardflow.llm.tasks import map_slices
 from wardflow.llm.words import Lookup, Ragged, Words, mix, ranges, run_hashes, shingles
@@ -50,6 +51,10 @@ class Matching:
     min_similarity: float = 0.75
     radius: int = 3
 
+    def __post_init__(self) -> None:
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+
 
 @settled
 def find_leaks(
@@ -61,8 +66,9 @@ def find_leaks(
     """``doc_id`` and ``item_id`` of each leak, with its best ``first_word`` and ``similarity``.
 
     ``benchmark`` has ``item_id`` and ``text``. It is indexed and broadcast in blocks of about
-    ``block_bytes``, each of which takes one pass over the documents and no shuffle of them. The
-    result does not depend on the blocks.
+    ``block_bytes``. The documents are read once and not shuffled: where there are several blocks,
+    these search only the texts that a ``Screen`` of the whole benchmark cannot clear. The result
+    does not depend on the blocks.
 
     Items with the same text are reported under their lowest id. Null texts and texts without
     words match nothing, and an item shorter than a shingle must occur whole. Of equally good
@@ -76,13 +82,18 @@ def find_leaks(
     items = items.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)))
     common = materialize(_common_shingles(items, matching.shingle_words))
 
-    found = []
-    for block in range(blocks):
-        here = F.col("block") == block
-        own_items, own_shingles = items.where(here).toArrow(), common.where(here).toArrow()
-        index = ItemIndex(own_items, own_shingles, count, matching)
-        found.append(_search(texts_of(docs).select("*", _text_hash()), index))
-    return union_all(found)
+    def each_block() -> Iterator[tuple[pa.Table, pa.Table]]:
+        for block in range(blocks):
+            here = F.col("block") == block
+            yield items.where(here).toArrow(), common.where(here).toArrow()
+
+    texts = texts_of(docs).select("*", _text_hash())
+    if blocks > 1:
+        screen = Screen(size)
+        for block in each_block():
+            _enter(screen, *block, count, matching)
+        texts = _suspects(texts, screen)
+    return union_all(_search(texts, ItemIndex(*block, count, matching)) for block in each_block())
 
 
 def flag_contaminated(
@@ -131,6 +142,51 @@ def _common_shingles(items: DataFrame, width: int) -> DataFrame:
     return counted.where(F.col("items") > 1).drop("count")
 
 
+def _weighted_shingles(
+    words: Ragged, common: pa.Table, count: int, width: int
+) -> tuple[Ragged, np.ndarray]:
+    """Each item's distinct shingles, which weigh more the fewer of ``count`` items have them."""
+    grams = shingles(words, width).distinct()
+    common = common.sort_by("shingle")
+    shared, holders = common["shingle"].to_numpy(), np.ones(len(grams.values))
+    is_shared = np.isin(grams.values.view(np.int64), shared)
+    places = np.searchsorted(shared, grams.values.view(np.int64)[is_shared])
+    holders[is_shared] = common["items"].to_numpy()[places]
+    # Whole numbers add up to the same total in any order.
+    return grams, np.ceil(1000 * np.log1p(count / holders))
+
+
+def _room(lengths: np.ndarray) -> np.ndarray:
+    """Half the words by which insertions may make a copy longer than its item."""
+    return lengths // 8
+
+
+def _enter(
+    screen: Screen, items: pa.Table, common: pa.Table, count: int, matching: Matching
+) -> None:
+    """Tell the screen a block's shingles, and the fewest that a verified span can have."""
+    words = Words.folded(items["text"].combine_chunks()).hashes()
+    words = words.take(np.flatnonzero(words.sizes))
+    grams, weights = _weighted_shingles(words, common, count, matching.shingle_words)
+    heaviest = np.maximum.reduceat(weights, grams.bounds[:-1])
+    fewest = (matching.min_similarity * grams.sums(weights) // heaviest).astype(np.int64)
+    widths = np.minimum(words.sizes, matching.shingle_words)
+    screen.add(grams.values)
+    screen.expect(widths, np.maximum(fewest, 1), words.sizes + 2 * _room(words.sizes) - widths + 1)
+
+
+def _suspects(texts: DataFrame, screen: Screen) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(screen)
+
+    def pick(batch: pa.RecordBatch) -> dict:
+        kept = batch.filter(shared.value.suspects(Words.folded(batch["text"]).hashes()))
+        return dict(zip(kept.column_names, kept.columns, strict=True))
+
+    suspects = materialize(map_slices(texts, pick, "doc_id long, text string, text_hash long"))
+    shared.destroy()
+    return suspects
+
+
 def _search(texts: DataFrame, index: ItemIndex) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(index)
 
@@ -178,14 +234,7 @@ class ItemIndex:
         hasher = WindowHasher(words, int(self._lengths.max(initial=1)))
         self._classes = list(self._size_classes(hasher))
 
-        grams = shingles(hasher.words, matching.shingle_words).distinct()
-        common = common.sort_by("shingle")
-        shared, holders = common["shingle"].to_numpy(), np.ones(len(grams.values))
-        is_shared = np.isin(grams.values.view(np.int64), shared)
-        places = np.searchsorted(shared, grams.values.view(np.int64)[is_shared])
-        holders[is_shared] = common["items"].to_numpy()[places]
-        # Whole numbers add up to the same total in any order.
-        weights = np.ceil(1000 * np.log1p(count / holders))
+        grams, weights = _weighted_shingles(hasher.words, common, count, matching.shingle_words)
         self._total_weights = grams.sums(weights)
         keys = _pair_keys(grams.values, grams.owners)
         order = np.argsort(keys)
@@ -260,8 +309,8 @@ class ItemIndex:
         """
         lengths = self._lengths[items]
         width = min(self._matching.shingle_words, lengths[0])
-        low = np.maximum(starts + (shift - 1) * (lengths // 8), 0)
-        high = np.minimum(starts + lengths + (shift + 1) * (lengths // 8), words.sizes[rows])
+        low = np.maximum(starts + (shift - 1) * _room(lengths), 0)
+        high = np.minimum(starts + lengths + (shift + 1) * _room(lengths), words.sizes[rows])
         counts = np.maximum(high - low - width + 1, 0)
         span = np.repeat(np.arange(len(rows)), counts)
         grams = run_hashes(words.values, ranges(words.bounds[rows] + low, counts), width)
