@@ -99,23 +99,49 @@ def update_from(
     the matched rows, as updated.
     """
     assigned = [name for name in source.columns if name not in on]
-    if set(assigned) & set(table.key):
-        raise ValueError(f"the key of {table.name} cannot be updated")
+    _require_assignable(assigned, table)
     with warehouse.transaction() as tx:
         values = greatest_per_key(_convert(source, table), on, by=[MALFORMED, *assigned])
         stored = unseal(rows_around(tx, table, values, on), table, cipher)
         home = table.partition_column
         matched = _assign(stored.withColumn("_home", F.col(home)), values, on, assigned)
-        judged = judge(matched, table, tx.near(matched, parents), clock)
-        valid = _require_valid(judged, table, cipher)
-        images = valid.where("_differs").withColumn("_old", F.lit(False))
-        if home in assigned:
-            images = images.union(images.withColumns({home: F.col("_home"), "_old": F.lit(True)}))
-        tx.patch(table.name, images, table.key, remove=F.col("_old"))
-        updated = valid.select(table.columns)
-        if table is PATIENT_BED and tx.has(ADMISSION.name):
-            propagate_end_dates(tx, updated)
-        return updated
+        return _update(tx, table, matched, assigned, parents, clock, cipher)
+
+
+def update_computed(
+    warehouse: Warehouse,
+    table: Table,
+    source: DataFrame,
+    on: Sequence[str],
+    values: Mapping[str, Column],
+    where: Column | str = "true",
+    parents: TableSource | None = None,
+    clock: Clock = None,
+    cipher: Cipher | None = None,
+) -> DataFrame:
+    """Like ``update_from``, but with ``values`` and a condition that are computed from both rows.
+
+    They name the row as it was as ``stored.<column>``, and its match as ``source.<column>``. The
+    source may have any columns, and its greatest row for a match is chosen before the condition is
+    tested. Rows are read and written in one transaction, so a value such as a running total cannot
+    overwrite another writer's change.
+    """
+    assigned = list(values)
+    _require_assignable(assigned, table)
+    keyed = _convert(source.select(*on, F.struct("*").alias("source")), table, ["source"])
+    chosen = greatest_per_key(keyed.drop(MALFORMED), on, by=["source"])
+    with warehouse.transaction() as tx:
+        stored = unseal(rows_around(tx, table, chosen, on), table, cipher)
+        pairs = spread_join(stored.select(*on, F.struct("*").alias("stored")), chosen, on)
+        computed = pairs.where(where).select("stored", *[values[n].alias(n) for n in assigned])
+        old = F.col("stored")
+        matched = _convert(computed, table, ["stored"]).select(
+            *[F.col(name) if name in values else old[name].alias(name) for name in table.columns],
+            MALFORMED,
+            old[table.partition_column].alias("_home"),
+            any_of(~F.col(name).eqNullSafe(old[name]) for name in assigned).alias("_differs"),
+        )
+        return _update(tx, table, matched, assigned, parents, clock, cipher)
 
 
 def delete_all(warehouse: Warehouse, table: Table) -> None:
@@ -165,6 +191,28 @@ def _insert(
     return tx.append(table.name, valid)
 
 
+def _update(
+    tx: Transaction,
+    table: Table,
+    matched: DataFrame,
+    assigned: Sequence[str],
+    parents: TableSource | None,
+    clock: Clock,
+    cipher: Cipher | None,
+) -> DataFrame:
+    """Judge the new images of rows, and store those that differ, away from their old ``_home``."""
+    home = table.partition_column
+    valid = _require_valid(judge(matched, table, tx.near(matched, parents), clock), table, cipher)
+    images = valid.where("_differs").withColumn("_old", F.lit(False))
+    if home in assigned:
+        images = images.union(images.withColumns({home: F.col("_home"), "_old": F.lit(True)}))
+    tx.patch(table.name, images, table.key, remove=F.col("_old"))
+    updated = valid.select(table.columns)
+    if table is PATIENT_BED and tx.has(ADMISSION.name):
+        propagate_end_dates(tx, updated)
+    return updated
+
+
 def _assign(
     stored: DataFrame, values: DataFrame, on: Sequence[str], assigned: Sequence[str]
 ) -> DataFrame:
@@ -195,6 +243,11 @@ def _cast(value: Column, given: DataType, wanted: DataType) -> Column:
     return value.try_cast(wanted)
 
 
+def _require_assignable(assigned: Sequence[str], table: Table) -> None:
+    if set(assigned) & set(table.key):
+        raise ValueError(f"the key of {table.name} cannot be updated")
+
+
 def _require_valid(judged: DataFrame, table: Table, cipher: Cipher | None) -> DataFrame:
     """Fix the rows, encrypted, so that what was checked is what gets stored, or refuse them."""
     fixed = materialize(seal(judged, table, cipher))
