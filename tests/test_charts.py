@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import gzip
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import KEY, OTHER_KEY, assert_same_rows, rows_of, sql_rows, write_extract
@@ -65,3 +67,29 @@ def test_exporting_again_writes_only_the_charts_that_changed(spark, tmp_path, mo
 def test_a_lasting_export_needs_a_key(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="key is needed"):
         export_patient_charts(spark, awkward_dir, str(tmp_path))
+
+
+def test_a_large_export_is_compressed_and_sets_only_long_charts_aside(spark, tmp_path, monkeypatch):
+    stays = [(n, 0 if n < 2500 else 1 + n % 999) for n in range(110_000)]
+    extract = write_extract(tmp_path / "extract", patient=zip(range(1000)), admission=stays)
+    folder, scratch = tmp_path / "charts", tmp_path / "scratch"
+    monkeypatch.setattr("wardflow.sources.scratch.shared_folder", lambda _: str(scratch))
+    result = export_patient_charts(spark, extract, str(folder), KEY)
+    assert rows_of(result.groupBy("documents").count()) == [(2, 999), (25, 1)]
+    assert sum(pq.read_metadata(file).num_rows for file in scratch.glob("*/*.parquet")) < 10_000
+
+    files = list(folder.glob("*/part-*"))
+    text = b"".join(gzip.decompress(file.read_bytes()) for file in files)
+    assert sum(file.stat().st_size for file in files) < len(text) / 3
+    documents = map(json.loads, text.splitlines())
+    written = [(s["admission_id"], d["patient_id"]) for d in documents for s in d["admissions"]]
+    assert sorted(written) == stays
+
+
+def test_the_caller_may_choose_the_compression(spark, tmp_path):
+    tables = {"patient": [(1,), (2,)], "admission": [(1, 1), (2, 1)], "patient_bed": [(1, 1, 1)]}
+    extract, folder = write_extract(tmp_path / "extract", **tables), tmp_path / "charts"
+    result = export_patient_charts(spark, extract, str(folder), KEY, 1, compression="gzip")
+    counts = result.select("patient_id", "documents", "admissions", "assignments")
+    assert rows_of(counts) == [(1, 3, 2, 1), (2, 1, 0, 0)]
+    assert {file.suffix for file in folder.glob("*/part-*")} == {".gz"}

@@ -83,15 +83,17 @@ def export_patient_charts(
     chart_dir: str | None = None,
     key: bytes | None = None,
     max_records: int = 100,
+    compression: str | None = None,
 ) -> DataFrame:
     """Export every patient's chart as nested JSON documents, and describe each as it reads back.
 
     Another provider's system can take these over. Exporting to the same folder again adds only the
     charts that have changed. The manifest there counts the rows that name no known patient.
+    Exports of over 100,000 records are gzipped, unless ``compression`` names a codec or ``none``.
     """
     cipher = open_cipher(spark, key, chart_dir)
     charts = ChartFolder(spark, chart_dir or scratch_path(spark, "charts"), cipher)
-    charts.export(Extract(spark, data_dir), max_records)
+    charts.export(Extract(spark, data_dir), max_records, compression)
     return charts.summary()
 
 

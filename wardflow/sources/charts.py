@@ -7,16 +7,18 @@ current chart is that of the highest edition that has one.
 
 A document has the patient's own fields, its ``edition``, its ``document`` number from 1, and one
 list per section. Statuses are encrypted, each bound to its row as ``row_context`` describes.
+Files have one document per line, and their extension says whether they are compressed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -25,6 +27,7 @@ from wardflow.functions.crypto import Cipher, row_context
 from wardflow.integrity.rules import parent_rows
 from wardflow.operators.joins import anti_join, semi_join, spread_join, union_all
 from wardflow.operators.ordering import OrderedGroups, running_total
+from wardflow.operators.picking import filled
 from wardflow.schema import PATIENT, Field, Table
 from wardflow.sources.extract import TableSource
 from wardflow.sources.files import Folder
@@ -44,6 +47,13 @@ _HISTORY, _STATUS = "history_rows", "current_condition"
 # Spark's default format would cut times to milliseconds.
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# A chart that may need more documents than this is spread over several tasks.
+_GATHERED_DOCUMENTS = 20
+# Few enough to be grouped and sorted in memory, and to give a file that one task can read whole.
+_ROWS_PER_TASK = 250_000
+# JSON repeats every field name in every record, so larger sources are exported compressed.
+_PLAIN_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class ChartFolder:
@@ -53,18 +63,28 @@ class ChartFolder:
     location: str
     cipher: Cipher
 
-    def export(self, source: TableSource, max_records: int = 100) -> dict[str, int]:
+    def export(
+        self, source: TableSource, max_records: int = 100, compression: str | None = None
+    ) -> dict[str, int]:
         """Write the charts that the folder lacks or has otherwise, in as few documents as possible.
 
         Records are the distinct rows of each table, unchanged and unvalidated. Returns, as the
         manifest also does, how many rows of each table name no known patient and were left out.
+
+        ``compression`` is a codec of Spark's JSON writer, such as ``gzip`` or ``none``. Without
+        one, files are gzipped if the source has more than 100,000 records.
         """
         if max_records < 1:
             raise ValueError("a document must be able to hold a record")
         people, earlier = source.read(PATIENT.name), self._manifests()
-        records = {section: _records(source, table) for section, table in SECTIONS.items()}
-        manifest = {"folder": None, "not_exported": _unexported(source)}
+        owners = _owners(source)
+        size = owners.where(F.col("table") != PATIENT.name).count()
+        is_long = F.col("records") / max_records > _GATHERED_DOCUMENTS
+        is_unknown = (F.col(PATIENT.name) == 0) | F.col("patient_id").isNull()
+        unusual = materialize(_row_counts(owners).where(is_long | is_unknown))
+        manifest = {"folder": None, "not_exported": _totals(unusual.where(is_unknown))}
         if earlier:
+            records = _records(source, lambda rows: rows)
             stored = {section: self.records(section) for section in SECTIONS}
             exported = _fingerprints(self.documents().where("document = 1"), stored)
             outdated = _fingerprints(people, records).subtract(exported)
@@ -73,10 +93,12 @@ class ChartFolder:
         name = f"edition-{len(earlier) + 1:06d}"
         if not earlier or not people.isEmpty():
             manifest["folder"] = f"{name}-{uuid.uuid4().hex}"
-            documents = self._documents_of(people, records, max_records)
+            long_charts = materialize(unusual.where(is_long).select("patient_id"))
+            documents = self._documents_of(source, size, people, long_charts, max_records)
             numbered = documents.withColumn("edition", F.lit(len(earlier) + 1))
             writer = numbered.select(_document_schema().names).write.options(**_JSON)
-            writer.json(f"{self.location}/{manifest['folder']}")
+            codec = compression or ("gzip" if size > _PLAIN_ROWS else "none")
+            writer.json(f"{self.location}/{manifest['folder']}", compression=codec)
         if manifest["folder"] or manifest["not_exported"] != earlier[-1]["not_exported"]:
             Folder(self.spark, self.location).publish_text(f"{name}.json", json.dumps(manifest))
         return manifest["not_exported"]
@@ -119,28 +141,90 @@ class ChartFolder:
         return [json.loads(folder.read_text(name)) for name in sorted(names)]
 
     def _documents_of(
-        self, people: DataFrame, records: Mapping[str, DataFrame], max_records: int
+        self,
+        source: TableSource,
+        size: int,
+        people: DataFrame,
+        long_charts: DataFrame,
+        max_records: int,
     ) -> DataFrame:
-        """Records are numbered along each chart first, so no task gathers more than a document."""
+        """The people's documents. But for the long charts, each record is shuffled only once.
+
+        That shuffle, by patient, serves to drop repeats, to make the lists and to join them.
+        """
+        tasks = max(self.spark.sparkContext.defaultParallelism, size // _ROWS_PER_TASK)
+
+        def of_short(rows: DataFrame) -> DataFrame:
+            theirs = anti_join(filled(rows, "patient_id"), long_charts, "patient_id")
+            return theirs.repartition(tasks, "patient_id")
+
+        def of_long(rows: DataFrame) -> DataFrame:
+            return semi_join(rows, long_charts, "patient_id")
+
+        short = _gather_then_cut(of_short(people), self._sealed(source, of_short), max_records)
+        if long_charts.isEmpty():
+            return short
+        long = _cut_then_gather(of_long(people), self._sealed(source, of_long), max_records)
+        return union_all([short, long])
+
+    def _sealed(
+        self, source: TableSource, choose: Callable[[DataFrame], DataFrame]
+    ) -> dict[str, DataFrame]:
+        records = _records(source, choose)
         status = self.cipher.encrypt(F.col(_STATUS), row_context(schema.MEDICAL_HISTORY))
-        sealed = {**records, _HISTORY: records[_HISTORY].withColumn(_STATUS, status)}
-        nested = union_all(
-            sealed[section].select(
-                "patient_id",
-                F.lit(place).alias("section"),
-                F.struct(*_record_schema(table).names).alias(section),
-            )
-            for place, (section, table) in enumerate(SECTIONS.items())
+        return records | {_HISTORY: records[_HISTORY].withColumn(_STATUS, status)}
+
+
+def _gather_then_cut(
+    people: DataFrame, records: Mapping[str, DataFrame], max_records: int
+) -> DataFrame:
+    """Each chart becomes one row, whose lists are then dealt out to its documents."""
+    charts = people
+    for section, table in SECTIONS.items():
+        listed = F.sort_array(F.collect_list(F.struct(*_record_schema(table).names)))
+        lists = records[section].groupBy("patient_id").agg(listed.alias(section))
+        # Spark reckons a list as one element, and would broadcast far more than it expects.
+        charts = charts.join(lists.hint("merge"), "patient_id", "left")
+    charts = charts.withColumns({section: F.coalesce(section, F.array()) for section in SECTIONS})
+
+    *starts, total = accumulate(map(F.size, SECTIONS), initial=F.lit(0))
+    numbers = F.sequence(F.lit(1), _document_at(F.greatest(total, F.lit(1)), max_records))
+
+    def share(section: str, start: Column) -> Column:
+        end = F.col("document") * max_records - start
+        skipped = F.greatest(end - max_records, F.lit(0))
+        taken = F.greatest(F.least(end, F.size(section)) - skipped, F.lit(0))
+        return F.slice(section, (skipped + 1).cast("int"), taken.cast("int"))
+
+    shares = {name: share(name, start) for name, start in zip(SECTIONS, starts, strict=True)}
+    return charts.withColumn("document", F.explode(numbers)).withColumns(shares)
+
+
+def _cut_then_gather(
+    people: DataFrame, records: Mapping[str, DataFrame], max_records: int
+) -> DataFrame:
+    """Records are numbered along each chart first, so no task gathers more than a document."""
+    nested = union_all(
+        records[section].select(
+            "patient_id",
+            F.lit(place).alias("section"),
+            F.struct(*_record_schema(table).names).alias(section),
         )
-        wanted = semi_join(nested, people, "patient_id")
-        fixed = materialize(wanted.withColumn("serial", F.monotonically_increasing_id()))
-        in_order = OrderedGroups.of(fixed, ["patient_id"], ["section", "serial"])
-        numbered = in_order.scan(place=running_total(F.lit(1))).rows
-        covers = people.select("patient_id", F.lit(1).alias("place"))
-        document = F.call_function("div", F.col("place") - 1, F.lit(max_records)) + 1
-        lists = [F.sort_array(F.collect_list(section)).alias(section) for section in SECTIONS]
-        grouped = union_all([numbered, covers]).groupBy("patient_id", document.alias("document"))
-        return spread_join(grouped.agg(*lists), people, "patient_id")
+        for place, (section, table) in enumerate(SECTIONS.items())
+    )
+    wanted = semi_join(nested, people, "patient_id")
+    fixed = materialize(wanted.withColumn("serial", F.monotonically_increasing_id()))
+    in_order = OrderedGroups.of(fixed, ["patient_id"], ["section", "serial"])
+    numbered = in_order.scan(place=running_total(F.lit(1))).rows
+    covers = people.select("patient_id", F.lit(1).alias("place"))
+    document = _document_at(F.col("place"), max_records)
+    lists = [F.sort_array(F.collect_list(section)).alias(section) for section in SECTIONS]
+    grouped = union_all([numbered, covers]).groupBy("patient_id", document.alias("document"))
+    return spread_join(grouped.agg(*lists), people, "patient_id")
+
+
+def _document_at(place: Column, max_records: int) -> Column:
+    return F.call_function("div", place - 1, F.lit(max_records)) + 1
 
 
 def _catalog_field(table: Table) -> Field | None:
@@ -159,11 +243,16 @@ def _document_schema() -> StructType:
     return document
 
 
-def _records(source: TableSource, table: Table) -> DataFrame:
-    rows = source.read(table.name).distinct()
-    if field := _catalog_field(table):
-        return spread_join(rows, parent_rows(source, field).drop("entry_type"), field.name, "left")
-    return rows
+def _records(source: TableSource, choose: Callable[[DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """Per section, the distinct rows among the chosen ones, with their catalog names."""
+    records = {}
+    for section, table in SECTIONS.items():
+        rows = choose(source.read(table.name)).distinct()
+        if field := _catalog_field(table):
+            names = parent_rows(source, field).drop("entry_type")
+            rows = spread_join(rows, names, field.name, "left")
+        records[section] = rows
+    return records
 
 
 def _fingerprints(people: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
@@ -178,8 +267,21 @@ def _fingerprints(people: DataFrame, records: Mapping[str, DataFrame]) -> DataFr
     return everything.groupBy("patient_id").agg(F.bit_xor("hash"))
 
 
-def _unexported(source: TableSource) -> dict[str, int]:
+def _owners(source: TableSource) -> DataFrame:
+    """The ``patient_id`` and ``table`` of every registration and every record."""
+    return union_all(
+        source.read(table.name).select("patient_id", F.lit(table.name).alias("table"))
+        for table in (PATIENT, *SECTIONS.values())
+    )
+
+
+def _row_counts(owners: DataFrame) -> DataFrame:
+    """Per id, known or not: its rows in each table, and its ``records`` in all sections."""
     names = [table.name for table in SECTIONS.values()]
-    rows = union_all(source.read(n).select("patient_id", F.lit(n).alias("name")) for n in names)
-    strays = anti_join(rows, source.read(PATIENT.name), "patient_id")
-    return dict.fromkeys(names, 0) | dict(strays.groupBy("name").count().collect())
+    counts = [F.count_if(F.col("table") == name).alias(name) for name in (PATIENT.name, *names)]
+    return owners.groupBy("patient_id").agg(*counts).withColumn("records", sum(map(F.col, names)))
+
+
+def _totals(row_counts: DataFrame) -> dict[str, int]:
+    sums = [F.zeroifnull(F.sum(table.name)).alias(table.name) for table in SECTIONS.values()]
+    return row_counts.agg(*sums).first().asDict()
