@@ -14,7 +14,7 @@ from wardflow.functions.crypto import Cipher
 from wardflow.functions.text import clean_name, word_or
 from wardflow.loading.history import rebound
 from wardflow.operators.graph import connected_components
-from wardflow.operators.joins import spread_join, union_all
+from wardflow.operators.joins import sift, spread_join, union_all
 from wardflow.operators.picking import filled
 from wardflow.operators.spelling import one_edit_links, one_edit_pairs
 from wardflow.operators.tiling import tile_grids, tiled_join
@@ -39,11 +39,7 @@ def duplicate_pairs(patient: DataFrame) -> DataFrame:
     """
     spelling = ["birth_date", *_NAMES]
     people = filled(_cleaned(patient), *spelling)
-    spellings = materialize(
-        people.groupBy(*spelling).agg(
-            F.min("patient_id").alias("spelling_id"), (F.count("*") > 1).alias("shared")
-        )
-    )
+    spellings = _spellings(people, spelling)
     near = [
         one_edit_pairs(words, block, "spelling_id").withColumn("edits", F.lit(1))
         for words, block in _each_name_as_word(spellings, ["birth_date"])
@@ -89,7 +85,7 @@ def resolve_identities(
     lowest id survives.
     """
     homes = filled(patient_address, "address_id").select("patient_id", "address_id").distinct()
-    completed = materialize(_completed(filled(_cleaned(patient), *_NAMES), homes))
+    completed = _completed(filled(_cleaned(patient), *_NAMES), homes)
     people = materialize(_with_namesakes(completed)).withColumn("scope", F.lit(_ANYWHERE))
     is_common = F.col("namesakes") > max_namesakes
     at_home = spread_join(people, homes, "patient_id")
@@ -108,9 +104,12 @@ def resolve_identities(
 def _chained_matches(scoped: DataFrame) -> DataFrame:
     """The components of the registrations that match within one ``scope``."""
     block = ["birth_date", "sex", "scope"]
-    spellings = scoped.groupBy(*block, *_NAMES).agg(F.min("patient_id").alias("spelling_id"))
-    spellings = materialize(spellings)
-    equal = spread_join(scoped, spellings, [*block, *_NAMES]).select("patient_id", "spelling_id")
+    spelling = [*block, *_NAMES]
+    scoped = materialize(scoped.select("patient_id", *spelling))
+    spellings = _spellings(scoped, spelling)
+    shared = spellings.where("shared")
+    bearers = spread_join(sift(scoped, shared, spelling), shared, spelling)
+    equal = bearers.select("patient_id", "spelling_id")
     near = [
         one_edit_links(words, words_block, "spelling_id")
         for words, words_block in _each_name_as_word(spellings, block)
@@ -168,7 +167,8 @@ def _move_records(
     tx: Transaction, involved: DataFrame, cipher: Cipher | None, table: Table
 ) -> DataFrame:
     """Repoint one table. Returns the former ``patient_id`` of each record concerned."""
-    records = materialize(spread_join(tx.near(involved).read(table.name), involved, "patient_id"))
+    likely = sift(tx.near(involved).read(table.name), involved, "patient_id")
+    records = materialize(spread_join(likely, involved, "patient_id"))
     kept = records.withColumns(
         {"former_patient_id": F.col("patient_id"), "patient_id": F.col("surviving_patient_id")}
     ).drop("surviving_patient_id")
@@ -191,6 +191,15 @@ def _cleaned(patient: DataFrame) -> DataFrame:
     return patient.select("patient_id", "birth_date", *names, sex)
 
 
+def _spellings(people: DataFrame, spelling: Sequence[str]) -> DataFrame:
+    """Each spelling with its lowest bearer as ``spelling_id``, and whether it is ``shared``."""
+    return materialize(
+        people.groupBy(*spelling).agg(
+            F.min("patient_id").alias("spelling_id"), (F.count("*") > 1).alias("shared")
+        )
+    )
+
+
 def _each_name_as_word(
     spellings: DataFrame, block: Sequence[str]
 ) -> Iterator[tuple[DataFrame, list[str]]]:
@@ -201,7 +210,8 @@ def _each_name_as_word(
 
 def _completed(people: DataFrame, homes: DataFrame) -> DataFrame:
     """The people whose birth date is known or can be borrowed, with their sex filled in."""
-    residents = spread_join(people, homes, "patient_id")
+    namesakes = sift(people, people.where(F.col("birth_date").isNull()), _NAMES)
+    residents = materialize(spread_join(namesakes, homes, "patient_id"))
     household = [*_NAMES, "address_id"]
     undated = residents.where(F.col("birth_date").isNull()).drop("birth_date")
     offers = spread_join(undated, _unanimous(residents, household, "birth_date"), household)
@@ -209,9 +219,10 @@ def _completed(people: DataFrame, homes: DataFrame) -> DataFrame:
     dated = materialize(union_all([filled(people, "birth_date"), borrowed]))
 
     spelling = ["birth_date", *_NAMES]
-    sexes = _unanimous(dated, spelling, "sex").withColumnRenamed("sex", "_agreed")
-    sex = F.coalesce("sex", "_agreed", F.lit(UNKNOWN))
-    return spread_join(dated, sexes, spelling, "left").withColumn("sex", sex).drop("_agreed")
+    unstated = dated.where(F.col("sex").isNull()).drop("sex")
+    sexes = _unanimous(sift(dated, unstated, spelling), spelling, "sex")
+    inferred = spread_join(unstated, sexes, spelling, "left").fillna({"sex": UNKNOWN})
+    return union_all([filled(dated, "sex"), materialize(inferred)])
 
 
 def _unanimous(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:

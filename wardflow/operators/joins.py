@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from wardflow.session import adjust_planner
 
+# A sieve has at most this many words of 64 bits. For a million keys it passes 1% of other rows.
+_SIEVE_WORDS = 1 << 18
+
 
 def spread_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -49,6 +52,22 @@ def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     return spread_join(left, keys, on, "left_anti").select(left.columns)
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """At least the rows whose key occurs among the keys, found without shuffling the rows.
+
+    Before a join with keys that are few but too many to broadcast, it spares most rows the shuffle.
+    """
+    return rows if fits_a_broadcast(keys) else _split_by_sieve(rows, keys, _names(on))[0]
+
+
+def sifted_anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An ``anti_join`` that shuffles only those left rows which ``sift`` would let through."""
+    if fits_a_broadcast(right.select(_names(on))):
+        return anti_join(left, right, on)
+    doubtful, absent = _split_by_sieve(left, right, _names(on))
+    return union_all([absent, anti_join(doubtful, right, on)])
+
+
 def fits_a_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, by its estimate of their size, would broadcast these rows in a join."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -62,5 +81,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return rows
 
 
+def _split_by_sieve(
+    rows: DataFrame, keys: DataFrame, names: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that a Bloom filter of the keys passes, and the others.
+
+    The filter is a table of bounded size, so more keys only make it pass more rows.
+    """
+    code = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in names])
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(_code >> {at} & 63))" for at in (40, 48, 56)))
+
+    def coded(side: DataFrame) -> DataFrame:
+        word = F.col("_code").bitwiseAND(_SIEVE_WORDS - 1)
+        return side.withColumn("_code", code).withColumn("_word", word)
+
+    sieve = coded(keys).groupBy("_word").agg(F.bit_or(bits).alias("_bits"))
+    looked_up = coded(rows).join(F.broadcast(sieve), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    passed, held = (looked_up.where(test).select(rows.columns) for test in (passes, ~passes))
+    return passed, held
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -1,7 +1,8 @@
 """Finding words that are one typing error apart, without comparing all pairs.
 
 Rows have a ``word``, an id, and block columns without nulls. Words are distinct within a block, and
-only words of one block can match.
+only words of one block can match. A small block's words are compared directly. Those of a crowded
+one meet through their patterns, which takes two rows per letter but never grows with the square.
 """
 
 from __future__ import annotations
@@ -11,26 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import spread_join
+from wardflow.operators.joins import semi_join, sift, sifted_anti_join, spread_join, union_all
 from wardflow.operators.picking import filled
+from wardflow.sources.scratch import materialize
 
 # Two independent 64-bit hashes stand for a block and pattern; they do not both collide by chance.
 _PATTERN = ["_pattern_0", "_pattern_1"]
+# A block with more words than this is crowded.
+_COMPARED_WORDS = 64
 
 
 def one_edit_pairs(words: DataFrame, block: Sequence[str], word_id: str) -> DataFrame:
     """The ids ``a`` < ``b`` of every two words that are one edit apart."""
-    patterns = _typo_patterns(words, block, word_id)
+    direct, patterns = _pairs_and_patterns(words, block, word_id)
     pairs = spread_join(patterns.withColumnRenamed("b", "a"), patterns, _PATTERN)
-    return pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    return union_all([direct, pairs.where(F.col("a") < F.col("b")).select("a", "b")]).distinct()
 
 
 def one_edit_links(words: DataFrame, block: Sequence[str], word_id: str) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same words as ``one_edit_pairs``, but are far fewer."""
-    patterns = _typo_patterns(words, block, word_id)
+    direct, patterns = _pairs_and_patterns(words, block, word_id)
     ranges = patterns.groupBy(_PATTERN).agg(F.min("b").alias("a"), F.max("b").alias("_highest"))
     shared = ranges.where(F.col("a") < F.col("_highest"))
-    return spread_join(patterns, shared, _PATTERN).select("a", "b")
+    return union_all([direct, spread_join(patterns, shared, _PATTERN).select("a", "b")])
 
 
 def near_words(typed: DataFrame, known: DataFrame) -> DataFrame:
@@ -41,10 +45,22 @@ def near_words(typed: DataFrame, known: DataFrame) -> DataFrame:
     return pairs.select("a", "b").distinct()
 
 
-def _typo_patterns(words: DataFrame, block: Sequence[str], word_id: str) -> DataFrame:
-    """The ``_patterns`` of all words but those alone in their block, which can match nothing."""
-    shared = words.groupBy(*block).count().where(F.col("count") > 1)
-    return _patterns(spread_join(words, shared, block, "left_semi"), block, word_id)
+def _pairs_and_patterns(
+    words: DataFrame, block: Sequence[str], word_id: str
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs ``a`` < ``b`` of the small blocks, and the ``_patterns`` of the crowded ones.
+
+    Blocks are counted by their hash. Should two collide, they only take the same way together.
+    """
+    hashed = words.withColumn("_block", F.xxhash64(*block))
+    sizes = hashed.groupBy("_block").count()
+    crowded = materialize(sizes.where(F.col("count") > _COMPARED_WORDS))
+
+    few = sifted_anti_join(hashed, crowded, "_block").select(*block, word_id, "word")
+    pairs = few.toDF(*block, "a", "_one").join(few.toDF(*block, "b", "_other"), list(block))
+    is_near = (F.col("a") < F.col("b")) & (F.levenshtein("_one", "_other", 1) == 1)
+    many = semi_join(sift(hashed, crowded, "_block"), crowded, "_block")
+    return pairs.where(is_near).select("a", "b"), _patterns(many, block, word_id)
 
 
 def _patterns(words: DataFrame, block: Sequence[str], word_id: str) -> DataFrame:

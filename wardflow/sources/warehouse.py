@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from wardflow.operators.joins import anti_join, union_all
+from wardflow.operators.joins import sifted_anti_join, union_all
 from wardflow.schema import Table
 from wardflow.sources.catalog import CatalogDatabase
 from wardflow.sources.extract import TableSource
@@ -235,7 +235,7 @@ class Transaction(Snapshot):
         changes = materialize(flagged.observe(seen, numbers))
         kept = changes.where(~F.col("_removed")).drop("_removed")
         if touched := set(seen.get["touched"]):
-            others = anti_join(self.read(name, touched), changes, key)
+            others = sifted_anti_join(self.read(name, touched), changes, key)
             self._replace_partitions(name, touched, union_all([others, kept]))
         return kept
 
