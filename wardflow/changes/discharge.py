@@ -104,6 +104,8 @@ def apply_statements(
     if lowest is None:
         return
 
+    # Statement ids only rise with time. They may lie any distance apart.
+    tx.make_room([UPDATE_LOG, EFFECTS], updates_in(changes))
     is_recent = F.col("statement_id") >= lowest
 
     def recent(log: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
@@ -14,6 +14,10 @@ PARTITION_DAYS = "spark.wardflow.partitionDays"
 MAX_PARTITIONS = "spark.wardflow.maxPartitions"
 _DEFAULTS = {PARTITION_IDS: 1_000_000, PARTITION_DAYS: 32, MAX_PARTITIONS: 16_384}
 
+# A fitted table spreads one write over this many partitions, and one more for so many rows.
+_SPARE_PARTITIONS = 16
+_ROWS_PER_PARTITION = 100_000
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -21,12 +25,14 @@ class Partitioning:
 
     After ``count`` ranges the partitions are used again in turn, so however far apart ids lie, a
     table has no more than that many. Null and negative positions belong to the first.
+    An ``elastic`` width is only the default, which nobody chose, so ``fitted_to`` may raise it.
     """
 
     column: str
     in_days: bool
     width: int
     count: int
+    elastic: bool = False
 
     @classmethod
     def by(cls, spark: SparkSession, field: StructField) -> Partitioning:
@@ -34,8 +40,29 @@ class Partitioning:
             return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
         in_days = not isinstance(field.dataType, IntegralType)
-        width = setting(PARTITION_DAYS if in_days else PARTITION_IDS)
-        return cls(field.name, in_days, width, setting(MAX_PARTITIONS))
+        width = PARTITION_DAYS if in_days else PARTITION_IDS
+        elastic = spark.conf.get(width, None) is None
+        return cls(field.name, in_days, setting(width), setting(MAX_PARTITIONS), elastic)
+
+    def fitted_to(self, rows: DataFrame) -> Partitioning:
+        """This division, with its width quadrupled until the rows fall in few enough ranges.
+
+        Ids that lie far apart would otherwise get a folder and a file for every few rows. Only
+        ranges that hold a row are counted, so a stray id does not widen those of the others.
+        """
+        if not self.elastic:
+            return self
+        ranges = rows.select(self._range().alias("range"))
+        first, last, size = ranges.agg(F.min("range"), F.max("range"), F.count("*")).first()
+        allowed = _SPARE_PARTITIONS + size // _ROWS_PER_PARTITION
+        if size <= allowed or last - first < allowed:
+            return self
+
+        doublings = F.explode(F.sequence(F.lit(0), F.lit(last.bit_length()), F.lit(2)))
+        tried = ranges.distinct().withColumn("doublings", doublings)
+        held = F.count_distinct(F.expr("shiftright(range, doublings)")).alias("held")
+        enough = tried.groupBy("doublings").agg(held).where(F.col("held") <= allowed)
+        return replace(self, width=self.width << min(row.doublings for row in enough.collect()))
 
     def position(self) -> Column:
         """A row's id, or its day counted from 1970."""
@@ -44,10 +71,12 @@ class Partitioning:
 
     def number(self) -> Column:
         """A row's partition."""
-        key_range = F.call_function("div", F.greatest(self.position(), F.lit(0)), F.lit(self.width))
-        return (key_range % self.count).cast("int")
+        return (self._range() % self.count).cast("int")
 
     def numbers_between(self, first: int, last: int) -> set[int]:
         """The partitions of all positions from the first through the last."""
         key_ranges = range(max(first, 0) // self.width, max(last, 0) // self.width + 1)
         return {key_range % self.count for key_range in key_ranges[: self.count]}
+
+    def _range(self) -> Column:
+        return F.call_function("div", F.greatest(self.position(), F.lit(0)), F.lit(self.width))

@@ -176,6 +176,19 @@ class Transaction(Snapshot):
         """Create one of the hospital's tables, unless it exists."""
         self.create(table.name, table.stored_schema, table.partition_column, table.single_key)
 
+    def make_room(self, names: Sequence[str], rows: DataFrame) -> None:
+        """Widen the tables' partitions if rows like these would be scattered over too many.
+
+        What a table holds is then rewritten. That is rare, as its width at least quadruples.
+        """
+        layouts = {name: self._entries[name].partitioning for name in names}
+        fitted = {layout: layout.fitted_to(rows) for layout in set(layouts.values())}
+        for name, layout in layouts.items():
+            if fitted[layout] != layout:
+                self._change(name, partitioning=fitted[layout])
+                if self.locations(name):
+                    self.replace(name, self.read(name))
+
     def drop(self, name: str) -> None:
         """Forget a table and its key counter, if it exists."""
         self._entries.pop(name, None)
