@@ -50,5 +50,8 @@ def test_on_empty_tables(spark, tmp_path, name):
         assert {row.row_count for row in JOBS[name](spark, folder).collect()} == {0}
     elif name == "build_and_load_deliveries":
         assert [row[1:] for row in JOBS[name](spark, folder).collect()] == [(0, 0, 0, 0)] * 15
+    elif name == "share_database_between_sessions":
+        jobs = ("load", "import", "add_beds", "stream", "load_again")
+        assert_same_rows(JOBS[name](spark, folder), [(job, 0, 0, 0, 0, 0, 0) for job in jobs])
     else:
         assert JOBS[name](spark, folder).collect() == []
