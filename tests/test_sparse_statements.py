@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, frame, hour, settings, sql_rows, wri
 from wardflow.changes.discharge import EFFECTS, UPDATE_LOG
 from wardflow.plans import changes
 from wardflow.plans.specs import spec_of
+from wardflow.session import separate_session
 from wardflow.sources.partitioning import PARTITION_IDS
 
 LOG = "id bigint"
@@ -31,6 +32,16 @@ def test_a_replay_of_far_apart_statements_writes_few_folders(spark, tmp_path, wa
     assert all(1 < len(warehouse.snapshot().locations(log)) <= 16 for log in (UPDATE_LOG, EFFECTS))
 
 
+def test_the_board_gives_the_catalog_few_partitions_to_track(spark, tmp_path, warehouse):
+    folder = write_extract(tmp_path / "extract", **WARD, bed_change=map(update, range(100)))
+    session = separate_session(spark)
+    board = changes.live_inpatient_board(session, folder, warehouse.root, hour(240))
+    assert_same_rows(board, [(n, n, None, 10, 1, 1, 1) for n in range(0, 30, 3)])
+    for log in (UPDATE_LOG, EFFECTS):
+        assert session.table(log).count() == 100
+        assert session.sql(f"SHOW PARTITIONS {log}_files").count() <= 16
+
+
 def test_stored_rows_are_still_found_once_partitions_have_widened(spark, warehouse):
     early, late = [n * 10**6 for n in range(5)], [n * 10**8 for n in range(1, 200)] + [2**63 - 1]
     for ids in (early, late):
