@@ -57,14 +57,14 @@ def sift(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame
 
     Before a join with keys that are few but too many to broadcast, it spares most rows the shuffle.
     """
-    return rows if fits_a_broadcast(keys) else _split_by_sieve(rows, keys, _names(on))[0]
+    return rows if fits_a_broadcast(keys) else split_by_sieve(rows, keys, _names(on))[0]
 
 
 def sifted_anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An ``anti_join`` that shuffles only those left rows which ``sift`` would let through."""
     if fits_a_broadcast(right.select(_names(on))):
         return anti_join(left, right, on)
-    doubtful, absent = _split_by_sieve(left, right, _names(on))
+    doubtful, absent = split_by_sieve(left, right, _names(on))
     return union_all([absent, anti_join(doubtful, right, on)])
 
 
@@ -81,12 +81,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return rows
 
 
-def _split_by_sieve(
+def split_by_sieve(
     rows: DataFrame, keys: DataFrame, names: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that a Bloom filter of the keys passes, and the others.
 
-    The filter is a table of bounded size, so more keys only make it pass more rows.
+    The filter is a table of bounded size, so more keys only make it pass more rows. Null counts as
+    a value, and rows with equal keys stay together.
     """
     code = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in names])
     bits = F.expr(" | ".join(f"shiftleft(1L, int(_code >> {at} & 63))" for at in (40, 48, 56)))

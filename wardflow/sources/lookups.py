@@ -41,8 +41,12 @@ def rows_by_key(tables: Snapshot, table: Table, wanted: DataFrame) -> DataFrame:
     if not others:
         return found
     found = materialize(found)
-    missing = anti_join(tables.up_to_last_key(table.name, wanted.select(key)), found, key)
+    possible = tables.up_to_last_key(table.name, wanted.select(key))
+    missing = materialize(anti_join(possible, found, key))
     if missing.isEmpty():
         return found
-    elsewhere = near_ids(tables.read(table.name, others), missing, key)
+    elsewhere = tables.read(table.name, others)
+    if len(others) > len(likely):
+        # Finding the keys' ranges takes several jobs. That pays only if most of the table is left.
+        elsewhere = near_ids(elsewhere, missing, key)
     return union_all([found, semi_join(elsewhere, missing, key)])

@@ -18,6 +18,10 @@ _DEFAULTS = {PARTITION_IDS: 1_000_000, PARTITION_DAYS: 32, MAX_PARTITIONS: 16_38
 _SPARE_PARTITIONS = 16
 _ROWS_PER_PARTITION = 100_000
 
+# Wide partitions are written in stretches of so many ids. A table has at most this many of them.
+_STRETCH_IDS = 125_000
+_MAX_STRETCHES = 256
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -73,6 +77,15 @@ class Partitioning:
         """A row's partition."""
         return (self._range() % self.count).cast("int")
 
+    def stretch(self) -> Column:
+        """A finer range, so that a table of few partitions is still written by many tasks.
+
+        All high ids share the last one. However far apart ids lie, a write thus gains few files.
+        """
+        if self.width <= _STRETCH_IDS:
+            return F.lit(0)
+        return F.least(replace(self, width=_STRETCH_IDS)._range(), F.lit(_MAX_STRETCHES - 1))
+
     def numbers_between(self, first: int, last: int) -> set[int]:
         """The partitions of all positions from the first through the last."""
         key_ranges = range(max(first, 0) // self.width, max(last, 0) // self.width + 1)

@@ -278,10 +278,13 @@ class Transaction(Snapshot):
         """Write rows by their ``part``, and by their ``table`` if there are several ``homes``."""
         entries, several = {name: self._entries[name] for name in homes}, len(homes) > 1
         levels = ["table", "part"] if several else ["part"]
-        order = [entry.partitioning.column for entry in entries.values() if entry.partitioning]
-        if order:
-            # One file per partition, or several where adaptive execution finds a hot one.
-            rows = rows.hint("rebalance", *levels)
+        layouts = [entry.partitioning for entry in entries.values() if entry.partitioning]
+        order = [layout.column for layout in layouts]
+        if layouts:
+            # Several tasks can share a wide partition, each with its own ids. Adaptive execution
+            # puts small stretches together again, and splits a hot one.
+            stretched = rows.withColumn("_stretch", layouts[0].stretch())
+            rows = stretched.hint("rebalance", *levels, "_stretch").drop("_stretch")
         highest = [
             F.max(F.when(F.col("table") == name, value) if several else value).alias(name + counter)
             for name, entry in entries.items()
