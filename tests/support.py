@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -119,6 +120,21 @@ def bytes_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
         return counters.get("file").getLong("bytesRead") - before
 
 
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's own task metrics for each stage that the work runs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    group = uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
 def files_in(folders: Iterable[str]) -> list[Path]:
     return [file for folder in folders for file in Path(folder).glob("*.parquet")]
 

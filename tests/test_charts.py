@@ -7,7 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import KEY, OTHER_KEY, assert_same_rows, rows_of, sql_rows, write_extract
+from tests.support import (
+    KEY,
+    OTHER_KEY,
+    assert_same_rows,
+    rows_of,
+    sql_rows,
+    stages_of,
+    write_extract,
+)
 from wardflow.functions.crypto import Cipher
 from wardflow.plans.sharing import export_patient_charts
 from wardflow.sources.charts import SECTIONS, ChartFolder
@@ -93,3 +101,47 @@ def test_the_caller_may_choose_the_compression(spark, tmp_path):
     counts = result.select("patient_id", "documents", "admissions", "assignments")
     assert rows_of(counts) == [(1, 3, 2, 1), (2, 1, 0, 0)]
     assert {file.suffix for file in folder.glob("*/part-*")} == {".gz"}
+
+
+@pytest.mark.parametrize(("busiest", "passes"), [(1, 3), (None, 2), (-1, 2)])
+def test_no_pass_over_the_source_or_the_files_is_repeated(spark, tmp_path, busiest, passes):
+    stays = [(n, busiest if n < 2100 else n % 5000) for n in range(10_000)]
+    extract = write_extract(tmp_path / "extract", patient=zip(range(5000)), admission=stays)
+    charts = ChartFolder(spark, str(tmp_path / "charts"), Cipher(spark, KEY))
+
+    def rows_read_by(work) -> int:
+        return sum(stage.inputRecords() for stage in stages_of(spark, work))
+
+    # One pass counts, one writes, and a third is made only for a known patient's long chart.
+    exporting = rows_read_by(lambda: charts.export(Extract(spark, extract)))
+    assert 0 < exporting < (passes + 0.5) * 15_000
+    assert rows_read_by(charts.summary().collect) == len(documents_in(tmp_path / "charts"))
+
+
+def test_the_summary_joins_the_names_of_all_documents_and_counts_each_once(spark, tmp_path):
+    catalog = [(n, "treatment", None, name) for n, name in enumerate(["b", "", None, "é", "B"])]
+    courses = [(n, 1, n // 10, 1) for n in range(70)] + [(70, 1, 2, 2), (71, 1, 0, 3)]
+    strays = [(72, 1, 0, None), (72, 1, 0, None), (73, 1, 0, 9)]
+    extract = write_extract(
+        tmp_path / "extract",
+        patient=[(1,), (2,), (3, None, "Roe"), (3, None, "Doe"), (4,), (None,)],
+        care_catalog=catalog,
+        treatment_result=courses + courses[:5] + strays,
+    )
+    charts = ChartFolder(spark, str(tmp_path / "charts"), Cipher(spark, KEY))
+    assert charts.export(Extract(spark, extract), max_records=3)["treatment_result"] == 3
+    summary = charts.summary().select("patient_id", "documents", "courses", "entry_names")
+    assert rows_of(summary) == [
+        (1, 24, 70, "|B|b|é"),
+        (2, 1, 1, ""),
+        (3, 1, 1, "b"),
+        (3, 1, 1, "b"),
+        (4, 1, 0, ""),
+    ]
+
+
+def test_an_empty_source_is_exported_as_no_charts(spark, tmp_path):
+    charts = ChartFolder(spark, str(tmp_path / "charts"), Cipher(spark, KEY))
+    left_out = charts.export(Extract(spark, write_extract(tmp_path / "extract")))
+    assert left_out == {table.name: 0 for table in SECTIONS.values()}
+    assert charts.summary().isEmpty()

export_patient_charts: stop repeating passes over the source and the files

Symptom: An export read every record table four times and the patient table five times, and its summary parsed all JSON files twice.
Evidence: On 300,000 patients with 4.6 million records it read 20,722,594 rows. One pass only counted the records, and the two JSON scans took 31 of 122 task seconds.
Fix: The pass that counts each patient's rows now also gives the total and the rows left out. Patients with long charts are looked up once, and not at all if only unknown ids are long. The summary reads the files once and parses only the fields that it uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1484 -> 1122 s, shuffle 2.31 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.82 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 652 -> 652 MB; at 6 GB of input CPU 6129 -> 4168 s, shuffle 14.04 -> 13.66 GB, spill 0.00 -> 0.00 GB, read 26.44 -> 16.94 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 652 -> 652 MB; with hot keys, at 1 GB of input CPU 1449 -> 1169 s, shuffle 2.58 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.96 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 651 -> 651 MB.

@@ -18,7 +18,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -55,6 +55,35 @@ _ROWS_PER_TASK = 250_000
 _PLAIN_ROWS = 100_000
 
 
+@dataclass(frozen=True)
+class _Census:
+    """What one pass over a source's patient ids tells.
+
+    ``long_ids`` have too many records for one task. Only ``long_charts`` of them are patients.
+    """
+
+    records: int
+    not_exported: dict[str, int]
+    long_ids: DataFrame
+    long_charts: int
+
+    @classmethod
+    def of(cls, source: TableSource, max_records: int) -> _Census:
+        is_long = F.col("records") / max_records > _GATHERED_DOCUMENTS
+        is_unknown = (F.col(PATIENT.name) == 0) | F.col("patient_id").isNull()
+        seen = Observation()
+        counts = _row_counts(_owners(source)).observe(
+            seen,
+            F.zeroifnull(F.sum("records")).alias("records"),
+            F.count_if(is_long & ~is_unknown).alias("long_charts"),
+            *_totals(is_unknown),
+        )
+        long_ids = materialize(counts.where(is_long).select("patient_id"))
+        totals = seen.get
+        not_exported = {table.name: totals[table.name] for table in SECTIONS.values()}
+        return cls(totals["records"], not_exported, long_ids, totals["long_charts"])
+
+
 @dataclass(frozen=True)
 class ChartFolder:
     """The charts at one location, with the key of their statuses."""
@@ -77,12 +106,8 @@ class ChartFolder:
         if max_records < 1:
             raise ValueError("a document must be able to hold a record")
         people, earlier = source.read(PATIENT.name), self._manifests()
-        owners = _owners(source)
-        size = owners.where(F.col("table") != PATIENT.name).count()
-        is_long = F.col("records") / max_records > _GATHERED_DOCUMENTS
-        is_unknown = (F.col(PATIENT.name) == 0) | F.col("patient_id").isNull()
-        unusual = materialize(_row_counts(owners).where(is_long | is_unknown))
-        manifest = {"folder": None, "not_exported": _totals(unusual.where(is_unknown))}
+        census = _Census.of(source, max_records)
+        manifest = {"folder": None, "not_exported": census.not_exported}
         if earlier:
             records = _records(source, lambda rows: rows)
             stored = {section: self.records(section) for section in SECTIONS}
@@ -93,21 +118,23 @@ class ChartFolder:
         name = f"edition-{len(earlier) + 1:06d}"
         if not earlier or not people.isEmpty():
             manifest["folder"] = f"{name}-{uuid.uuid4().hex}"
-            long_charts = materialize(unusual.where(is_long).select("patient_id"))
-            documents = self._documents_of(source, size, people, long_charts, max_records)
+            documents = self._documents_of(source, census, people, max_records)
             numbered = documents.withColumn("edition", F.lit(len(earlier) + 1))
             writer = numbered.select(_document_schema().names).write.options(**_JSON)
-            codec = compression or ("gzip" if size > _PLAIN_ROWS else "none")
+            codec = compression or ("gzip" if census.records > _PLAIN_ROWS else "none")
             writer.json(f"{self.location}/{manifest['folder']}", compression=codec)
         if manifest["folder"] or manifest["not_exported"] != earlier[-1]["not_exported"]:
             Folder(self.spark, self.location).publish_text(f"{name}.json", json.dumps(manifest))
         return manifest["not_exported"]
 
-    def documents(self) -> DataFrame:
-        """The documents of every patient's current chart, as the files have them."""
+    def documents(self, record: StructType | None = None) -> DataFrame:
+        """The documents of every patient's current chart, as the files have them.
+
+        Spark parses all fields inside a JSON list, used or not, unless ``record`` names fewer.
+        """
         folders = [manifest["folder"] for manifest in self._manifests()]
         paths = [f"{self.location}/{folder}" for folder in folders if folder]
-        reader = self.spark.read.schema(_document_schema()).options(**_JSON, mode="FAILFAST")
+        reader = self.spark.read.schema(_document_schema(record)).options(**_JSON, mode="FAILFAST")
         documents = reader.json(paths)
         if len(paths) == 1:
             return documents
@@ -123,17 +150,25 @@ class ChartFolder:
     def summary(self) -> DataFrame:
         """Per chart: its documents, its records by section, and the catalog names that it has."""
         named = [section for section, table in SECTIONS.items() if _catalog_field(table)]
-        documents = self.documents()
-        sizes = documents.groupBy("patient_id", "last_name", "birth_date").agg(
-            F.count("*").alias("documents"), *(F.sum(F.size(name)).alias(name) for name in SECTIONS)
-        )
+        chart = ["patient_id", "last_name", "birth_date"]
         carried = F.array_distinct(F.concat(*(f"{section}.entry_name" for section in named)))
-        names = (
-            documents.select("patient_id", F.explode(carried).alias("name"))
-            .groupBy("patient_id")
-            .agg(F.array_join(F.sort_array(F.collect_set("name")), "|").alias("entry_names"))
+        is_first = F.col("document") == 1
+        outlines = self.documents(StructType().add("entry_name", schema.TEXT)).select(
+            *chart,
+            *(F.size(section).alias(section) for section in SECTIONS),
+            F.when(is_first, carried).alias("opening"),
+            F.when(~is_first, carried).alias("later"),
+        )
+        # A chart may have any number of later documents. Their names get a row each, so that
+        # repeats are dropped before they meet in one task, and only the first row is counted.
+        rows = outlines.select("*", F.posexplode_outer("later").alias("place", "name"))
+        counted = F.zeroifnull("place") == 0
+        names = F.array_union(F.flatten(F.collect_set("opening")), F.collect_set("name"))
+        return rows.groupBy(chart).agg(
+            F.count_if(counted).alias("documents"),
+            *(F.sum(F.when(counted, F.col(section))).alias(section) for section in SECTIONS),
+            F.array_join(F.sort_array(names), "|").alias("entry_names"),
         )
-        return sizes.join(names, "patient_id", "left").fillna({"entry_names": ""})
 
     def _manifests(self) -> list[dict]:
         folder = Folder(self.spark, self.location)
@@ -141,30 +176,27 @@ class ChartFolder:
         return [json.loads(folder.read_text(name)) for name in sorted(names)]
 
     def _documents_of(
-        self,
-        source: TableSource,
-        size: int,
-        people: DataFrame,
-        long_charts: DataFrame,
-        max_records: int,
+        self, source: TableSource, census: _Census, people: DataFrame, max_records: int
     ) -> DataFrame:
         """The people's documents. But for the long charts, each record is shuffled only once.
 
         That shuffle, by patient, serves to drop repeats, to make the lists and to join them.
         """
-        tasks = max(self.spark.sparkContext.defaultParallelism, size // _ROWS_PER_TASK)
+        tasks = max(self.spark.sparkContext.defaultParallelism, census.records // _ROWS_PER_TASK)
 
         def of_short(rows: DataFrame) -> DataFrame:
-            theirs = anti_join(filled(rows, "patient_id"), long_charts, "patient_id")
+            theirs = anti_join(filled(rows, "patient_id"), census.long_ids, "patient_id")
             return theirs.repartition(tasks, "patient_id")
 
-        def of_long(rows: DataFrame) -> DataFrame:
-            return semi_join(rows, long_charts, "patient_id")
-
         short = _gather_then_cut(of_short(people), self._sealed(source, of_short), max_records)
-        if long_charts.isEmpty():
+        if not census.long_charts:
             return short
-        long = _cut_then_gather(of_long(people), self._sealed(source, of_long), max_records)
+        long_people = materialize(semi_join(people, census.long_ids, "patient_id"))
+
+        def of_long(rows: DataFrame) -> DataFrame:
+            return semi_join(rows, long_people, "patient_id")
+
+        long = _cut_then_gather(long_people, self._sealed(source, of_long), max_records)
         return union_all([short, long])
 
     def _sealed(
@@ -203,7 +235,7 @@ def _gather_then_cut(
 def _cut_then_gather(
     people: DataFrame, records: Mapping[str, DataFrame], max_records: int
 ) -> DataFrame:
-    """Records are numbered along each chart first, so no task gathers more than a document."""
+    """The people's records are numbered first, so no task gathers more than a document."""
     nested = union_all(
         records[section].select(
             "patient_id",
@@ -212,8 +244,7 @@ def _cut_then_gather(
         )
         for place, (section, table) in enumerate(SECTIONS.items())
     )
-    wanted = semi_join(nested, people, "patient_id")
-    fixed = materialize(wanted.withColumn("serial", F.monotonically_increasing_id()))
+    fixed = materialize(nested.withColumn("serial", F.monotonically_increasing_id()))
     in_order = OrderedGroups.of(fixed, ["patient_id"], ["section", "serial"])
     numbered = in_order.scan(place=running_total(F.lit(1))).rows
     covers = people.select("patient_id", F.lit(1).alias("place"))
@@ -236,10 +267,10 @@ def _record_schema(table: Table) -> StructType:
     return own.add("entry_name", schema.TEXT) if _catalog_field(table) else own
 
 
-def _document_schema() -> StructType:
+def _document_schema(record: StructType | None = None) -> StructType:
     document = PATIENT.schema.add("edition", schema.INT).add("document", schema.ID)
     for section, table in SECTIONS.items():
-        document.add(section, ArrayType(_record_schema(table)))
+        document.add(section, ArrayType(record or _record_schema(table)))
     return document
 
 
@@ -282,6 +313,7 @@ def _row_counts(owners: DataFrame) -> DataFrame:
     return owners.groupBy("patient_id").agg(*counts).withColumn("records", sum(map(F.col, names)))
 
 
-def _totals(row_counts: DataFrame) -> dict[str, int]:
-    sums = [F.zeroifnull(F.sum(table.name)).alias(table.name) for table in SECTIONS.values()]
-    return row_counts.agg(*sums).first().asDict()
+def _totals(chosen: Column) -> list[Column]:
+    """Per section's table, the sum of the chosen ids' row counts."""
+    names = [table.name for table in SECTIONS.values()]
+    return [F.zeroifnull(F.sum(F.when(chosen, F.col(name)))).alias(name) for name in names]
