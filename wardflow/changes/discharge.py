@@ -25,7 +25,14 @@ from wardflow.changes.assignments import (
     updated_assignments,
     updates_in,
 )
-from wardflow.operators.joins import anti_join, semi_join, spread_join, union_all
+from wardflow.operators.joins import (
+    anti_join,
+    semi_join,
+    sift,
+    sifted_left_join,
+    spread_join,
+    union_all,
+)
 from wardflow.operators.ordering import OrderedGroups, last_before, running_total
 from wardflow.operators.picking import filled, greatest_per_key, near_ids
 from wardflow.schema import ADMISSION, PATIENT_BED
@@ -65,10 +72,11 @@ def apply_as_one_statement(warehouse: Warehouse, changes: DataFrame) -> DataFram
     Returns the ``patient_id`` of those whose admissions were rewritten.
     """
     latest = greatest_per_key(updates_in(changes), PATIENT_BED.key, by=COMMIT_ORDER)
+    periods = materialize(latest.select("patient_bed_id", *PERIOD))
     with warehouse.transaction() as tx:
-        _overwrite(tx, PATIENT_BED.name, latest.select("patient_bed_id", *PERIOD))
-        updated = semi_join(tx.read(PATIENT_BED.name), updates_in(changes), "patient_bed_id")
-        dates = _dates_if_fired(tx, updated)
+        _overwrite(tx, PATIENT_BED.name, periods)
+        likely = sift(tx.read(PATIENT_BED.name), periods.select("patient_bed_id"), "patient_bed_id")
+        dates = _dates_if_fired(tx, semi_join(likely, periods, "patient_bed_id"))
         _overwrite(tx, ADMISSION.name, dates.toDF("patient_id", "discharge_date"))
     return dates.select("patient_id")
 
@@ -166,9 +174,13 @@ def _ended() -> Column:
 
 def _dates_if_fired(tables: TableSource, updated: DataFrame) -> DataFrame:
     """Each changed patient's date to copy, or no rows if the statement does not fire."""
-    dates = filled(updated, "patient_id").groupBy("patient_id").agg(_date_to_copy())
+    changed = filled(updated, "patient_id").groupBy("patient_id")
+    dates = materialize(changed.agg(_date_to_copy().alias("end_date")))
+    # A date to copy is itself an assignment's end, so the table is searched only if all are null.
+    if not filled(dates, "end_date").isEmpty():
+        return dates
     ended = filled(tables.read(PATIENT_BED.name), "end_date")
-    return dates.limit(0) if semi_join(ended, updated, "patient_id").isEmpty() else dates
+    return dates.limit(0) if semi_join(ended, dates, "patient_id").isEmpty() else dates
 
 
 def _set_new_dates(tx: Transaction, stays: DataFrame) -> None:
@@ -183,7 +195,7 @@ def _overwrite(tx: Transaction, name: str, values: DataFrame) -> None:
     key, *assigned = values.columns
     news = values.select(key, F.struct(*assigned).alias("_new"))
     chosen = {column: F.nvl2("_new", f"_new.{column}", column) for column in assigned}
-    tx.replace(name, spread_join(tx.read(name), news, key, "left").withColumns(chosen))
+    tx.replace(name, sifted_left_join(tx.read(name), news, key).withColumns(chosen))
 
 
 def _replay_updates(

@@ -68,6 +68,17 @@ def sifted_anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str])
     return union_all([absent, anti_join(doubtful, right, on)])
 
 
+def sifted_left_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """A left ``spread_join`` that shuffles only those left rows which ``sift`` would let through.
+
+    Both sides are read more than once, so they should be stored or materialized.
+    """
+    if fits_a_broadcast(right):
+        return spread_join(left, right, on, "left")
+    doubtful, absent = split_by_sieve(left, right, _names(on))
+    return union_all([spread_join(doubtful, right, on, "left"), absent])
+
+
 def fits_a_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, by its estimate of their size, would broadcast these rows in a join."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -11,7 +11,7 @@ from wardflow.changes import archive, assignments, discharge, identity, versions
 from wardflow.functions.crypto import Cipher
 from wardflow.functions.time import DEFAULT_CLOCKS, Clock, length_of_stay
 from wardflow.loading import database
-from wardflow.operators.joins import spread_join
+from wardflow.operators.joins import sifted_left_join
 from wardflow.plans.setup import open_cipher, open_warehouse
 from wardflow.reports import sql
 from wardflow.schema import ADMISSION, BED, PATIENT, PATIENT_BED, RECORD_TABLES
@@ -30,7 +30,7 @@ def propagate_discharge(
     warehouse = open_warehouse(extract, warehouse_dir, PATIENT_BED, ADMISSION)
     rewritten = discharge.apply_as_one_statement(warehouse, extract.read("bed_change"))
     marks = rewritten.withColumn("rewritten", F.lit(True))
-    return spread_join(warehouse.read("admission"), marks, "patient_id", "left").select(
+    return sifted_left_join(warehouse.read("admission"), marks, "patient_id").select(
         "admission_id",
         "patient_id",
         "discharge_date",
