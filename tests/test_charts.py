@@ -118,6 +118,50 @@ def test_no_pass_over_the_source_or_the_files_is_repeated(spark, tmp_path, busie
     assert rows_read_by(charts.summary().collect) == len(documents_in(tmp_path / "charts"))
 
 
+def test_a_long_chart_is_sought_only_in_the_tables_that_hold_its_records(spark, tmp_path):
+    extract = write_extract(
+        tmp_path / "extract",
+        patient=zip(range(100)),
+        admission=[(n, 0) for n in range(2100)],
+        patient_bed=[(n, 1, 1 + n % 99) for n in range(20_000)],
+    )
+    charts = ChartFolder(spark, str(tmp_path / "charts"), Cipher(spark, KEY))
+    stages = stages_of(spark, lambda: charts.export(Extract(spark, extract)))
+    assert 0 < sum(stage.inputRecords() for stage in stages) < 3 * 20_000
+    counts = charts.summary().groupBy().sum("admissions", "assignments")
+    assert rows_of(counts) == [(2100, 20_000)]
+
+
+def test_without_a_long_chart_no_records_are_set_aside(spark, tmp_path, monkeypatch):
+    extract = write_extract(tmp_path / "extract", patient=[(1,)], admission=[(1, 1)])
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("wardflow.sources.scratch.shared_folder", lambda _: str(scratch))
+    export_patient_charts(spark, extract, str(tmp_path / "charts"), KEY)
+    # The one folder is the empty list of long ids.
+    assert len(list(scratch.iterdir())) == 1
+
+
+def test_long_charts_are_whole_beside_null_unknown_and_repeated_ids(spark, tmp_path):
+    owners = [-7] * 25 + [0] * 22 + [3] * 2 + [9] + [None] * 30 + [50] * 30
+    stays = list(enumerate(owners))
+    extract = write_extract(
+        tmp_path / "extract",
+        patient=[(-7,), (0,), (3,), (9,), (None,)],
+        admission=stays + stays[:3],
+        patient_bed=[(n, 1, 9) for n in range(21)] + [(21, 1, 3)],
+        medical_history=[(7, 0, None, None, "Cured"), (7, 3, None, None, None)],
+    )
+    charts = ChartFolder(spark, str(tmp_path / "charts"), Cipher(spark, KEY))
+    assert charts.export(Extract(spark, extract), max_records=1)["admission"] == 60
+    counts = ["documents", "admissions", "assignments", "history_rows"]
+    assert rows_of(charts.summary().select("patient_id", *counts)) == [
+        (-7, 25, 25, 0, 0),
+        (0, 23, 22, 0, 1),
+        (3, 4, 2, 1, 1),
+        (9, 22, 1, 21, 0),
+    ]
+
+
 def test_the_summary_joins_the_names_of_all_documents_and_counts_each_once(spark, tmp_path):
     catalog = [(n, "treatment", None, name) for n, name in enumerate(["b", "", None, "é", "B"])]
     courses = [(n, 1, n // 10, 1) for n in range(70)] + [(70, 1, 2, 2), (71, 1, 0, 3)]

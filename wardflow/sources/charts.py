export_patient_charts: seek long charts only where their records are

Symptom: One patient with a long chart made the export read all seven tables in full a third time.
Evidence: On 300,000 patients that pass read 4.9 million rows to find 20,804 records. Two of its scans found nothing, and no filter on the id reached Parquet.
Fix: The counting pass notes, per table, the lowest and highest patient with a long chart. The third pass skips tables without one and hands that range to Parquet. It saves nothing where long charts span all tables and ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1484 -> 1122 s, shuffle 2.31 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.82 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 652 -> 652 MB; at 6 GB of input CPU 6129 -> 4168 s, shuffle 14.04 -> 13.66 GB, spill 0.00 -> 0.00 GB, read 26.44 -> 16.94 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 652 -> 652 MB; with hot keys, at 1 GB of input CPU 1449 -> 1169 s, shuffle 2.58 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.96 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 651 -> 651 MB.

@@ -59,13 +59,14 @@ _PLAIN_ROWS = 100_000
 class _Census:
     """What one pass over a source's patient ids tells.
 
-    ``long_ids`` have too many records for one task. Only ``long_charts`` of them are patients.
+    ``long_ids`` have too many records for one task. Of those that are patients, ``long_spans`` has
+    the lowest and the highest in each table that names any.
     """
 
     records: int
     not_exported: dict[str, int]
     long_ids: DataFrame
-    long_charts: int
+    long_spans: dict[str, tuple[int, int]]
 
     @classmethod
     def of(cls, source: TableSource, max_records: int) -> _Census:
@@ -75,13 +76,29 @@ class _Census:
         counts = _row_counts(_owners(source)).observe(
             seen,
             F.zeroifnull(F.sum("records")).alias("records"),
-            F.count_if(is_long & ~is_unknown).alias("long_charts"),
+            _spans(is_long & ~is_unknown).alias("long_spans"),
             *_totals(is_unknown),
         )
         long_ids = materialize(counts.where(is_long).select("patient_id"))
         totals = seen.get
         not_exported = {table.name: totals[table.name] for table in SECTIONS.values()}
-        return cls(totals["records"], not_exported, long_ids, totals["long_charts"])
+        spans = totals["long_spans"].asDict()
+        long_spans = {name: span for name, span in spans.items() if span != (None, None)}
+        return cls(totals["records"], not_exported, long_ids, long_spans)
+
+
+@dataclass(frozen=True)
+class _Excerpt:
+    """A source in which a table of patients' rows has only those in its span of ids, if any."""
+
+    source: TableSource
+    spans: Mapping[str, tuple[int, int]]
+
+    def read(self, name: str) -> DataFrame:
+        rows, span = self.source.read(name), self.spans.get(name)
+        if "patient_id" not in rows.columns:
+            return rows
+        return rows.where(F.col("patient_id").between(*span)) if span else rows.limit(0)
 
 
 @dataclass(frozen=True)
@@ -189,15 +206,16 @@ class ChartFolder:
             return theirs.repartition(tasks, "patient_id")
 
         short = _gather_then_cut(of_short(people), self._sealed(source, of_short), max_records)
-        if not census.long_charts:
+        if not census.long_spans:
             return short
-        long_people = materialize(semi_join(people, census.long_ids, "patient_id"))
+        likely = people.where(F.col("patient_id").between(*census.long_spans[PATIENT.name]))
+        long_people = materialize(semi_join(likely, census.long_ids, "patient_id"))
 
         def of_long(rows: DataFrame) -> DataFrame:
             return semi_join(rows, long_people, "patient_id")
 
-        long = _cut_then_gather(long_people, self._sealed(source, of_long), max_records)
-        return union_all([short, long])
+        records = self._sealed(_Excerpt(source, census.long_spans), of_long)
+        return union_all([short, _cut_then_gather(long_people, records, max_records)])
 
     def _sealed(
         self, source: TableSource, choose: Callable[[DataFrame], DataFrame]
@@ -317,3 +335,13 @@ def _totals(chosen: Column) -> list[Column]:
     """Per section's table, the sum of the chosen ids' row counts."""
     names = [table.name for table in SECTIONS.values()]
     return [F.zeroifnull(F.sum(F.when(chosen, F.col(name)))).alias(name) for name in names]
+
+
+def _spans(chosen: Column) -> Column:
+    """Per table, the lowest and the highest of the chosen ids that have a row in it."""
+
+    def span(name: str) -> Column:
+        ids = F.when(chosen & (F.col(name) > 0), F.col("patient_id"))
+        return F.struct(F.min(ids), F.max(ids)).alias(name)
+
+    return F.struct(*(span(table.name) for table in (PATIENT, *SECTIONS.values())))
