@@ -8,13 +8,16 @@ from tests.support import (
     assert_same_rows,
     frame,
     hour,
+    lines,
     rows_of,
     settings,
     stages_of,
     write_extract,
 )
+from wardflow.loading import merges
 from wardflow.operators import joins
 from wardflow.plans.changes import propagate_discharge
+from wardflow.plans.loads import upsert_latest_examinations
 
 ROWS = 20_000
 
@@ -77,3 +80,58 @@ def test_null_and_repeated_ids_do_not_sway_a_discharge(spark, tmp_path, updates,
     result = propagate_discharge(spark, extract)
     stays = result.select("admission_id", "discharge_date", "rewritten")
     assert rows_of(stays) == [(1, *first_stay), (1, *first_stay), (2, hour(9), False)]
+
+
+def delivered_results(*texts: str | None) -> list[tuple]:
+    return [(n, 1, "patient_examination", text) for n, text in enumerate(texts)]
+
+
+def test_a_merge_sends_untouched_results_through_no_join(spark, tmp_path):
+    extract = write_extract(
+        tmp_path,
+        patient_examination=[(5, n, hour(0), "Normal") for n in range(ROWS)],
+        import_line=delivered_results(*(f"5,{n},2021-01-02,Abnormal," for n in range(50))),
+    )
+
+    def merge() -> None:
+        results = upsert_latest_examinations(spark, extract).groupBy("exam_result")
+        assert rows_of(results.agg({"line_id": "count"})) == [("Abnormal", 50), ("Normal", 0)]
+
+    # The table is taken over, its keys are counted, and it is rewritten.
+    shuffled = sum(stage.shuffleWriteRecords() for stage in stages_of(spark, merge))
+    assert 0 < shuffled < 3.1 * ROWS
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_null_and_repeated_keys_do_not_sway_a_merge(spark, warehouse, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", words)
+    untouched = [(6, n, hour(0), None, None) for n in range(100)]
+    repeated = [(7, n, None, None, None) for n in range(100)]
+    retested = [(5, 1, hour(0), "Old"), (5, 1, hour(48), "Late"), (5, 2, hour(24), "Tied")]
+    keyless = [(None, 1), (None, 1), (5, None)]
+    # The lines are made up for the test, and the faulty ones are so on purpose.
+    sound = ["5,1,2021-01-02,A,", "5,2,2021-01-02,B,", "5,3,,,", "5,3,,,", "5,4,,C,"]
+    faulty = ["5,,2021-01-02,D,", "5,1", None]
+    extract = write_extract(
+        tmp_path / "extract",
+        patient_examination=untouched + repeated * 2 + retested + keyless,
+        import_line=delivered_results(*sound, *faulty),
+    )
+    assert rows_of(upsert_latest_examinations(spark, extract, warehouse.root)) == [
+        (5, 1, hour(48), "Late", None, None),
+        (5, 2, hour(24), "B", None, 1),
+        (5, 3, None, None, None, 3),
+        (5, 4, None, "C", None, 4),
+        *((*row, None) for row in untouched + repeated),
+    ]
+    assert warehouse.read(merges.EXAMINATION_MERGE.quarantine).count() == len(keyless + faulty)
+
+
+def test_a_line_without_a_key_adds_no_patient(spark, warehouse):
+    changed = merges.upsert_patients(warehouse, lines(spark, ",A,,,", "1,B,,,", "1,C,,,"))
+    assert rows_of(changed) == [(1, "inserted")]
+    assert rows_of(warehouse.read("patient").select("patient_id", "first_name")) == [(1, "C")]
+
+
+def test_merging_no_lines_into_no_results_gives_none(spark, tmp_path):
+    assert upsert_latest_examinations(spark, write_extract(tmp_path)).isEmpty()

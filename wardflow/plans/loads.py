@@ -10,6 +10,7 @@ from wardflow.functions.crypto import Cipher, row_context
 from wardflow.functions.time import Clock
 from wardflow.integrity.rules import is_accepted
 from wardflow.loading import complete, database, history, imports, merges, records
+from wardflow.operators.joins import sifted_left_join
 from wardflow.plans.setup import open_cipher, open_warehouse
 from wardflow.reports.sql import open_to_sql
 from wardflow.schema import Table
@@ -268,4 +269,4 @@ def upsert_latest_examinations(
     extract, table = Extract(spark, data_dir), schema.PATIENT_EXAMINATION
     warehouse = open_warehouse(extract, warehouse_dir, table)
     delivered = merges.upsert_examinations(warehouse, extract.lines(table.name))
-    return warehouse.read(table.name).join(delivered, list(table.key), "left")
+    return sifted_left_join(warehouse.read(table.name), delivered, table.key)
